@@ -1,0 +1,35 @@
+"""The map-side combiner for connected components. Runs inside tasks."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+EDGES_AT_ONCE = 2_000_000
+
+
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``(node, parent)`` edges by no more edges that connect the same nodes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
+        size += batch.num_rows
+        if size >= EDGES_AT_ONCE:
+            yield _stars(np.hstack(held))
+            held, size = [], 0
+    if size:
+        yield _stars(np.hstack(held))
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    """An edge from each node to the smallest node that these edges connect it to."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        low, high = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    linked = nodes[root] != nodes
+    return pa.record_batch({"node": nodes[linked], "parent": nodes[root][linked]})

@@ -1,0 +1 @@
+SELECT * FROM weekly_report

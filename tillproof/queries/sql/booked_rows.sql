@@ -1,0 +1 @@
+SELECT * FROM consolidated WHERE year(fecha_tx) >= 2025

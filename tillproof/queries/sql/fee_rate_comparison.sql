@@ -1,0 +1,2 @@
+-- uses: whole_history as audited, current_rate_pairs as rate_pairs, selection_comparisons
+SELECT * EXCLUDE (selection) FROM selection_comparisons

@@ -1,0 +1,2 @@
+-- uses: cost_consolidation_job
+SELECT * FROM cost_consolidation_job

@@ -1,0 +1,2 @@
+-- uses: invalid_target_days
+SELECT * FROM invalid_target_days
