@@ -4,7 +4,7 @@ An alert is a :class:`~tillproof.sources.bulletins.Bulletin` in the outbox. It i
 once per topic and run date, however often the check runs.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -24,7 +24,7 @@ def check_sources(
     outbox: str,
     run_date: date,
     since: date,
-    sources: tuple[CostFeed, ...] = reconciliation.RECONCILED_FEEDS,
+    sources: Sequence[CostFeed] = reconciliation.RECONCILED_FEEDS,
 ) -> DataFrame:
     """Alert on the months in which the consolidated table's counts differ from its sources'."""
     months = materialize(

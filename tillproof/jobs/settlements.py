@@ -35,7 +35,7 @@ def load_validated(tables: Tables, output: str) -> DataFrame:
 def upsert_deliveries(table: StoredTable, deliveries: Iterable[DataFrame]) -> None:
     """Merge each delivery into the table of current versions, in any order and any number of times."""
     for delivery in deliveries:
-        table.merge(delivery, settlement_controls.current_versions)
+        table.merge(delivery, settlement_controls.current_versions, cache=False)
 
 
 def current_table(spark: SparkSession, path: str, buckets: IdBuckets = ID_BUCKETS) -> StoredTable:

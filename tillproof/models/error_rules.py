@@ -103,15 +103,16 @@ def _profiles(compared: DataFrame, known: ErrorRules) -> DataFrame:
     def literal(column: str) -> str:
         return rf"quote(replace({column}, '\\', '\\\\'))" if types[column] == "string" else column
 
+    flags = {f"symptom_{number}": symptom for number, symptom in enumerate(SYMPTOMS)}
     conditions = F.array(
         *(F.expr(f"concat('{name} = ', {literal(name)})") for name in ATTRIBUTES),
-        *(F.when(F.expr(symptom), symptom) for symptom in SYMPTOMS),
+        *(F.when(F.expr(flag), symptom) for flag, symptom in flags.items()),
     )
     if_wrong = "IF(fee_comparison, NULL, {})".format
     return (
         compared.where(F.col("fee_comparison") | (known.label() == UNCLASSIFIED))
-        .withColumn("error", percent_of("fee_difference", "sales_volume"))
-        .groupBy(F.array_compact(conditions).alias("conditions"))
+        .withColumn("error", percent_of(if_wrong("fee_difference"), "sales_volume"))
+        .groupBy(*ATTRIBUTES, *named(**flags))
         .agg(
             *named(
                 discrepancies="count_if(NOT fee_comparison)",
@@ -119,6 +120,7 @@ def _profiles(compared: DataFrame, known: ErrorRules) -> DataFrame:
             ),
             *totals("bigint", affected_transactions=if_wrong("trx_count")),
             *totals(TOTAL, affected_sales=if_wrong("sales_volume")),
-            *totals(UNROUNDED, total_quantified_error=if_wrong("error")),
+            *totals(UNROUNDED, total_quantified_error="error"),
         )
+        .withColumn("conditions", F.array_compact(conditions))
     )

@@ -1,6 +1,7 @@
 """Merchants grouped by how they are paid, as a second opinion on the segmentation."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, starts: int = 3) ->
     ]
     if not varying:
         return profiles.withColumn("cluster_no", F.lit(0))
-    points = profiles.selectExpr("*", f"array({', '.join(varying)}) AS features")
+    points = profiles.withColumn("features", array_to_vector(F.array(*map(F.expr, varying))))
     fits = (
         KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(points)
         for seed in range(starts)

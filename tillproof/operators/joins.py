@@ -20,21 +20,25 @@ def splittable_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and the next
     step does not reuse the join's partitioning. A lookup in a table that was just aggregated by
     the same key fails the first test, and a distinct count of the key after the join fails the
-    second. Comparing the keys with ``<=>`` gives the join a partitioning of its own, which
-    passes both. Null keys still match nothing.
+    second. So rows meet here on a hash of their keys, by which no neighbouring step is
+    partitioned, and the keys themselves are compared afterwards. One 64-bit number also sorts
+    much faster than codes that all start alike. Null keys match nothing.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only an inner join can split
     its right side, so reduce ``right`` to a few rows per key for the others. No side is forced to
     be broadcast; Spark does that by itself for a side below its size threshold.
     """
-    keys = [keys] if isinstance(keys, str) else keys
+    keys, types = [keys] if isinstance(keys, str) else keys, dict(left.dtypes)
     partners = {key: f"_partner_{key}" for key in keys}
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    same_key = " AND ".join(f"{key} <=> {partner}" for key, partner in partners.items())
-    if how in ("inner", "left_semi"):
-        left = left.where(has_key)
-    right = right.where(has_key).withColumnsRenamed(partners)
-    return left.join(right, F.expr(f"{same_key} AND ({condition})"), how).drop(*partners.values())
+    partner_keys = (f"CAST({partner} AS {types[key]})" for key, partner in partners.items())
+    tests = [
+        f"xxhash64('{how}', {', '.join(keys)}) = xxhash64('{how}', {', '.join(partner_keys)})",
+        # Written with "=", these would become join keys as well.
+        *(f"{key} >= {partner} AND {key} <= {partner}" for key, partner in partners.items()),
+        f"({condition})",
+    ]
+    joined = left.join(right.withColumnsRenamed(partners), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*partners.values())
 
 
 def multiplying_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The three feeds in which the card brands report what they charge."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -90,9 +90,9 @@ COST_FEEDS = (SALES, REJECTIONS, CHECKINS)
 FeedRows = Mapping[CostFeed, DataFrame]
 
 
-def read_feeds(tables: Tables, feeds: tuple[CostFeed, ...] = COST_FEEDS) -> FeedRows:
+def read_feeds(tables: Tables, feeds: Sequence[CostFeed] = COST_FEEDS) -> FeedRows:
     return {feed: tables.read(feed.table) for feed in feeds}
 
 
-def stream_feeds(tables: Tables, feeds: tuple[CostFeed, ...] = COST_FEEDS) -> FeedRows:
+def stream_feeds(tables: Tables, feeds: Sequence[CostFeed] = COST_FEEDS) -> FeedRows:
     return {feed: tables.stream(feed.table) for feed in feeds}

@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,15 +27,22 @@ _SQL_FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def all_queries() -> dict[str, Query]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules themselves define, in their order."""
     return {
-        name: query
-        for module in _MODULES
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and not name.startswith("_")
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    return public_functions(*_MODULES)
+
+
 def has_sql(name: str) -> bool:
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 

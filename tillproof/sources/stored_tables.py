@@ -1,6 +1,7 @@
 """Parquet result tables whose every change is all or nothing."""
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -88,13 +89,20 @@ class StoredTable:
         self._write(rows, (), marks)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **marks: object
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        cache: bool = True,
+        **marks: object,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(their rows + changes)``."""
+        """Rewrite the partitions that ``changes`` touches as ``combine(their rows + changes)``.
+
+        The changes are read twice; turn ``cache`` off if they are a plain scan.
+        """
         if not self.folders:
             self.append(combine(changes), **marks)
             return
-        with cached(changes):
+        with cached(changes) if cache else nullcontext():
             touched = self.partitions_of(changes)
             self._write(combine(stack(self.read(touched), changes)), touched, marks)
 

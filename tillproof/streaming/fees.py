@@ -100,7 +100,7 @@ class FamilyValuesStream(StreamJob):
             facts = rows.toDF("transaction_id", "mcc_code", "transaction_origin", "fee_percentage")
             return fee_charges.family_values(facts)
 
-        self.families.merge(batch.toDF(*FAMILY_VALUES), best_known)
+        self.families.merge(batch.toDF(*FAMILY_VALUES), best_known, cache=False)
 
     def result(self) -> DataFrame:
         return self.families.read()

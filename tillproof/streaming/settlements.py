@@ -95,7 +95,7 @@ class CostPairingStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The pairs are stored first, while the rows seen do not yet include this batch.
         if awaits(self.margins, batch_id):
-            earlier = _earlier_rows(self.seen, batch)
+            earlier = self.seen.read_near(batch)
             pairs = stack(_pair(batch, stack(batch, earlier)), _pair(earlier, batch))
             self.margins.append(pairs, batch=batch_id)
         if awaits(self.seen, batch_id):
@@ -134,7 +134,8 @@ class InvalidTargetStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The alerts are stored first, while the rows seen do not yet include this batch.
         if awaits(self.alerts, batch_id):
-            earlier = _earlier_rows(self.seen, batch)
+            ids = batch.select("id").distinct()
+            earlier = splittable_join(self.seen.read_near(batch), ids, "id", "left_semi")
             withdrawn = _faults(earlier).withColumns(
                 {name: F.expr(f"-{name}") for name in (*_FAULT_COUNTS, "faulty_sum")}
             )
@@ -147,10 +148,6 @@ class InvalidTargetStream(StreamJob):
         return conform(self.alerts.read(), targets.VIOLATIONS)
 
 
-def _earlier_rows(seen: StoredTable, batch: DataFrame) -> DataFrame:
-    return splittable_join(seen.read_near(batch), batch.select("id").distinct(), "id", "left_semi")
-
-
 def _pair(payout_side: DataFrame, cost_side: DataFrame) -> DataFrame:
     payouts = payout_side.where("transaction_date IS NOT NULL").select("id", *_PAYOUT)
     costs = cost_side.where("fecha_tx IS NOT NULL").select("id", *_COST)
