@@ -1,4 +1,4 @@
-"""Copies of the sample tables, and comparison of Spark results with DuckDB's over the same files."""
+"""Copies of the sample tables, and comparison of Spark results with DuckDB's."""
 
 import csv
 import io
@@ -27,6 +27,7 @@ PLANTED = {
     "transaction_type": {"'VENTA \"á\", \\' || chr(13) || chr(10) || ' '": 43},
     "gross_amount": {"0": 73, "9999999999999.99": 211},
     "variable_fee_rate": {"0.012345": 29},
+    "applied_exchange_rate": {"40000": 31},
     "transaction_date": {"TIMESTAMP '2025-04-05 23:30:00'": 67},
     "tx_fecha_hora": {"TIMESTAMP '2025-09-07 00:30:00'": 19},
     "fuente": {"'a/b=c%'": 37},

@@ -83,7 +83,7 @@ def _typed(value: object, kind: pa.DataType) -> object:
 
 
 def workbook(rows: Sequence[Sequence], inline_text: bool = False) -> bytes:
-    """An .xlsx file whose first sheet, stored as ``sheet2.xml``, holds ``rows``; None is left out."""
+    """An .xlsx file whose first sheet, stored as ``sheet2.xml``, holds ``rows``; None is blank."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     texts: list[str] = []

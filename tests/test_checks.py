@@ -72,7 +72,7 @@ def test_targets_are_judged_row_by_row_and_alerted_by_kind(spark, inputs, output
         {"id": 7, "merchant_id": "g", "transaction_type": None},
         {"id": 7, "merchant_id": "h", "transaction_date": "2025-06-11"},
     )
-    inputs.add("objetivos", *({"id": id_, "objetivo": goal} for id_ in goals for goal in goals[id_]))
+    inputs.add("objetivos", *({"id": n, "objetivo": goal} for n in goals for goal in goals[n]))
     assert values(alerts.check_targets(inputs, output, RUN_DATE).drop("periodo")) == [
         ("a", None, 2, "NULL"),
         ("b", Decimal("1.3"), 2, "BELOW"),
@@ -81,9 +81,14 @@ def test_targets_are_judged_row_by_row_and_alerted_by_kind(spark, inputs, output
     ]
     alert = Bulletin(spark, output, "invalid_targets_2025-06", RUN_DATE)
     assert alert.contents["title"].endswith("Junio 2025")
-    assert alert.contents["facts"] == {"null_rows": 1, "below_rows": 3}
+    facts = {"excluded_types": sorted(targets.EXCLUDED_TYPES), "merchants": None}
+    assert alert.contents["facts"] == facts | {"null_rows": 1, "below_rows": 3}
     assert values(alert.attachment("null"), "id_comercio") == ["a"]
 
+    alerts.check_targets(inputs, output, RUN_DATE, merchants=["b"])
+    alert = Bulletin(spark, output, "invalid_targets_2025-06", RUN_DATE)
+    assert alert.contents["facts"] == facts | {"null_rows": 0, "below_rows": 1, "merchants": ["b"]}
+
 
 def test_empty_lists_select_no_merchant_and_exclude_no_type(inputs):
     rows = inputs.add("settlements", {}, {"transaction_type": None})
@@ -109,16 +114,16 @@ def test_a_restart_runs_only_the_checks_that_did_not_finish(spark, output):
         def run():
             calls.append(name)
             if name == "flaky" and calls.count(name) == 1:
-                raise OSError("feed unavailable")
+                raise OSError("no feed")
             return spark.range(violations)
 
         return run
 
-    checks = {name: check(name, count) for name, count in {"flaky": 2, "quiet": 0, "loud": 3}.items()}
+    checks = {name: check(name, n) for name, n in {"flaky": 2, "quiet": 0, "loud": 3}.items()}
     columns = ("check_name", "violations", "fired", "error")
     finished = [("loud", 3, True, None), ("quiet", 0, False, None)]
     status = run_checks(spark, checks, output, RUN_DATE)
-    assert values(status, *columns) == [("flaky", None, None, "OSError: feed unavailable"), *finished]
+    assert values(status, *columns) == [("flaky", None, None, "OSError: no feed"), *finished]
     for _ in range(2):
         status = run_checks(spark, checks, output, RUN_DATE)
         assert values(status, *columns) == [("flaky", 2, True, None), *finished]

@@ -60,7 +60,8 @@ def test_late_rows_are_merged_once_and_rounded_with_their_day(spark, feeds, outp
         merge()
     second = merge()
     assert_agrees(second.costs(), "cost_consolidation_job", feeds.folder)
-    assert values(second.changes_since(first.version).distinct(), "fuente", "monto_venta", "day_action") == [
+    changes = second.changes_since(first.version).distinct()
+    assert values(changes, "fuente", "monto_venta", "day_action") == [
         ("ADQ", 3, "kept"),
         ("CHECKIN", 0, "inserted"),
         ("CHECKIN", 1, "updated"),
@@ -80,4 +81,6 @@ def test_ledger_and_quarantine_add_up_to_the_feeds(spark, feeds, output):
         "RECHAZOS-2025-06",
     }
     quarantine = StoredTable(spark, f"{output}/quarantine").read()
-    assert values(quarantine, "fuente", "reason", "col_7") == [("RECHAZOS", "no_transaction_time", 9)]
+    assert values(quarantine, "fuente", "reason", "col_7") == [
+        ("RECHAZOS", "no_transaction_time", 9)
+    ]

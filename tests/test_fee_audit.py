@@ -54,12 +54,14 @@ def every_class(inputs):
 
 
 def csv_files(bulletin: Bulletin, name: str) -> list[bytes]:
-    return [part.read_bytes() for part in sorted(Path(bulletin.attachment_path(name)).glob("part*"))]
+    parts = Path(bulletin.attachment_path(name)).glob("part*")
+    return [part.read_bytes() for part in sorted(parts)]
 
 
 def test_report_lists_every_class_by_cost_with_the_total_last(spark, every_class, output):
     summary = fees.audit_fees(every_class, fees.load_rates(every_class), output, RUN_DATE).collect()
-    assert [(row[0][:7], row.affected_transactions, row.total_quantified_error) for row in summary] == [
+    shown = [(row[0][:7], row.affected_transactions, row.total_quantified_error) for row in summary]
+    assert shown == [
         ("Error 5", 1, 145),
         ("No clas", 2, 20),
         ("Error 4", 1, -45),
@@ -77,7 +79,8 @@ def test_report_lists_every_class_by_cost_with_the_total_last(spark, every_class
 
 def test_rules_can_be_replaced_and_classes_excluded(every_class, output):
     rules = ErrorRules({"Free": "applied_var_fee = 0"}, excluded=["No clasificados"])
-    summary = fees.audit_fees(every_class, fees.load_rates(every_class), output, RUN_DATE, rules=rules)
+    rates = fees.load_rates(every_class)
+    summary = fees.audit_fees(every_class, rates, output, RUN_DATE, rules=rules)
     assert values(summary, "error_classification", "affected_transactions") == [
         ("Free", 3),
         ("TOTAL GENERAL", 3),
@@ -130,8 +133,8 @@ def test_repairs_draw_on_the_whole_family(inputs):
         {"transaction_id": 2, "transaction_code": "alone", "mcc_code": None},
     )
     repaired = fee_charges.repair_settlements(settlements, facts)
-    columns = ("id", "mcc_code_corrected", "transaction_origin", "category", "theoretical_fee_lookup")
-    assert values(repaired, *columns) == [
+    columns = ("mcc_code_corrected", "transaction_origin", "category", "theoretical_fee_lookup")
+    assert values(repaired, "id", *columns) == [
         (1, "5411", "Nacional", "CREDITO", 2),
         (2, "0", "Nacional", "CREDITO", None),
         (3, "0", "Internacional", "INTERNACIONAL", None),
@@ -182,10 +185,11 @@ def test_rates_come_from_the_newest_csv_of_a_folder(inputs, tmp_path):
     upload("draft.csv.tmp", 0, header)
     with pytest.raises(FileNotFoundError, match="no CSV"):
         fees.load_rates(inputs, str(folder))
-    upload("z.csv", 9, "merchant_identifier,mcc_code,card_brand,product_category,start_date,end_date")
+    upload("z.csv", 9, header.removesuffix(",fee_card_present,fee_card_not_present"))
     with pytest.raises(MissingColumnsError, match="fee_card_not_present, fee_card_present"):
         fees.load_rates(inputs, str(folder))
-    upload("2025/a [1] año.CSV", 5, f'{header}\r\n007,0742,"VI""SA",X,2025-01-01,inf,"1,45",1.75\r\n')
+    record = '007,0742,"VI""SA",X,2025-01-01,inf,"1,45",1.75'
+    upload("2025/a [1] año.CSV", 5, f"{header}\r\n{record}\r\n")
     upload("2025/b.csv", 5, header)
     rates = fees.load_rates(inputs, str(folder))
     assert values(rates, "join_key", "fee_card_present") == [('007-0742-VI"SA-X', None)]
@@ -193,7 +197,7 @@ def test_rates_come_from_the_newest_csv_of_a_folder(inputs, tmp_path):
 
 def test_exporting_again_replaces_that_run_date_only(spark, output):
     def export(run_date: date, text: str) -> list:
-        details = spark.createDataFrame([("MTD", text, 1)], "audit_scope string, note string, n int")
+        details = spark.createDataFrame([("MTD", text, 1)], ["audit_scope", "note", "number"])
         return values(fees.export_details(details, output, run_date), "note")
 
     awkward = ' "ñ", \\ \r\n'
@@ -206,7 +210,8 @@ def test_exporting_again_replaces_that_run_date_only(spark, output):
 
 def test_backfill_resumes_with_the_missing_days(spark, inputs, output, stopping):
     def settle(*days: str) -> None:
-        inputs.add("settlements", *({"variable_fee_rate": 0, "settlement_date": day} for day in days))
+        payouts = ({"variable_fee_rate": 0, "settlement_date": day} for day in days)
+        inputs.add("settlements", *payouts)
 
     settle("2025-05-30", "2025-06-02")
     inputs.add("transaction_facts", {})

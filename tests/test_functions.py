@@ -29,8 +29,10 @@ def test_billing_sundays_of_every_weekday_across_a_year_end(evaluate):
 
 
 def test_only_exact_dates_and_known_open_ends_are_read(evaluate):
-    good = {"2024-02-29": date(2024, 2, 29), "inf": date(2050, 12, 31), "Infinity": date(2050, 12, 31)}
-    bad = ["2025-02-29", "2025-1-5", "05/01/2025", "5411", "2025-01-05\n", " inf", "INF", "", None]
+    far = date(2050, 12, 31)
+    good = {"2024-02-29": date(2024, 2, 29), "inf": far, "Infinity": far}
+    bad = ["2025-02-29", "0000-01-01", "2025-1-5", "05/01/2025", "5411", "2025-01-05\n"]
+    bad += [" inf", "INF", "", None]
     assert evaluate(dates.parse_end_date("x"), good) == list(good.values())
     assert set(evaluate(dates.parse_end_date("x"), bad)) == {None}
     assert evaluate(dates.parse_date("x"), ["inf"]) == [None]
@@ -69,8 +71,8 @@ def test_money_arithmetic_is_exact(evaluate, amounts):
 def test_tax_ids(evaluate):
     spellings = {"12.345.678-5": "12345678-5", " 6 k": "6-K", "5": None, "K-1": None, "1-9\n": None}
     assert evaluate(identifiers.clean_tax_id("x"), spellings) == list(spellings.values())
-    assert evaluate(identifiers.check_digit("x"), ["12345678", "6", "14", "0" * 40 + "1"]) == [
-        *"5K09"
-    ]
+    digits = {"12345678": "5", "6": "K", "14": "0", "0" * 40 + "1": "9"}
+    assert evaluate(identifiers.check_digit("x"), digits) == list(digits.values())
     assert evaluate(identifiers.tax_id_body("x"), ["12-3", "1", None]) == ["12", "", None]
-    assert evaluate(identifiers.is_well_formed("x"), ["1-K", "1-k", "1-9\n"]) == [True, False, False]
+    forms = {"1-K": True, "1-k": False, "1-9\n": False}
+    assert evaluate(identifiers.is_well_formed("x"), forms) == list(forms.values())

@@ -31,7 +31,8 @@ def test_risk_ranks_later_mismatches_above_matches_without_seeing_them(compared)
     assert (wrong * (right.cumsum() - right / 2)).sum() / (wrong.sum() * right.sum()) > 0.66
     assert 0 < by_risk.index.min() and by_risk.index.max() < 1
 
-    flipped = compared.withColumn("fee_comparison", F.col("fee_comparison") == (F.col("trx_date") < MAY))
+    opposite_later = F.col("fee_comparison") == (F.col("trx_date") < MAY)
+    flipped = compared.withColumn("fee_comparison", opposite_later)
     assert values(score_later_charges(flipped, MAY), *ATTRIBUTES, "risk") == nearly(
         values(scores, *ATTRIBUTES, "risk")
     )
@@ -50,7 +51,8 @@ def test_discovered_rules_can_be_adopted_as_error_classes(compared):
     assert "Card" in rules[0].rule and rest.rule is None and rest.share_of_unclassified < 0.25
     assert all(rule.rule_precision >= 0.9 and rule.rule.count(" AND ") <= 1 for rule in rules)
 
-    adopted = ErrorRules(ERROR_CLASSES | {rule.rule: rule.rule for rule in rules}, list(ERROR_CLASSES))
+    new_classes = {rule.rule: rule.rule for rule in rules}
+    adopted = ErrorRules(ERROR_CLASSES | new_classes, excluded=list(ERROR_CLASSES))
     classes = price_errors(compared, adopted).groupBy("error_classification").count()
     assert dict(classes.collect()) == {row.rule or UNCLASSIFIED: row.discrepancies for row in found}
 

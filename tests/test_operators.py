@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 
 from tests.datasets import values
-from tillproof.operators import contraction, graphs, sequences
+from tillproof.operators import graph_tasks, graphs, sequences
 from tillproof.operators.joins import multiplying_left_join, splittable_join
 from tillproof.operators.layouts import MissingColumnsError, conform, require_columns
 
@@ -97,22 +97,25 @@ def test_as_of_join_reaches_across_hours(like_a_cluster):
 
 
 def test_components_of_a_long_chain_and_a_large_group(like_a_cluster, monkeypatch):
-    monkeypatch.setattr(contraction, "EDGES_AT_ONCE", 1)
+    monkeypatch.setattr(graph_tasks, "EDGES_AT_ONCE", 1)
     nodes = random.Random(3).sample(range(-5000, 5000), 700)
     chain, crowd, (alone, unlinked) = nodes[:300], nodes[300:698], nodes[698:]
     rows = [(node, f"link-{place + step}") for place, node in enumerate(chain) for step in (0, 1)]
     rows += [(node, "crowd") for node in crowd * 2]
     rows += [(alone, "own"), (alone, "own"), (alone, None), (unlinked, None), (None, "crowd")]
-    found = graphs.connected_components(like_a_cluster.createDataFrame(rows, "n int, g string"), "n", "g")
+    memberships = like_a_cluster.createDataFrame(rows, "n int, g string")
+    found = graphs.connected_components(memberships, "n", "g")
     assert Counter(values(found)) == Counter(
         (node, min(part), len(part)) for part in (chain, crowd) for node in part
     )
 
 
-def test_nearest_seeds_against_a_breadth_first_search(like_a_cluster):
+@pytest.mark.parametrize("task_limit", [10, 1000])
+def test_nearest_seeds_against_a_breadth_first_search(like_a_cluster, task_limit):
     chance = random.Random(4)
     rows = [(f"n{chance.randrange(90)}", chance.randrange(70)) for _ in range(170)]
-    seeds = ["n1", "n2", "n30", "unknown"]
+    rows += [("apart", -1), ("beside", -1), ("unreached", -2), ("unreached too", -2)]
+    seeds = ["n1", "n2", "n30", "apart", "unknown"]
     expected = frontier = {seed: (0, seed) for seed in seeds}
     while frontier:
         offers = [
@@ -128,5 +131,12 @@ def test_nearest_seeds_against_a_breadth_first_search(like_a_cluster):
         like_a_cluster.createDataFrame([(seed,) for seed in [*seeds, "n1", None]], "n string"),
         "n",
         "g",
+        task_limit,
     )
     assert values(found) == sorted((node, *label) for node, label in expected.items())
+
+
+def test_a_long_chain_does_not_take_a_pass_per_hop(spark):
+    chain = spark.range(5000).selectExpr("id", "explode(array(id, id + 1)) AS link")
+    found = graphs.nearest_seeds(chain, spark.range(1), "id", "link")
+    assert values(found, "id", "hops", "seed") == [(number, number, 0) for number in range(5000)]

@@ -1,11 +1,14 @@
 """Every query against its SQL, and the shape of the plans it runs."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.datasets import assert_agrees
 from tillproof.queries import catalogue
+from tillproof.sources.scratch import materialize
 
 QUERIES = catalogue.all_queries()
 STATED = [name for name in QUERIES if catalogue.has_sql(name)]
@@ -17,32 +20,47 @@ MAIN_JOBS = [
     "report_period_verdicts",
     "rate_file_ingest",
 ]
+RUNS = [
+    *((name, "rough_data") for name in STATED),
+    *((name, "medium_data") for name in MAIN_JOBS),
+    *((name, "empty_data") for name in QUERIES),
+]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|FlatMapGroups")
+# Hands whole groups to Python, but only those that it has counted and found small.
+CHECKED_GROUPS = {"watchlist_store_distance": {"FlatMapGroups"}}
 
 
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_agrees_with_sql_on_rough_data(spark, rough_data, name):
-    rows = QUERIES[name](spark, rough_data)
-    assert assert_agrees(rows, name, rough_data) > 0
-    assert not UNSCALABLE_STEPS.search(physical_plan(rows))
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The runs of all selected tests. On small tables one query keeps only a core or two busy."""
 
+    def run(name: str, data_dir: str):
+        rows = QUERIES[name](spark, data_dir)
+        return physical_plan(rows), materialize(rows, "result")
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_agrees_with_sql_on_sample_data(spark, medium_data, name):
-    assert assert_agrees(QUERIES[name](spark, medium_data), name, medium_data) > 0
+    selected = [item for item in request.session.items if "started" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data))
+            for name, data in (item.callspec.params["run"] for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_data, name):
-    rows = QUERIES[name](spark, empty_data)
+@pytest.mark.parametrize("run", RUNS, ids="-".join)
+def test_query_agrees_with_its_sql(request, started, run):
+    name, data = run
+    plan, rows = started[run].result()
     if name in STATED:
-        assert_agrees(rows, name, empty_data)
+        found = assert_agrees(rows, name, request.getfixturevalue(data))
+        assert found > 0 or data == "empty_data"
     else:
-        assert rows.collect() == []
+        assert rows.isEmpty()
+    assert set(UNSCALABLE_STEPS.findall(plan)) == CHECKED_GROUPS.get(name, set())
 
 
 def test_scans_read_only_the_columns_and_dates_they_need(spark, medium_data):
@@ -56,3 +74,8 @@ def test_scans_read_only_the_columns_and_dates_they_need(spark, medium_data):
 )
 def test_single_shuffle(spark, medium_data, name):
     assert physical_plan(QUERIES[name](spark, medium_data)).count("Exchange") == 1
+
+
+def test_every_query_is_listed_in_the_documentation():
+    listed = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(QUERIES)

@@ -12,9 +12,10 @@ from tillproof.sources.stored_tables import StoredTable
 HEADER = ",".join(RATE_RECORD)
 
 # Deliberately awkward and damaged files, made up for the tests.
+QUOTED = f'\r\n{HEADER}\r\n\r\n"a,b","""","x\r\ny", z ,"",,"😀"\r\n""\r\n'
 UPLOADS = {
     "plain.csv": f"{HEADER}\n007,2,3,4,5,6,7,8".encode(),
-    "quoted.CSV": f'\r\n{HEADER}\r\n\r\n"a,b","""","x\r\ny", z ,"",,"😀"\r\n""\r\n'.encode("utf-8-sig"),
+    "quoted.CSV": QUOTED.encode("utf-8-sig"),
     "reordered.csv": f"note,mcc_code,{HEADER}\n\"{'long, ' * 50_000}\",first,1,second\n".encode(),
     "ragged.csv": f"{HEADER}\n1,2,3,4,5,6,7,8,9\nshort\n".encode(),
     "header only.csv": HEADER.encode(),

@@ -39,7 +39,8 @@ def test_loading_again_doubles_neither_accepted_nor_quarantined_rows(spark, inpu
         {"merchant_id": "1-k", "settlement_date": "2025-06-01"},
         {"settlement_date": "2025-06-08 23:59:59"},
     )
-    assert values(jobs.load_validated(inputs, output)) == values(jobs.load_validated(inputs, output))
+    first_totals = values(jobs.load_validated(inputs, output))
+    assert values(jobs.load_validated(inputs, output)) == first_totals
     accepted = StoredTable(spark, f"{output}/accepted")
     assert (list(accepted.folders), accepted.read().count()) == (["2025-06-10"], 2)
     quarantine = StoredTable(spark, f"{output}/quarantine").read()
@@ -48,7 +49,7 @@ def test_loading_again_doubles_neither_accepted_nor_quarantined_rows(spark, inpu
 
 def test_commission_is_rounded_only_once(inputs):
     # With tax this net fee comes to 0.00499999999992, which ten decimal places would round up.
-    terms = {"gross_amount": 0, "fixed_fee_rate": "0.000001", "applied_exchange_rate": "4201.680672"}
+    terms = dict(gross_amount=0, fixed_fee_rate="0.000001", applied_exchange_rate="4201.680672")
     wrong = settlement_controls.miscalculated_commissions(inputs.add("settlements", terms))
     assert values(wrong, "expected_commission") == [0]
 

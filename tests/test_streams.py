@@ -1,4 +1,4 @@
-"""Each stream job is fed shuffled deliveries, stopped in mid-batch, resumed, and compared with SQL."""
+"""Each stream job gets shuffled deliveries, is stopped and resumed, and is compared with SQL."""
 
 import time
 from datetime import date
@@ -89,7 +89,8 @@ def test_a_late_target_withdraws_its_alert(inputs, output):
 
 def test_a_late_sale_exactly_a_day_from_two_incidents_fuses_them(inputs, output):
     def sell(*moments: str) -> None:
-        inputs.add("settlements", *({"variable_fee_rate": 0, "transaction_date": m} for m in moments))
+        sales = ({"variable_fee_rate": 0, "transaction_date": moment} for moment in moments)
+        inputs.add("settlements", *sales)
 
     sell("2025-04-05 12:00", "2025-04-07 12:00", "2025-04-08 12:00:00.000001")
     job = fees.ZeroFeeIncidentStream(inputs, output)

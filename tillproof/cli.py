@@ -65,6 +65,7 @@ OPTIONS = {
     "feed": {"type": source, "help": "RECHAZOS (default) or CHECKIN"},
     "source_table": {"help": "warehouse table that holds the feed"},
     "target_table": {"help": "warehouse table whose rows are replaced"},
+    "path": {"help": "the table's folder, relative to --output"},
     "job": {"choices": commands.STREAMS},
     "every": {"help": "keep running at an interval such as '5 minutes' (default: catch up, stop)"},
     "name": {"choices": catalogue.all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -93,8 +94,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillproof", description=tillproof.__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in catalogue.public_functions(commands).items():
-        command = choices.add_parser(name.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        _add_options(command, run)
+        about = {"help": run.__doc__, "description": run.__doc__}
+        _add_options(choices.add_parser(name.replace("_", "-"), **about), run)
     return parser
 
 

@@ -229,6 +229,14 @@ def stream(
     kind(tables, f"{output}/streams/{job}", *arguments).start(every).awaitTermination()
 
 
+def compact(tables: Tables, output: str, path: str) -> None:
+    """Merge a stored table's small folders, and print the folders that it no longer uses."""
+    table = StoredTable(tables.spark, f"{output}/{path}")
+    table.compact()
+    for folder in table.superseded():
+        print(folder)
+
+
 def query(tables: Tables, output: str, name: str) -> None:
     """Run a ready-made query and store its result under its name."""
     if tables.locations:

@@ -57,7 +57,7 @@ def cutoff_billing_sunday(day: str) -> Column:
 
 def parse_date(text: str) -> Column:
     """A real date written exactly ``yyyy-MM-dd``, else null."""
-    pattern = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+    pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
     return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS date) END")
 
 

@@ -1,7 +1,7 @@
 """The three alert checks. Each returns its violations and raises an alert only if there are any.
 
-An alert is a :class:`~tillproof.sources.bulletins.Bulletin` in the outbox. It is raised at most
-once per topic and run date, however often the check runs.
+An alert is a :class:`~tillproof.sources.bulletins.Bulletin` in the outbox. Running a check again
+for the same date raises no second alert, unless it is run with other parameters.
 """
 
 from collections.abc import Collection, Sequence
@@ -34,11 +34,13 @@ def check_sources(
         "mismatched-months",
     )
     alert = Bulletin(tables.spark, outbox, "source_reconciliation", run_date)
-    if not alert.contents and (found := months.count()):
+    parameters = {"since": since.isoformat(), "sources": sorted(feed.source for feed in sources)}
+    if _is_new(alert, parameters) and (found := months.count()):
         alert.publish(
             f"Descuadre entre el consolidado y sus fuentes ({run_date})",
             {"months": months.orderBy("periodo", F.asc_nulls_last("fuente"))},
             rows=found,
+            **parameters,
         )
     return months
 
@@ -59,7 +61,11 @@ def check_targets(
         "invalid-targets",
     )
     alert = Bulletin(tables.spark, outbox, f"invalid_targets_{month:%Y-%m}", as_of)
-    if not alert.contents and (found := dict(days.groupBy("violation").count().collect())):
+    parameters = {
+        "excluded_types": sorted(excluded_types),
+        "merchants": None if merchants is None else sorted(merchants),
+    }
+    if _is_new(alert, parameters) and (found := dict(days.groupBy("violation").count().collect())):
         cases = {
             kind.lower(): days.where(F.col("violation") == kind).orderBy("periodo", "id_comercio")
             for kind in sorted(found)
@@ -69,6 +75,7 @@ def check_targets(
             cases,
             null_rows=found.get("NULL", 0),
             below_rows=found.get("BELOW", 0),
+            **parameters,
         )
     return days
 
@@ -83,11 +90,17 @@ def check_classification(
     segments, watch_list = tables.read("segmentacion"), tables.read("lista_comercios")
     wrong = materialize(classification.misclassified(segments, watch_list, expected), "wrong-class")
     alert = Bulletin(tables.spark, outbox, "merchant_classification", run_date)
-    if not alert.contents and (found := wrong.count()):
+    parameters = {"expected": asdict(expected)}
+    if _is_new(alert, parameters) and (found := wrong.count()):
         alert.publish(
             f"Comercios de la lista con otra clasificación ({run_date})",
             {"merchants": wrong.orderBy(*wrong.columns)},
             rows=found,
-            expected=asdict(expected),
+            **parameters,
         )
     return wrong
+
+
+def _is_new(alert: Bulletin, parameters: dict) -> bool:
+    raised = alert.contents.get("facts")
+    return raised is None or any(raised.get(name) != value for name, value in parameters.items())

@@ -48,7 +48,8 @@ def run_checks(
     A check that fails gets a status row with its ``error`` and is tried again by the next run.
     Violations go to ``<output>/violations/<check>`` and the status to ``<output>/status``.
     """
-    status = StoredTable(spark, f"{output}/status", CHECK_STATUS, "concat(run_date, '-', check_name)")
+    date_and_check = "concat(run_date, '-', check_name)"
+    status = StoredTable(spark, f"{output}/status", CHECK_STATUS, date_and_check)
     labels = {name: f"{run_date}-{name}" for name in checks}
     earlier = status.read(labels.values()).where("error IS NULL").collect()
     unfinished = checks.keys() - {row.check_name for row in earlier}
@@ -56,7 +57,8 @@ def run_checks(
     def run(name: str) -> dict:
         try:
             rows = checks[name]().withColumn("run_date", F.lit(run_date))
-            stored = StoredTable(spark, f"{output}/violations/{name}", dict(rows.dtypes), "run_date")
+            path = f"{output}/violations/{name}"
+            stored = StoredTable(spark, path, dict(rows.dtypes), "run_date")
             stored.replace_partitions(rows, [str(run_date)])
             violations = stored.read([str(run_date)]).count()
         except Exception as error:
@@ -65,7 +67,9 @@ def run_checks(
         return {"violations": violations, "fired": violations > 0, "error": None}
 
     with ThreadPoolExecutor() as pool:
-        running = {pool.submit(inheritable_thread_target(spark)(run), name): name for name in unfinished}
+        running = {
+            pool.submit(inheritable_thread_target(spark)(run), name): name for name in unfinished
+        }
         for done in as_completed(running):
             name = running[done]
             row = one_row(spark, run_date=run_date, check_name=name, **done.result())

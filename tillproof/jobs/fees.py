@@ -21,7 +21,9 @@ REPORT_TOPIC = "fee_audit"
 EXPORT_TOPIC = "fee_discrepancies"
 
 
-def load_rates(tables: Tables, rate_folder: str | None = None, multi_line: bool = False) -> DataFrame:
+def load_rates(
+    tables: Tables, rate_folder: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """The newest rate card of a folder of CSV files or, without one, of the ``rate_card`` table."""
     if rate_folder is None:
         return rate_cards.current_rates(tables.read("rate_card"))
@@ -72,8 +74,8 @@ def backfill_history(
 ) -> StoredTable:
     """Add the audit of every settlement day that the history table lacks.
 
-    Each pass reads the facts once and publishes the days of ``months_per_pass`` months. Fewer months
-    lose less work to a stop; more months read the facts less often.
+    Each pass reads the facts once and publishes the days of ``months_per_pass`` months. Fewer
+    months lose less work to a stop; more months read the facts less often.
     """
     history = StoredTable(tables.spark, path, {"audit_day": "date"} | DAY_AND_MONTH, "audit_day")
     settlements = tables.read("settlements")

@@ -13,8 +13,10 @@ from tillproof.sources.stored_tables import StoredTable
 
 log = logging.getLogger(__name__)
 
-UPLOADED_RATES: Layout = FILE_IDENTITY | {"record_no": "int"} | RATE_RECORD
-REJECTED_UPLOADS: Layout = FILE_IDENTITY | {"record_no": "int", "reason": "string", "detail": "string"}
+_RECORD_IDENTITY: Layout = FILE_IDENTITY | {"record_no": "int"}
+
+UPLOADED_RATES: Layout = _RECORD_IDENTITY | RATE_RECORD
+REJECTED_UPLOADS: Layout = _RECORD_IDENTITY | {"reason": "string", "detail": "string"}
 FOLDER_ERRORS: Layout = {"folder": "string", "error": "string"}
 RATE_HISTORY: Layout = RATE_RECORD | {"known_from": "timestamp_ntz", "known_to": "timestamp_ntz"}
 
@@ -30,7 +32,7 @@ def pick_newest_uploads(files: DataFrame, output: str) -> DataFrame:
 
 
 def ingest_uploads(files: DataFrame, output: str) -> StoredTable:
-    """Append new uploads to ``<output>/rates``, and what cannot be loaded to ``<output>/quarantine``.
+    """Append new uploads to ``<output>/rates``, and their rejects to ``<output>/quarantine``.
 
     A file is known by its path and modification time, and enters each table at most once.
     """

@@ -56,7 +56,8 @@ def correct_segmentation(
     merchants = materialize(classification.listed_merchants(wrong), "misclassified")
     if merchants.isEmpty():
         return
-    _keep_replaced(splittable_join(stored, merchants, "rut_comercio", "left_semi"), table, audit_path)
+    replaced = splittable_join(stored, merchants, "rut_comercio", "left_semi")
+    _keep_replaced(replaced, table, audit_path)
     table.replace(classification.corrected(stored, merchants, expected))
 
 
@@ -70,7 +71,7 @@ def _adopt(
 
 
 def _keep_replaced(rows: DataFrame, table: StoredTable, audit_path: str) -> None:
-    """File rows under the table version they come from, so that a second attempt doubles nothing."""
+    """File rows under the table version they come from, so that a retry doubles nothing."""
     layout = table.layout | {"table_version": "int"}
     StoredTable(rows.sparkSession, audit_path, layout, "table_version").replace_partitions(
         rows.withColumn("table_version", F.lit(table.version)), [str(table.version)]

@@ -33,7 +33,7 @@ def load_validated(tables: Tables, output: str) -> DataFrame:
 
 
 def upsert_deliveries(table: StoredTable, deliveries: Iterable[DataFrame]) -> None:
-    """Merge each delivery into the table of current versions, in any order and any number of times."""
+    """Merge each delivery into the table of current versions; order and repeats don't matter."""
     for delivery in deliveries:
         table.merge(delivery, settlement_controls.current_versions, cache=False)
 

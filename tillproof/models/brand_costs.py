@@ -9,6 +9,8 @@ from tillproof.plans.cost_feeds import SALES
 
 # A day counts towards the trend for at most this multiple of what is usual for its weekday.
 BURST_LIMIT = 1.5
+# The trend is fitted to the last 26 weeks, so that a few misdated rows cannot flatten it.
+TREND_DAYS = 182
 
 
 def fit_tariffs(brand_costs: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -53,9 +55,10 @@ def forecast_volume(ledger: DataFrame, first_day: date, days: int = 28) -> DataF
         .selectExpr("*", f"{until_next} AS gap_end")
         .selectExpr("*", "explode(sequence(day, gap_end)) AS fecha")
         .selectExpr("fuente", "fecha", "IF(fecha = day, volume, 0) AS actual_rows")
-        .selectExpr(
-            "*", f"datediff(fecha, {start}) AS t", f"IF(fecha < {start}, actual_rows, NULL) AS known"
-        )
+        .selectExpr("*", f"datediff(fecha, {start}) AS t")
+        .selectExpr("*", "IF(t < 0, actual_rows, NULL) AS known")
+        .selectExpr("*", f"avg(known) {source} AS baseline_rows")
+        .where(f"t >= -{TREND_DAYS}")
     )
     usual = f"rough * median(try_divide(known, rough)) {weekday}"
     return (
@@ -67,7 +70,7 @@ def forecast_volume(ledger: DataFrame, first_day: date, days: int = 28) -> DataF
             "fuente",
             "fecha",
             "actual_rows",
-            f"avg(known) {source} AS baseline_rows",
+            "baseline_rows",
             f"""level * coalesce(try_divide(sum(calm) {weekday},
                                             sum(IF(t < 0, level, NULL)) {weekday}), 1)
                 AS forecast_rows""",

@@ -18,14 +18,15 @@ PEER_GROUPS = (
 )
 
 # The lower end of the 95% Wilson interval for the share of peers that vote for a class.
-_CONFIDENCE = "(votes + 1.92D - 1.96D * sqrt(votes * (1 - votes / peers) + 0.96D)) / (peers + 3.84D)"
+_CONFIDENCE = "(votes + 1.92 - 1.96 * sqrt(votes * (1 - votes / peers) + 0.96)) / (peers + 3.84)"
 
 
 def merchant_traits(settlements: DataFrame, facts: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Each merchant's commonest known category code and its bands of ticket size and remote sales."""
+    """Each merchant's commonest known category code, ticket size band and sales channel."""
     per_code = facts.groupBy("transaction_code").agg(
         *named(
-            mcc=f"max(nullif(mcc_code, {UNKNOWN_MCC}))", is_remote="bool_or(card_present_flag = 'No')"
+            mcc=f"max(nullif(mcc_code, {UNKNOWN_MCC}))",
+            is_remote="bool_or(card_present_flag = 'No')",
         )
     )
     rows = settlements.where("merchant_id IS NOT NULL")
@@ -73,7 +74,8 @@ def predict_classes(traits: DataFrame, segments: DataFrame) -> DataFrame:
         ballots.groupBy("peer_group", *named(candidate="recorded_class"))
         .agg(*named(votes="count(*)"))
         .selectExpr(
-            "*", "row_number() OVER (PARTITION BY peer_group ORDER BY votes DESC, candidate) AS place"
+            "*",
+            "row_number() OVER (PARTITION BY peer_group ORDER BY votes DESC, candidate) AS place",
         )
         .where("place <= 2")
         .join(ballots.groupBy("peer_group").agg(*named(peers="count(*)")), "peer_group")

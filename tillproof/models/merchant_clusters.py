@@ -34,8 +34,8 @@ def payment_profiles(charged: DataFrame, min_sales: int = 10) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
-    """Add ``cluster_no`` from k-means on the standardised features, the best of several starts."""
+def assign_clusters(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+    """Add ``cluster_no`` from k-means on the standardised features."""
     profiles = materialize(profiles, "payment-profiles")
     moments = profiles.agg(
         *named(**{name: f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES})
@@ -48,9 +48,5 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, starts: int = 3) ->
     if not varying:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*map(F.expr, varying))))
-    fits = (
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(points)
-        for seed in range(starts)
-    )
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+    return k_means.fit(points).transform(points).drop("features")

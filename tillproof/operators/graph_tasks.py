@@ -1,5 +1,6 @@
-"""The map-side combiner for connected components. Runs inside tasks."""
+"""The parts of the graph searches that run inside tasks, each on a bounded number of edges."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,25 @@ def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(np.hstack(held))
 
 
+def search_component(members: pa.Table) -> pa.Table:
+    """Hops and nearest seed of the other nodes, from one component's ``(node, link, is_seed)``."""
+    links, nodes, seeds = defaultdict(list), defaultdict(list), set()
+    for member in members.to_pylist():
+        links[member["node"]].append(member["link"])
+        nodes[member["link"]].append(member["node"])
+        if member["is_seed"]:
+            seeds.add(member["node"])
+    # Each level of the queue stays ordered by seed, so the first visit to a node is its best.
+    queue, visited = [(seed, 0, seed) for seed in sorted(seeds)], set(seeds)
+    for node, hops, seed in queue:
+        reached = {other for link in links[node] for other in nodes.pop(link, ())} - visited
+        visited |= reached
+        queue.extend((other, hops + 1, seed) for other in reached)
+    node_type = members["node"].type
+    schema = pa.schema({"node": node_type, "hops": pa.int32(), "seed": node_type})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in queue if row[1]], schema)
+
+
 def _stars(edges: np.ndarray) -> pa.RecordBatch:
     """An edge from each node to the smallest node that these edges connect it to."""
     nodes, ends = np.unique(edges, return_inverse=True)

@@ -10,13 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tillproof.functions.measures import named
-from tillproof.operators import contraction
+from tillproof.operators import graph_tasks
 from tillproof.operators.joins import splittable_join
-from tillproof.operators.layouts import stack
+from tillproof.operators.layouts import ddl, stack
 from tillproof.sources.scratch import materialize, work_folder
 
-# The combiner travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(contraction)
+# These functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(graph_tasks)
 
 
 def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -37,28 +37,49 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
     ).selectExpr(f"node AS {node}", "parent AS component", "component_size")
 
 
-def nearest_seeds(memberships: DataFrame, seeds: DataFrame, node: str, group: str) -> DataFrame:
+def nearest_seeds(
+    memberships: DataFrame, seeds: DataFrame, node: str, group: str, task_limit: int = 200_000
+) -> DataFrame:
     """``node``, ``hops`` and ``seed`` for each seed and each node that can be reached from one.
 
-    ``seed`` is the smallest seed at the fewest hops. The search spreads from all seeds at once,
-    one hop per pass.
+    ``seed`` is the smallest seed at the fewest hops. A connected component of up to ``task_limit``
+    memberships is searched in one go by a task, however long its chains. Larger components are
+    searched by joins, one hop per pass.
     """
-    spark = memberships.sparkSession
+    starts = seeds.selectExpr(f"{node} AS node", "0 AS hops", f"{node} AS seed").dropna().distinct()
     members = memberships.selectExpr(f"{node} AS node", f"{group} AS link").distinct()
-    members = materialize(_in_shared_groups(members).select("node", "link"), "memberships")
-    frontier = seeds.selectExpr(f"{node} AS node", f"{node} AS seed").dropna().distinct()
-    folder, schema, recent = work_folder(spark, "hops"), frontier.schema, []
+    # A hash collision would only put two components into one search, which changes nothing.
+    members = materialize(
+        _in_shared_groups(members).selectExpr("node", "link", "xxhash64(node) AS number"), "members"
+    )
+    placed = splittable_join(members, connected_components(members, "number", "link"), "number")
+    placed = splittable_join(placed, starts, "node", "left")
+    placed = materialize(
+        placed.selectExpr("component", "node", "link", "seed IS NOT NULL AS is_seed"), "members"
+    )
+    large = placed.groupBy("component").count().where(f"count > {task_limit:d}")
+    found = [starts]
+    if not large.isEmpty():
+        found.append(_search_by_joins(splittable_join(placed, large, "component", "left_semi")))
+        placed = splittable_join(placed, large, "component", "left_anti")
+    schema = ddl(dict(starts.dtypes))
+    found.append(placed.groupBy("component").applyInArrow(graph_tasks.search_component, schema))
+    return stack(*found).withColumnRenamed("node", node)
+
+
+def _search_by_joins(members: DataFrame) -> DataFrame:
+    spark, members = members.sparkSession, materialize(members, "members")
+    frontier = members.where("is_seed").selectExpr("node", "node AS seed").distinct()
+    folder, schema, recent = work_folder(spark, "hops"), ddl(dict(frontier.dtypes)), []
     for hops in count():
         frontier.write.parquet(f"{folder}/hops={hops}")
         frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
         if frontier.isEmpty():
-            break
+            return spark.read.schema(f"{schema}, hops int").parquet(folder).where("hops > 0")
         # A neighbour of this level can only lie in the level before, in this one or in the next.
         recent = [*recent[-1:], frontier]
         reached = _pass_on(_pass_on(frontier, members, "node", "link"), members, "link", "node")
         frontier = reached.join(stack(*recent), "node", "left_anti")
-    levels = spark.read.schema(f"{schema.toDDL()}, hops int").parquet(folder)
-    return levels.selectExpr(f"node AS {node}", "hops", "seed")
 
 
 def _in_shared_groups(members: DataFrame) -> DataFrame:
@@ -75,7 +96,7 @@ def _pass_on(labelled: DataFrame, members: DataFrame, source: str, target: str)
 def _contracted(edges: DataFrame) -> DataFrame:
     """Edges that point from greater to smaller nodes, combined within each task and stored."""
     gathered = edges.where("node <> parent").hint("rebalance", "parent")
-    stars = gathered.mapInArrow(contraction.contract, "node bigint, parent bigint")
+    stars = gathered.mapInArrow(graph_tasks.contract, "node bigint, parent bigint")
     return materialize(stars, "components")
 
 

@@ -36,7 +36,7 @@ _FAULTS = {
 def misclassified(
     segments: DataFrame, watch_list: DataFrame, expected: Configuration = EXPECTED
 ) -> DataFrame:
-    """The distinct rows of listed merchants that have another class. A null class is not flagged."""
+    """The distinct rows of listed merchants with another class. A null class is not flagged."""
     wrong = segments.where(F.col("clasificacion_final") != expected.clasificacion_final)
     distinct = wrong.selectExpr(*SEGMENTATION).distinct()
     return splittable_join(distinct, listed_merchants(watch_list), "rut_comercio", "left_semi")
@@ -49,7 +49,7 @@ def listed_merchants(rows: DataFrame) -> DataFrame:
 def attribute_faults(
     segments: DataFrame, watch_list: DataFrame, expected: Configuration = EXPECTED
 ) -> DataFrame:
-    """Per listed merchant, how many of its distinct rows miss each expected value, nulls included."""
+    """Per listed merchant, how many distinct rows miss each expected value, nulls included."""
     faults = (
         F.count_if(~F.col(column).eqNullSafe(getattr(expected, column))).alias(name)
         for name, column in _FAULTS.items()

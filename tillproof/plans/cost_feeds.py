@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +42,14 @@ class CostFeed:
         components = (name for name in INPUT_TABLES[self.table] if name.startswith("col_"))
         return " + ".join(f"coalesce({name}, 0)" for name in components)
 
+    @property
+    def cost_quantum(self) -> Decimal:
+        """The smallest step of a published cost, in its own unit."""
+        return Decimal(10) ** -self.cost_places
+
     def since(self, rows: DataFrame, first_day: date) -> DataFrame:
         return rows.where(F.col(self.time) >= local_time(first_day))
 
-    def published_amount(self, exact: str) -> str:
-        return f"round({exact} / {self.amount_unit})"
-
-    def published_cost(self, exact: str) -> str:
-        return f"round({exact} / {self.cost_unit}, {self.cost_places})"
-
 
 SALES = CostFeed(
     source="ADQ",

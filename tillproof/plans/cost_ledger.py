@@ -1,4 +1,4 @@
-"""All brand costs row by row in plain currency units, and the accounting reports drawn from them."""
+"""All brand costs row by row in plain currency units, and the accounting reports on them."""
 
 from pyspark.sql import DataFrame
 
@@ -89,7 +89,7 @@ def weekly_billing(costs: DataFrame) -> DataFrame:
 
 
 def month_end_accruals(costs: DataFrame) -> DataFrame:
-    """Per source, brand and month: costs incurred, costs billed, and what is unbilled at its end."""
+    """Per source, brand and month: costs incurred, billed, and still unbilled at its end."""
     so_far = f"PARTITION BY fuente, brand ORDER BY periodo {SO_FAR}"
     return (
         costs.groupBy("fuente", "brand", "billing_date_2", *named(day="CAST(tx_time AS date)"))

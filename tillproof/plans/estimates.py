@@ -29,7 +29,7 @@ WEEKLY_SKETCHES: Layout = {
 def distinct_activity(settlements: DataFrame) -> DataFrame:
     """Estimated distinct transactions, merchants and stores per settlement month and brand."""
     counted = {"transactions": "transaction_code", "merchants": "merchant_id", "stores": "store_id"}
-    estimates = {name: f"hll_sketch_estimate({_sketch(column)})" for name, column in counted.items()}
+    estimates = {name: f"hll_sketch_estimate({_sketch(item)})" for name, item in counted.items()}
     return _by_month(settlements, "card_brand", settlement_rows="count(*)", **estimates)
 
 
@@ -79,9 +79,9 @@ def rolling_active_merchants(sketches: DataFrame) -> DataFrame:
     """Estimated distinct merchants over the last weeks, from :func:`weekly_sketches` alone."""
 
     def active(weeks: int) -> str:
-        return f"""hll_sketch_estimate(hll_union_agg(merchants) OVER (
-                     PARTITION BY card_brand ORDER BY unix_date(week_start)
-                     RANGE BETWEEN {7 * (weeks - 1)} PRECEDING AND CURRENT ROW)) AS active_{weeks}"""
+        recent = f"""PARTITION BY card_brand ORDER BY unix_date(week_start)
+                     RANGE BETWEEN {7 * (weeks - 1)} PRECEDING AND CURRENT ROW"""
+        return f"hll_sketch_estimate(hll_union_agg(merchants) OVER ({recent})) AS active_{weeks}"
 
     return sketches.selectExpr("* EXCEPT (merchants)", *map(active, ROLLING_WEEKS))
 

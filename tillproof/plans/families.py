@@ -14,7 +14,7 @@ from tillproof.sources.scratch import materialize
 
 
 def match_cancellations(settlements: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each cancellation with its family's latest sale up to then, and how their fee rates differ."""
+    """Each cancellation with its family's latest sale up to then, and how their rates differ."""
     members = materialize(
         _members(settlements, facts, "transaction_date", "variable_fee_rate"), "family-members"
     )
@@ -24,7 +24,8 @@ def match_cancellations(settlements: DataFrame, facts: DataFrame) -> DataFrame:
         "transaction_id", "transaction_date", "id", "variable_fee_rate"
     )
     sales = splittable_join(sales, cancelled_families, "transaction_id", "left_semi")
-    return as_of_join(cancellations, sales, "transaction_id", "transaction_date", "sale").selectExpr(
+    matched = as_of_join(cancellations, sales, "transaction_id", "transaction_date", "sale")
+    return matched.selectExpr(
         "id",
         "transaction_id",
         "sale.id AS sale_id",

@@ -159,7 +159,7 @@ def _greatest_known(column: str, placeholder: str) -> str:
 
 
 def _with_family(facts: DataFrame, all_facts: DataFrame) -> DataFrame:
-    """Most families are a single fact, which speaks for itself, so only the others are looked up."""
+    """Most families are one fact that speaks for itself, so only the others are looked up."""
     larger = family_values(all_facts).where("family_facts > 1")
     from_family = "CASE WHEN transaction_id IS NOT NULL THEN coalesce({}) END".format
     return splittable_join(facts, larger, "transaction_id", "left").selectExpr(

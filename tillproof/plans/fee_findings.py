@@ -25,7 +25,7 @@ HOTSPOT_ATTRIBUTES = (
 
 
 def audit_coverage(groups: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per merchant, how much volume meets exactly one rate, and why the rest meets none or several."""
+    """Per merchant, the volume that meets one rate, and why the rest meets none or several."""
     within_span = "(from_date <= trx_date) IS NOT FALSE AND (trx_date <= to_date) IS NOT FALSE"
     matched = splittable_join(
         groups, rates_in_force(rates), "join_key", "left", f"trx_date IS NOT NULL AND {within_span}"
@@ -114,7 +114,9 @@ def mismatch_counts(compared: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def mismatch_hotspots(compared: DataFrame, min_mismatches: int = 10, min_lift: int = 2) -> DataFrame:
+def mismatch_hotspots(
+    compared: DataFrame, min_mismatches: int = 10, min_lift: int = 2
+) -> DataFrame:
     """Pairs of attribute values under which fees are wrong ``min_lift`` times as often as usual."""
     profiles = materialize(mismatch_counts(compared, *HOTSPOT_ATTRIBUTES), "mismatch-profiles")
     overall = profiles.agg(*totals("bigint", "compared", "mismatched")).first()
@@ -153,6 +155,35 @@ def prevailing_fee_changes(groups: DataFrame) -> DataFrame:
     )
 
 
+def draft_missing_rates(charged: DataFrame, rates: DataFrame) -> DataFrame:
+    """A rate to confirm for each key that has sales but is absent from the rate card.
+
+    Each channel's draft is the fee most often charged on it; ties go to the lowest.
+    """
+    sales = charged.where(f"{IS_SALE} AND join_key IS NOT NULL")
+    unpriced = splittable_join(sales, rates.select("join_key").distinct(), "join_key", "left_anti")
+    commonest = """(min(struct(-sale_rows, applied_var_fee))
+        FILTER (WHERE card_present_flag = '{}' AND applied_var_fee IS NOT NULL)).applied_var_fee"""
+    return (
+        unpriced.withColumn("sales_volume", charged_sales())
+        .groupBy("join_key", "card_present_flag", "applied_var_fee")
+        .agg(
+            *named(start_date="min(trx_date)", sale_rows="sum(copies)"),
+            *totals(TOTAL, "sales_volume"),
+        )
+        .groupBy("join_key")
+        .agg(
+            *named(
+                start_date="min(start_date)",
+                fee_card_present=commonest.format("Si"),
+                fee_card_not_present=commonest.format("No"),
+                sale_rows="sum(sale_rows)",
+            ),
+            *totals(TOTAL, "sales_volume"),
+        )
+    )
+
+
 def reprice(charged: DataFrame, proposals: DataFrame) -> DataFrame:
     """Each merchant's fee income as charged and as it would have been at the proposed rates.
 

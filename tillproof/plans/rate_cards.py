@@ -4,6 +4,7 @@
 ``modified_at``. Every CSV file is a full snapshot of the contracted fees.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -15,13 +16,20 @@ from tillproof.functions.dates import local_time, parse_date, parse_end_date
 from tillproof.functions.identifiers import rate_key
 from tillproof.functions.measures import named
 from tillproof.functions.money import parse_percent
-from tillproof.operators.layouts import require_columns
+from tillproof.operators.layouts import ddl, require_columns
 from tillproof.operators.sequences import SO_FAR
 from tillproof.sources.folders import has_suffix, newest_file
-from tillproof.sources.schemas import RATE_RECORD
+from tillproof.sources.schemas import FILE_IDENTITY, RATE_RECORD
 
 PRICED = ("merchant_identifier", "mcc_code", "card_brand", "product_category")
 
+_PARSERS = {
+    "start_date": parse_date,
+    "end_date": parse_end_date,
+    "fee_card_present": parse_percent,
+    "fee_card_not_present": parse_percent,
+}
+
 
 class Snapshot(NamedTuple):
     """One rate-card file."""
@@ -29,12 +37,6 @@ class Snapshot(NamedTuple):
     file_path: str
     modified_at: datetime
 
-    def literal(self) -> Column:
-        return F.struct(
-            F.lit(self.file_path).alias("file_path"),
-            local_time(self.modified_at).alias("modified_at"),
-        )
-
     def rows(self, records: DataFrame) -> DataFrame:
         same_time = F.col("modified_at") == local_time(self.modified_at)
         return records.where(same_time & (F.col("file_path") == self.file_path))
@@ -46,12 +48,17 @@ def list_snapshots(records: DataFrame) -> list[Snapshot]:
     return [Snapshot(path, modified_at) for modified_at, path in sorted(files.collect())]
 
 
-def current_rates(records: DataFrame) -> DataFrame:
-    """The newest snapshot, prepared. Fails if there is none."""
+def current_records(records: DataFrame) -> DataFrame:
+    """The newest snapshot as it was written. Fails if there is none."""
     newest = newest_file(records, ".csv").first()
     if newest is None:
         raise FileNotFoundError("there is no CSV snapshot of the rate card")
-    return prepare_rates(Snapshot(*newest).rows(records))
+    return Snapshot(*newest).rows(records)
+
+
+def current_rates(records: DataFrame) -> DataFrame:
+    """The newest snapshot, prepared for lookups."""
+    return prepare_rates(current_records(records))
 
 
 def prepare_rates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -60,14 +67,27 @@ def prepare_rates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Text that is no date or no fee becomes null, and so never matches anything.
     """
     require_columns(raw, RATE_RECORD, "the rate card")
-    return raw.selectExpr(*keep, *RATE_RECORD).withColumns(
-        {
-            "start_date": parse_date("start_date"),
-            "end_date": parse_end_date("end_date"),
-            "fee_card_present": parse_percent("fee_card_present"),
-            "fee_card_not_present": parse_percent("fee_card_not_present"),
-            "join_key": rate_key(*PRICED),
-        }
+    parsed = {name: parse(name) for name, parse in _PARSERS.items()}
+    return raw.selectExpr(*keep, *RATE_RECORD).withColumns(parsed | {"join_key": rate_key(*PRICED)})
+
+
+def unusable_fields(raw: DataFrame) -> DataFrame:
+    """Per merchant, the fields that :func:`prepare_rates` leaves null, and how they were written.
+
+    Such a record silently prices nothing, or makes every charge under it look wrong.
+    """
+    fields = (
+        F.struct(
+            *named(field=f"'{name}'", written=name),
+            _PARSERS.get(name, F.expr)(name).isNull().alias("is_unusable"),
+        )
+        for name in RATE_RECORD
+    )
+    return (
+        raw.select("merchant_identifier", F.inline(F.array(*fields)))
+        .where("is_unusable")
+        .groupBy("merchant_identifier", "field", "written")
+        .agg(*named(records="count(*)"))
     )
 
 
@@ -76,13 +96,9 @@ def with_snapshot_on_file(settlements: DataFrame, snapshots: Sequence[Snapshot])
 
     Settlements from before the first snapshot, or without a date, drop out.
     """
-    newest_first = _snapshot_array(snapshots[::-1])
-    return (
-        settlements.withColumn("snapshots", newest_first)
-        .selectExpr(
-            "* EXCEPT (snapshots)",
-            "inline(slice(filter(snapshots, known -> known.modified_at <= settlement_date), 1, 1))",
-        )
+    on_file = "filter(newest_first, snapshot -> snapshot.modified_at <= settlement_date)"
+    return settlements.withColumn("newest_first", _snapshot_array(snapshots[::-1])).selectExpr(
+        "* EXCEPT (newest_first)", f"inline(slice({on_file}, 1, 1))"
     )
 
 
@@ -176,5 +192,5 @@ def next_history(open_versions: DataFrame, records: DataFrame, snapshot: Snapsho
 
 
 def _snapshot_array(snapshots: Sequence[Snapshot]) -> Column:
-    literals = F.array(*(snapshot.literal() for snapshot in snapshots))
-    return literals.cast("array<struct<file_path: string, modified_at: timestamp_ntz>>")
+    listed = json.dumps([snapshot._asdict() for snapshot in snapshots], default=datetime.isoformat)
+    return F.from_json(F.lit(listed), f"array<struct<{ddl(FILE_IDENTITY)}>>")

@@ -16,7 +16,7 @@ PROPOSALS_PREFIX = "propuestas/"
 
 
 def newest_per_folder(files: DataFrame, prefix: str = PROPOSALS_PREFIX) -> DataFrame:
-    """Each folder directly under ``prefix``, with its number of CSV files and the newest of them."""
+    """Each folder directly under ``prefix``, with its number of CSV files and the newest one."""
     below = files.where(F.col("file_path").startswith(prefix)).withColumns(
         {
             "folder": F.expr(f"regexp_extract(substr(file_path, {len(prefix) + 1}), '^([^/]+)/')"),

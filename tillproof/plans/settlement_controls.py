@@ -1,18 +1,17 @@
 """Controls on the settlement feed itself: versions, validity, duplicates and arithmetic."""
 
-from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.functions.identifiers import check_digit, clean_tax_id, is_well_formed, tax_id_body
+from tillproof.functions.identifiers import is_well_formed
 from tillproof.functions.measures import named, totals, typed
-from tillproof.functions.money import TAX_FACTOR, TOTAL
+from tillproof.functions.money import INDEXED, TAX_FACTOR, TOTAL
 from tillproof.operators.joins import splittable_join
 from tillproof.operators.layouts import stack
 from tillproof.operators.sequences import running_total
-from tillproof.plans.fee_charges import UNKNOWN_MCC, UNKNOWN_ORIGIN
+from tillproof.plans.fee_charges import IS_SALE, UNKNOWN_MCC, UNKNOWN_ORIGIN
 from tillproof.sources.schemas import SETTLEMENTS
 
 ACCEPTED = "accepted"
@@ -101,7 +100,7 @@ def cost_breaks(settlements: DataFrame, brand_costs: DataFrame) -> DataFrame:
 
 
 def fact_coverage(settlements: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per settlement day: rows with no fact, several facts or placeholders, and the inflated sales."""
+    """Per settlement day: rows with no fact, several or placeholders, and the inflated sales."""
     per_code = facts.groupBy("transaction_code").agg(
         *named(
             facts="count(*)",
@@ -160,6 +159,46 @@ def miscalculated_commissions(
     )
 
 
+def odd_index_prices(settlements: DataFrame) -> DataFrame:
+    """Prices of the index unit that differ from the one most settlements of their day were given.
+
+    Fixed fees are agreed in that unit, so ``fixed_fee_error`` is what the odd price overcharged,
+    before tax.
+    """
+    prices = (
+        settlements.dropna(subset=["transaction_date", "applied_exchange_rate"])
+        .groupBy(*named(trx_date="CAST(transaction_date AS date)"), "applied_exchange_rate")
+        .agg(*named(settlement_rows="count(*)"), *totals(INDEXED, units="fixed_fee_rate"))
+    )
+    commonest = "min(struct(-settlement_rows, applied_exchange_rate)).applied_exchange_rate"
+    usual = prices.groupBy("trx_date").agg(*named(usual_rate=commonest))
+    return (
+        splittable_join(prices, usual, "trx_date", "inner", "applied_exchange_rate <> usual_rate")
+        .select("*", *typed(TOTAL, fixed_fee_error="units * (applied_exchange_rate - usual_rate)"))
+        .drop("units")
+    )
+
+
+def irregular_instalments(
+    settlements: DataFrame, shortest_gap: int = 20, longest_gap: int = 40
+) -> DataFrame:
+    """Payouts of a monthly instalment plan that follow the one before too soon or too late."""
+    plan = ("merchant_id", "transaction_code")
+    paydays = (
+        settlements.where(f"{IS_SALE} AND is_installment = 1")
+        .selectExpr(*plan, f"{SETTLEMENT_DAY} AS settlement_day")
+        .dropna()
+        .distinct()
+    )
+    in_order = f"PARTITION BY {', '.join(plan)} ORDER BY settlement_day"
+    return (
+        paydays.selectExpr("*", f"lag(settlement_day) OVER ({in_order}) AS previous_day")
+        .selectExpr("*", "datediff(settlement_day, previous_day) AS gap_days")
+        .where(f"gap_days < {shortest_gap:d} OR gap_days > {longest_gap:d}")
+        .selectExpr("*", f"IF(gap_days < {shortest_gap:d}, 'early', 'late') AS fault")
+    )
+
+
 def amount_weighted_sample(settlements: DataFrame, points: int = 500) -> DataFrame:
     """A monetary-unit sample: the settlements hit by points spread evenly over the total amount."""
     current = current_versions(settlements, "merchant_id", "gross_amount")
@@ -169,30 +208,3 @@ def amount_weighted_sample(settlements: DataFrame, points: int = 500) -> DataFra
     return running.select(
         *current.columns, *typed(TOTAL, running_amount="running_total"), *typed("int", hits=hits)
     ).where("hits > 0")
-
-
-def tax_id_faults(ids_by_table: Mapping[str, DataFrame]) -> DataFrame:
-    """The standard spelling and status of each distinct id in some single-column DataFrames."""
-    ids = stack(
-        *(
-            rows.toDF("raw_id").dropna().withColumn("source_table", F.lit(name))
-            for name, rows in ids_by_table.items()
-        )
-    )
-    return (
-        ids.groupBy("source_table", "raw_id")
-        .agg(*named(row_count="count(*)"))
-        .withColumn("clean_id", clean_tax_id("raw_id"))
-        .withColumn("body", tax_id_body("clean_id"))
-        .withColumn("right_digit", check_digit("body"))
-        .selectExpr(
-            "source_table",
-            "raw_id",
-            "clean_id",
-            """CASE WHEN clean_id IS NULL THEN 'malformed'
-                    WHEN right(clean_id, 1) <> right_digit THEN 'bad_check_digit'
-                    WHEN clean_id <> raw_id THEN 'reformatted'
-                    ELSE 'ok' END AS status""",
-            "row_count",
-        )
-    )

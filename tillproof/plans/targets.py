@@ -84,7 +84,7 @@ def with_targets(
 
 
 def daily_faults(paired: DataFrame) -> DataFrame:
-    """Counts and sums of the faulty pairs per merchant and day, which can be added and subtracted."""
+    """The faulty pairs per merchant and day, as totals that can be added and subtracted."""
     return (
         paired.selectExpr("*", f"{' + '.join(CAUSES)} AS faults")
         .where("faults > 0")
@@ -98,7 +98,7 @@ def daily_faults(paired: DataFrame) -> DataFrame:
 
 
 def with_violation(faults: DataFrame) -> DataFrame:
-    """Add the columns of :data:`VIOLATIONS`. A day is ``NULL`` only if no faulty pair has a value."""
+    """Add the columns of :data:`VIOLATIONS`. A day is ``NULL`` if no fault of it has a value."""
     return faults.selectExpr(
         "*",
         "CAST(trx_date AS string) AS periodo",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.dates import month_title
 from tillproof.jobs import alerts, daily_checks, repairs
-from tillproof.plans import classification, reconciliation, targets
+from tillproof.plans import classification, reconciliation, spellings, targets
 from tillproof.plans.cost_feeds import read_feeds
 from tillproof.plans.reconciliation import RECONCILED_FEEDS
 from tillproof.queries.settings import (
@@ -96,5 +96,24 @@ def merchant_segment_correction(spark: SparkSession, data_dir: str) -> DataFrame
 def misclassified_sales_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and commission booked to each cost centre through misclassified merchants."""
     tables = Tables(spark, data_dir)
-    wrong = classification.misclassified(tables.read("segmentacion"), tables.read("lista_comercios"))
+    segments, watch_list = tables.read("segmentacion"), tables.read("lista_comercios")
+    wrong = classification.misclassified(segments, watch_list)
     return classification.sales_exposure(wrong, tables.read("settlements"))
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspellings of the labels on which the audits group and decide."""
+    tables = Tables(spark, data_dir)
+    authorisation = ("nacionalidad_tx", "tarjeta_presente", "tx_codigo_mandante")
+    labels = {
+        "settlements": ("transaction_type", "card_brand", "product_category"),
+        "transaction_facts": ("card_present_flag", "transaction_origin"),
+        "costos_marcas": ("tarjeta_presente", "marca"),
+        "costos_rechazadas": authorisation,
+        "tabla_checkin": authorisation,
+        "consolidated": ("fuente",),
+        "segmentacion": ("clasificacion_final",),
+    }
+    return spellings.label_variants(
+        {table: tables.read(table).select(*columns) for table, columns in labels.items()}
+    )

@@ -19,13 +19,13 @@ def sales_costs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_costs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected amounts, in thousands, and their six costs per day, nationality, presence and brand."""
+    """Rejected amounts in thousands and six costs per day, nationality, presence and brand."""
     rows = Tables(spark, data_dir).read(REJECTIONS.table)
     return cost_consolidation.daily_authorisation_costs(REJECTIONS, rows, START_DATE)
 
 
 def checkin_costs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check-in amounts and their six costs, in thousands, per day, nationality, presence and brand."""
+    """Check-in amounts and six costs, in thousands, per day, nationality, presence and brand."""
     rows = Tables(spark, data_dir).read(CHECKINS.table)
     return cost_consolidation.daily_authorisation_costs(CHECKINS, rows, START_DATE)
 

@@ -77,8 +77,8 @@ def fee_audit_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     charged = rate_cards.with_snapshot_on_file(
         _all_charges(tables), rate_cards.list_snapshots(records)
     )
-    details = fee_audit.discrepancies(charged, rate_cards.prepare_rates(records, snapshot), snapshot)
-    return fee_summaries.class_totals(details, snapshot)
+    rates = rate_cards.prepare_rates(records, keep=snapshot)
+    return fee_summaries.class_totals(fee_audit.discrepancies(charged, rates, snapshot), snapshot)
 
 
 def fee_audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,12 @@ def applied_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fee_findings.prevailing_fee_changes(fee_applied_groups(spark, data_dir))
 
 
+def missing_rate_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates drafted from the fees charged, for the keys that have sales but no contracted rate."""
+    tables = Tables(spark, data_dir)
+    return fee_findings.draft_missing_rates(_all_charges(tables), fee_jobs.load_rates(tables))
+
+
 def rate_proposal_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each merchant's past volume would have paid under its newest proposed rate card."""
     tables = Tables(spark, data_dir)

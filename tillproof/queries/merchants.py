@@ -9,7 +9,7 @@ from tillproof.plans import (
     fee_findings,
     merchants,
     rate_cards,
-    settlement_controls,
+    spellings,
     targets,
 )
 from tillproof.sources.scratch import materialize
@@ -47,7 +47,7 @@ def merchant_id_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "segmentacion": "rut_comercio",
         "lista_comercios": "rut_comercio",
     }
-    return settlement_controls.tax_id_faults(
+    return spellings.tax_id_faults(
         {table: tables.read(table).select(column) for table, column in columns.items()}
     )
 

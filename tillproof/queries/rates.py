@@ -13,6 +13,12 @@ def rate_card_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_cards.current_rates(Tables(spark, data_dir).read("rate_card"))
 
 
+def rate_card_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blank or unreadable fields of the current card, by merchant and spelling."""
+    records = Tables(spark, data_dir).read("rate_card")
+    return rate_cards.unusable_fields(rate_cards.current_records(records))
+
+
 def rate_card_period_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the current card has no rate, or several, for a key."""
     return rate_cards.period_conflicts(rate_card_current(spark, data_dir))

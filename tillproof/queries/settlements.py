@@ -49,6 +49,16 @@ def commission_recomputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement_controls.miscalculated_commissions(settlements)
 
 
+def index_price_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed fees converted at another price of the index unit than the rest of their day."""
+    return settlement_controls.odd_index_prices(Tables(spark, data_dir).read("settlements"))
+
+
+def instalment_payout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly instalments paid out under 20 or over 40 days after the one before."""
+    return settlement_controls.irregular_instalments(Tables(spark, data_dir).read("settlements"))
+
+
 def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable audit sample in which a settlement's chance grows with its amount."""
     return settlement_controls.amount_weighted_sample(Tables(spark, data_dir).read("settlements"))
@@ -57,7 +67,9 @@ def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancellation with the sale it undoes, and whether the fee went back at the same rate."""
     tables = Tables(spark, data_dir)
-    return families.match_cancellations(tables.read("settlements"), tables.read("transaction_facts"))
+    return families.match_cancellations(
+        tables.read("settlements"), tables.read("transaction_facts")
+    )
 
 
 def over_cancelled_families(spark: SparkSession, data_dir: str) -> DataFrame:

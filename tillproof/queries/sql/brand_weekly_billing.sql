@@ -12,4 +12,5 @@ WITH weeks AS (
 )
 SELECT w.*, (w.total_cost - p.total_cost)::decimal(28, 2) AS weekly_change
 FROM weeks w LEFT JOIN weeks p
-  ON p.calendar = w.calendar AND p.brand IS NOT DISTINCT FROM w.brand AND p.bill_date = w.bill_date - 7
+  ON p.calendar = w.calendar AND p.brand IS NOT DISTINCT FROM w.brand
+ AND p.bill_date = w.bill_date - 7

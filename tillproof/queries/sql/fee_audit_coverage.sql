@@ -3,7 +3,8 @@ WITH counted AS (
     SELECT *,
            (SELECT count(*) FROM rate_card_current r WHERE r.join_key = g.join_key) AS known,
            (SELECT count(*) FROM rate_card_current r
-            WHERE r.join_key = g.join_key AND g.trx_date BETWEEN start_date AND end_date) AS in_force
+            WHERE r.join_key = g.join_key AND g.trx_date BETWEEN start_date AND end_date)
+                AS in_force
     FROM fee_applied_groups g
 )
 SELECT merchant_id,

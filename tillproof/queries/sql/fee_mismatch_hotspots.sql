@@ -9,7 +9,8 @@ WITH described AS (
            count(*) FILTER (NOT fee_comparison) OVER () AS all_mismatched
     FROM fee_rate_comparison
 )
-SELECT attribute[i] AS attribute_1, val[i] AS value_1, attribute[j] AS attribute_2, val[j] AS value_2,
+SELECT attribute[i] AS attribute_1, val[i] AS value_1, attribute[j] AS attribute_2, val[j]
+    AS value_2,
        count(*) AS compared, count(*) FILTER (NOT fee_comparison) AS mismatched,
        (mismatched / compared) / (all_mismatched / all_compared) AS lift
 FROM described, range(1, 7) a(i), range(1, 7) b(j)

@@ -10,7 +10,8 @@ WITH ordered AS (
 ), texts AS (
     SELECT sort_position, error_classification, name,
            if(figure < 0, '-', '') || replace(format('{:,}',
-               (whole + (rest > 0.5 OR (rest = 0.5 AND whole & 1 = 1))::int)::bigint), ',', '.') AS text
+               (whole + (rest > 0.5 OR (rest = 0.5 AND whole & 1 = 1))::int)::bigint), ',', '.')
+                   AS text
     FROM figures
 )
 SELECT sort_position, error_classification,

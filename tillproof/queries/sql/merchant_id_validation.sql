@@ -15,7 +15,8 @@ WITH ids AS (
 )
 SELECT source_table, raw_id, clean_id,
        CASE WHEN clean_id IS NULL THEN 'malformed'
-            WHEN right(bare, 1) <> CASE digit WHEN 10 THEN 'K' WHEN 11 THEN '0' ELSE digit::varchar END
+            WHEN right(bare, 1) <>
+                CASE digit WHEN 10 THEN 'K' WHEN 11 THEN '0' ELSE digit::varchar END
             THEN 'bad_check_digit'
             WHEN clean_id <> raw_id THEN 'reformatted' ELSE 'ok' END AS status,
        count(*) AS row_count

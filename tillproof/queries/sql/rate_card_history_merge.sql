@@ -6,7 +6,8 @@ WITH versions AS (
     FROM rate_card JOIN rate_snapshots USING (file_path, modified_at)
 ), runs AS (
     SELECT version, min(step) AS first_step, max(step) AS last_step
-    FROM (SELECT *, step - row_number() OVER (PARTITION BY version ORDER BY step) AS run FROM versions)
+    FROM (SELECT *, step - row_number() OVER (PARTITION BY version ORDER BY step) AS run
+        FROM versions)
     GROUP BY version, run
 )
 SELECT unnest(version), opened.modified_at AS known_from, closed.modified_at AS known_to

@@ -1,7 +1,9 @@
 -- uses: report_period_verdicts
 WITH expected AS (
-    SELECT file_path, measure_name, token, isoyear(monday)::int AS year_no, week(monday)::int AS week_no
-    FROM (SELECT *, DATE '2024-12-23' + 7 * (expected_week - unnest(range(expected_count)))::int AS monday
+    SELECT file_path, measure_name, token, isoyear(monday)::int AS year_no, week(monday)::int
+        AS week_no
+    FROM (SELECT *, DATE '2024-12-23' + 7 * (expected_week - unnest(range(expected_count)))::int
+        AS monday
           FROM report_period_verdicts)
 ), populated AS (
     SELECT file_path, measure_name, token, year_no, week_no

@@ -9,4 +9,5 @@ WITH windows AS (
 )
 SELECT w.*, w.rejections >= 10 AND w.rejections >= 5 * coalesce(p.rejections, 0) AS burst
 FROM windows w LEFT JOIN windows p
-  ON p.tx_codigo_mandante IS NOT DISTINCT FROM w.tx_codigo_mandante AND p.window_end = w.window_start
+  ON p.tx_codigo_mandante IS NOT DISTINCT FROM w.tx_codigo_mandante
+ AND p.window_end = w.window_start

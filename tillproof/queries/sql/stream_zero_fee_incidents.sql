@@ -1,6 +1,7 @@
 WITH sales AS (
     SELECT merchant_id, transaction_date, gross_amount,
-           lag(transaction_date) OVER (PARTITION BY merchant_id ORDER BY transaction_date) AS earlier
+           lag(transaction_date) OVER (PARTITION BY merchant_id ORDER BY transaction_date)
+               AS earlier
     FROM settlements
     WHERE transaction_type ^@ 'VENTA' AND variable_fee_rate = 0
       AND merchant_id IS NOT NULL AND transaction_date IS NOT NULL

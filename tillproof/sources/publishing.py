@@ -17,7 +17,7 @@ class Publication:
     """The manifests under one path, as of opening or of this object's last ``publish``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self._spark, self.path = spark, str(path).rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/manifests")
         published = [name for name in self._manifests.names() if name.endswith(".json")]
         self.version = int(published[-1].removesuffix(".json")) if published else 0
@@ -27,6 +27,11 @@ class Publication:
         """An unused name, relative to the path, for the files of the next version."""
         return f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
+    def past_data_folders(self) -> list[str]:
+        """The folders written for this version or before, which no writer is still filling."""
+        names = Folder(self._spark, f"{self.path}/data").names()
+        return [f"data/{name}" for name in names if name < f"{self.version + 1:010d}"]
+
     def publish(self, manifest: dict) -> None:
         """Put ``manifest`` in force. Fails if another writer has published in the meantime."""
         self._manifests.create_json(f"{self.version + 1:010d}.json", manifest)

@@ -115,6 +115,24 @@ class StoredTable:
 
         self.merge(changes.selectExpr("*", "true AS _changed"), prefer_changes, **marks)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders."""
+        scattered = {label for label, folders in self.folders.items() if len(folders) > 1}
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions that this one doesn't use, for a retention policy."""
+        in_force = {folder for folders in self.folders.values() for folder in folders}
+        unused = []
+        for write in self._publication.past_data_folders():
+            parts = set(self._partition_folders(write).values())
+            if parts & in_force:
+                unused += sorted(parts - in_force)
+            elif write not in in_force:
+                unused.append(write)
+        return [f"{self._publication.path}/{folder}" for folder in unused]
+
     def _label(self) -> str:
         return f"coalesce(CAST({self._partition or 'NULL'} AS string), 'none') AS {_PART}"
 
@@ -140,9 +158,12 @@ class StoredTable:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         labelled = rows.selectExpr("*", self._label()).hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(path)
+        return self._partition_folders(folder)
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
         return {
             unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
-            for name in Folder(self._spark, path).names()
+            for name in Folder(self._spark, f"{self._publication.path}/{folder}").names()
             if name.startswith(f"{_PART}=")
         }
 

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillproof.operators.layouts import conform, ddl, require_columns
 from tillproof.sources.filesystem import Folder, escape_glob
 from tillproof.sources.schemas import INPUT_TABLES
+from tillproof.sources.stored_tables import StoredTable
 
 CATALOG_PREFIX = "table:"
+STORED_PREFIX = "stored:"
 
 
 @dataclass(frozen=True)
 class Tables:
     """The input tables: ``<folder>/<name>.parquet``, each a file or a folder of files.
 
-    ``locations`` moves single tables elsewhere: to another Parquet path, or to a catalog table
-    written ``table:<name>``. ``bytes_per_batch`` limits how much of a table a stream takes at once.
+    ``locations`` moves single tables elsewhere: to another Parquet path, to a catalog table
+    written ``table:<name>``, or to another job's result written ``stored:<path>``.
+    ``bytes_per_batch`` limits how much of a table a stream takes at once.
     """
 
     spark: SparkSession
@@ -39,6 +42,8 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         """The table's files, present and future, as a stream in its declared schema."""
         location, layout = self.location(name), INPUT_TABLES[name]
+        if location.startswith(STORED_PREFIX):
+            raise ValueError(f"{name} cannot be streamed from a table whose rows get replaced")
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
@@ -56,6 +61,8 @@ class Tables:
         location = self.location(name)
         if location.startswith(CATALOG_PREFIX):
             stored = self.spark.table(location.removeprefix(CATALOG_PREFIX))
+        elif location.startswith(STORED_PREFIX):
+            stored = StoredTable(self.spark, location.removeprefix(STORED_PREFIX)).read()
         else:
             stored = self.spark.read.parquet(location)
         require_columns(stored, INPUT_TABLES[name], name)

@@ -30,8 +30,8 @@ def read_sheets(files: DataFrame) -> DataFrame:
     all cores.
     """
     workbooks = files.where(has_suffix(".xlsx")).select("file_path", "content")
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, workbooks.rdd.getNumPartitions())
-    spread = workbooks.repartition(tasks, "file_path")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    spread = workbooks.repartition(max(cores, workbooks.rdd.getNumPartitions()), "file_path")
     return spread.mapInArrow(xlsx.decode_workbooks, ddl(SHEET_BLOCKS))
 
 

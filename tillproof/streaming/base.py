@@ -1,6 +1,7 @@
 """What all stream jobs share: starting, resuming, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +10,19 @@ from tillproof.operators.layouts import Layout
 from tillproof.sources.stored_tables import StoredTable
 from tillproof.sources.tables import Tables
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live together under ``output``.
 
-    To resume after a stop, make a new job on the same ``output``.
+    To resume after a stop, make a new job on the same ``output``. A job with a small state
+    sets ``state_partitions``, because every partition of the state costs a file in every batch.
     """
 
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, tables: Tables, output: str):
         self.tables, self.output = tables, output
@@ -27,7 +33,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch. After a stop Spark passes the last batch again, which must do no harm."""
+        """Store one batch. The last one comes again after a stop, which must do no harm."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,14 +42,24 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or else until all present files are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.arrivals()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts, and keeps this one for good.
+        settings = self.tables.spark.conf
+        with _STARTING:
+            usual = settings.get(_PARTITIONS)
+            settings.set(_PARTITIONS, self.state_partitions)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_PARTITIONS, usual)
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, and return the result."""

@@ -58,6 +58,7 @@ class ReconciliationStream(StreamJob):
     """
 
     output_mode = "complete"
+    state_partitions = 2
 
     def __init__(self, tables: Tables, output: str, since: date):
         super().__init__(tables, output)
@@ -86,6 +87,7 @@ class RejectionBurstStream(StreamJob):
     """
 
     output_mode = "update"
+    state_partitions = 8
 
     def __init__(self, tables: Tables, output: str, min_rejections: int = 10, growth: int = 5):
         super().__init__(tables, output)

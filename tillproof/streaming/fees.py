@@ -26,6 +26,8 @@ WRONG_CHARGES: Layout = {
     "copies": "bigint",
 }
 
+DAILY_ERRORS: Layout = {"settlement_day": "date"} | fee_summaries.CLASS_TOTALS
+
 FAMILY_VALUES: Layout = {
     "transaction_id": "bigint",
     "mcc_code_fix": "string",
@@ -53,7 +55,7 @@ class FeeAuditStream(StreamJob):
         super().__init__(tables, output)
         self.rates = rates
         self.wrong = self.table("wrong_charges", WRONG_CHARGES, "trunc(settlement_day, 'month')")
-        self.summary = self.table("summary", {"settlement_day": "date"} | fee_summaries.CLASS_TOTALS)
+        self.summary = self.table("summary", DAILY_ERRORS)
 
     @cached_property
     def terms(self) -> DataFrame:

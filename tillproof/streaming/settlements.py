@@ -16,7 +16,7 @@ from tillproof.operators.layouts import Layout, conform, stack
 from tillproof.plans import targets
 from tillproof.plans.cost_feeds import SALES
 from tillproof.sources.schemas import SETTLEMENTS
-from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets, StoredTable
+from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets
 from tillproof.sources.tables import Tables
 from tillproof.streaming.base import StreamJob, awaits
 
@@ -125,7 +125,8 @@ class InvalidTargetStream(StreamJob):
         self.alerts = self.table("alerts", _TARGET_ALERTS, "trunc(trx_date, 'month')")
 
     def arrivals(self) -> DataFrame:
-        checked = targets.checked_transactions(self.tables.stream("settlements"), self.excluded_types)
+        settlements = self.tables.stream("settlements")
+        checked = targets.checked_transactions(settlements, self.excluded_types)
         return stack(
             checked.selectExpr("*", "false AS is_target"),
             self.tables.stream("objetivos").selectExpr("*", "true AS is_target"),
