@@ -107,7 +107,7 @@ def test_a_folder_gets_one_true_outcome_per_workbook(spark, tmp_path, output):
     (tmp_path / "inbox").mkdir()
     for name, content in contents.items():
         (tmp_path / "inbox" / name).write_bytes(content)
-    files = read_folder(spark, str(tmp_path / "inbox"))
+    files = read_folder(spark.read, str(tmp_path / "inbox"))
     assert check_periods(files, output, WEEK).read().count() == 2
     name = "substring_index(file_path, '/', -1)"
     outcomes = StoredTable(spark, f"{output}/outcomes").read()

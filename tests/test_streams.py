@@ -1,5 +1,6 @@
 """Each stream job gets shuffled deliveries, is stopped and resumed, and is compared with SQL."""
 
+import os
 import time
 from datetime import date
 from functools import partial
@@ -119,6 +120,17 @@ def test_each_workbook_is_recorded_once(inputs, output, stopping):
     assert job.verdicts.read().count() == 1
 
 
+def test_workbooks_can_land_in_a_plain_folder_whatever_their_age(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    (inbox / "area").mkdir(parents=True)
+    job = WorkbookCheckStream(Inputs(spark, "", {"landing_files": f"files:{inbox}"}), output, 25)
+    (inbox / "area" / "new.xlsx").write_bytes(workbook([]))
+    assert job.catch_up().count() == 1
+    (inbox / "old.xlsx").write_bytes(workbook([]))
+    os.utime(inbox / "old.xlsx", (1000, 1000))
+    assert job.catch_up().count() == 2
+
+
 def test_a_running_stream_can_start_on_an_empty_inbox(spark, inputs, tmp_path, output):
     inputs.add("settlements", {}, {})
     inbox = tmp_path / "inbox" / "settlements.parquet"

@@ -18,6 +18,7 @@ from tillproof.plans.cost_feeds import COST_FEEDS, CostFeed
 from tillproof.queries import catalogue
 from tillproof.sources.schemas import INPUT_TABLES
 from tillproof.sources.tables import Tables
+from tillproof.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,6 @@ OPTIONS = {
     "merchants": {"nargs": "*", "help": "merchants to check (default: all)"},
     "sources": {"type": source, "nargs": "+", "help": "names of the feeds to reconcile"},
     "expected": {"type": configuration, "help": 'JSON: {"<segmentation column>": <value>, ...}'},
-    "connection": {"type": Path, "help": 'JSON file with the JDBC "url" and "properties"'},
     "feed": {"type": source, "help": "RECHAZOS (default) or CHECKIN"},
     "source_table": {"help": "warehouse table that holds the feed"},
     "target_table": {"help": "warehouse table whose rows are replaced"},
@@ -79,8 +79,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tillproof.__name__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tillproof {name}").getOrCreate()
-    tables = Tables(spark, options.pop("data"), dict(options.pop("table")))
     try:
+        warehouse = _connect(spark, options.pop("connection"))
+        tables = Tables(spark, options.pop("data"), dict(options.pop("table")), warehouse)
         run(tables, output, **options)
     except Exception as error:
         log.exception("%s failed", name)
@@ -99,6 +100,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _connect(spark: SparkSession, settings: Path | None) -> Warehouse | None:
+    """Settings come from a file, which keeps passwords out of process lists and histories."""
+    return settings and Warehouse(spark, **json.loads(settings.read_text(encoding="utf-8")))
+
+
 def _add_options(command: argparse.ArgumentParser, run: Callable) -> None:
     command.set_defaults(run=run)
     command.add_argument("--data", default=".", help="folder with one <name>.parquet per table")
@@ -109,7 +115,10 @@ def _add_options(command: argparse.ArgumentParser, run: Callable) -> None:
         action="append",
         default=[],
         metavar="NAME=LOCATION",
-        help="read one table from another path, or from table:<catalog name>",
+        help="read one table from another path, or from table:, warehouse:, stored: or files:...",
+    )
+    command.add_argument(
+        "--connection", type=Path, help='JSON file with the warehouse\'s "url" and "properties"'
     )
     for parameter in list(inspect.signature(run).parameters.values())[2:]:
         required = parameter.default is parameter.empty

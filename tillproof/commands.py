@@ -1,10 +1,8 @@
 """The jobs as commands. Parameters after ``tables`` and ``output`` become command-line options."""
 
-import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +19,6 @@ from tillproof.queries.settings import START_DATE
 from tillproof.sources.folders import read_folder
 from tillproof.sources.stored_tables import StoredTable
 from tillproof.sources.tables import Tables
-from tillproof.sources.warehouse import Warehouse
 from tillproof.streaming import costs as cost_streams
 from tillproof.streaming import fees as fee_streams
 from tillproof.streaming import settlements as settlement_streams
@@ -93,9 +90,13 @@ def ingest_rate_files(tables: Tables, output: str, folder: str | None = None) ->
     rate_cards.ingest_uploads(_files(tables, folder), f"{output}/rate_uploads")
 
 
-def consolidate_costs(tables: Tables, output: str, since: date = START_DATE) -> None:
-    """Fully refresh the consolidated cost table."""
-    costs.refresh_costs(tables, f"{output}/costs", since)
+def consolidate_costs(
+    tables: Tables, output: str, since: date = START_DATE, target_table: str | None = None
+) -> None:
+    """Fully refresh the consolidated cost table, and optionally its copy in the warehouse."""
+    table = costs.refresh_costs(tables, f"{output}/costs", since)
+    if target_table:
+        tables.database().replace_rows(target_table, table.read())
 
 
 def merge_costs(
@@ -116,15 +117,13 @@ def load_cost_ledger(tables: Tables, output: str) -> None:
 def refresh_warehouse(
     tables: Tables,
     output: str,
-    connection: Path,
     source_table: str,
     target_table: str,
     feed: CostFeed = REJECTIONS,
     since: date = START_DATE,
 ) -> None:
     """Replace a warehouse table by the daily totals of a cost feed held in the same warehouse."""
-    warehouse = Warehouse(tables.spark, **json.loads(connection.read_text(encoding="utf-8")))
-    costs.refresh_in_warehouse(warehouse, feed, source_table, target_table, since)
+    costs.refresh_in_warehouse(tables.database(), feed, source_table, target_table, since)
 
 
 def check_sources(
@@ -246,4 +245,4 @@ def query(tables: Tables, output: str, name: str) -> None:
 
 
 def _files(tables: Tables, folder: str | None) -> DataFrame:
-    return read_folder(tables.spark, folder) if folder else tables.read("landing_files")
+    return read_folder(tables.spark.read, folder) if folder else tables.read("landing_files")

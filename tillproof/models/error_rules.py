@@ -57,6 +57,7 @@ def discover_rules(
     """
     profiles = materialize(_profiles(compared, known), "error-profiles")
     counts = totals("bigint", "discrepancies", "correct_charges")
+    unclassified = profiles.agg(*counts).first().discrepancies
     remaining, cases = profiles, []
     while len(cases) < max_rules:
         best = (
@@ -86,7 +87,7 @@ def discover_rules(
         .selectExpr(
             "*",
             "discrepancies / (discrepancies + correct_charges) AS rule_precision",
-            "discrepancies / sum(discrepancies) OVER () AS share_of_unclassified",
+            f"try_divide(discrepancies, {unclassified}) AS share_of_unclassified",
         )
         .orderBy("rule_no")
     )

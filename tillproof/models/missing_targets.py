@@ -26,7 +26,7 @@ def estimate_targets(
 ) -> DataFrame:
     """An ``estimated_target`` for each sale without a valid one or dated ``learn_before`` or later.
 
-    A target is modelled as a share of the amount. The logarithm of that share starts at its median,
+    A target is modelled as a share of the amount. The logarithm of that share starts at its mean,
     and each of :data:`SEGMENTS` in turn adds its mean remaining error, diluted with ``prior_rows``
     rows of no error. Errors are clipped, so that mistyped amounts don't pull a segment along.
     """
@@ -48,8 +48,8 @@ def estimate_targets(
         *named(**{f"segment_{n}": f"xxhash64({', '.join(s)})" for n, s in enumerate(SEGMENTS)}),
     )
     rows = materialize(rows, "sales-with-targets")
-    median = rows.selectExpr("approx_percentile(log_share, 0.5)").first()[0]
-    rows = rows.withColumn("fitted", F.lit(median).cast("double"))
+    mean = rows.selectExpr("avg(log_share)").first()[0]
+    rows = rows.withColumn("fitted", F.lit(mean).cast("double"))
     for number in range(len(SEGMENTS)):
         segment = f"segment_{number}"
         shift = f"sum(least(greatest(log_share - fitted, -1), 1)) / (count(*) + {prior_rows:d})"

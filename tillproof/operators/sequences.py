@@ -1,6 +1,7 @@
 """Order-dependent operators that never sort a whole table, or a whole hot key, in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def running_total(rows: DataFrame, order: str, value: str) -> DataFrame:
-    """Add ``running_total``, the sum of ``value`` up to each row, and ``grand_total``.
+    """Add ``grand_total`` and ``running_total``, the sum of ``value`` up to each row.
 
     ``order`` must be unique. The rows are cut into ranges of it, and each range is summed on its
     own, starting from the total of the ranges before it.
@@ -23,21 +24,17 @@ def running_total(rows: DataFrame, order: str, value: str) -> DataFrame:
     ranged = rows.repartitionByRange(order).selectExpr("*", "spark_partition_id() AS _range")
     # Range bounds come from a sample, so the ranges are fixed before they are read twice.
     ranged = materialize(ranged, "ranges")
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(*named(subtotal=f"sum({value})"))
-        .selectExpr(
-            "_range",
-            f"coalesce(sum(subtotal) OVER (ORDER BY _range {BEFORE}), 0) AS _offset",
-            "sum(subtotal) OVER () AS grand_total",
-        )
-    )
+    per_range = ranged.groupBy("_range").agg(*named(subtotal=f"coalesce(sum({value}), 0)"))
+    # There is one subtotal per shuffle partition, however many rows there are.
+    subtotals = dict(per_range.collect())
+    in_order = (subtotals.get(number, 0) for number in range(max(subtotals, default=0) + 1))
+    totals_before = ",".join(map(str, accumulate(in_order, initial=0)))
+    offsets = f"CAST(split('{totals_before}', ',') AS array<{dict(per_range.dtypes)['subtotal']}>)"
     within_range = f"sum({value}) OVER (PARTITION BY _range ORDER BY {order} {SO_FAR})"
-    # There is one offset per shuffle partition, however many rows there are.
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .selectExpr("*", f"_offset + {within_range} AS running_total")
-        .drop("_range", "_offset")
+    return ranged.selectExpr(
+        "* EXCEPT (_range)",
+        f"element_at({offsets}, -1) AS grand_total",
+        f"get({offsets}, _range) + {within_range} AS running_total",
     )
 
 

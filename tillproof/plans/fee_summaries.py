@@ -37,11 +37,6 @@ DAY_AND_MONTH: Layout = {
     "total_quantified_error_mtd": UNROUNDED,
 }
 
-# This window sees one row per error class.
-_SORT_POSITION = f"""row_number() OVER (
-    ORDER BY error_classification = '{TOTAL_LABEL}', total_quantified_error DESC,
-             error_classification) AS sort_position"""
-
 
 def class_totals(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Transactions, sales and signed error per class, within ``by``."""
@@ -54,7 +49,7 @@ def class_totals(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def error_summary(errors: DataFrame) -> DataFrame:
     """:func:`class_totals` and a total row, numbered from the greatest overcharge down."""
-    return class_totals(_with_total(errors)).selectExpr("*", _SORT_POSITION)
+    return _in_report_order(class_totals(_with_total(errors)))
 
 
 def latest_period_details(
@@ -85,23 +80,17 @@ def latest_period_details(
 
 def day_and_month_summary(details: DataFrame) -> DataFrame:
     """The two periods of :func:`latest_period_details` side by side, in report order."""
-    return conform(_period_totals(details).orderBy("sort_position"), DAY_AND_MONTH)
+    return conform(_in_report_order(_period_totals(details)), DAY_AND_MONTH)
 
 
 def report_table(details: DataFrame) -> DataFrame:
     """:func:`day_and_month_summary` formatted, with the month's range of transaction days."""
     label, *measures = DAY_AND_MONTH
+    days = {"fecha_min": "min(first_day)", "fecha_max": "max(last_day)"}
     return (
-        _period_totals(details)
+        _in_report_order(_period_totals(details), **days)
         .withColumns({name: format_thousands(name) for name in measures})
-        .selectExpr(
-            "sort_position",
-            label,
-            *measures,
-            "min(first_day) OVER () AS fecha_min",
-            "max(last_day) OVER () AS fecha_max",
-        )
-        .orderBy("sort_position")
+        .selectExpr("sort_position", label, *measures, *days)
     )
 
 
@@ -173,5 +162,16 @@ def _period_totals(details: DataFrame) -> DataFrame:
             *totals(UNROUNDED, total_quantified_error_mtd=month("quantified_error")),
             *named(first_day=f"min({month('trx_date')})", last_day=f"max({month('trx_date')})"),
         )
-        .selectExpr("*", _SORT_POSITION)
+    )
+
+
+def _in_report_order(classes: DataFrame, **overall: str) -> DataFrame:
+    """Add ``sort_position`` and any ``overall`` aggregates to the one row of each error class."""
+    line = f"""struct(error_classification = '{TOTAL_LABEL}', -total_quantified_error,
+                      error_classification, struct(*) AS figures)"""
+    return (
+        classes.agg(*named(lines=f"sort_array(collect_list({line}))", **overall))
+        .selectExpr("*", "posexplode(lines.figures) AS (place, figures)")
+        .selectExpr("figures.*", "place + 1 AS sort_position", *overall)
+        .orderBy("sort_position")
     )

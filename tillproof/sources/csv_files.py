@@ -20,7 +20,7 @@ def read_newest_csv(spark: SparkSession, folder: str, multi_line: bool = False)
     A ``.csv`` folder of part files, as Spark writes it, counts as one file. Set ``multi_line`` if
     quoted fields may hold line breaks; Spark then cannot split a file between tasks.
     """
-    files = read_folder(spark, folder).selectExpr(
+    files = read_folder(spark.read, folder).selectExpr(
         "regexp_replace(file_path, '/part-[0-9]{5,}-[^/]*$', '') AS file_path", "modified_at"
     )
     newest = newest_file(files, ".csv").first()

@@ -1,16 +1,19 @@
 """Folders of files as DataFrames."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """``file_path``, ``modified_at`` (UTC) and ``content`` of every file, at any depth.
 
     Contents are read only if they are selected. Like every Spark file source, this skips empty
     files and names that start with ``_`` or ``.``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return files.selectExpr(
         "path AS file_path",
         "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"

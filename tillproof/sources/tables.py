@@ -4,66 +4,95 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillproof.operators.layouts import conform, ddl, require_columns
 from tillproof.sources.filesystem import Folder, escape_glob
+from tillproof.sources.folders import read_folder
 from tillproof.sources.schemas import INPUT_TABLES
 from tillproof.sources.stored_tables import StoredTable
-
-CATALOG_PREFIX = "table:"
-STORED_PREFIX = "stored:"
+from tillproof.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Tables:
     """The input tables: ``<folder>/<name>.parquet``, each a file or a folder of files.
 
-    ``locations`` moves single tables elsewhere: to another Parquet path, to a catalog table
-    written ``table:<name>``, or to another job's result written ``stored:<path>``.
+    ``locations`` moves single tables to another Parquet path, or to one of these:
+
+    - ``table:<name>``, a table in Spark's catalog;
+    - ``warehouse:<name>``, a table in the relational ``warehouse``;
+    - ``stored:<path>``, another job's result;
+    - ``files:<path>``, a folder whose files are the rows of ``landing_files``.
+
     ``bytes_per_batch`` limits how much of a table a stream takes at once.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    warehouse: Warehouse | None = None
     bytes_per_batch: int = 64 * 1024**3
 
     def location(self, name: str) -> str:
         return self.locations.get(name, f"{self.folder}/{name}.parquet").rstrip("/")
 
-    def read(self, name: str) -> DataFrame:
-        """The table in its declared schema.
+    def database(self) -> Warehouse:
+        """The warehouse, for work that cannot do without one."""
+        if self.warehouse is None:
+            raise ValueError("no warehouse connection was given")
+        return self.warehouse
 
-        The stored columns are checked first, because a reader that is just given a schema turns a
-        missing column into nulls, and an audit would then pass on nothing.
-        """
-        return conform(self._checked(name), INPUT_TABLES[name])
+    def read(self, name: str) -> DataFrame:
+        """The table in its declared schema."""
+        match self.location(name).split(":", 1):
+            case ["table", table]:
+                rows = self.spark.table(table)
+            case ["warehouse", table]:
+                rows = self.database().read(table, INPUT_TABLES[name])
+            case ["stored", path]:
+                rows = StoredTable(self.spark, path).read()
+            case ["files", path]:
+                rows = read_folder(self.spark.read, path)
+            case _:
+                rows = self.spark.read.parquet(self.location(name))
+        return _declared(rows, name)
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files, present and future, as a stream in its declared schema."""
-        location, layout = self.location(name), INPUT_TABLES[name]
-        if location.startswith(STORED_PREFIX):
-            raise ValueError(f"{name} cannot be streamed from a table whose rows get replaced")
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
+        """The table's rows, present and future, as a stream in its declared schema."""
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if location.startswith(CATALOG_PREFIX):
-            return conform(reader.table(location.removeprefix(CATALOG_PREFIX)), layout)
-        folder = Folder(self.spark, location)
-        schema = self._checked(name).schema if folder.holds_data() else ddl(layout)
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=self.bytes_per_batch, maxFileAge="36500d"
+        )
+        match self.location(name).split(":", 1):
+            case ["table", table]:
+                rows = reader.table(table)
+            case ["warehouse" | "stored", _]:
+                raise ValueError(f"{name} cannot be streamed from a table whose rows get replaced")
+            case ["files", path]:
+                rows = read_folder(reader, path)
+            case _:
+                rows = self._stream_parquet(reader, name)
+        return _declared(rows, name)
+
+    def _stream_parquet(self, reader: DataStreamReader, name: str) -> DataFrame:
+        path = self.location(name)
+        folder = Folder(self.spark, path)
+        if not folder.holds_data():
+            return reader.schema(ddl(INPUT_TABLES[name])).parquet(path)
+        reader = reader.schema(self.spark.read.parquet(path).schema)
         if folder.is_file():
             # A file stream takes a folder or a pattern, but not the plain path of a file.
-            parent, slash, file_name = escape_glob(location).rpartition("/")
-            location = f"{parent}{slash}{{{file_name}}}"
-        return conform(reader.schema(schema).parquet(location), layout)
-
-    def _checked(self, name: str) -> DataFrame:
-        location = self.location(name)
-        if location.startswith(CATALOG_PREFIX):
-            stored = self.spark.table(location.removeprefix(CATALOG_PREFIX))
-        elif location.startswith(STORED_PREFIX):
-            stored = StoredTable(self.spark, location.removeprefix(STORED_PREFIX)).read()
-        else:
-            stored = self.spark.read.parquet(location)
-        require_columns(stored, INPUT_TABLES[name], name)
-        return stored
+            parent, slash, file_name = escape_glob(path).rpartition("/")
+            path = f"{parent}{slash}{{{file_name}}}"
+        return reader.parquet(path)
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """Check the stored columns, then give them their declared order and types.
+
+    A reader that is simply handed the schema would turn a missing column into nulls, and an audit
+    would then pass on nothing.
+    """
+    require_columns(rows, INPUT_TABLES[name], name)
+    return conform(rows, INPUT_TABLES[name])

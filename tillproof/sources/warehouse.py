@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillproof.sources.scratch import materialize
 
 STAGING_ATTEMPTS = 3
 
+_SPLITTABLE_TYPES = ("bigint", "date", "timestamp_ntz")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -27,14 +30,13 @@ class Warehouse:
     connections: int = 8
     quote: str = '"'
 
-    def read(self, table: str, layout: Layout, split_by: str | None = None) -> DataFrame:
+    def read(self, table: str, layout: Layout) -> DataFrame:
         """Every row of a table, once, in ``layout``.
 
-        ``split_by`` names a date or timestamp column whose range is shared out among the
-        connections.
+        The range of the layout's first id or time column is shared out among the connections.
         """
-        ranges = self._ranges(table, self._quoted(split_by)) if split_by else None
-        rows = self._scan(table, ranges)
+        ordered = [name for name, data_type in layout.items() if data_type in _SPLITTABLE_TYPES]
+        rows = self._scan(table, self._ranges(table, ordered[0]) if ordered else None)
         require_columns(rows, layout, table)
         return conform(rows, layout)
 
@@ -91,16 +93,17 @@ class Warehouse:
 
     def _ranges(self, table: str, column: str) -> list[str] | None:
         """Conditions that each row meets exactly one of, whatever its value, null included."""
+        column = self._quoted(column)
         bounds = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) t"
         low, high = self._scan(bounds).first()
         if low == high or self.connections < 2:
             return None
-        step = (high - low) / self.connections
-        cuts = sorted({low + step * number for number in range(1, self.connections)})
+        points = {low + (high - low) * n // self.connections for n in range(1, self.connections)}
+        cuts = [f"'{point}'" if isinstance(point, date) else point for point in sorted(points)]
         return [
-            f"{column} < '{cuts[0]}' OR {column} IS NULL",
-            *(f"{column} >= '{start}' AND {column} < '{end}'" for start, end in pairwise(cuts)),
-            f"{column} >= '{cuts[-1]}'",
+            f"{column} < {cuts[0]} OR {column} IS NULL",
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
         ]
 
     def _quoted(self, column: str) -> str:
