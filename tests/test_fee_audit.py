@@ -154,6 +154,15 @@ def test_a_code_repeated_on_both_sides_is_totalled_without_forming_its_pairs(spa
     ]
 
 
+def test_a_repeated_rate_repeats_details_and_multiplies_totals(spark, inputs):
+    inputs.add("settlements", {"variable_fee_rate": 0})
+    inputs.add("transaction_facts", {})
+    inputs.add("rate_card", {}, {}, {"end_date": "Infinity"})
+    assert values(queries.fee_discrepancies(spark, inputs.folder), "quantified_error") == [-145] * 3
+    summary = queries.fee_error_summary(spark, inputs.folder)
+    assert values(summary)[-1] == ("TOTAL GENERAL", 3, 30_000, -435, 2)
+
+
 def test_period_ends_match_gaps_drop_and_overlaps_double(spark, inputs):
     inputs.add("settlements", *({"transaction_date": f"2025-06-0{day}"} for day in range(1, 7)))
     inputs.add("transaction_facts", {})

@@ -10,9 +10,16 @@ from tests.datasets import duck, nearly, values
 from tillproof.models import brand_costs, error_rules, merchant_classes, merchant_clusters
 from tillproof.models.mismatch_risk import ATTRIBUTES, score_later_charges
 from tillproof.models.missing_targets import estimate_targets
-from tillproof.plans.fee_audit import ERROR_CLASSES, UNCLASSIFIED, ErrorRules, price_errors
+from tillproof.plans.fee_audit import (
+    ERROR_CLASSES,
+    UNCLASSIFIED,
+    ErrorRules,
+    compare_folded,
+    price_errors,
+)
 from tillproof.queries import models as queries
-from tillproof.queries.fees import fee_rate_comparison
+from tillproof.queries.fees import fee_applied_groups, fee_rate_comparison
+from tillproof.queries.rates import rate_card_current
 from tillproof.sources.scratch import materialize
 from tillproof.sources.tables import Tables
 
@@ -21,7 +28,8 @@ MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
 @pytest.fixture(scope="module")
 def compared(spark, medium_data):
-    return materialize(fee_rate_comparison(spark, medium_data), "compared")
+    groups, rates = fee_applied_groups(spark, medium_data), rate_card_current(spark, medium_data)
+    return materialize(compare_folded(groups, rates), "compared")
 
 
 def test_risk_ranks_later_mismatches_above_matches_without_seeing_them(compared):
@@ -42,18 +50,19 @@ def test_risk_without_history_is_even(compared):
     assert set(values(score_later_charges(compared, date(2000, 1, 1)), "risk")) == {0.5}
 
 
-def test_discovered_rules_can_be_adopted_as_error_classes(compared):
+def test_discovered_rules_can_be_adopted_as_error_classes(spark, medium_data, compared):
     # A brand name with characters that need quoting, made up for the test.
     odd_brand = F.when(F.expr("fee_difference < 0"), "O'Card\\").otherwise(F.col("card_brand"))
-    compared = compared.withColumn("card_brand", odd_brand)
-    found = error_rules.discover_rules(compared, max_rules=6).collect()
+    folded = compared.withColumn("card_brand", odd_brand)
+    found = error_rules.discover_rules(folded, max_rules=6).collect()
     *rules, rest = found
     assert "Card" in rules[0].rule and rest.rule is None and rest.share_of_unclassified < 0.25
     assert all(rule.rule_precision >= 0.9 and rule.rule.count(" AND ") <= 1 for rule in rules)
 
     new_classes = {rule.rule: rule.rule for rule in rules}
     adopted = ErrorRules(ERROR_CLASSES | new_classes, excluded=list(ERROR_CLASSES))
-    classes = price_errors(compared, adopted).groupBy("error_classification").count()
+    audited = fee_rate_comparison(spark, medium_data).withColumn("card_brand", odd_brand)
+    classes = price_errors(audited, adopted).groupBy("error_classification").count()
     assert dict(classes.collect()) == {row.rule or UNCLASSIFIED: row.discrepancies for row in found}
 
 

@@ -1,6 +1,11 @@
 """Workbook ingestion and the period rules."""
 
-from collections import defaultdict
+import html
+import io
+import re
+import zipfile
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pytest
 
@@ -11,6 +16,7 @@ from tillproof.plans import report_periods
 from tillproof.sources import xlsx
 from tillproof.sources.folders import read_folder
 from tillproof.sources.stored_tables import StoredTable
+from tillproof.sources.tables import Tables
 
 WEEK = 10
 
@@ -133,3 +139,35 @@ def test_archived_reports_get_the_same_verdicts_as_workbooks(inputs, medium_data
         files.append({"file_path": path, "content": workbook(grid)})
     verdicts = check_periods(inputs.add("landing_files", *files), output, 25).read()
     assert assert_agrees(verdicts, "report_period_verdicts", medium_data) > 100
+
+
+def cells_by_pattern(path: str, content: bytes) -> Iterator[tuple]:
+    """A second reader, without an XML parser, that knows only the sample workbooks."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    link = re.search('r:id="(.*?)"', parts["xl/workbook.xml"])[1]
+    sheet = re.search(f'"{link}".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    shared, grid = re.findall("<si>(.*?)</si>", parts["xl/sharedStrings.xml"]), {}
+    cell = r'<c r="(\w)(\d+)"(.*?)>(.*?)</c>'
+    for letter, row, kind, body in re.findall(cell, parts[f"xl/{sheet}"]):
+        body = shared[int(body[3:-4])] if '"s"' in kind else body
+        text = html.unescape(re.sub("<.*?>", "", body))
+        grid[letter, int(row) - 1] = text if kind else float(text)
+    numbers = {place: value for place, value in grid.items() if isinstance(value, float)}
+    headers = [(letter, text) for (letter, row), text in grid.items() if row == 0][2:]
+    for place, (letter, text) in enumerate(headers):
+        repeats = [earlier for _, earlier in headers[:place]].count(text)
+        for row in range(1, max(row for _, row in grid) + 1):
+            year, week, value = (numbers.get((column, row)) for column in ("A", "B", letter))
+            yield path, row, year, week, f"{text}.{repeats}" if repeats else text, value
+
+
+def test_sample_workbooks_are_read_as_a_second_reader_reads_them(spark, data_root, output):
+    data_dir = str(data_root / "sf0.1")
+    files = "SELECT file_path, content FROM landing_files WHERE file_path ILIKE '%.xlsx'"
+    workbooks = duck(data_dir).sql(files).fetchall()
+    expected = [cell for path, content in workbooks for cell in cells_by_pattern(path, content)]
+    cells = ingest_cells(Tables(spark, data_dir).read("landing_files"), output).read()
+    assert expected and Counter(map(tuple, cells.collect())) == Counter(expected)

@@ -24,10 +24,12 @@ log = logging.getLogger(__name__)
 
 
 def month(text: str) -> date:
+    """The first day of a month written ``yyyy-MM``."""
     return date.fromisoformat(f"{text}-01")
 
 
 def source(text: str) -> CostFeed:
+    """The cost feed with this source name."""
     feeds = {feed.source: feed for feed in COST_FEEDS}
     if text not in feeds:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(feeds)}")
@@ -35,10 +37,12 @@ def source(text: str) -> CostFeed:
 
 
 def configuration(text: str) -> Configuration:
+    """The expected configuration, with the values of a JSON object in place of the usual ones."""
     return Configuration(**json.loads(text))
 
 
 def location(text: str) -> tuple[str, str]:
+    """An input table and where it is, written ``NAME=LOCATION``."""
     name, place = text.split("=", 1)
     if name not in INPUT_TABLES:
         raise argparse.ArgumentTypeError(f"choose the table from {', '.join(INPUT_TABLES)}")
@@ -92,6 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each function of :mod:`tillproof.commands`."""
     parser = argparse.ArgumentParser(prog="tillproof", description=tillproof.__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in catalogue.public_functions(commands).items():

@@ -74,10 +74,9 @@ def backfill_fee_audit(tables: Tables, output: str, rate_folder: str | None = No
 
 def issue_refunds(tables: Tables, output: str, rate_folder: str | None = None) -> None:
     """Rebuild the monthly refund statements."""
-    terms = fee_charges.fact_terms(tables.read("transaction_facts"))
-    charged = fee_charges.charges(tables.read("settlements"), terms)
-    details = discrepancies(charged, fees.load_rates(tables, rate_folder))
-    fees.issue_refund_statements(details, f"{output}/refund_statements")
+    rates = fees.load_rates(tables, rate_folder)
+    errors = discrepancies(fees.load_charges(tables), rates, folded=True)
+    fees.issue_refund_statements(errors, f"{output}/refund_statements")
 
 
 def merge_rate_history(tables: Tables, output: str) -> None:

@@ -15,19 +15,24 @@ def named(**expressions: str) -> list[Column]:
 
 def sums(data_type: str, /, *columns: str, **expressions: str) -> list[Column]:
     """Sums of the given type that are null when there is nothing to add."""
-    return _each(f"CAST(sum({{}}) AS {data_type})", columns, expressions)
+    return _each("CAST(sum(", f") AS {data_type})", columns, expressions)
 
 
-def totals(data_type: str, /, *columns: str, **expressions: str) -> list[Column]:
-    """Sums of the given type that are 0 when there is nothing to add."""
-    return _each(f"CAST(coalesce(sum({{}}), 0) AS {data_type})", columns, expressions)
+def totals(
+    data_type: str, /, *columns: str, where: str | None = None, **expressions: str
+) -> list[Column]:
+    """Sums of the given type, over the rows that meet ``where``; 0 when there is nothing to add."""
+    only = f" FILTER (WHERE {where})" if where else ""
+    return _each("CAST(coalesce(sum(", f"){only}, 0) AS {data_type})", columns, expressions)
 
 
 def typed(data_type: str, /, *columns: str, **expressions: str) -> list[Column]:
     """Columns and named expressions, all cast to one type."""
-    return _each(f"CAST({{}} AS {data_type})", columns, expressions)
+    return _each("CAST(", f" AS {data_type})", columns, expressions)
 
 
-def _each(template: str, columns: tuple[str, ...], expressions: dict[str, str]) -> list[Column]:
+def _each(
+    before: str, after: str, columns: tuple[str, ...], expressions: dict[str, str]
+) -> list[Column]:
     operands = {column: column for column in columns} | expressions
-    return named(**{name: template.format(operand) for name, operand in operands.items()})
+    return named(**{name: before + operand + after for name, operand in operands.items()})

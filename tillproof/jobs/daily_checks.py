@@ -31,6 +31,7 @@ Check = Callable[[], DataFrame]
 
 
 def standard_checks(tables: Tables, outbox: str, run_date: date, since: date) -> dict[str, Check]:
+    """The source, target and class checks, by the names under which their status is kept."""
     return {
         "source_reconciliation_job": partial(alerts.check_sources, tables, outbox, run_date, since),
         "invalid_target_job": partial(alerts.check_targets, tables, outbox, run_date),

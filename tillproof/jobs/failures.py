@@ -9,6 +9,7 @@ from tillproof.sources.filesystem import Folder
 
 
 def describe(error: BaseException) -> str:
+    """The error's type and message."""
     return f"{type(error).__name__}: {error}"
 
 

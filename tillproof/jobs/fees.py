@@ -30,6 +30,12 @@ def load_rates(
     return rate_cards.prepare_rates(read_newest_csv(tables.spark, rate_folder, multi_line))
 
 
+def load_charges(tables: Tables) -> DataFrame:
+    """The charges of the whole settlement history."""
+    terms = fee_charges.fact_terms(tables.read("transaction_facts"))
+    return fee_charges.charges(tables.read("settlements"), terms)
+
+
 def audit_fees(
     tables: Tables,
     rates: DataFrame,

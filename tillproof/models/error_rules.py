@@ -53,7 +53,8 @@ def discover_rules(
     those that hardly ever hold for a correct charge. A ``rule`` is SQL that can be added, in order,
     to :class:`~tillproof.plans.fee_audit.ErrorRules`. The row with a null rule is what remains.
 
-    The steps work on counts per distinct set of conditions, not on the comparisons themselves.
+    ``compared`` comes from :func:`~tillproof.plans.fee_audit.compare_folded`. The steps work on its
+    counts per distinct set of conditions, not on its rows.
     """
     profiles = materialize(_profiles(compared, known), "error-profiles")
     counts = totals("bigint", "discrepancies", "correct_charges")
@@ -109,19 +110,17 @@ def _profiles(compared: DataFrame, known: ErrorRules) -> DataFrame:
         *(F.expr(f"concat('{name} = ', {literal(name)})") for name in ATTRIBUTES),
         *(F.when(F.expr(flag), symptom) for flag, symptom in flags.items()),
     )
-    if_wrong = "IF(fee_comparison, NULL, {})".format
+    is_wrong = "NOT fee_comparison"
     return (
         compared.where(F.col("fee_comparison") | (known.label() == UNCLASSIFIED))
-        .withColumn("error", percent_of(if_wrong("fee_difference"), "sales_volume"))
+        .withColumn("error", percent_of("fee_difference", "sales_volume"))
         .groupBy(*ATTRIBUTES, *named(**flags))
         .agg(
-            *named(
-                discrepancies="count_if(NOT fee_comparison)",
-                correct_charges="count_if(fee_comparison)",
-            ),
-            *totals("bigint", affected_transactions=if_wrong("trx_count")),
-            *totals(TOTAL, affected_sales=if_wrong("sales_volume")),
-            *totals(UNROUNDED, total_quantified_error="error"),
+            *totals("bigint", correct_charges="copies", where="fee_comparison"),
+            *totals("bigint", discrepancies="copies", where=is_wrong),
+            *totals("bigint", affected_transactions="trx_count", where=is_wrong),
+            *totals(TOTAL, affected_sales="sales_volume", where=is_wrong),
+            *totals(UNROUNDED, total_quantified_error="error", where=is_wrong),
         )
         .withColumn("conditions", F.array_compact(conditions))
     )

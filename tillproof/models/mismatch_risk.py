@@ -24,6 +24,8 @@ ATTRIBUTES = (
 def score_later_charges(compared: DataFrame, learn_before: date, prior_rows: int = 50) -> DataFrame:
     """The ``risk`` of a mismatch for each combination of attributes seen from ``learn_before`` on.
 
+    ``compared`` comes from :func:`~tillproof.plans.fee_audit.compare_folded`.
+
     The model is naive Bayes: every attribute value shifts the overall log-odds by its own. A
     value's mismatch rate is diluted with ``prior_rows`` rows at the overall rate, so a rare value
     counts for little and an unseen one for nothing. Learning is one aggregation, and the weights

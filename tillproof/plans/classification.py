@@ -43,6 +43,7 @@ def misclassified(
 
 
 def listed_merchants(rows: DataFrame) -> DataFrame:
+    """The distinct merchants that the rows name."""
     return rows.select("rut_comercio").dropna().distinct()
 
 

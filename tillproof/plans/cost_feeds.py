@@ -91,8 +91,10 @@ FeedRows = Mapping[CostFeed, DataFrame]
 
 
 def read_feeds(tables: Tables, feeds: Sequence[CostFeed] = COST_FEEDS) -> FeedRows:
+    """Each feed with its table."""
     return {feed: tables.read(feed.table) for feed in feeds}
 
 
 def stream_feeds(tables: Tables, feeds: Sequence[CostFeed] = COST_FEEDS) -> FeedRows:
+    """Each feed with the stream of its arriving rows."""
     return {feed: tables.stream(feed.table) for feed in feeds}

@@ -60,7 +60,6 @@ def undated_rows(feeds: FeedRows) -> DataFrame:
 
 def weekly_billing(costs: DataFrame) -> DataFrame:
     """What each brand should bill each Sunday under both calendars, and the change over a week."""
-    of_source = "IF(fuente = '{}', total_cost, NULL)".format
     week_before = """PARTITION BY calendar, brand ORDER BY unix_date(bill_date)
                      RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"""
     return (
@@ -74,13 +73,10 @@ def weekly_billing(costs: DataFrame) -> DataFrame:
         .groupBy("calendar", "brand", "bill_date")
         .agg(
             *totals("bigint", "cost_rows"),
-            *totals(
-                TOTAL,
-                sales_cost=of_source(SALES.source),
-                rejection_cost=of_source(REJECTIONS.source),
-                checkin_cost=of_source(CHECKINS.source),
-                total_cost="total_cost",
-            ),
+            *totals(TOTAL, sales_cost="total_cost", where=f"fuente = '{SALES.source}'"),
+            *totals(TOTAL, rejection_cost="total_cost", where=f"fuente = '{REJECTIONS.source}'"),
+            *totals(TOTAL, checkin_cost="total_cost", where=f"fuente = '{CHECKINS.source}'"),
+            *totals(TOTAL, "total_cost"),
         )
         .select(
             "*", *typed(TOTAL, weekly_change=f"total_cost - max(total_cost) OVER ({week_before})")
@@ -146,7 +142,7 @@ def lateness_profile(costs: DataFrame) -> DataFrame:
         .groupBy("fuente", "billing_date", "lag")
         .agg(
             *named(cost_rows="count(*)", late_rows="count_if(is_late)"),
-            *totals(TOTAL, late_cost="IF(is_late, total_cost, NULL)"),
+            *totals(TOTAL, late_cost="total_cost", where="is_late"),
         )
         .selectExpr(
             "*",

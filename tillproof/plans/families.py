@@ -42,11 +42,8 @@ def over_cancelled(settlements: DataFrame, facts: DataFrame) -> DataFrame:
         .where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
         .agg(
-            *totals(
-                TOTAL,
-                sold=f"IF({IS_SALE}, gross_amount, NULL)",
-                cancelled=f"IF({IS_CANCELLATION}, abs(gross_amount), NULL)",
-            ),
+            *totals(TOTAL, sold="gross_amount", where=IS_SALE),
+            *totals(TOTAL, cancelled="abs(gross_amount)", where=IS_CANCELLATION),
             *named(cancellations=f"count_if({IS_CANCELLATION})"),
         )
         .select("*", *typed(TOTAL, excess="cancelled - sold"))

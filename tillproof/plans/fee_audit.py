@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.money import PERCENT, percent_of
-from tillproof.operators.joins import splittable_join
+from tillproof.operators.joins import count_copies, splittable_join
 from tillproof.plans.fee_charges import fee_groups
 
 # The known kinds of fee error. The first condition that holds names a discrepancy.
@@ -55,13 +55,23 @@ def compare_fees(groups: DataFrame, rates: DataFrame, rate_by: Sequence[str] = (
     in which group and rate must agree.
     """
     keys = [*rate_by, "join_key"]
-    paired = splittable_join(groups, rates.select(*keys, *RATE_TERMS), keys, "inner", _IN_FORCE)
-    expected = f"coalesce(IF({_AT_CONTRACT}, NULL, theoretical_fee_lookup), {CONTRACTED_FEE})"
-    return paired.selectExpr(
-        "*",
-        f"{_MATCHES} AS fee_comparison",
-        f"CAST(applied_var_fee - {expected} AS {PERCENT}) AS fee_difference",
-    )
+    return _judge(groups, rates.select(*keys, *RATE_TERMS), keys)
+
+
+def compare_folded(
+    groups: DataFrame,
+    rates: DataFrame,
+    rate_by: Sequence[str] = (),
+    measures: Sequence[str] = ("trx_count", "sales_volume", "total_fee"),
+) -> DataFrame:
+    """As :func:`compare_fees`, for callers that only add the rows up.
+
+    The rows that a repeated rate would give are folded into one, which has their number as
+    ``copies`` and their sums as ``measures``.
+    """
+    keys = [*rate_by, "join_key"]
+    compared = _judge(groups, count_copies(rates.select(*keys, *RATE_TERMS)), keys)
+    return compared.withColumns({name: F.expr(f"{name} * copies") for name in measures})
 
 
 def mismatching(charged: DataFrame, rates: DataFrame, rate_by: Sequence[str] = ()) -> DataFrame:
@@ -94,10 +104,12 @@ def discrepancies(
     rates: DataFrame,
     rate_by: Sequence[str] = (),
     rules: ErrorRules = STANDARD_RULES,
+    folded: bool = False,
 ) -> DataFrame:
-    """The audit's detail rows for all of ``charged``."""
+    """The audit's detail rows for all of ``charged``; ``folded`` as in :func:`compare_folded`."""
+    compare = compare_folded if folded else compare_fees
     groups = fee_groups(mismatching(charged, rates, rate_by), rate_by)
-    return as_details(price_errors(compare_fees(groups, rates, rate_by), rules), rate_by)
+    return as_details(price_errors(compare(groups, rates, rate_by), rules), rate_by)
 
 
 def as_details(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -129,3 +141,12 @@ def as_details(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "quantified_error",
         "error_classification",
     )
+
+
+def _judge(groups: DataFrame, rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    expected = f"coalesce(IF({_AT_CONTRACT}, NULL, theoretical_fee_lookup), {CONTRACTED_FEE})"
+    return splittable_join(groups, rates, keys, "inner", _IN_FORCE).selectExpr(
+        "*",
+        f"{_MATCHES} AS fee_comparison",
+        f"CAST(applied_var_fee - {expected} AS {PERCENT}) AS fee_difference",
+    )

@@ -65,6 +65,7 @@ def latest_settlement_day(settlements: DataFrame) -> date | None:
 
 
 def settled_between(settlements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The settlements paid out in a range of days, both ends included."""
     settled = F.col("settlement_date")
     end = local_time(last_day + timedelta(days=1))
     return settlements.where((settled >= local_time(first_day)) & (settled < end))
@@ -161,17 +162,18 @@ def _greatest_known(column: str, placeholder: str) -> str:
 def _with_family(facts: DataFrame, all_facts: DataFrame) -> DataFrame:
     """Most families are one fact that speaks for itself, so only the others are looked up."""
     larger = family_values(all_facts).where("family_facts > 1")
-    from_family = "CASE WHEN transaction_id IS NOT NULL THEN coalesce({}) END".format
     return splittable_join(facts, larger, "transaction_id", "left").selectExpr(
         "transaction_code",
         "transaction_id",
         "card_present_flag",
         "mcc_code",
-        f"""CASE WHEN transaction_origin = {UNKNOWN_ORIGIN}
-                 THEN {from_family(f"origin_fix, {UNKNOWN_ORIGIN}")}
-                 ELSE transaction_origin END AS fact_origin""",
-        f"{from_family(f'mcc_code_fix, mcc_code, {UNKNOWN_MCC}')} AS family_mcc",
-        f"{from_family('theoretical_fee_max, fee_percentage')} AS family_fee",
+        f"""CASE WHEN transaction_origin IS DISTINCT FROM {UNKNOWN_ORIGIN} THEN transaction_origin
+                 WHEN transaction_id IS NOT NULL THEN coalesce(origin_fix, {UNKNOWN_ORIGIN})
+            END AS fact_origin""",
+        f"""CASE WHEN transaction_id IS NOT NULL
+                 THEN coalesce(mcc_code_fix, mcc_code, {UNKNOWN_MCC}) END AS family_mcc""",
+        """CASE WHEN transaction_id IS NOT NULL
+                THEN coalesce(theoretical_fee_max, fee_percentage) END AS family_fee""",
     )
 
 

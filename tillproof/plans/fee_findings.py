@@ -46,8 +46,8 @@ def audit_coverage(groups: DataFrame, rates: DataFrame) -> DataFrame:
 def most_overcharged(details: DataFrame, per_month: int = 10) -> DataFrame:
     """Each month's most overcharged merchants. Undercharges are shown but don't offset."""
     monthly = details.groupBy(month_label("trx_date").alias("periodo"), "merchant_id").agg(
-        *totals(UNROUNDED, overcharged="IF(quantified_error > 0, quantified_error, NULL)"),
-        *totals(UNROUNDED, undercharged="IF(quantified_error < 0, quantified_error, NULL)"),
+        *totals(UNROUNDED, overcharged="quantified_error", where="quantified_error > 0"),
+        *totals(UNROUNDED, undercharged="quantified_error", where="quantified_error < 0"),
         *totals("bigint", affected_transactions="trx_count"),
     )
     ranked = monthly.where("overcharged > 0").selectExpr(
@@ -107,18 +107,18 @@ def error_streaks(details: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def mismatch_counts(compared: DataFrame, *by: str) -> DataFrame:
-    """How many comparisons there are, and how many of them failed."""
-    return compared.groupBy(*by).agg(
-        *named(compared="count(*)", mismatched="count_if(NOT fee_comparison)")
+def mismatch_counts(folded: DataFrame, *by: str) -> DataFrame:
+    """How many comparisons the rows of ``compare_folded`` stand for, and how many failed."""
+    return folded.groupBy(*by).agg(
+        *totals("bigint", compared="copies", mismatched="IF(fee_comparison, 0, copies)")
     )
 
 
 def mismatch_hotspots(
-    compared: DataFrame, min_mismatches: int = 10, min_lift: int = 2
+    folded: DataFrame, min_mismatches: int = 10, min_lift: int = 2
 ) -> DataFrame:
     """Pairs of attribute values under which fees are wrong ``min_lift`` times as often as usual."""
-    profiles = materialize(mismatch_counts(compared, *HOTSPOT_ATTRIBUTES), "mismatch-profiles")
+    profiles = materialize(mismatch_counts(folded, *HOTSPOT_ATTRIBUTES), "mismatch-profiles")
     overall = profiles.agg(*totals("bigint", "compared", "mismatched")).first()
     pairs = [f"'{a}', {a}, '{b}', {b}" for a, b in combinations(HOTSPOT_ATTRIBUTES, 2)]
     keys = ("attribute_1", "value_1", "attribute_2", "value_2")

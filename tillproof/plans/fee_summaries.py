@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.dates import date_list
@@ -40,11 +40,7 @@ DAY_AND_MONTH: Layout = {
 
 def class_totals(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Transactions, sales and signed error per class, within ``by``."""
-    return errors.groupBy(*by, "error_classification").agg(
-        *totals("bigint", affected_transactions="trx_count"),
-        *totals(TOTAL, affected_sales="sales_volume"),
-        *totals(UNROUNDED, total_quantified_error="quantified_error"),
-    )
+    return errors.groupBy(*by, "error_classification").agg(*_measures())
 
 
 def error_summary(errors: DataFrame) -> DataFrame:
@@ -58,11 +54,13 @@ def latest_period_details(
     rates: DataFrame,
     scope: Scope | None = None,
     rules: ErrorRules = STANDARD_RULES,
+    folded: bool = False,
 ) -> DataFrame:
     """The discrepancies of the latest settlement day and of its month to date, by ``audit_scope``.
 
     The latest day is that of the whole table, whatever the scope. Both periods share one pass over
     the joins and part ways just before grouping, because distinct counts cannot be taken apart.
+    Set ``folded`` if the rows are only going to be added up.
     """
     latest = fee_charges.latest_settlement_day(settlements)
     month = settlements.limit(0)
@@ -74,7 +72,8 @@ def latest_period_details(
         F.col("settlement_day") == latest, F.expr(f"array('{DAY_SCOPE}', '{MONTH_SCOPE}')")
     ).otherwise(F.expr(f"array('{MONTH_SCOPE}')"))
     suspects = fee_audit.mismatching(charged, rates).withColumn("audit_scope", F.explode(periods))
-    compared = fee_audit.compare_fees(fee_charges.fee_groups(suspects, ["audit_scope"]), rates)
+    compare = fee_audit.compare_folded if folded else fee_audit.compare_fees
+    compared = compare(fee_charges.fee_groups(suspects, ["audit_scope"]), rates)
     return fee_audit.as_details(fee_audit.price_errors(compared, rules), ["audit_scope"])
 
 
@@ -106,8 +105,9 @@ def daily_history(charged: DataFrame, rates: DataFrame, audit_days: Sequence[dat
         "transaction_code",
         {"sales_volume": fee_charges.charged_sales()},
     )
+    measures = ("items", "new_items", "sales_volume")
     daily_classes = (
-        fee_audit.price_errors(fee_audit.compare_fees(daily_groups, rates))
+        fee_audit.price_errors(fee_audit.compare_folded(daily_groups, rates, measures=measures))
         .groupBy("settlement_day", "error_classification")
         .agg(
             *totals("bigint", "items", "new_items"),
@@ -119,21 +119,30 @@ def daily_history(charged: DataFrame, rates: DataFrame, audit_days: Sequence[dat
     rest_of_month = "day -> day >= settlement_day AND day <= last_day(settlement_day)"
     spread = daily_classes.selectExpr("*", f"explode(filter({days}, {rest_of_month})) AS audit_day")
     every_day = charged.sparkSession.sql(f"SELECT explode({days}) AS audit_day")
-    on_day = "IF(settlement_day = audit_day, {}, NULL)".format
+    on_day = "settlement_day = audit_day"
     return (
         _with_total(spread, every_day)
         .groupBy("audit_day", "error_classification")
-        .agg(
-            *totals("bigint", affected_transactions=on_day("items")),
-            *totals("bigint", affected_transactions_mtd="new_items"),
-            *totals(TOTAL, affected_sales=on_day("sales_volume")),
-            *totals(TOTAL, affected_sales_mtd="sales_volume"),
-            *totals(UNROUNDED, total_quantified_error=on_day("quantified_error")),
-            *totals(UNROUNDED, total_quantified_error_mtd="quantified_error"),
-        )
+        .agg(*_measures("items", where=on_day), *_measures("new_items", suffix="_mtd"))
+        .select("audit_day", *DAY_AND_MONTH)
     )
 
 
+def _measures(
+    transactions: str = "trx_count", where: str | None = None, suffix: str = ""
+) -> list[Column]:
+    summed = {
+        "affected_transactions": transactions,
+        "affected_sales": "sales_volume",
+        "total_quantified_error": "quantified_error",
+    }
+    return [
+        total
+        for name, column in summed.items()
+        for total in totals(CLASS_TOTALS[name], where=where, **{name + suffix: column})
+    ]
+
+
 def _with_total(errors: DataFrame, always: DataFrame | None = None) -> DataFrame:
     """Each row under its own class and under the total, which exists even without rows.
 
@@ -148,19 +157,14 @@ def _with_total(errors: DataFrame, always: DataFrame | None = None) -> DataFrame
 
 
 def _period_totals(details: DataFrame) -> DataFrame:
-    day = f"IF(audit_scope = '{DAY_SCOPE}', {{}}, NULL)".format
-    month = f"IF(audit_scope = '{MONTH_SCOPE}', {{}}, NULL)".format
+    # The day's rows are among the month's, so the range of days needs no filter.
     return (
         _with_total(details)
         .groupBy("error_classification")
         .agg(
-            *totals("bigint", affected_transactions=day("trx_count")),
-            *totals("bigint", affected_transactions_mtd=month("trx_count")),
-            *totals(TOTAL, affected_sales=day("sales_volume")),
-            *totals(TOTAL, affected_sales_mtd=month("sales_volume")),
-            *totals(UNROUNDED, total_quantified_error=day("quantified_error")),
-            *totals(UNROUNDED, total_quantified_error_mtd=month("quantified_error")),
-            *named(first_day=f"min({month('trx_date')})", last_day=f"max({month('trx_date')})"),
+            *_measures(where=f"audit_scope = '{DAY_SCOPE}'"),
+            *_measures(where=f"audit_scope = '{MONTH_SCOPE}'", suffix="_mtd"),
+            *named(first_day="min(trx_date)", last_day="max(trx_date)"),
         )
     )
 

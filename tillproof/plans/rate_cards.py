@@ -108,12 +108,11 @@ def rates_in_force(rates: DataFrame) -> DataFrame:
     The first span has a null ``from_date`` and the last a null ``to_date``. Only the days on which
     the number changes are visited, so open-ended and repeated periods cost nothing extra.
     """
-    usable = "IF(start_date <= end_date, {}, NULL)".format
     steps = rates.where("join_key IS NOT NULL").selectExpr(
         "join_key",
-        f"""stack(3, CAST(NULL AS date), 0,
-                     {usable("start_date")}, 1,
-                     {usable("date_add(end_date, 1)")}, -1) AS (from_date, step)""",
+        """stack(3, CAST(NULL AS date), 0,
+                    IF(start_date <= end_date, start_date, NULL), 1,
+                    IF(start_date <= end_date, end_date + 1, NULL), -1) AS (from_date, step)""",
     )
     in_order = "PARTITION BY join_key ORDER BY from_date NULLS FIRST"
     return (

@@ -3,7 +3,7 @@
 ``files`` has one row per file, with its ``file_path``, ``modified_at`` and ``content``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.measures import named
@@ -14,6 +14,8 @@ from tillproof.sources.schemas import FILE_IDENTITY, RATE_RECORD
 
 PROPOSALS_PREFIX = "propuestas/"
 
+_REQUIRED = f"array({', '.join(map(repr, RATE_RECORD))})"
+
 
 def newest_per_folder(files: DataFrame, prefix: str = PROPOSALS_PREFIX) -> DataFrame:
     """Each folder directly under ``prefix``, with its number of CSV files and the newest one."""
@@ -37,26 +39,24 @@ def newest_per_folder(files: DataFrame, prefix: str = PROPOSALS_PREFIX) -> DataF
 
 def open_uploads(files: DataFrame) -> DataFrame:
     """Each CSV file with its ``status``, ``missing_columns``, ``header`` and data ``records``."""
-    required = ", ".join(f"'{name}'" for name in sorted(RATE_RECORD))
     texts = files.where(has_suffix(".csv")).selectExpr(
         *FILE_IDENTITY, "try_validate_utf8(CAST(content AS string)) AS text"
     )
-    # Passing the records through a generator keeps later filters from splitting each text again.
     split = texts.select(
         *FILE_IDENTITY,
         F.expr("text IS NOT NULL AS decoded"),
-        F.explode(F.array(split_records("text"))).alias("records"),
+        _computed_once(split_records("text")).alias("records"),
     )
     return (
         split.withColumn("header", split_fields("get(records, 0)"))
-        .selectExpr("*", f"array_join(array_except(array({required}), header), ',') AS absent")
+        .selectExpr("*", f"sort_array(array_except({_REQUIRED}, header)) AS absent")
         .selectExpr(
             *FILE_IDENTITY,
             """CASE WHEN NOT decoded THEN 'bad_encoding'
                     WHEN header IS NULL THEN 'empty'
-                    WHEN absent <> '' THEN 'missing_columns'
+                    WHEN size(absent) > 0 THEN 'missing_columns'
                     ELSE 'ok' END AS status""",
-            "nullif(absent, '') AS missing_columns",
+            "nullif(array_join(absent, ','), '') AS missing_columns",
             "header",
             "slice(records, 2, size(records)) AS records",
         )
@@ -70,16 +70,18 @@ def upload_records(files: DataFrame) -> DataFrame:
     and ``detail`` holds the missing columns or the text of the record.
     """
     records = open_uploads(files).selectExpr(
-        "* EXCEPT (records)",
-        "transform(array({}), name -> int(array_position(header, name)) - 1) AS places".format(
-            ", ".join(f"'{name}'" for name in RATE_RECORD)
-        ),
+        "* EXCEPT (header, records)",
+        "size(header) AS width",
+        f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS places",
         "IF(status = 'ok', records, array(NULL)) AS records",
     )
-    fields = records.selectExpr(
-        "* EXCEPT (records)", "posexplode(records) AS (position, record)"
-    ).withColumn("fields", F.explode(F.array(split_fields("record"))))
-    too_long = "status = 'ok' AND size(fields) > size(header)"
+    # Rebalancing spreads the records of a very large file before their fields are parsed.
+    fields = (
+        records.selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
+        .hint("rebalance", "file_path", "position")
+        .withColumn("fields", _computed_once(split_fields("record")))
+    )
+    too_long = "status = 'ok' AND size(fields) > width"
     return fields.selectExpr(
         *FILE_IDENTITY,
         "IF(status = 'ok', position + 1, NULL) AS record_no",
@@ -106,3 +108,8 @@ def proposed_rates(files: DataFrame, prefix: str = PROPOSALS_PREFIX) -> DataFram
         .agg(*named(winner=winner))
         .select("join_key", "winner.fee_card_present", "winner.fee_card_not_present")
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """Spark copies an expression into the filters that follow it, but not through a generator."""
+    return F.explode(F.array(value))

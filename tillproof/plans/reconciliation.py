@@ -40,6 +40,7 @@ def monthly_comparison(booked: DataFrame, originals: FeedRows, since: date) -> D
 
 
 def mismatched_months(booked: DataFrame, originals: FeedRows, since: date) -> DataFrame:
+    """The rows of :func:`monthly_comparison` whose counts differ."""
     return monthly_comparison(booked, originals, since).where(IS_MISMATCH)
 
 

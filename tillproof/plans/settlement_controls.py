@@ -62,6 +62,7 @@ def with_outcome(settlements: DataFrame) -> DataFrame:
 
 
 def outcome_totals(judged: DataFrame) -> DataFrame:
+    """Rows and amount per settlement day and outcome."""
     return judged.groupBy(*named(settlement_day=SETTLEMENT_DAY), "outcome").agg(
         *named(row_count="count(*)"), *totals(TOTAL, "gross_amount")
     )
@@ -119,7 +120,7 @@ def fact_coverage(settlements: DataFrame, facts: DataFrame) -> DataFrame:
                 unknown_mcc="count_if(unknown_mcc)",
                 unknown_origin="count_if(unknown_origin)",
             ),
-            *totals(TOTAL, inflated_amount="IF(facts > 1, gross_amount * (facts - 1), NULL)"),
+            *totals(TOTAL, inflated_amount="gross_amount * (facts - 1)", where="facts > 1"),
         )
     )
 
@@ -203,7 +204,10 @@ def amount_weighted_sample(settlements: DataFrame, points: int = 500) -> DataFra
     """A monetary-unit sample: the settlements hit by points spread evenly over the total amount."""
     current = current_versions(settlements, "merchant_id", "gross_amount")
     running = running_total(current.where("gross_amount <> 0"), "id", "abs(gross_amount)")
-    points_up_to = f"({2 * points:d} * ({{}}) + grand_total) div (2 * grand_total)".format
+
+    def points_up_to(amount: str) -> str:
+        return f"({2 * points:d} * ({amount}) + grand_total) div (2 * grand_total)"
+
     hits = f"{points_up_to('running_total')} - {points_up_to('running_total - abs(gross_amount)')}"
     return running.select(
         *current.columns, *typed(TOTAL, running_amount="running_total"), *typed("int", hits=hits)

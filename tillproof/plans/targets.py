@@ -91,7 +91,7 @@ def daily_faults(paired: DataFrame) -> DataFrame:
         .groupBy("id_comercio", "trx_date")
         .agg(
             *totals("bigint", "faults", valued_faults="negative_target + low_target"),
-            *totals("bigint", cantidad_tx="IF(has_code, faults, 0)"),
+            *totals("bigint", cantidad_tx="faults", where="has_code"),
             *totals(TOTAL, "faulty_sum"),
         )
     )

@@ -4,5 +4,5 @@ A query binds a plan or a job to the input tables and to the dates and lists in
 :mod:`tillproof.queries.settings`. Whatever a job writes goes to a work folder that lasts as long as
 the application. For other parameters or lasting output, call the job itself or the command line.
 
-The ``sql`` folder states most results a second time, in DuckDB SQL; the tests compare the two.
+``sql/<module>`` states most results a second time, in DuckDB SQL; the tests compare the two.
 """

@@ -3,7 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from tillproof.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (fees, rates, costs, checks, settlements, merchants, reports, streams, models)
-_SQL_FOLDER = files(__package__) / "sql"
+_SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("sql/*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -40,11 +40,13 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 
 def all_queries() -> dict[str, Query]:
+    """Every ready-made query, by name."""
     return public_functions(*_MODULES)
 
 
 def has_sql(name: str) -> bool:
-    return (_SQL_FOLDER / f"{name}.sql").is_file()
+    """Whether SQL can state the result; estimates, models and workbook readers have none."""
+    return name in _SQL_FILES
 
 
 def sql(name: str) -> str:
@@ -56,7 +58,7 @@ def sql(name: str) -> str:
     steps: dict[str, str] = {}
 
     def add(file: str, alias: str | None = None) -> None:
-        text = (_SQL_FOLDER / f"{file}.sql").read_text(encoding="utf-8")
+        text = _SQL_FILES[file].read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(*used.split(" as "))

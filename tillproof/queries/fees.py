@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.jobs import fees as fee_jobs
+from tillproof.jobs.fees import load_charges, load_rates
 from tillproof.plans import fee_audit, fee_charges, fee_findings, fee_summaries, rate_cards
 from tillproof.plans.rate_uploads import proposed_rates
 from tillproof.queries.settings import CONTRACT_SCOPE, FEE_RUN_DATE
@@ -21,53 +22,54 @@ def fee_repaired_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_applied_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, sales and net commission for each set of charged fee terms."""
-    return fee_charges.fee_groups(_all_charges(Tables(spark, data_dir)))
+    return fee_charges.fee_groups(load_charges(Tables(spark, data_dir)))
 
 
 def fee_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charged fee beside the contracted rate in force on its transaction day."""
-    rates = fee_jobs.load_rates(Tables(spark, data_dir))
+    rates = load_rates(Tables(spark, data_dir))
     return fee_audit.compare_fees(fee_applied_groups(spark, data_dir), rates)
 
 
 def fee_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fee that differs from the contract, priced and classified."""
     tables = Tables(spark, data_dir)
-    return fee_audit.discrepancies(_all_charges(tables), fee_jobs.load_rates(tables))
+    return fee_audit.discrepancies(load_charges(tables), load_rates(tables))
 
 
 def fee_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee errors by class over the whole history, with a grand total."""
-    return fee_summaries.error_summary(fee_discrepancies(spark, data_dir))
+    return fee_summaries.error_summary(_errors_to_add_up(Tables(spark, data_dir)))
 
 
 def fee_day_vs_mtd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee errors by class on the latest settlement day and in its month, publishing nothing."""
-    return fee_summaries.day_and_month_summary(_latest_details(Tables(spark, data_dir)))
+    details = _latest_details(Tables(spark, data_dir), folded=True)
+    return fee_summaries.day_and_month_summary(details)
 
 
 def fee_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's report: ordered, formatted, and with the transaction days it covers."""
-    return fee_summaries.report_table(_latest_details(Tables(spark, data_dir)))
+    return fee_summaries.report_table(_latest_details(Tables(spark, data_dir), folded=True))
 
 
 def fee_audit_listed_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and publish the audit for the merchants and stores of the contract scope."""
     tables, outbox = Tables(spark, data_dir), work_folder(spark, "outbox")
-    rates = fee_jobs.load_rates(tables)
+    rates = load_rates(tables)
     return fee_jobs.audit_fees(tables, rates, outbox, FEE_RUN_DATE, CONTRACT_SCOPE)
 
 
 def fee_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest day's and month's discrepancies as CSV, and read them back."""
-    details = _latest_details(Tables(spark, data_dir))
+    details = _latest_details(Tables(spark, data_dir), folded=False)
     return fee_jobs.export_details(details, work_folder(spark, "outbox"), FEE_RUN_DATE)
 
 
 def fee_audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history table with the audit as it stood on every settlement day."""
     tables, path = Tables(spark, data_dir), work_folder(spark, "audit-history")
-    return fee_jobs.backfill_history(tables, fee_jobs.load_rates(tables), path).read()
+    return fee_jobs.backfill_history(tables, load_rates(tables), path).read()
 
 
 def fee_audit_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,37 +77,39 @@ def fee_audit_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, snapshot = Tables(spark, data_dir), list(FILE_IDENTITY)
     records = tables.read("rate_card")
     charged = rate_cards.with_snapshot_on_file(
-        _all_charges(tables), rate_cards.list_snapshots(records)
+        load_charges(tables), rate_cards.list_snapshots(records)
     )
     rates = rate_cards.prepare_rates(records, keep=snapshot)
-    return fee_summaries.class_totals(fee_audit.discrepancies(charged, rates, snapshot), snapshot)
+    errors = fee_audit.discrepancies(charged, rates, snapshot, folded=True)
+    return fee_summaries.class_totals(errors, snapshot)
 
 
 def fee_audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each merchant's volume the audit drops or counts twice, and why."""
-    rates = fee_jobs.load_rates(Tables(spark, data_dir))
+    rates = load_rates(Tables(spark, data_dir))
     return fee_findings.audit_coverage(fee_applied_groups(spark, data_dir), rates)
 
 
 def top_overcharged_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most overcharged merchants of each month."""
-    return fee_findings.most_overcharged(fee_discrepancies(spark, data_dir))
+    return fee_findings.most_overcharged(_errors_to_add_up(Tables(spark, data_dir)))
 
 
 def fee_refund_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue monthly refunds of overcharges, net of undercharges carried forward."""
-    details, path = fee_discrepancies(spark, data_dir), work_folder(spark, "statements")
+    details, path = _errors_to_add_up(Tables(spark, data_dir)), work_folder(spark, "statements")
     return fee_jobs.issue_refund_statements(details, path).read()
 
 
 def fee_error_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of three or more days in which a merchant was charged wrongly every day."""
-    return fee_findings.error_streaks(fee_discrepancies(spark, data_dir))
+    return fee_findings.error_streaks(_errors_to_add_up(Tables(spark, data_dir)))
 
 
 def fee_mismatch_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of attribute values under which wrong fees concentrate."""
-    return fee_findings.mismatch_hotspots(fee_rate_comparison(spark, data_dir))
+    groups, rates = fee_applied_groups(spark, data_dir), load_rates(Tables(spark, data_dir))
+    return fee_findings.mismatch_hotspots(fee_audit.compare_folded(groups, rates))
 
 
 def applied_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,21 +120,21 @@ def applied_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_rate_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates drafted from the fees charged, for the keys that have sales but no contracted rate."""
     tables = Tables(spark, data_dir)
-    return fee_findings.draft_missing_rates(_all_charges(tables), fee_jobs.load_rates(tables))
+    return fee_findings.draft_missing_rates(load_charges(tables), load_rates(tables))
 
 
 def rate_proposal_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each merchant's past volume would have paid under its newest proposed rate card."""
     tables = Tables(spark, data_dir)
-    return fee_findings.reprice(_all_charges(tables), proposed_rates(tables.read("landing_files")))
+    return fee_findings.reprice(load_charges(tables), proposed_rates(tables.read("landing_files")))
 
 
-def _all_charges(tables: Tables) -> DataFrame:
-    terms = fee_charges.fact_terms(tables.read("transaction_facts"))
-    return fee_charges.charges(tables.read("settlements"), terms)
+def _errors_to_add_up(tables: Tables) -> DataFrame:
+    return fee_audit.discrepancies(load_charges(tables), load_rates(tables), folded=True)
 
 
-def _latest_details(tables: Tables) -> DataFrame:
+def _latest_details(tables: Tables, folded: bool) -> DataFrame:
+    settlements, facts = tables.read("settlements"), tables.read("transaction_facts")
     return fee_summaries.latest_period_details(
-        tables.read("settlements"), tables.read("transaction_facts"), fee_jobs.load_rates(tables)
+        settlements, facts, load_rates(tables), folded=folded
     )

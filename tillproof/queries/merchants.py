@@ -69,7 +69,7 @@ def merchant_audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = materialize(fee_charges.fee_groups(fee_charges.charges(settlements, terms)), "groups")
     return merchants.scorecard(
         settlements,
-        fee_audit.price_errors(fee_audit.compare_fees(groups, rates)),
+        fee_audit.price_errors(fee_audit.compare_folded(groups, rates)),
         fee_findings.audit_coverage(groups, rates),
         targets.fault_causes(settlements, tables.read("objetivos")),
         classification.misclassified(tables.read("segmentacion"), tables.read("lista_comercios")),

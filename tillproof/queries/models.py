@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillproof.jobs.fees import load_charges, load_rates
 from tillproof.models import (
     brand_costs,
     error_rules,
@@ -10,21 +11,20 @@ from tillproof.models import (
     mismatch_risk,
     missing_targets,
 )
-from tillproof.plans import cost_ledger, fee_charges
+from tillproof.plans import cost_ledger, fee_audit, fee_charges
 from tillproof.plans.cost_feeds import read_feeds
-from tillproof.queries.fees import fee_rate_comparison
 from tillproof.queries.settings import CLOSED_MONTH, RUNNING_MONTH
 from tillproof.sources.tables import Tables
 
 
 def fee_mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a wrong fee for each kind of transaction since the closed month began."""
-    return mismatch_risk.score_later_charges(fee_rate_comparison(spark, data_dir), CLOSED_MONTH)
+    return mismatch_risk.score_later_charges(_comparisons(Tables(spark, data_dir)), CLOSED_MONTH)
 
 
 def unclassified_error_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short rules that split the unclassified fee discrepancies into new error classes."""
-    return error_rules.discover_rules(fee_rate_comparison(spark, data_dir))
+    return error_rules.discover_rules(_comparisons(Tables(spark, data_dir)))
 
 
 def merchant_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,7 @@ def merchant_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants in five segments by ticket size, card product, channel and origin."""
-    tables = Tables(spark, data_dir)
-    terms = fee_charges.fact_terms(tables.read("transaction_facts"))
-    charged = fee_charges.charges(tables.read("settlements"), terms)
+    charged = load_charges(Tables(spark, data_dir))
     return merchant_clusters.assign_clusters(merchant_clusters.payment_profiles(charged))
 
 
@@ -61,3 +59,8 @@ def missing_target_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_targets.estimate_targets(
         tables.read("settlements"), tables.read("objetivos"), RUNNING_MONTH
     )
+
+
+def _comparisons(tables: Tables) -> DataFrame:
+    groups = fee_charges.fee_groups(load_charges(tables))
+    return fee_audit.compare_folded(groups, load_rates(tables))

@@ -176,7 +176,7 @@ class IdBuckets:
     all of them. Choose ``width * count`` near the number of ids that the table will come to hold.
     """
 
-    width: int = 1 << 20
+    width: int = 1 << 18
     count: int = 1024
 
     def of(self, column: str) -> str:

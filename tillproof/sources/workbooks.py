@@ -52,6 +52,7 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
 
 
 def unreadable_workbooks(sheets: DataFrame) -> DataFrame:
+    """The workbooks that could not be decoded, each with the reason."""
     return sheets.where("problem IS NOT NULL").selectExpr("file_path", "problem AS reason")
 
 

@@ -107,7 +107,7 @@ class RejectionBurstStream(StreamJob):
             .agg(
                 *named(rejections="count_if(moment >= window_start)"),
                 *named(earlier="count_if(moment < window_start)"),
-                *totals(TOTAL, total_cost="IF(moment >= window_start, cost, NULL)"),
+                *totals(TOTAL, total_cost="cost", where="moment >= window_start"),
             )
             .where("rejections > 0")
             .selectExpr("*", f"{self.is_burst} AS burst")

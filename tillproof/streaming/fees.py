@@ -75,7 +75,7 @@ class FeeAuditStream(StreamJob):
         touched = F.expr(f"settlement_day IN ({date_list(days)})")
         wrong = self.wrong.read({str(day.replace(day=1)) for day in days}).where(touched)
         groups = fee_charges.fee_groups(wrong, ["settlement_day"])
-        errors = fee_audit.price_errors(fee_audit.compare_fees(groups, self.rates))
+        errors = fee_audit.price_errors(fee_audit.compare_folded(groups, self.rates))
         fresh = fee_summaries.class_totals(errors, ["settlement_day"])
         self.summary.replace(stack(self.summary.read().where(~touched), fresh))
 
