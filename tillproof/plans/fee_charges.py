@@ -18,6 +18,7 @@ from tillproof.functions.measures import named
 from tillproof.functions.money import INDEXED, PERCENT, RATE, TAX_FACTOR, TOTAL, WHOLE, net_of_tax
 from tillproof.operators.joins import count_copies, multiplying_left_join, splittable_join
 from tillproof.operators.layouts import Layout
+from tillproof.sources.scratch import materialize
 
 # Conventions of the settlement and fact feeds, as SQL.
 IS_SALE = "startswith(transaction_type, 'VENTA')"
@@ -104,14 +105,18 @@ def repair_settlements(settlements: DataFrame, facts: DataFrame) -> DataFrame:
 def fact_terms(facts: DataFrame, needed_by: DataFrame | None = None) -> DataFrame:
     """What the facts say about each transaction code, with the number of facts that say it.
 
-    Pass settlements as ``needed_by`` when they are a small part of the history; their families are
-    still judged by all facts.
+    Pass settlements as ``needed_by`` when they are a small part of the history. Only their facts
+    and those facts' families are then worked on. Both key sets are stored first, so that Spark
+    knows their true size and, if they are small, filters the facts without shuffling them.
     """
-    wanted = facts
+    wanted = relatives = facts
     if needed_by is not None:
-        codes = needed_by.select("transaction_code").distinct()
+        codes = materialize(needed_by.select("transaction_code").distinct(), "codes")
         wanted = splittable_join(facts, codes, "transaction_code", "left_semi")
-    return count_copies(_with_family(wanted, facts).drop("transaction_id"))
+        wanted = materialize(wanted, "facts")
+        families = wanted.select("transaction_id").distinct()
+        relatives = splittable_join(facts, families, "transaction_id", "left_semi")
+    return count_copies(_with_family(wanted, relatives).drop("transaction_id"))
 
 
 def charges(settlements: DataFrame, terms: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ Sending them on, by mail or otherwise, is left to whatever watches the outbox.
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.sources.csv_files import read_spreadsheet_csv, write_spreadsheet_csv
@@ -26,11 +28,15 @@ class Bulletin:
 
     def publish(self, title: str, attachments: Mapping[str, DataFrame], **facts: object) -> None:
         """Write the attachments, keeping their row order, and then announce them all at once."""
-        folder, written = self._publication.new_data_folder(), {}
-        for name, rows in attachments.items():
-            path = f"{folder}/{self._topic}_{name}_{self._run_date:%Y%m%d}.csv"
-            write_spreadsheet_csv(rows, f"{self._publication.path}/{path}")
-            written[name] = {"path": path, "layout": dict(rows.dtypes)}
+        folder, written, writes = self._publication.new_data_folder(), {}, []
+        with ThreadPoolExecutor() as pool:
+            for name, rows in attachments.items():
+                path = f"{folder}/{self._topic}_{name}_{self._run_date:%Y%m%d}.csv"
+                written[name] = {"path": path, "layout": dict(rows.dtypes)}
+                write = inheritable_thread_target(self._spark)(write_spreadsheet_csv)
+                writes.append(pool.submit(write, rows, f"{self._publication.path}/{path}"))
+        for finished in writes:
+            finished.result()
         self._publication.publish(
             {
                 "title": title,

@@ -1,5 +1,6 @@
 """Fee checks on arriving settlements and facts."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,10 @@ from pyspark.sql import functions as F
 from tillproof.functions.dates import date_list
 from tillproof.functions.measures import named, totals
 from tillproof.functions.money import MONEY, RATE, TOTAL
-from tillproof.operators.layouts import Layout, stack
+from tillproof.operators.layouts import Layout, conform, stack
 from tillproof.operators.sequences import BEFORE
 from tillproof.plans import fee_audit, fee_charges, fee_summaries
-from tillproof.plans.settlement_controls import SETTLEMENT_DAY
-from tillproof.sources.scratch import materialize
+from tillproof.sources.scratch import cached, materialize
 from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets
 from tillproof.sources.tables import Tables
 from tillproof.streaming.base import StreamJob, awaits
@@ -48,7 +48,7 @@ class FeeAuditStream(StreamJob):
     """Keeps each settlement day's error summary current, against fixed facts and rates.
 
     A code counts once per fee group even if its rows arrive apart, so the wrongly charged rows, a
-    small share of all, are kept, and the days that a batch touches are summarised from them anew.
+    small share of all, are kept, and the days that a batch adds to are summarised from them anew.
     """
 
     def __init__(self, tables: Tables, output: str, rates: DataFrame):
@@ -66,12 +66,15 @@ class FeeAuditStream(StreamJob):
         return self.tables.stream("settlements").where("settlement_date IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if awaits(self.wrong, batch_id):
-            charged = fee_charges.charges(batch, self.terms)
-            self.wrong.append(fee_audit.mismatching(charged, self.rates), batch=batch_id)
-        days = [day for (day,) in batch.selectExpr(SETTLEMENT_DAY).distinct().collect()]
-        if not days:
-            return
+        charged = fee_charges.charges(batch, self.terms)
+        with cached(conform(fee_audit.mismatching(charged, self.rates), WRONG_CHARGES)) as wrong:
+            days = [day for (day,) in wrong.select("settlement_day").distinct().collect()]
+            if awaits(self.wrong, batch_id):
+                self.wrong.append(wrong, batch=batch_id)
+        if days:
+            self._summarise(days)
+
+    def _summarise(self, days: list[date]) -> None:
         touched = F.expr(f"settlement_day IN ({date_list(days)})")
         wrong = self.wrong.read({str(day.replace(day=1)) for day in days}).where(touched)
         groups = fee_charges.fee_groups(wrong, ["settlement_day"])
