@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.datasets import write_empty_copy, write_rough_copy
 from tests.inputs import Inputs
+from tests.random_tables import write_random_tables
 from tillproof.sources.publishing import Publication
 
 
@@ -45,6 +46,11 @@ def rough_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str
     return write_rough_copy(data_root / "sf0.001", tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def random_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_random_tables(data_root / "sf0.001", tmp_path_factory.mktemp("random"))
+
+
 @pytest.fixture(scope="session")
 def empty_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_copy(data_root / "sf0.001", tmp_path_factory.mktemp("empty"))

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.datasets import assert_agrees, values
+from tests.inputs import workbook
 from tillproof.cli import build_parser, main
 from tillproof.sources.bulletins import Bulletin
+from tillproof.sources.schemas import INPUT_TABLES
 from tillproof.sources.stored_tables import StoredTable
 
 RUN_DATE = ("--run-date", "2025-06-20")
@@ -37,6 +39,45 @@ def test_commands_store_their_tables(rough_data, output, arguments, table, sql_n
     assert_agrees(StoredTable(spark, f"{output}/{table}").read(), sql_name, rough_data)
 
 
+@pytest.mark.parametrize(
+    ("arguments", "published"),
+    [
+        (["audit-fees", *RUN_DATE, "--scope", '{"12345678-5": null}'], "outbox/fee_audit/*"),
+        (["export-fee-details", *RUN_DATE], "outbox/fee_discrepancies/*"),
+        (["backfill-fee-audit"], "audit_history"),
+        (["ingest-rate-files"], "rate_uploads/rates"),
+        (["merge-costs", "--loaded-before", "2025-07-01"], "running_costs"),
+        (["check-sources", *RUN_DATE, "--sources", "CHECKIN"], "outbox/source_reconciliation/*"),
+        (["check-classes", *RUN_DATE, "--expected", '{"ceco_final": 7}'], "outbox/merchant*/*"),
+        (["check-reports", "--week", "25", "--blank-is-zero"], "report_checks/outcomes"),
+        (["ingest-workbooks"], "workbooks/cells"),
+        (["load-settlements"], "validated_settlements/accepted"),
+        (["stream", "--job", "fee-audit"], "streams/fee-audit/summary"),
+        (["stream", "--job", "workbook-checks", "--week", "25"], "streams/*/outcomes"),
+    ],
+)
+def test_commands_publish_where_they_say(inputs, output, arguments, published):
+    rows = {
+        "settlements": {"variable_fee_rate": 0},
+        "segmentacion": {"rut_comercio": "a", "clasificacion_final": "Otra"},
+        "lista_comercios": {"rut_comercio": "a"},
+        "landing_files": {"file_path": "a.xlsx", "content": workbook([])},
+    }
+    for table in INPUT_TABLES:
+        inputs.add(table, rows.get(table, {}))
+    assert main([*arguments, "--data", inputs.folder, "--output", output]) == 0
+    assert list(Path(output).glob(f"{published}/manifests/*.json"))
+
+
+def test_compact_prints_the_folders_that_can_go(spark, output, capsys):
+    table = StoredTable(spark, f"{output}/numbers", {"id": "bigint"})
+    table.append(spark.range(2))
+    table.append(spark.range(3))
+    assert main(["compact", "--output", output, "--path", "numbers"]) == 0
+    freed = [f"{output}/numbers/{folder}" for folder in table.folders["none"]]
+    assert capsys.readouterr().out.splitlines() == freed
+
+
 def test_options_reach_the_check(rough_data, output, spark):
     arguments = ["--as-of", "2025-06-20", "--month", "2025-05", "--merchants", "11111111-1"]
     assert main(["check-targets", "--data", rough_data, "--output", output, *arguments]) == 0

@@ -14,6 +14,7 @@ from tillproof.queries import fees as queries
 from tillproof.sources.bulletins import Bulletin
 from tillproof.sources.schemas import RATE_RECORD
 from tillproof.sources.stored_tables import StoredTable
+from tillproof.sources.tables import Tables
 
 RUN_DATE = date(2025, 6, 11)
 
@@ -112,6 +113,19 @@ def test_latest_day_comes_from_outside_the_scope_too(inputs, output):
     assert values(summary)[-1] == ("TOTAL GENERAL", 0, 1, 0, 20_000, 0, -290)
 
 
+def test_partitions_of_earlier_months_are_pruned(spark, every_class, tmp_path):
+    settlements = every_class.add("settlements", {"settlement_date": "2025-05-30"})
+    by_day = str(tmp_path / "by_day")
+    dated = settlements.selectExpr("*", "date(settlement_date) AS settlement_day")
+    dated.write.partitionBy("settlement_day").parquet(by_day)
+    tables = Tables(spark, every_class.folder, {"settlements": by_day})
+    details = fees.load_latest_details(tables, fees.load_rates(tables))
+    # May's files are deliberately spoilt, so that opening any of them would fail the test.
+    for part in Path(by_day).glob("settlement_day=2025-05-30/part*"):
+        part.write_bytes(b"spoilt")
+    assert details.count() == 2 * 7
+
+
 def test_repairs_draw_on_the_whole_family(inputs):
     cancellation = {"transaction_type": "ANULACION_PARCIAL"}
     unknown = {"mcc_code": "0", "transaction_origin": "-"}

@@ -22,9 +22,12 @@ MAIN_JOBS = [
 ]
 RUNS = [
     *((name, "rough_data") for name in STATED),
+    *((name, "random_data") for name in STATED),
     *((name, "medium_data") for name in MAIN_JOBS),
     *((name, "empty_data") for name in QUERIES),
 ]
+# Evenly spread faults concentrate nowhere.
+NO_FINDINGS = {("fee_mismatch_hotspots", "random_data")}
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|FlatMapGroups")
 # Hands whole groups to Python, but only those that it has counted and found small.
 CHECKED_GROUPS = {"watchlist_store_distance": {"FlatMapGroups"}}
@@ -57,7 +60,7 @@ def test_query_agrees_with_its_sql(request, started, run):
     plan, rows = started[run].result()
     if name in STATED:
         found = assert_agrees(rows, name, request.getfixturevalue(data))
-        assert found > 0 or data == "empty_data"
+        assert data == "empty_data" or (found == 0) == (run in NO_FINDINGS)
     else:
         assert rows.isEmpty()
     assert set(UNSCALABLE_STEPS.findall(plan)) == CHECKED_GROUPS.get(name, set())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillproof.jobs import alerts, costs, fees, rate_cards, repairs, settlements, workbooks
 from tillproof.jobs.daily_checks import run_checks, standard_checks
-from tillproof.plans import fee_charges, fee_summaries
+from tillproof.plans import fee_charges
 from tillproof.plans.classification import EXPECTED, Configuration
 from tillproof.plans.cost_feeds import REJECTIONS, CostFeed, read_feeds
 from tillproof.plans.fee_audit import ErrorRules, discrepancies
@@ -59,11 +59,7 @@ def export_fee_details(
     tables: Tables, output: str, run_date: date, rate_folder: str | None = None
 ) -> None:
     """Export the fee discrepancies of the latest day and its month as CSV."""
-    details = fee_summaries.latest_period_details(
-        tables.read("settlements"),
-        tables.read("transaction_facts"),
-        fees.load_rates(tables, rate_folder),
-    )
+    details = fees.load_latest_details(tables, fees.load_rates(tables, rate_folder))
     fees.export_details(details, f"{output}/outbox", run_date)
 
 

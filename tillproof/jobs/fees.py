@@ -13,6 +13,7 @@ from tillproof.plans.fee_charges import Scope
 from tillproof.plans.fee_summaries import DAY_AND_MONTH, DAY_SCOPE, MONTH_SCOPE
 from tillproof.sources.bulletins import Bulletin
 from tillproof.sources.csv_files import read_newest_csv
+from tillproof.sources.schemas import SETTLEMENT_PARTITION
 from tillproof.sources.scratch import materialize
 from tillproof.sources.stored_tables import StoredTable
 from tillproof.sources.tables import Tables
@@ -36,6 +37,13 @@ def load_charges(tables: Tables) -> DataFrame:
     return fee_charges.charges(tables.read("settlements"), terms)
 
 
+def load_latest_details(tables: Tables, rates: DataFrame, **options: object) -> DataFrame:
+    """:func:`~tillproof.plans.fee_summaries.latest_period_details` of the input tables."""
+    settlements = tables.read("settlements", optional=SETTLEMENT_PARTITION)
+    facts = tables.read("transaction_facts")
+    return fee_summaries.latest_period_details(settlements, facts, rates, **options)
+
+
 def audit_fees(
     tables: Tables,
     rates: DataFrame,
@@ -49,10 +57,8 @@ def audit_fees(
     The formatted summary and both sets of details are published even if nothing is wrong, so that
     silence always means that the audit did not run.
     """
-    settlements, facts = tables.read("settlements"), tables.read("transaction_facts")
-    details = materialize(
-        fee_summaries.latest_period_details(settlements, facts, rates, scope, rules), "fee-details"
-    )
+    details = load_latest_details(tables, rates, scope=scope, rules=rules)
+    details = materialize(details, "fee-details")
     Bulletin(tables.spark, outbox, REPORT_TOPIC, run_date).publish(
         f"Auditoría de tarifas ({run_date})",
         {"summary": fee_summaries.report_table(details), **_by_scope(details)},
@@ -84,9 +90,9 @@ def backfill_history(
     months lose less work to a stop; more months read the facts less often.
     """
     history = StoredTable(tables.spark, path, {"audit_day": "date"} | DAY_AND_MONTH, "audit_day")
-    settlements = tables.read("settlements")
+    settlements = tables.read("settlements", optional=SETTLEMENT_PARTITION)
     terms = fee_charges.fact_terms(tables.read("transaction_facts"))
-    days = settlements.selectExpr("CAST(settlement_date AS date)").dropna().distinct().collect()
+    days = settlements.select(fee_charges.settlement_day(settlements)).dropna().distinct().collect()
     missing = sorted(day for (day,) in days if str(day) not in history.folders)
     for months in batched(sorted({day.replace(day=1) for day in missing}), months_per_pass):
         audit_days = [day for day in missing if day.replace(day=1) in months]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillproof.functions.dates import local_time
 from tillproof.operators.layouts import stack
 from tillproof.plans import estimates, settlement_controls
-from tillproof.plans.settlement_controls import ACCEPTED, SETTLEMENT_DAY
+from tillproof.plans.fee_charges import SETTLEMENT_DAY
+from tillproof.plans.settlement_controls import ACCEPTED
 from tillproof.sources.schemas import SETTLEMENTS
 from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets, StoredTable
 from tillproof.sources.tables import Tables

@@ -6,13 +6,12 @@ these values are taken from the family.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.functions.dates import local_time
 from tillproof.functions.identifiers import rate_key, tax_id_body
 from tillproof.functions.measures import named
 from tillproof.functions.money import INDEXED, PERCENT, RATE, TAX_FACTOR, TOTAL, WHOLE, net_of_tax
@@ -21,6 +20,7 @@ from tillproof.operators.layouts import Layout
 from tillproof.sources.scratch import materialize
 
 # Conventions of the settlement and fact feeds, as SQL.
+SETTLEMENT_DAY = "CAST(settlement_date AS date)"
 IS_SALE = "startswith(transaction_type, 'VENTA')"
 IS_CANCELLATION = "startswith(transaction_type, 'ANULACION')"
 UNKNOWN_MCC = "'0'"
@@ -60,16 +60,20 @@ def in_scope(settlements: DataFrame, scope: Scope | None) -> DataFrame:
     return settlements.where(selected)
 
 
+def settlement_day(settlements: DataFrame) -> Column:
+    """The day of payout: the table's own partition column if it has one, which prunes scans."""
+    is_stored = "settlement_day" in settlements.columns
+    return F.expr("settlement_day" if is_stored else SETTLEMENT_DAY)
+
+
 def latest_settlement_day(settlements: DataFrame) -> date | None:
     """Fetched as a value, so that the filters built from it reach the scans."""
-    return settlements.selectExpr("CAST(max(settlement_date) AS date)").first()[0]
+    return settlements.agg(F.max(settlement_day(settlements))).first()[0]
 
 
 def settled_between(settlements: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The settlements paid out in a range of days, both ends included."""
-    settled = F.col("settlement_date")
-    end = local_time(last_day + timedelta(days=1))
-    return settlements.where((settled >= local_time(first_day)) & (settled < end))
+    return settlements.where(settlement_day(settlements).between(first_day, last_day))
 
 
 def family_values(facts: DataFrame) -> DataFrame:

@@ -134,7 +134,4 @@ def _errors_to_add_up(tables: Tables) -> DataFrame:
 
 
 def _latest_details(tables: Tables, folded: bool) -> DataFrame:
-    settlements, facts = tables.read("settlements"), tables.read("transaction_facts")
-    return fee_summaries.latest_period_details(
-        settlements, facts, load_rates(tables), folded=folded
-    )
+    return fee_jobs.load_latest_details(tables, load_rates(tables), folded=folded)

@@ -26,9 +26,9 @@ def read_newest_csv(spark: SparkSession, folder: str, multi_line: bool = False)
     newest = newest_file(files, ".csv").first()
     if newest is None:
         raise FileNotFoundError(f"there is no CSV file under {folder}")
-    return spark.read.csv(
-        escape_glob(newest.file_path), header=True, escape='"', multiLine=multi_line
-    )
+    # With a null marker that never occurs, a blank field is null and "" stays empty text.
+    reader = spark.read.options(header=True, escape='"', nullValue="\0", multiLine=multi_line)
+    return reader.csv(escape_glob(newest.file_path))
 
 
 def write_spreadsheet_csv(rows: DataFrame, path: str) -> None:

@@ -40,6 +40,9 @@ SETTLEMENTS: Layout = {
     "applied_exchange_rate": INDEXED,
 }
 
+# If the settlements are partitioned by this column, the fee audit opens only the days it covers.
+SETTLEMENT_PARTITION: Layout = {"settlement_day": "date"}
+
 TRANSACTION_FACTS: Layout = {
     "transaction_code": "string",
     "transaction_id": "bigint",

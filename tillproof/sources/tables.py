@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillproof.operators.layouts import conform, ddl, require_columns
+from tillproof.operators.layouts import Layout, conform, ddl, require_columns
 from tillproof.sources.filesystem import Folder, escape_glob
 from tillproof.sources.folders import read_folder
 from tillproof.sources.schemas import INPUT_TABLES
@@ -43,8 +43,8 @@ class Tables:
             raise ValueError("no warehouse connection was given")
         return self.warehouse
 
-    def read(self, name: str) -> DataFrame:
-        """The table in its declared schema."""
+    def read(self, name: str, optional: Layout | None = None) -> DataFrame:
+        """The table in its declared schema, and those of the ``optional`` columns that it has."""
         match self.location(name).split(":", 1):
             case ["table", table]:
                 rows = self.spark.table(table)
@@ -56,7 +56,7 @@ class Tables:
                 rows = read_folder(self.spark.read, path)
             case _:
                 rows = self.spark.read.parquet(self.location(name))
-        return _declared(rows, name)
+        return _declared(rows, name, optional)
 
     def stream(self, name: str) -> DataFrame:
         """The table's rows, present and future, as a stream in its declared schema."""
@@ -88,11 +88,12 @@ class Tables:
         return reader.parquet(path)
 
 
-def _declared(rows: DataFrame, name: str) -> DataFrame:
+def _declared(rows: DataFrame, name: str, optional: Layout | None = None) -> DataFrame:
     """Check the stored columns, then give them their declared order and types.
 
     A reader that is simply handed the schema would turn a missing column into nulls, and an audit
     would then pass on nothing.
     """
     require_columns(rows, INPUT_TABLES[name], name)
-    return conform(rows, INPUT_TABLES[name])
+    extra = {column: kind for column, kind in (optional or {}).items() if column in rows.columns}
+    return conform(rows, INPUT_TABLES[name] | extra)
