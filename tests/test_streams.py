@@ -100,6 +100,14 @@ def test_a_late_sale_exactly_a_day_from_two_incidents_fuses_them(inputs, output)
     assert values(job.catch_up(), "sale_rows") == [1, 3]
 
 
+def test_an_incident_runs_on_into_the_next_month(inputs, output):
+    job = fees.ZeroFeeIncidentStream(inputs, output)
+    for moment in ("2025-03-01", "2025-04-30 13:00", "2025-05-01 12:00"):
+        inputs.add("settlements", {"variable_fee_rate": 0, "transaction_date": moment})
+        job.catch_up()
+    assert values(job.result(), "month(last_sale)", "sale_rows") == [(3, 1), (5, 2)]
+
+
 def test_late_rejections_clear_the_burst_of_the_following_hour(inputs, output):
     inputs.add("costos_rechazadas", *[{"tx_fecha_hora": "2025-06-01 00:00"}] * 10)
     job = costs.RejectionBurstStream(inputs, output)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.dates import local_time, month_label
@@ -111,7 +111,7 @@ def _both_sides(booked: DataFrame, originals: FeedRows, since: date, period: str
     )
 
 
-def _measures(original: str, amount_type: str) -> list:
+def _measures(original: str, amount_type: str) -> list[Column | str]:
     return [
         "venta_creada",
         "trx_creada",

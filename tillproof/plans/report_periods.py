@@ -52,7 +52,7 @@ class Period(NamedTuple):
 
 
 def periods(week: int) -> tuple[Period, ...]:
-    """The periods of a report for ISO week ``week``, with the text that names each in a header."""
+    """The report's periods for ISO week ``week``, in column order, each with its header token."""
     if not 1 <= week <= 53:
         raise ValueError(f"{week} is not an ISO week number")
     return (

@@ -86,6 +86,7 @@ class StoredTable:
         self._write(rows, partitions, marks)
 
     def append(self, rows: DataFrame, **marks: object) -> None:
+        """Add ``rows`` without touching any stored file."""
         self._write(rows, (), marks)
 
     def merge(

@@ -1,6 +1,6 @@
 """Fee checks on arriving settlements and facts."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -115,13 +115,13 @@ class ZeroFeeIncidentStream(StreamJob):
     """Groups each merchant's sales without a variable fee into incidents, split by 24-hour gaps.
 
     Sales of one calendar day always share an incident, so a batch is first reduced to one span per
-    merchant and day. Those are then fused with the stored incidents of their merchants' buckets.
+    merchant and day. Incidents are stored by the month in which they end, and those that ended well
+    before the batch's first sale are not read.
     """
 
-    def __init__(self, tables: Tables, output: str, merchant_buckets: int = 16):
+    def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        partition = f"pmod(hash(merchant_id), {merchant_buckets:d})"
-        self.incidents = self.table("incidents", INCIDENTS, partition)
+        self.incidents = self.table("incidents", INCIDENTS, "left(CAST(last_sale AS string), 7)")
 
     def arrivals(self) -> DataFrame:
         return (
@@ -132,13 +132,18 @@ class ZeroFeeIncidentStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if awaits(self.incidents, batch_id):
-            days = batch.groupBy("merchant_id", *named(day="CAST(transaction_date AS date)")).agg(
-                *named(first_sale="min(transaction_date)", last_sale="max(transaction_date)"),
-                *named(sale_rows="count(*)"),
-                *totals(TOTAL, sales_volume="gross_amount"),
-            )
-            self.incidents.merge(days, _fuse_spans, batch=batch_id)
+        earliest = batch.selectExpr("CAST(min(transaction_date) AS date)").first()[0]
+        if earliest is None or not awaits(self.incidents, batch_id):
+            return
+        first_month = (earliest - timedelta(days=1)).isoformat()[:7]
+        months = {month for month in self.incidents.folders if month >= first_month}
+        days = batch.groupBy("merchant_id", *named(day="CAST(transaction_date AS date)")).agg(
+            *named(first_sale="min(transaction_date)", last_sale="max(transaction_date)"),
+            *named(sale_rows="count(*)"),
+            *totals(TOTAL, sales_volume="gross_amount"),
+        )
+        fused = _fuse_spans(stack(self.incidents.read(months), days))
+        self.incidents.replace_partitions(fused, months, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.incidents.read()

@@ -16,7 +16,7 @@ from tillproof.operators.layouts import Layout, conform, stack
 from tillproof.plans import targets
 from tillproof.plans.cost_feeds import SALES
 from tillproof.sources.schemas import SETTLEMENTS
-from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets
+from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets, StoredTable
 from tillproof.sources.tables import Tables
 from tillproof.streaming.base import StreamJob, awaits
 
@@ -66,7 +66,7 @@ class DeduplicationStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if awaits(self.landed, batch_id):
-            known = self.landed.read_near(batch).selectExpr("*", "true AS is_known")
+            known = _stored_with_same_ids(self.landed, batch).selectExpr("*", "true AS is_known")
             # Grouping folds copies together before the shuffle, which an anti join would not.
             rows = stack(batch, known).groupBy(*SETTLEMENTS).agg(*named(known="count(is_known)"))
             self.landed.append(rows.where("known = 0"), batch=batch_id)
@@ -135,8 +135,7 @@ class InvalidTargetStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The alerts are stored first, while the rows seen do not yet include this batch.
         if awaits(self.alerts, batch_id):
-            ids = batch.select("id").distinct()
-            earlier = splittable_join(self.seen.read_near(batch), ids, "id", "left_semi")
+            earlier = _stored_with_same_ids(self.seen, batch)
             withdrawn = _faults(earlier).withColumns(
                 {name: F.expr(f"-{name}") for name in (*_FAULT_COUNTS, "faulty_sum")}
             )
@@ -149,6 +148,10 @@ class InvalidTargetStream(StreamJob):
         return conform(self.alerts.read(), targets.VIOLATIONS)
 
 
+def _stored_with_same_ids(table: StoredTable, batch: DataFrame) -> DataFrame:
+    return splittable_join(table.read_near(batch), batch.select("id").distinct(), "id", "left_semi")
+
+
 def _pair(payout_side: DataFrame, cost_side: DataFrame) -> DataFrame:
     payouts = payout_side.where("transaction_date IS NOT NULL").select("id", *_PAYOUT)
     costs = cost_side.where("fecha_tx IS NOT NULL").select("id", *_COST)
