@@ -10,7 +10,7 @@ from tillproof.functions.measures import named, totals, typed
 from tillproof.functions.money import INDEXED, TAX_FACTOR, TOTAL
 from tillproof.operators.joins import splittable_join
 from tillproof.operators.layouts import stack
-from tillproof.operators.sequences import running_total
+from tillproof.operators.sequences import SO_FAR, running_total
 from tillproof.plans.fee_charges import IS_SALE, SETTLEMENT_DAY, UNKNOWN_MCC, UNKNOWN_ORIGIN
 from tillproof.sources.schemas import SETTLEMENTS
 
@@ -200,14 +200,35 @@ def irregular_instalments(
 
 
 def amount_weighted_sample(settlements: DataFrame, points: int = 500) -> DataFrame:
-    """A monetary-unit sample: the settlements hit by points spread evenly over the total amount."""
-    current = current_versions(settlements, "merchant_id", "gross_amount")
-    running = running_total(current.where("gross_amount <> 0"), "id", "abs(gross_amount)")
+    """A monetary-unit sample: the settlements hit by points spread evenly over the total amount.
 
-    def points_up_to(amount: str) -> str:
-        return f"({2 * points:d} * ({amount}) + grand_total) div (2 * grand_total)"
-
-    hits = f"{points_up_to('running_total')} - {points_up_to('running_total - abs(gross_amount)')}"
-    return running.select(
-        *current.columns, *typed(TOTAL, running_amount="running_total"), *typed("int", hits=hits)
-    ).where("hits > 0")
+    The points are first located among blocks of 1,024 ids, so only the rows of the few blocks that
+    are hit need to be put in order.
+    """
+    block = "shiftright(id, 10) AS block"
+
+    def amounts(rows: DataFrame) -> DataFrame:
+        current = current_versions(rows, "merchant_id", "gross_amount").where("gross_amount <> 0")
+        return current.selectExpr("*", block, "abs(gross_amount) AS size")
+
+    def hits(end: str) -> str:
+        """How many points lie within the ``size`` that ends at this running amount."""
+        up_to = f"({2 * points:d} * ({{}}) + grand_total) div (2 * grand_total)"
+        return f"{up_to.format(end)} - {up_to.format(f'{end} - size')}"
+
+    blocks = amounts(settlements).groupBy("block").agg(*totals(TOTAL, "size"))
+    # There are at most as many of these as there are points.
+    hit_blocks = F.broadcast(
+        running_total(blocks, "block", "size")
+        .where(f"{hits('running_total')} > 0")
+        .selectExpr("block", "running_total - size AS before", "grand_total")
+    )
+    candidates = amounts(settlements.selectExpr("*", block).join(hit_blocks, "block", "left_semi"))
+    running = f"before + sum(size) OVER (PARTITION BY block ORDER BY id {SO_FAR})"
+    return (
+        candidates.join(hit_blocks, "block")
+        .select("*", *typed(TOTAL, running_amount=running))
+        .select("*", *typed("int", hits=hits("running_amount")))
+        .where("hits > 0")
+        .select("id", "merchant_id", "gross_amount", "running_amount", "hits")
+    )

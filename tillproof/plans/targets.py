@@ -119,7 +119,10 @@ def invalid_targets(
     start, end = map(local_time, month_bounds(month, as_of))
     moment = F.col("transaction_date")
     in_month = settlements.where((moment >= start) & (moment < end))
-    paired = with_targets(checked_transactions(in_month, excluded_types, merchants), targets)
+    checked = checked_transactions(in_month, excluded_types, merchants)
+    # Ids are issued roughly in order, so their range lets the scan skip most other months' targets.
+    first_id, last_id = checked.selectExpr("min(id)", "max(id)").first()
+    paired = with_targets(checked, targets.where(F.col("id").between(first_id, last_id)))
     return with_violation(daily_faults(paired)).selectExpr(*VIOLATIONS)
 
 
