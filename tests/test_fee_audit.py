@@ -211,6 +211,10 @@ def test_rates_come_from_the_newest_csv_of_a_folder(inputs, tmp_path):
     upload("z.csv", 9, header.removesuffix(",fee_card_present,fee_card_not_present"))
     with pytest.raises(MissingColumnsError, match="fee_card_not_present, fee_card_present"):
         fees.load_rates(inputs, str(folder))
+    (folder / "z.csv").write_text(f"{header}\n1,1,VISA,CRÉDITO", encoding="latin-1")
+    os.utime(folder / "z.csv", (1, 1))
+    with pytest.raises(ValueError, match="z.csv is not UTF-8"):
+        fees.load_rates(inputs, str(folder))
     record = '007,0742,"VI""SA",X,2025-01-01,inf,"1,45",1.75'
     upload("2025/a [1] año.CSV", 5, f"{header}\r\n{record}\r\n")
     upload("2025/b.csv", 5, header)
@@ -218,6 +222,15 @@ def test_rates_come_from_the_newest_csv_of_a_folder(inputs, tmp_path):
     assert values(rates, "join_key", "fee_card_present") == [('007-0742-VI"SA-X', None)]
 
 
+@pytest.mark.parametrize(("name", "complaint"), [("new.csv", "lacks"), ("_new.csv", "hidden")])
+def test_an_unusable_newest_card_never_falls_back_on_an_older(inputs, tmp_path, name, complaint):
+    (tmp_path / "old.csv").write_text(",".join(RATE_RECORD))
+    os.utime(tmp_path / "old.csv", (1, 1))
+    (tmp_path / name).touch()
+    with pytest.raises(ValueError, match=complaint):
+        fees.load_rates(inputs, str(tmp_path))
+
+
 def test_exporting_again_replaces_that_run_date_only(spark, output):
     def export(run_date: date, text: str) -> list:
         details = spark.createDataFrame([("MTD", text, 1)], ["audit_scope", "note", "number"])

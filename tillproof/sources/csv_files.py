@@ -1,14 +1,18 @@
 """CSV in and out: snapshots in a folder, uploads held as bytes, and exports for spreadsheets."""
 
+import posixpath
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.operators.layouts import Layout, ddl
-from tillproof.sources.filesystem import escape_glob
-from tillproof.sources.folders import newest_file, read_folder
+from tillproof.sources.filesystem import Folder, escape_glob
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_PART_FILE = re.compile(r"/part-[0-9]{5,}-[^/]*$")
+
 # One field: an optional quoted part, then anything up to a comma or a line end. The quantifiers
 # are possessive, so matching takes linear time and constant stack on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -20,15 +24,14 @@ def read_newest_csv(spark: SparkSession, folder: str, multi_line: bool = False)
     A ``.csv`` folder of part files, as Spark writes it, counts as one file. Set ``multi_line`` if
     quoted fields may hold line breaks; Spark then cannot split a file between tasks.
     """
-    files = read_folder(spark.read, folder).selectExpr(
-        "regexp_replace(file_path, '/part-[0-9]{5,}-[^/]*$', '') AS file_path", "modified_at"
-    )
-    newest = newest_file(files, ".csv").first()
-    if newest is None:
-        raise FileNotFoundError(f"there is no CSV file under {folder}")
+    newest = _newest_csv(Folder(spark, folder))
+    path = escape_glob(newest)
+    # The CSV reader would replace undecodable bytes, and the keys with them would match nothing.
+    if not spark.read.text(path).where("NOT is_valid_utf8(value)").isEmpty():
+        raise ValueError(f"{newest} is not UTF-8")
     # With a null marker that never occurs, a blank field is null and "" stays empty text.
     reader = spark.read.options(header=True, escape='"', nullValue="\0", multiLine=multi_line)
-    return reader.csv(escape_glob(newest.file_path))
+    return reader.csv(path)
 
 
 def write_spreadsheet_csv(rows: DataFrame, path: str) -> None:
@@ -74,3 +77,14 @@ def split_fields(record: str) -> Column:
                             THEN replace(substr(field, 2, length(field) - 2), '""', '"')
                             ELSE field END)"""
     )
+
+
+def _newest_csv(folder: Folder) -> str:
+    """Spark's own listing omits empty and hidden files, and so could pick a stale one."""
+    files = ((-modified, _PART_FILE.sub("", path)) for path, modified in folder.walk())
+    _, newest = min((file for file in files if file[1].lower().endswith(".csv")), default=(0, None))
+    if newest is None:
+        raise FileNotFoundError(f"there is no CSV file under {folder.path}")
+    if posixpath.basename(newest).startswith(("_", ".")):
+        raise ValueError(f"{newest} is the newest CSV, but Spark treats its name as hidden")
+    return newest

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The path and modification time of every file, at any depth. Meant for small folders."""
+        pending = [self._root] if self._fs.exists(self._root) else []
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield status.getPath().toString(), status.getModificationTime()
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._root)
