@@ -123,13 +123,14 @@ def fact_terms(facts: DataFrame, needed_by: DataFrame | None = None) -> DataFram
     return count_copies(_with_family(wanted, relatives).drop("transaction_id"))
 
 
-def charges(settlements: DataFrame, terms: DataFrame) -> DataFrame:
+def charges(settlements: DataFrame, terms: DataFrame, how: str = "left") -> DataFrame:
     """Settlements with their :data:`FEE_TERMS` and ``join_key``, given :func:`fact_terms`.
 
     A row stands for ``copies`` rows of :func:`repair_settlements`, so a code that is repeated in
-    both tables costs the sum of the repeats rather than their product.
+    both tables costs the sum of the repeats rather than their product. An ``inner`` join drops the
+    settlements without facts, which no rate matches anyway, and lets Spark broadcast a small batch.
     """
-    repaired = _repaired(splittable_join(settlements, terms, "transaction_code", "left"))
+    repaired = _repaired(splittable_join(settlements, terms, "transaction_code", how))
     return _with_join_key(
         repaired.withColumns(
             {

@@ -66,7 +66,7 @@ class FeeAuditStream(StreamJob):
         return self.tables.stream("settlements").where("settlement_date IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        charged = fee_charges.charges(batch, self.terms)
+        charged = fee_charges.charges(batch, self.terms, "inner")
         with cached(conform(fee_audit.mismatching(charged, self.rates), WRONG_CHARGES)) as wrong:
             days = [day for (day,) in wrong.select("settlement_day").distinct().collect()]
             if awaits(self.wrong, batch_id):
