@@ -19,18 +19,27 @@ from tillproof.sources.scratch import materialize, work_folder
 cloudpickle.register_pickle_by_value(graph_tasks)
 
 
-def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
-    """``node``, ``component`` and ``component_size`` for each node that has a neighbour.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """From ``(node, parent)`` edges, one edge from each node to the smallest it is connected to.
 
-    Nodes are whole numbers, and a component is named after its smallest one. The edges are reshaped
-    by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014), so a chain takes a number of passes logarithmic in its length.
+    Nodes are whole numbers; the smallest of a component gets no edge of its own. The edges are
+    reshaped by alternating large-star and small-star steps (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014), so a chain takes a number of passes logarithmic in its length.
     Each task also contracts the edges it happens to hold, which saves most of those passes.
     """
-    members = memberships.selectExpr(f"CAST({node} AS bigint) AS node", f"{group} AS link")
-    edges = _contracted(_in_shared_groups(members).selectExpr("node", "smallest AS parent"))
+    edges = _contracted(edges)
     while not _only_stars(edges):
         edges = _contracted(_small_star(_large_star(edges)))
+    return edges
+
+
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """``node``, ``component`` and ``component_size`` for each node that has a neighbour.
+
+    Nodes are whole numbers, and a component is named after its smallest one.
+    """
+    members = memberships.selectExpr(f"CAST({node} AS bigint) AS node", f"{group} AS link")
+    edges = component_roots(_in_shared_groups(members).selectExpr("node", "smallest AS parent"))
     sizes = edges.groupBy("parent").agg(*named(component_size="count(*) + 1"))
     return stack(
         splittable_join(edges, sizes, "parent"), sizes.selectExpr("*", "parent AS node")

@@ -14,6 +14,7 @@ def splittable_join(
     keys: str | Sequence[str],
     how: str = "inner",
     condition: str = "true",
+    match_nulls: bool = False,
 ) -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split across tasks.
 
@@ -22,7 +23,8 @@ def splittable_join(
     the same key fails the first test, and a distinct count of the key after the join fails the
     second. So rows meet here on a hash of their keys, by which no neighbouring step is
     partitioned, and the keys themselves are compared afterwards. One 64-bit number also sorts
-    much faster than codes that all start alike. Null keys match nothing.
+    much faster than codes that all start alike. Null keys match each other with ``match_nulls``,
+    and otherwise nothing.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only an inner join can split
     its right side, so reduce ``right`` to a few rows per key for the others. No side is forced to
@@ -31,10 +33,11 @@ def splittable_join(
     keys, types = [keys] if isinstance(keys, str) else keys, dict(left.dtypes)
     partners = {key: f"_partner_{key}" for key in keys}
     partner_keys = (f"CAST({partner} AS {types[key]})" for key, partner in partners.items())
+    # Written with "=", these would become join keys as well.
+    equal = "{0} >= {1} AND {0} <= {1}" + (" OR {0} IS NULL AND {1} IS NULL" if match_nulls else "")
     tests = [
         f"xxhash64('{how}', {', '.join(keys)}) = xxhash64('{how}', {', '.join(partner_keys)})",
-        # Written with "=", these would become join keys as well.
-        *(f"{key} >= {partner} AND {key} <= {partner}" for key, partner in partners.items()),
+        *(f"({equal.format(key, partner)})" for key, partner in partners.items()),
         f"({condition})",
     ]
     joined = left.join(right.withColumnsRenamed(partners), F.expr(" AND ".join(tests)), how)

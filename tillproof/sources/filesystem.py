@@ -17,6 +17,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The absolute, percent-encoded URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self._fs.exists(self._root):
