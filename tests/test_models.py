@@ -54,7 +54,7 @@ def test_discovered_rules_can_be_adopted_as_error_classes(spark, medium_data, co
     # A brand name with characters that need quoting, made up for the test.
     odd_brand = F.when(F.expr("fee_difference < 0"), "O'Card\\").otherwise(F.col("card_brand"))
     folded = compared.withColumn("card_brand", odd_brand)
-    found = error_rules.discover_rules(folded, max_rules=6).collect()
+    found = error_rules.discover_rules(folded).collect()
     *rules, rest = found
     assert "Card" in rules[0].rule and rest.rule is None and rest.share_of_unclassified < 0.25
     assert all(rule.rule_precision >= 0.9 and rule.rule.count(" AND ") <= 1 for rule in rules)
@@ -66,6 +66,21 @@ def test_discovered_rules_can_be_adopted_as_error_classes(spark, medium_data, co
     assert dict(classes.collect()) == {row.rule or UNCLASSIFIED: row.discrepancies for row in found}
 
 
+def test_every_qualifying_rule_is_found(spark, inputs):
+    codes = ["5411", *(str(7000 + number) for number in range(13))]
+    sales = (
+        {"transaction_code": code, "transaction_date": f"2025-06-0{day}"}
+        for code in codes
+        for day in range(1, 6)
+    )
+    inputs.add("settlements", *sales)
+    inputs.add("transaction_facts", *({"transaction_code": c, "mcc_code": c} for c in codes))
+    inputs.add("rate_card", *({"mcc_code": c, "fee_card_present": f"1.{c}"} for c in codes[1:]))
+    inputs.add("rate_card", {}, {}, {})
+    found = queries.unclassified_error_rule_discovery(spark, inputs.folder)
+    assert values(found, "rule IS NOT NULL", "discrepancies") == [(True, 5)] * 13
+
+
 def test_classes_are_predicted_far_better_than_by_the_commonest_class(spark, medium_data):
     predictions = queries.merchant_class_model(spark, medium_data).toPandas()
     recorded = predictions.dropna(subset="recorded_class")
@@ -154,6 +169,21 @@ def test_forecast_counts_empty_days_and_ignores_later_rows(spark):
     ]
 
 
+def test_forecast_draws_on_all_history_but_shrugs_off_a_misdated_row(spark):
+    def total(early_volume: int, *extra_ages: int) -> float:
+        ages = spark.range(1, 401).selectExpr(
+            f"explode(array_repeat(int(id), IF(id > 300, {early_volume}, 100))) AS age"
+        )
+        ledger = ages.union(spark.createDataFrame(list(zip(extra_ages)), "age int")).selectExpr(
+            "'feed' AS fuente", f"date_sub(DATE '{MAY}', age) AS tx_time"
+        )
+        return sum(values(brand_costs.forecast_volume(ledger, MAY), "forecast_rows"))
+
+    assert total(100) == pytest.approx(2800)
+    assert total(1) > 2850
+    assert total(100, 20_000) == pytest.approx(2800, rel=0.2)
+
+
 def test_later_targets_are_estimated_closely_without_being_seen(spark, medium_data):
     tables = Tables(spark, medium_data)
     settlements, targets = tables.read("settlements"), tables.read("objetivos")

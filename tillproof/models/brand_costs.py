@@ -9,8 +9,9 @@ from tillproof.plans.cost_feeds import SALES
 
 # A day counts towards the trend for at most this multiple of what is usual for its weekday.
 BURST_LIMIT = 1.5
-# The trend is fitted to the last 26 weeks, so that a few misdated rows cannot flatten it.
-TREND_DAYS = 182
+# A day's weight in the fit halves with every quarter of age, so that the empty years after one
+# misdated row cannot flatten the trend.
+HALF_LIFE_DAYS = 91
 
 
 def fit_tariffs(brand_costs: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -36,15 +37,19 @@ def fit_tariffs(brand_costs: DataFrame, min_rows: int = 30) -> DataFrame:
 def forecast_volume(ledger: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Each source's daily rows from ``first_day`` on, forecast from the days before it alone.
 
-    The forecast is a straight trend times a factor for the weekday. Outages cause bursts of
-    rejections that say nothing about the future, so a first fit finds and caps them.
+    The forecast is a straight trend times a factor for the weekday, fitted to the whole history
+    with recent days weighing more. Outages cause bursts of rejections that say nothing about the
+    future, so a first fit finds and caps them.
     """
     start, end = f"DATE '{first_day}'", f"DATE '{first_day + timedelta(days=days - 1)}'"
     source, weekday = "OVER (PARTITION BY fuente)", "OVER (PARTITION BY fuente, weekday(fecha))"
 
+    def ratio(numerator: str, denominator: str, over: str = source) -> str:
+        return f"try_divide(sum(weight * {numerator}) {over}, sum(weight * {denominator}) {over})"
+
     def trend(volume: str) -> str:
-        line = f"regr_intercept({volume}, t) {source} + regr_slope({volume}, t) {source} * t"
-        return f"greatest(coalesce({line}, avg({volume}) {source}), 0)"
+        slope = f"coalesce({ratio(f'centred * {volume}', 'centred * centred')}, 0)"
+        return f"greatest({ratio(volume, '1')} + {slope} * centred, 0)"
 
     # From here on there is one row per source and calendar day, empty days included.
     until_next = f"coalesce(lead(day) OVER (PARTITION BY fuente ORDER BY day) - 1, {end})"
@@ -58,7 +63,8 @@ def forecast_volume(ledger: DataFrame, first_day: date, days: int = 28) -> DataF
         .selectExpr("*", f"datediff(fecha, {start}) AS t")
         .selectExpr("*", "IF(t < 0, actual_rows, NULL) AS known")
         .selectExpr("*", f"avg(known) {source} AS baseline_rows")
-        .where(f"t >= -{TREND_DAYS}")
+        .selectExpr("*", f"IF(t < 0, pow(2, (t + 1) / {HALF_LIFE_DAYS}), NULL) AS weight")
+        .selectExpr("*", f"t - {ratio('t', '1')} AS centred")
     )
     usual = f"rough * median(try_divide(known, rough)) {weekday}"
     return (
@@ -71,9 +77,7 @@ def forecast_volume(ledger: DataFrame, first_day: date, days: int = 28) -> DataF
             "fecha",
             "actual_rows",
             "baseline_rows",
-            f"""level * coalesce(try_divide(sum(calm) {weekday},
-                                            sum(IF(t < 0, level, NULL)) {weekday}), 1)
-                AS forecast_rows""",
+            f"level * coalesce({ratio('calm', 'level', weekday)}, 1) AS forecast_rows",
         )
         .where(f"fecha >= {start} AND baseline_rows IS NOT NULL")
     )

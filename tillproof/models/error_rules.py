@@ -43,15 +43,15 @@ _CANDIDATES = """explode(flatten(transform(conditions, (first, place) -> concat(
 def discover_rules(
     compared: DataFrame,
     known: ErrorRules = STANDARD_RULES,
-    max_rules: int = 10,
     min_precision: float = 0.9,
     min_discrepancies: int = 5,
 ) -> DataFrame:
     """An ordered list of rules of one or two conditions, with what each accounts for.
 
     Each step takes the rule that covers most of the remaining unclassified discrepancies, among
-    those that hardly ever hold for a correct charge. A ``rule`` is SQL that can be added, in order,
-    to :class:`~tillproof.plans.fee_audit.ErrorRules`. The row with a null rule is what remains.
+    those that hardly ever hold for a correct charge, until no rule qualifies. A ``rule`` is SQL
+    that can be added, in order, to :class:`~tillproof.plans.fee_audit.ErrorRules`. The row with a
+    null rule is what remains.
 
     ``compared`` comes from :func:`~tillproof.plans.fee_audit.compare_folded`. The steps work on its
     counts per distinct set of conditions, not on its rows.
@@ -60,12 +60,12 @@ def discover_rules(
     counts = totals("bigint", "discrepancies", "correct_charges")
     unclassified = profiles.agg(*counts).first().discrepancies
     remaining, cases = profiles, []
-    while len(cases) < max_rules:
+    while True:
         best = (
             remaining.selectExpr("*", _CANDIDATES)
             .groupBy("candidate")
             .agg(*counts)
-            .where(f"discrepancies >= {min_discrepancies:d}")
+            .where(f"discrepancies >= {max(min_discrepancies, 1):d}")
             .where(f"discrepancies >= {min_precision!r}D * (discrepancies + correct_charges)")
             .orderBy(F.desc("discrepancies"), "correct_charges", F.size("candidate"), "candidate")
             .first()
