@@ -4,9 +4,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.datasets import write_empty_copy, write_rough_copy
+from tests.datasets import physical_plan, write_empty_copy, write_rough_copy
 from tests.inputs import Inputs
 from tests.random_tables import write_random_tables
 from tillproof.sources.publishing import Publication
@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,6 +68,44 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def like_a_cluster(spark: SparkSession) -> Iterator[SparkSession]:
+    """Settings under which small inputs are shuffled and split as large ones would be."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield spark
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def watching_writes() -> Callable:
+    """``with watching_writes(see):`` passes the plan of everything that is written to ``see``."""
+
+    @contextmanager
+    def watch(see: Callable[[str], None]) -> Iterator[None]:
+        def watched(write: Callable) -> Callable:
+            def see_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+                see(physical_plan(writer._df))
+                write(writer, *args, **options)
+
+            return see_and_write
+
+        with pytest.MonkeyPatch.context() as patch:
+            for name in ("parquet", "csv"):
+                patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+            yield
+
+    return watch
+
+
 @pytest.fixture
 def stopping() -> Callable:
     """``with stopping(n):`` expects its block to be cut short at the n-th thing it publishes."""

@@ -100,6 +100,17 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else row for row in _in_order(picked)]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def spoil_rows(file: Path) -> None:
+    """Deliberately corrupt all but the footer of a Parquet file, so that reading a row fails."""
+    content = file.read_bytes()
+    footer = 8 + int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+
+
 def nearly(rows: list[tuple]) -> list[tuple]:
     """Rows that compare equal up to floating-point error in their floats, and exactly otherwise."""
     return [

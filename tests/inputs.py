@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillproof.operators.layouts import ddl
-from tillproof.sources.schemas import INPUT_TABLES
+from tillproof.sources.schemas import INPUT_TABLES, RATE_RECORD
 from tillproof.sources.tables import Tables
 
 # What a row holds unless the test says otherwise: a sale that was charged its contracted fee.
@@ -82,6 +82,12 @@ def _typed(value: object, kind: pa.DataType) -> object:
     return value
 
 
+def proposal(name: str, *records: dict) -> dict:
+    """A row of ``landing_files`` that holds a proposed rate card, filled up from :data:`USUAL`."""
+    lines = [RATE_RECORD, *([(USUAL | record)[c] for c in RATE_RECORD] for record in records)]
+    return {"file_path": f"propuestas/{name}", "content": "\n".join(map(",".join, lines)).encode()}
+
+
 def workbook(rows: Sequence[Sequence], inline_text: bool = False) -> bytes:
     """An .xlsx file whose first sheet, stored as ``sheet2.xml``, holds ``rows``; None is blank."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from tests.datasets import values
 from tillproof.jobs import alerts, repairs
@@ -82,11 +83,14 @@ def test_targets_are_judged_row_by_row_and_alerted_by_kind(spark, inputs, output
     alert = Bulletin(spark, output, "invalid_targets_2025-06", RUN_DATE)
     assert alert.contents["title"].endswith("Junio 2025")
     facts = {"excluded_types": sorted(targets.EXCLUDED_TYPES), "merchants": None}
+    facts["lowest_valid"] = "1"
     assert alert.contents["facts"] == facts | {"null_rows": 1, "below_rows": 3}
     assert values(alert.attachment("null"), "id_comercio") == ["a"]
 
     alerts.check_targets(inputs, output, RUN_DATE, merchants=["b"])
-    alert = Bulletin(spark, output, "invalid_targets_2025-06", RUN_DATE)
+    assert Bulletin(spark, output, "invalid_targets_2025-06", RUN_DATE).contents == alert.contents
+    (own_topic,) = Path(output).glob("invalid_targets_2025-06-*")
+    alert = Bulletin(spark, output, own_topic.name, RUN_DATE)
     assert alert.contents["facts"] == facts | {"null_rows": 0, "below_rows": 1, "merchants": ["b"]}
 
 

@@ -8,7 +8,7 @@ from tests.datasets import assert_agrees, values
 from tests.inputs import workbook
 from tillproof.cli import build_parser, main
 from tillproof.sources.bulletins import Bulletin
-from tillproof.sources.schemas import INPUT_TABLES
+from tillproof.sources.schemas import INPUT_TABLES, RATE_RECORD
 from tillproof.sources.stored_tables import StoredTable
 
 RUN_DATE = ("--run-date", "2025-06-20")
@@ -25,7 +25,8 @@ pytestmark = pytest.mark.usefixtures("spark")
         (["merge-rate-history"], "rate_history", "rate_card_history_merge"),
         (["repair-consolidated"], "consolidated", "consolidated_repair_merge"),
         (["correct-segmentation"], "segmentation", "merchant_segment_correction"),
-        (["upsert-settlements"], "current_settlements", "settlement_upsert"),
+        (["book-cost-centres"], "cost_centre_bookings", "cost_centre_allocation"),
+        (["upsert-settlements", "--buckets", "500x4"], "current_settlements", "settlement_upsert"),
         (["query", "--name", "cost_subtotals"], "cost_subtotals", "cost_subtotals"),
         (
             ["stream", "--job", "reconciliation"],
@@ -42,12 +43,15 @@ def test_commands_store_their_tables(rough_data, output, arguments, table, sql_n
 @pytest.mark.parametrize(
     ("arguments", "published"),
     [
-        (["audit-fees", *RUN_DATE, "--scope", '{"12345678-5": null}'], "outbox/fee_audit/*"),
+        (["audit-fees", *RUN_DATE, "--scope", '{"12345678-5": null}'], "outbox/fee_audit-*/*"),
         (["export-fee-details", *RUN_DATE], "outbox/fee_discrepancies/*"),
+        (["audit-fees", *RUN_DATE, "--tax-factor", "1.21"], "outbox/fee_audit-*/*"),
         (["backfill-fee-audit"], "audit_history"),
+        (["post-fee-corrections"], "corrections/journal"),
+        (["check-targets", "--as-of", "2025-06-20", "--lowest-valid", "5"], "outbox/invalid*/*"),
         (["ingest-rate-files"], "rate_uploads/rates"),
         (["merge-costs", "--loaded-before", "2025-07-01"], "running_costs"),
-        (["check-sources", *RUN_DATE, "--sources", "CHECKIN"], "outbox/source_reconciliation/*"),
+        (["check-sources", *RUN_DATE, "--sources", "CHECKIN"], "outbox/source_reconciliation-*/*"),
         (["check-classes", *RUN_DATE, "--expected", '{"ceco_final": 7}'], "outbox/merchant*/*"),
         (["check-reports", "--week", "25", "--blank-is-zero"], "report_checks/outcomes"),
         (["ingest-workbooks"], "workbooks/cells"),
@@ -69,6 +73,27 @@ def test_commands_publish_where_they_say(inputs, output, arguments, published):
     assert list(Path(output).glob(f"{published}/manifests/*.json"))
 
 
+@pytest.mark.parametrize("name", ["rates.csv", "_rates.csv"])
+def test_a_card_is_read_whatever_its_name_and_line_breaks(spark, inputs, tmp_path, output, name):
+    inputs.add("settlements", {"variable_fee_rate": 0})
+    inputs.add("transaction_facts", {})
+    record = '"two\nlines",12345678,5411,VISA,CREDITO,2025-01-01,inf,1.45,1.75'
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates" / name).write_text(f"note,{','.join(RATE_RECORD)}\n{record}\n")
+    places = ["--data", inputs.folder, "--output", output, "--rate-folder", f"{tmp_path}/rates"]
+    assert main(["audit-fees", *RUN_DATE, *places]) == 0
+    report = Bulletin(spark, f"{output}/outbox", "fee_audit", date(2025, 6, 20))
+    assert values(report.attachment("summary"), "total_quantified_error") == ["-145", "-145"]
+
+
+def test_a_stream_takes_its_bucket_sizes(spark, inputs, output):
+    inputs.add("transaction_facts", {"transaction_id": 1}, {"transaction_id": 11})
+    places = ["--data", inputs.folder, "--output", output]
+    assert main(["stream", "--job", "family-values", "--buckets", "10x2", *places]) == 0
+    families = StoredTable(spark, f"{output}/streams/family-values/families")
+    assert families.folders.keys() == {"0", "1"}
+
+
 def test_compact_prints_the_folders_that_can_go(spark, output, capsys):
     table = StoredTable(spark, f"{output}/numbers", {"id": "bigint"})
     table.append(spark.range(2))
@@ -109,6 +134,9 @@ def test_one_failed_check_fails_the_daily_run_but_not_the_other_checks(rough_dat
     "arguments",
     [
         ["audit-fees"],
+        ["audit-fees", *RUN_DATE, "--tax-factor", "NaN"],
+        ["upsert-settlements", "--buckets", "0x4"],
+        ["run-audits", *RUN_DATE, "--settings", "absent.json"],
         ["check-sources", *RUN_DATE, "--sources", "UNKNOWN"],
         ["check-classes", *RUN_DATE, "--expected", '{"colour": "red"}'],
         ["consolidate-costs", "--table", "unknown=somewhere"],

@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.datasets import assert_agrees, values
+from tests.datasets import assert_agrees, spoil_rows, values
 from tillproof.jobs import costs
 from tillproof.plans.cost_feeds import read_feeds
+from tillproof.queries import costs as queries
 from tillproof.sources.stored_tables import StoredTable
 
 SINCE = date(2025, 1, 1)
@@ -47,12 +48,88 @@ def test_refresh_replaces_everything_or_nothing(spark, feeds, output):
     assert StoredTable(spark, output).read().count() == 4
 
 
-def test_late_rows_are_merged_once_and_rounded_with_their_day(spark, feeds, output, stopping):
-    def merge() -> costs.RunningCostTable:
+def test_foreign_issuers_can_be_changed(feeds, output):
+    sales = costs.refresh_costs(feeds, output, SINCE, ["BANK"]).read().where("fuente = 'ADQ'")
+    assert values(sales, "nacionalidad_tx") == ["Internacional"] * 2
+
+
+def test_the_catalog_name_shows_each_finished_refresh(spark, feeds, tmp_path, stopping):
+    path, reader = str(tmp_path / "costs, by day"), spark.newSession()
+    costs.refresh_costs(feeds, path, date(2024, 1, 1), view="daily_costs")
+    with stopping(1):
+        costs.refresh_costs(feeds, path, SINCE)
+    assert reader.sql("SELECT * FROM daily_costs").count() == 5
+    for since in (SINCE, date(2030, 1, 1)):
+        table, seen = costs.refresh_costs(feeds, path, since).read(), reader.table("daily_costs")
+        assert (seen.dtypes, values(seen)) == (table.dtypes, values(table))
+    spark.sql("DROP VIEW daily_costs")
+
+
+def test_a_reader_of_the_catalog_sees_two_whole_refreshes(spark, rough_data):
+    seen = queries.cost_catalog_publish(spark, rough_data)
+    first, second = (seen.where(f"refresh_no = {number}").drop("refresh_no") for number in (1, 2))
+    assert 0 < first.count() < assert_agrees(second, "cost_consolidation_job", rough_data)
+
+
+def test_shared_costs_are_split_to_the_cent(inputs, output):
+    owners = {1: "a", 2: "b", 3: "c", 4: "no centre"}
+    centres = [("a", 9), ("a", 1), ("b", 2), ("c", 3), ("c", None), ("no centre", None)]
+    inputs.add("settlements", *({"id": n, "merchant_id": name} for n, name in owners.items()))
+    inputs.add("segmentacion", *({"rut_comercio": m, "ceco_final": c} for m, c in centres))
+    inputs.add(
+        "costos_marcas",
+        *({"id": number, "marca": "even", "col_1": 1} for number in (1, 2, 3, 4)),
+        *({"id": number} for number in (1, 2, 2)),
+    )
+    inputs.add("costos_rechazadas", {"col_1": -1})
+    inputs.add("tabla_checkin", {"tx_codigo_mandante": "unowned", "col_1": 5})
+    costs.book_cost_centres(inputs, output)
+    bookings = costs.book_cost_centres(inputs, output).read()
+    assert values(bookings, "brand", "ceco_final", "direct_rows", "100 * total_cost") == [
+        (None, 1, 1, -33),
+        (None, 2, 2, -67),
+        ("even", 1, 1, 134),
+        ("even", 2, 1, 133),
+        ("even", 3, 1, 133),
+        ("unowned", None, 0, 500),
+    ]
+
+
+@pytest.fixture
+def merge(spark, feeds, output):
+    def run() -> costs.RunningCostTable:
         table = costs.RunningCostTable(spark, output)
         costs.merge_new_costs(table, read_feeds(feeds), feeds.read("settlements"), SINCE)
         return table
 
+    return run
+
+
+def test_a_row_with_the_last_merged_load_time_is_not_lost(feeds, merge, stopping):
+    merge()
+    feeds.add("tabla_checkin", {"col_1": 1234, "tx_monto": 400})
+    with stopping(1, once_published=True):
+        merge()
+    assert_agrees(merge().costs(), "cost_consolidation_job", feeds.folder)
+
+
+def test_a_cost_waits_for_its_settlement(feeds, merge):
+    merge()
+    feeds.add("settlements", {"id": 3})
+    settled = merge()
+    assert_agrees(settled.costs(), "cost_consolidation_job", feeds.folder)
+    assert merge().version == settled.version
+
+
+def test_a_merge_reads_only_the_settlements_around_its_ids(feeds, merge):
+    merge()
+    spoil_rows(Path(feeds.location("settlements"), "0.parquet"))
+    feeds.add("settlements", {"id": 9000})
+    feeds.add("costos_marcas", {"id": 9000, "marca": "new", "fecha_carga": "2025-06-11"})
+    assert merge().costs().where("tx_codigo_mandante = 'new'").count() == 1
+
+
+def test_late_rows_are_merged_once_and_rounded_with_their_day(feeds, merge, stopping):
     first = merge()
     late = {"fecha_carga": "2025-08-01", "tx_monto": 400}
     feeds.add("tabla_checkin", late, late | {"fecha_venta": "2025-02-01"})

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.datasets import assert_agrees, values
+from tests.datasets import assert_agrees, physical_plan, values
 from tillproof.jobs import fees
+from tillproof.jobs.settlements import load_validated
 from tillproof.operators.layouts import MissingColumnsError
 from tillproof.plans import fee_charges
 from tillproof.plans.fee_audit import ErrorRules
@@ -91,12 +92,32 @@ def test_rules_can_be_replaced_and_classes_excluded(every_class, output):
 def test_an_empty_scope_still_publishes_a_total_and_headers(spark, every_class, output):
     summary = fees.audit_fees(every_class, fees.load_rates(every_class), output, RUN_DATE, scope={})
     assert values(summary) == [("TOTAL GENERAL", 0, 0, 0, 0, 0, 0)]
-    report = Bulletin(spark, output, fees.REPORT_TOPIC, RUN_DATE)
+    report = Bulletin(spark, output, fees.AuditTerms(scope={}).topic, RUN_DATE)
     for scope in ("diario", "MTD"):
         (content,) = csv_files(report, scope)
         assert content.startswith(b"\xef\xbb\xbfmerchant_id,") and content.count(b"\n") == 1
 
 
+def test_a_scoped_run_leaves_the_full_report_in_force(spark, every_class, output):
+    for scope in (None, {"other": ["2", "1"]}):
+        fees.audit_fees(every_class, fees.load_rates(every_class), output, RUN_DATE, scope)
+    topics = sorted(topic.name for topic in Path(output).iterdir())
+    full, scoped = (Bulletin(spark, output, topic, RUN_DATE) for topic in topics)
+    assert (full.attachment("MTD").count(), scoped.attachment("MTD").count()) == (7, 0)
+    assert full.contents["facts"]["scope"] is None
+    assert scoped.contents["facts"]["scope"] == {"other": ["1", "2"]}
+
+
+def test_tax_factor_and_amex_issuer_can_be_changed(inputs, output):
+    inputs.add("settlements", {"card_brand": "AMEX", "commission_amount": 200})
+    inputs.add("transaction_facts", {})
+    abroad = {"card_brand": "AMEX", "product_category": "INTERNACIONAL", "fee_card_present": "3"}
+    inputs.add("rate_card", abroad)
+    terms = fees.AuditTerms(tax_factor=Decimal(2), foreign_amex_issuer="BANK")
+    details = fees.publish_audit(inputs, fees.load_rates(inputs), output, RUN_DATE, terms)
+    assert values(details, "transaction_origin", "total_fee") == [("Internacional", 100)] * 2
+
+
 def test_latest_day_comes_from_outside_the_scope_too(inputs, output):
     wrong = {"variable_fee_rate": 0}
     inputs.add(
@@ -114,16 +135,35 @@ def test_latest_day_comes_from_outside_the_scope_too(inputs, output):
 
 
 def test_partitions_of_earlier_months_are_pruned(spark, every_class, tmp_path):
-    settlements = every_class.add("settlements", {"settlement_date": "2025-05-30"})
+    # Spark takes the schema from the footer of the first file, which is April's.
+    earlier = ({"settlement_date": day} for day in ("2025-04-30", "2025-05-30"))
+    settlements = every_class.add("settlements", *earlier)
     by_day = str(tmp_path / "by_day")
     dated = settlements.selectExpr("*", "date(settlement_date) AS settlement_day")
     dated.write.partitionBy("settlement_day").parquet(by_day)
     tables = Tables(spark, every_class.folder, {"settlements": by_day})
-    details = fees.load_latest_details(tables, fees.load_rates(tables))
     # May's files are deliberately spoilt, so that opening any of them would fail the test.
     for part in Path(by_day).glob("settlement_day=2025-05-30/part*"):
         part.write_bytes(b"spoilt")
-    assert details.count() == 2 * 7
+    assert fees.load_latest_details(tables, fees.load_rates(tables)).count() == 2 * 7
+
+
+def test_an_audit_of_the_validated_table_opens_only_its_month(spark, every_class, output):
+    in_may = {"settlement_date": "2025-05-30", "transaction_date": "2025-05-29"}
+    every_class.add("settlements", in_may)
+    load_validated(every_class, output)
+    # May's file is deliberately spoilt, so that opening it would fail the test.
+    (part,) = Path(output).glob("accepted/data/*/part=2025-05-30/part*")
+    part.write_bytes(b"spoilt")
+    tables = Tables(spark, every_class.folder, {"settlements": f"stored:{output}/accepted"})
+    assert fees.load_latest_details(tables, fees.load_rates(tables)).count() == 2 * 7
+
+
+def test_large_families_are_repaired_like_small_ones(spark, rough_data, monkeypatch):
+    monkeypatch.setattr(fee_charges, "LARGE_FAMILY", 5)
+    repaired = queries.fee_repaired_settlements(spark, rough_data)
+    assert "Union" in physical_plan(repaired)
+    assert_agrees(repaired, "fee_repaired_settlements", rough_data)
 
 
 def test_repairs_draw_on_the_whole_family(inputs):
@@ -222,12 +262,12 @@ def test_rates_come_from_the_newest_csv_of_a_folder(inputs, tmp_path):
     assert values(rates, "join_key", "fee_card_present") == [('007-0742-VI"SA-X', None)]
 
 
-@pytest.mark.parametrize(("name", "complaint"), [("new.csv", "lacks"), ("_new.csv", "hidden")])
-def test_an_unusable_newest_card_never_falls_back_on_an_older(inputs, tmp_path, name, complaint):
+@pytest.mark.parametrize("name", ["new.csv", "_new.csv"])
+def test_an_unusable_newest_card_never_falls_back_on_an_older(inputs, tmp_path, name):
     (tmp_path / "old.csv").write_text(",".join(RATE_RECORD))
     os.utime(tmp_path / "old.csv", (1, 1))
     (tmp_path / name).touch()
-    with pytest.raises(ValueError, match=complaint):
+    with pytest.raises(ValueError, match="lacks"):
         fees.load_rates(inputs, str(tmp_path))
 
 
@@ -242,6 +282,11 @@ def test_exporting_again_replaces_that_run_date_only(spark, output):
     assert export(RUN_DATE, awkward) == [awkward]
     earlier = Bulletin(spark, output, fees.EXPORT_TOPIC, date(2025, 6, 1))
     assert values(earlier.attachment("MTD"), "note") == ["kept"]
+    exported = Path(output, fees.EXPORT_TOPIC, str(RUN_DATE))
+    assert sorted(file.relative_to(exported) for file in exported.rglob("fee_*.csv")) == [
+        Path("fee_discrepancies_MTD_20250611.csv"),
+        Path("fee_discrepancies_diario_20250611.csv"),
+    ]
 
 
 def test_backfill_resumes_with_the_missing_days(spark, inputs, output, stopping):
@@ -254,10 +299,52 @@ def test_backfill_resumes_with_the_missing_days(spark, inputs, output, stopping)
     inputs.add("rate_card", {})
     rates = fees.load_rates(inputs)
     with stopping(1, once_published=True):
-        fees.backfill_history(inputs, rates, output, months_per_pass=1)
+        fees.backfill_history(inputs, rates, output)
     finished = StoredTable(spark, output).folders
     settle("2025-06-03")
     history = fees.backfill_history(inputs, rates, output)
     assert finished == {"2025-05-30": history.folders["2025-05-30"]}
     assert assert_agrees(history.read(), "fee_audit_backfill", inputs.folder) == 6
     assert fees.backfill_history(inputs, rates, output).version == history.version
+
+
+def test_corrections_are_posted_once_and_unclear_ones_held(spark, inputs, output, stopping):
+    overcharged = {"variable_fee_rate": "0.0195", "gross_amount": 1}
+    inputs.add(
+        "settlements",
+        overcharged | {"id": 1},
+        overcharged | {"id": 1},
+        overcharged | {"id": 2, "gross_amount": "-0.9"},
+        overcharged | {"id": 3, "settlement_date": "2025-06-09"},
+        {"id": 3},
+        overcharged | {"id": 4, "gross_amount": None},
+        {"id": 5, "transaction_code": "both channels"},
+        overcharged | {"id": 6, "transaction_code": "both channels"},
+        overcharged | {"id": 7, "transaction_code": "no channel"},
+        {"id": 8, "variable_fee_rate": None},
+    )
+    inputs.add(
+        "transaction_facts",
+        {},
+        {},
+        {"transaction_code": "both channels"},
+        {"transaction_code": "both channels", "card_present_flag": "No"},
+        {"transaction_code": "no channel", "card_present_flag": None},
+    )
+    inputs.add("rate_card", {}, {})
+    with stopping(1, once_published=True):
+        fees.post_corrections(inputs, fees.load_rates(inputs), output)
+    corrections = fees.post_corrections(inputs, fees.load_rates(inputs), output)
+    posted = corrections.where("status = 'posted'")
+    # Half a cent rounds away from zero, and the tax is applied before rounding.
+    assert values(posted, "id", "100 * net_correction", "100 * taxed_correction") == [
+        (1, 1, 1),
+        (2, 0, -1),
+    ]
+    assert values(StoredTable(spark, f"{output}/review").read(), "id", "reason") == [
+        (4, "no_amount"),
+        (5, "right_by_another_rate_or_fact"),
+        (6, "conflicting_fees"),
+        (7, "unknown_channel"),
+        (8, "unknown_fee"),
+    ]

@@ -9,27 +9,12 @@ import pytest
 
 from tests.datasets import values
 from tillproof.operators import graph_tasks, graphs, sequences
-from tillproof.operators.joins import multiplying_left_join, splittable_join
+from tillproof.operators.hot_keys import HotKeys
+from tillproof.operators.joins import splittable_join
+from tillproof.operators.key_ranges import near_keys
 from tillproof.operators.layouts import MissingColumnsError, conform, require_columns
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """Settings under which small inputs are shuffled and split as large ones would be."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_splittable_join_gives_the_rows_of_a_plain_join(spark, how):
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k bigint, l string")
@@ -37,7 +22,27 @@ def test_splittable_join_gives_the_rows_of_a_plain_join(spark, how):
     expected = values(left.join(right, "k", how))
     assert values(splittable_join(left, right, "k", how)) == expected
     if how == "left":
-        assert values(multiplying_left_join(left, right, "k")) == expected
+        assert values(HotKeys(right, "k").left_join(left, right)) == expected
+    null_safe = left.join(right, left.k.eqNullSafe(right.k), how).drop(right.k)
+    assert values(splittable_join(left, right, "k", how, match_nulls=True)) == values(null_safe)
+
+
+def test_only_hot_keys_are_folded_and_both_kinds_are_joined(spark):
+    left = spark.createDataFrame([(1,), (2,), (3,), (None,)], "k int")
+    right = spark.createDataFrame([(1, "a"), (None, "b")] * 6 + [(2, "c")] * 2, "k int, r string")
+    hot = HotKeys(right, "k", min_rows=5)
+    assert values(hot.weigh(right)) == [(None, "b", 6), (1, "a", 6), (2, "c", 1), (2, "c", 1)]
+    assert values(hot.left_join(left, right)) == values(left.join(right, "k", "left"))
+
+
+@pytest.mark.parametrize("key", ["id", "concat('TX', lpad(id + 500000, 9, '0'))"])
+def test_key_ranges_cover_the_keys_but_not_the_gaps_between(spark, key):
+    history = spark.range(-500_000, 500_000).selectExpr("id", f"{key} AS k")
+    late_and_recent = history.where("id IN (-400001, 77) OR id > 499000")
+    nearby = near_keys(history, late_and_recent, "k")
+    assert late_and_recent.exceptAll(nearby).isEmpty() and nearby.count() == 1001
+    assert near_keys(history, history, "k").count() == history.count()
+    assert near_keys(history, history.selectExpr("IF(false, k, NULL) AS k"), "k").isEmpty()
 
 
 def test_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(like_a_cluster):
@@ -52,7 +57,7 @@ def test_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(like_a_cluste
         return "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
     assert is_split(splittable_join(rows, lookup, "k", "left"))
-    assert is_split(multiplying_left_join(lookup, rows, "k"))
+    assert is_split(HotKeys(rows, "k").left_join(lookup, rows))
     assert not is_split(rows.join(lookup, "k", "left"))
 
 
@@ -110,8 +115,9 @@ def test_components_of_a_long_chain_and_a_large_group(like_a_cluster, monkeypatc
     )
 
 
-@pytest.mark.parametrize("task_limit", [10, 1000])
-def test_nearest_seeds_against_a_breadth_first_search(like_a_cluster, task_limit):
+@pytest.mark.parametrize("session", ["spark", "like_a_cluster"])
+def test_nearest_seeds_against_a_breadth_first_search(request, session):
+    spark = request.getfixturevalue(session)
     chance = random.Random(4)
     rows = [(f"n{chance.randrange(90)}", chance.randrange(70)) for _ in range(170)]
     rows += [("apart", -1), ("beside", -1), ("unreached", -2), ("unreached too", -2)]
@@ -127,16 +133,17 @@ def test_nearest_seeds_against_a_breadth_first_search(like_a_cluster, task_limit
         frontier = dict(sorted(offers, reverse=True))
         expected = expected | frontier
     found = graphs.nearest_seeds(
-        like_a_cluster.createDataFrame([*rows, ("n1", None), ("far", None)], "n string, g int"),
-        like_a_cluster.createDataFrame([(seed,) for seed in [*seeds, "n1", None]], "n string"),
+        spark.createDataFrame([*rows, ("n1", None), ("far", None)], "n string, g int"),
+        spark.createDataFrame([(seed,) for seed in [*seeds, "n1", None]], "n string"),
         "n",
         "g",
-        task_limit,
     )
     assert values(found) == sorted((node, *label) for node, label in expected.items())
 
 
-def test_a_long_chain_does_not_take_a_pass_per_hop(spark):
+@pytest.mark.parametrize("session", ["spark", "like_a_cluster"])
+def test_a_long_chain_does_not_take_a_pass_per_hop(request, session):
+    spark = request.getfixturevalue(session)
     chain = spark.range(5000).selectExpr("id", "explode(array(id, id + 1)) AS link")
     found = graphs.nearest_seeds(chain, spark.range(1), "id", "link")
     assert values(found, "id", "hops", "seed") == [(number, number, 0) for number in range(5000)]

@@ -1,4 +1,4 @@
-"""Every query against its SQL, and the shape of the plans it runs."""
+"""Every query against its SQL, and the shape of the plans it returns or writes."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.datasets import assert_agrees
+from tests.datasets import assert_agrees, physical_plan
 from tillproof.queries import catalogue
 from tillproof.sources.scratch import materialize
 
@@ -29,24 +29,21 @@ RUNS = [
 # Evenly spread faults concentrate nowhere.
 NO_FINDINGS = {("fee_mismatch_hotspots", "random_data")}
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|FlatMapGroups")
-# Hands whole groups to Python, but only those that it has counted and found small.
-CHECKED_GROUPS = {"watchlist_store_distance": {"FlatMapGroups"}}
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def assert_scalable(plan: str) -> None:
+    assert not UNSCALABLE_STEPS.findall(plan)
 
 
 @pytest.fixture(scope="module")
-def started(request, spark):
+def started(request, spark, watching_writes):
     """The runs of all selected tests. On small tables one query keeps only a core or two busy."""
 
     def run(name: str, data_dir: str):
-        rows = QUERIES[name](spark, data_dir)
-        return physical_plan(rows), materialize(rows, "result")
+        return materialize(QUERIES[name](spark, data_dir), "result")
 
     selected = [item for item in request.session.items if "started" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with watching_writes(assert_scalable), ThreadPoolExecutor(4) as pool:
         yield {
             (name, data): pool.submit(run, name, request.getfixturevalue(data))
             for name, data in (item.callspec.params["run"] for item in selected)
@@ -57,13 +54,12 @@ def started(request, spark):
 @pytest.mark.parametrize("run", RUNS, ids="-".join)
 def test_query_agrees_with_its_sql(request, started, run):
     name, data = run
-    plan, rows = started[run].result()
+    rows = started[run].result()
     if name in STATED:
         found = assert_agrees(rows, name, request.getfixturevalue(data))
         assert data == "empty_data" or (found == 0) == (run in NO_FINDINGS)
     else:
         assert rows.isEmpty()
-    assert set(UNSCALABLE_STEPS.findall(plan)) == CHECKED_GROUPS.get(name, set())
 
 
 def test_scans_read_only_the_columns_and_dates_they_need(spark, medium_data):
@@ -79,6 +75,24 @@ def test_single_shuffle(spark, medium_data, name):
     assert physical_plan(QUERIES[name](spark, medium_data)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("sales_costs_daily", 2, 3), ("fee_repaired_settlements", 2, 3), ("fee_discrepancies", 4, 10)],
+)
+def test_the_largest_tables_are_not_read_or_moved_again(
+    like_a_cluster, medium_data, name, scans, shuffles
+):
+    plan = physical_plan(QUERIES[name](like_a_cluster, medium_data))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, shuffles)
+
+
+def test_clipping_reads_the_settlements_once(spark, medium_data, watching_writes):
+    plans = []
+    with watching_writes(plans.append):
+        QUERIES["clipped_amount_baselines"](spark, medium_data)
+    assert len(plans) > 4 and sum("transaction_type" in plan for plan in plans) == 1
+
+
 def test_every_query_is_listed_in_the_documentation():
     listed = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
     assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(QUERIES)

@@ -109,23 +109,79 @@ def test_a_folder_gets_one_true_outcome_per_workbook(spark, tmp_path, output):
         "cut.xlsx": good[:200],
         "scrambled.xlsx": good[:60] + bytes(40) + good[100:],
         "good.xlsx.bak": good,
+        "empty.xlsx": b"",
+        "_hidden.xlsx": good,
+        ".old/below.xlsx": good,
     }
-    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / ".old").mkdir(parents=True)
     for name, content in contents.items():
         (tmp_path / "inbox" / name).write_bytes(content)
-    files = read_folder(spark.read, str(tmp_path / "inbox"))
-    assert check_periods(files, output, WEEK).read().count() == 2
+    files = read_folder(spark, str(tmp_path / "inbox"))
+    assert check_periods(files, output, WEEK).read().count() == 4
     name = "substring_index(file_path, '/', -1)"
     outcomes = StoredTable(spark, f"{output}/outcomes").read()
     assert values(outcomes, name, "readable", "checks", "failed_checks", "all_ok") == [
+        ("_hidden.xlsx", True, 1, 0, True),
         ("bare.xlsx", True, 0, 0, False),
+        ("below.xlsx", True, 1, 0, True),
         ("cut.xlsx", False, 0, 0, False),
+        ("empty.xlsx", False, 0, 0, False),
         ("good.xlsx", True, 1, 0, True),
         ("late.xlsx", True, 1, 1, False),
         ("scrambled.xlsx", False, 0, 0, False),
     ]
     reasons = dict(values(StoredTable(spark, f"{output}/quarantine").read(), name, "reason"))
-    assert reasons.keys() == {"cut.xlsx", "scrambled.xlsx"} and "zip" in reasons["cut.xlsx"]
+    assert reasons.keys() == {"cut.xlsx", "empty.xlsx", "scrambled.xlsx"}
+    assert "zip" in reasons["cut.xlsx"] and "zip" in reasons["empty.xlsx"]
+
+
+def test_a_long_sheet_that_is_damaged_near_its_end_gives_no_cells(inputs, output, monkeypatch):
+    monkeypatch.setattr(xlsx, "CELLS_PER_BLOCK", 6)
+    monkeypatch.setattr(xlsx, "MAX_ROWS", 9)
+    sheet = [["Año", "Semana", "SUMA -1"], *([2025, week, 1] for week in range(1, 10))]
+    files = inputs.add("landing_files", {"file_path": "r.xlsx", "content": workbook(sheet)})
+    assert ingest_cells(files, output).read().isEmpty()
+    assert StoredTable(inputs.spark, f"{output}/quarantine").read().count() == 1
+
+
+def test_period_rules_can_be_replaced(inputs):
+    cells = inputs.add("weekly_report", *column("SUMA d'été Ult. 3", [7, 8]))
+    rules = [report_periods.Period("summer", "d'été", weeks=2, weeks_back=2)]
+    verdicts = report_periods.verdicts(cells, WEEK, rules=rules)
+    assert values(verdicts, "token", "count_ok", "week_ok") == [("d'été", True, True)]
+
+
+def test_a_file_passes_only_if_it_has_checks_and_none_fails(inputs):
+    cells = inputs.add(
+        "weekly_report",
+        *column("SUMA -1", [9], "right"),
+        *column("Notas", [1], "right"),
+        *column("SUMA -12", [9], "twice"),
+        *column("SUMA Otro", [9], "unchecked"),
+    )
+    assert values(report_periods.file_status(cells, WEEK)) == [
+        ("right", 1, 0, 1, 0, True),
+        ("twice", 2, 1, 0, 1, False),
+        ("unchecked", 0, 0, 1, 0, False),
+    ]
+
+
+def test_rolling_periods_run_from_monday_to_sunday(inputs):
+    amounts = {
+        "2025-06-23": 1,
+        "2025-06-22 23:59:59": 2,
+        "2025-06-16": 4,
+        "2025-06-15 23:59:59": 8,
+        "2025-06-01": 16,
+        "2025-01-06": 32,
+        "2024-12-30": 64,
+        "2024-12-29": 128,
+        "2024-06-23": 256,
+        None: 512,
+    }
+    sales = ({"transaction_date": day, "gross_amount": amount} for day, amount in amounts.items())
+    report = report_periods.rolling_sales(inputs.add("settlements", *sales), 2025, 25)
+    assert values(report.drop("merchant_id")) == [(6, 14, 30, 30, 30, 62, 254, 126, 8, 0, 16)]
 
 
 def test_archived_reports_get_the_same_verdicts_as_workbooks(inputs, medium_data, output):

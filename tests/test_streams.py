@@ -4,12 +4,13 @@ import os
 import time
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.datasets import assert_agrees, values
+from tests.datasets import assert_agrees, spoil_rows, values
 from tests.inputs import Inputs, workbook
 from tillproof.jobs.fees import load_rates
 from tillproof.sources.schemas import INPUT_TABLES
@@ -79,6 +80,63 @@ def test_result_is_independent_of_arrival_order_and_stops(
     assert assert_agrees(job(inbox, output).catch_up(), name, rough_data) > 0
 
 
+def test_a_small_batch_reads_only_the_facts_around_its_codes_and_families(inputs, output):
+    inputs.add("transaction_facts", {"transaction_code": "T1000", "transaction_id": 1000})
+    inputs.add("transaction_facts", {"transaction_code": "T5000", "transaction_id": 5000})
+    undone = {"transaction_code": "T9000", "transaction_id": 1000, "mcc_code": "0"}
+    inputs.add("transaction_facts", undone, {"transaction_code": "T9001", "transaction_id": 5000})
+    spoil_rows(Path(inputs.location("transaction_facts"), "1.parquet"))
+    inputs.add("rate_card", {})
+    free = {"variable_fee_rate": 0}
+    inputs.add("settlements", free | {"transaction_code": "T1000"})
+    job = fees.FeeAuditStream(inputs, output, load_rates(inputs))
+    assert values(job.catch_up(), "affected_transactions") == [1]
+    cancellation = free | {"transaction_code": "T9000", "transaction_type": "ANULACION"}
+    inputs.add("settlements", cancellation, free | {"transaction_code": "T9001"})
+    assert values(job.catch_up(), "affected_transactions") == [3]
+
+
+def test_a_small_batch_reads_only_the_settlements_around_its_ids(inputs, output):
+    for number in (1000, 5000, 9000):
+        inputs.add("settlements", {"id": number})
+    spoil_rows(Path(inputs.location("settlements"), "1.parquet"))
+    for table in AUTHORISATIONS:
+        inputs.add(table)
+    job = costs.CostConsolidationStream(inputs, output, SINCE)
+    for merged in (2, 4):
+        inputs.add("costos_marcas", {"id": 1000}, {"id": 9000})
+        assert values(job.catch_up(), "cant_trx") == [merged]
+
+
+def test_only_families_that_change_get_their_bucket_rewritten(inputs, output):
+    inputs.add("transaction_facts", *({"transaction_id": number} for number in (1, 501, 502, 1001)))
+    job = fees.FamilyValuesStream(inputs, output, BUCKETS)
+    job.catch_up()
+    before = job.families.folders
+    changed = {"transaction_id": 501, "fee_percentage": 2}
+    inputs.add("transaction_facts", {"transaction_id": 1}, changed, {"transaction_id": 1002})
+    assert values(job.catch_up(), "theoretical_fee_max") == [None, None, None, None, 2]
+    kept = {label: set(before[label]) <= set(job.families.folders[label]) for label in before}
+    assert kept == {"0": True, "1": False, "2": True}
+
+
+def test_a_stream_changes_no_setting_of_the_shared_session(spark, inputs, output, monkeypatch):
+    for table in ("consolidated", *AUTHORISATIONS):
+        inputs.add(table, {})
+    monkeypatch.setattr(spark.conf, "set", None)
+    costs.ReconciliationStream(inputs, output, SINCE).catch_up()
+    state = Path(output, "checkpoint", "state", "0")
+    assert {part.name for part in state.glob("[0-9]*")} == {"0", "1"}
+
+
+def test_a_cost_exactly_a_day_from_its_payout_is_paired(inputs, output):
+    inputs.add("settlements", {"commission_amount": 119})
+    moments = ["2025-06-08 12:00", "2025-06-10 12:00", "2025-06-10 12:00:00.000001", None]
+    inputs.add("costos_marcas", *({"fecha_tx": at, "col_1": n} for n, at in enumerate(moments, 1)))
+    pairs = settlements.CostPairingStream(inputs, output).catch_up()
+    assert values(pairs, "brand_cost", "margin") == [(1, 99), (2, 98)]
+
+
 def test_a_late_target_withdraws_its_alert(inputs, output):
     inputs.add("settlements", {"id": 1}, {"id": 2, "merchant_id": "other"})
     inputs.add("objetivos")

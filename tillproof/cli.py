@@ -4,19 +4,24 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 import tillproof
 from tillproof import commands
+from tillproof.jobs.audit_settings import AuditSettings, parse_source
 from tillproof.jobs.failures import record_failure
 from tillproof.plans.classification import Configuration
-from tillproof.plans.cost_feeds import COST_FEEDS, CostFeed
+from tillproof.plans.cost_feeds import Source
 from tillproof.queries import catalogue
 from tillproof.sources.schemas import INPUT_TABLES
+from tillproof.sources.stored_tables import IdBuckets
 from tillproof.sources.tables import Tables
 from tillproof.sources.warehouse import Warehouse
 
@@ -28,12 +33,29 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
-def source(text: str) -> CostFeed:
-    """The cost feed with this source name."""
-    feeds = {feed.source: feed for feed in COST_FEEDS}
-    if text not in feeds:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(feeds)}")
-    return feeds[text]
+def source(text: str) -> Source:
+    """A feed by its name, or any table by a JSON object."""
+    with _refusing():
+        return parse_source(json.loads(text) if text.startswith("{") else text)
+
+
+def settings(path: str) -> AuditSettings:
+    """The checked contents of a settings file."""
+    with _refusing():
+        return AuditSettings.from_json(Path(path).read_text(encoding="utf-8"))
+
+
+def number(text: str) -> Decimal:
+    """An exact number such as ``1.19``."""
+    if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text):
+        raise ValueError(text)
+    return Decimal(text)
+
+
+def buckets(text: str) -> IdBuckets:
+    """Id buckets written ``WIDTHxCOUNT``."""
+    width, count = map(int, text.split("x"))
+    return IdBuckets(width, count)
 
 
 def configuration(text: str) -> Configuration:
@@ -57,14 +79,20 @@ OPTIONS = {
     "week": {"type": int, "help": "ISO week for which the reports were exported"},
     "loaded_before": {"type": datetime.fromisoformat, "help": "leave later loads for the next run"},
     "rate_folder": {"help": "folder whose newest CSV is the rate card (default: table rate_card)"},
-    "multi_line": {"action": "store_true", "help": "quoted rate-card fields may span lines"},
+    "settings": {"type": settings, "help": "JSON file with the settings that differ from usual"},
+    "tax_factor": {"type": number, "help": "commission over net fee (default: %(default)s)"},
+    "foreign_amex_issuer": {"help": "issuer shown for AMEX cards from abroad"},
+    "foreign_issuers": {"nargs": "*", "help": "issuers whose sales count as international"},
+    "lowest_valid": {"type": number, "help": "lowest valid target (default: %(default)s)"},
+    "view": {"help": "name in Spark's catalog that shows this and every later refresh"},
+    "buckets": {"type": buckets, "help": "WIDTHxCOUNT of a new table's id buckets: 262144x1024"},
     "folder": {"help": "folder of files to read (default: table landing_files)"},
     "blank_is_zero": {"action": "store_true", "help": "count blank and text cells as zero"},
     "scope": {"type": json.loads, "help": 'JSON: {"<merchant>": null or ["<store>", ...], ...}'},
     "excluded_classes": {"nargs": "*", "help": "error classes to leave out of the audit"},
     "excluded_types": {"nargs": "*", "help": "transaction types that need no target"},
     "merchants": {"nargs": "*", "help": "merchants to check (default: all)"},
-    "sources": {"type": source, "nargs": "+", "help": "names of the feeds to reconcile"},
+    "sources": {"type": source, "nargs": "+", "help": "feed names, or tables described in JSON"},
     "expected": {"type": configuration, "help": 'JSON: {"<segmentation column>": <value>, ...}'},
     "feed": {"type": source, "help": "RECHAZOS (default) or CHECKIN"},
     "source_table": {"help": "warehouse table that holds the feed"},
@@ -105,9 +133,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _connect(spark: SparkSession, settings: Path | None) -> Warehouse | None:
+@contextmanager
+def _refusing() -> Iterator[None]:
+    """Let the usage message say what is wrong with a value."""
+    try:
+        yield
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _connect(spark: SparkSession, path: Path | None) -> Warehouse | None:
     """Settings come from a file, which keeps passwords out of process lists and histories."""
-    return settings and Warehouse(spark, **json.loads(settings.read_text(encoding="utf-8")))
+    return path and Warehouse(spark, **json.loads(path.read_text(encoding="utf-8")))
 
 
 def _add_options(command: argparse.ArgumentParser, run: Callable) -> None:

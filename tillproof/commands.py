@@ -3,21 +3,34 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from decimal import Decimal
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
-from tillproof.jobs import alerts, costs, fees, rate_cards, repairs, settlements, workbooks
+from tillproof.functions.money import TAX_FACTOR
+from tillproof.jobs import (
+    alerts,
+    configured,
+    costs,
+    fees,
+    rate_cards,
+    repairs,
+    settlements,
+    workbooks,
+)
+from tillproof.jobs.audit_settings import AuditSettings
 from tillproof.jobs.daily_checks import run_checks, standard_checks
 from tillproof.plans import fee_charges
 from tillproof.plans.classification import EXPECTED, Configuration
-from tillproof.plans.cost_feeds import REJECTIONS, CostFeed, read_feeds
+from tillproof.plans.cost_consolidation import FOREIGN_ISSUERS
+from tillproof.plans.cost_feeds import REJECTIONS, START_DATE, CostFeed, Source, read_feeds
 from tillproof.plans.fee_audit import ErrorRules, discrepancies
 from tillproof.plans.reconciliation import RECONCILED_FEEDS
-from tillproof.plans.targets import EXCLUDED_TYPES
+from tillproof.plans.targets import EXCLUDED_TYPES, LOWEST_VALID_TARGET
 from tillproof.queries import catalogue
-from tillproof.queries.settings import START_DATE
 from tillproof.sources.folders import read_folder
-from tillproof.sources.stored_tables import StoredTable
+from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets, StoredTable
 from tillproof.sources.tables import Tables
 from tillproof.streaming import costs as cost_streams
 from tillproof.streaming import fees as fee_streams
@@ -45,14 +58,27 @@ def audit_fees(
     output: str,
     run_date: date,
     rate_folder: str | None = None,
-    multi_line: bool = False,
     scope: fee_charges.Scope | None = None,
     excluded_classes: Sequence[str] = (),
+    tax_factor: Decimal = TAX_FACTOR,
+    foreign_amex_issuer: str = fee_charges.FOREIGN_AMEX_ISSUER,
 ) -> None:
     """Audit the fees of the latest settlement day and its month, and publish the report."""
-    rates = fees.load_rates(tables, rate_folder, multi_line)
-    rules = ErrorRules(excluded=excluded_classes)
-    fees.audit_fees(tables, rates, f"{output}/outbox", run_date, scope, rules)
+    rates, rules = fees.load_rates(tables, rate_folder), ErrorRules(excluded=excluded_classes)
+    terms = fees.AuditTerms(scope, rules, tax_factor, foreign_amex_issuer)
+    fees.publish_audit(tables, rates, f"{output}/outbox", run_date, terms)
+
+
+def run_audits(
+    tables: Tables,
+    output: str,
+    run_date: date,
+    settings: AuditSettings,
+    as_of: date | None = None,
+    rate_folder: str | None = None,
+) -> None:
+    """Run the fee, target, source and report audits and the cost refresh from a settings file."""
+    configured.run_audits(tables, settings, f"{output}/audits", run_date, as_of, rate_folder)
 
 
 def export_fee_details(
@@ -75,6 +101,17 @@ def issue_refunds(tables: Tables, output: str, rate_folder: str | None = None) -
     fees.issue_refund_statements(errors, f"{output}/refund_statements")
 
 
+def post_fee_corrections(tables: Tables, output: str, rate_folder: str | None = None) -> None:
+    """Post a credit or debit per wrongly charged settlement, and hold unclear ones for review."""
+    fees.post_corrections(tables, fees.load_rates(tables, rate_folder), f"{output}/corrections")
+
+
+def release_rate_card(tables: Tables, output: str, run_date: date, rate_folder: str) -> None:
+    """Merge the newest proposals into the rate folder's card, and add the result to that folder."""
+    current, files = fees.load_rates(tables, rate_folder), tables.read("landing_files")
+    rate_cards.release_card(current, files, rate_folder, f"{output}/rate_release", run_date)
+
+
 def merge_rate_history(tables: Tables, output: str) -> None:
     """Apply new rate-card snapshots to the table of when each rate was on file."""
     rate_cards.merge_history(tables.read("rate_card"), f"{output}/rate_history")
@@ -86,24 +123,38 @@ def ingest_rate_files(tables: Tables, output: str, folder: str | None = None) ->
 
 
 def consolidate_costs(
-    tables: Tables, output: str, since: date = START_DATE, target_table: str | None = None
+    tables: Tables,
+    output: str,
+    since: date = START_DATE,
+    foreign_issuers: Sequence[str] = FOREIGN_ISSUERS,
+    view: str | None = None,
+    target_table: str | None = None,
 ) -> None:
-    """Fully refresh the consolidated cost table, and optionally its copy in the warehouse."""
-    table = costs.refresh_costs(tables, f"{output}/costs", since)
+    """Fully refresh the consolidated cost table, and optionally its view and its warehouse copy."""
+    table = costs.refresh_costs(tables, f"{output}/costs", since, foreign_issuers, view=view)
     if target_table:
         tables.database().replace_rows(target_table, table.read())
 
 
 def merge_costs(
-    tables: Tables, output: str, since: date = START_DATE, loaded_before: datetime | None = None
+    tables: Tables,
+    output: str,
+    since: date = START_DATE,
+    loaded_before: datetime | None = None,
+    foreign_issuers: Sequence[str] = FOREIGN_ISSUERS,
 ) -> None:
     """Merge newly loaded cost rows into the running cost table."""
     table = costs.RunningCostTable(tables.spark, f"{output}/running_costs")
     costs.merge_new_costs(
-        table, read_feeds(tables), tables.read("settlements"), since, loaded_before
+        table, read_feeds(tables), tables.read("settlements"), since, loaded_before, foreign_issuers
     )
 
 
+def book_cost_centres(tables: Tables, output: str) -> None:
+    """Rebuild the monthly bookings of brand costs to cost centres."""
+    costs.book_cost_centres(tables, f"{output}/cost_centre_bookings")
+
+
 def load_cost_ledger(tables: Tables, output: str) -> None:
     """Rebuild the row-level ledger of all three cost feeds."""
     costs.load_ledger(tables, f"{output}/cost_ledger")
@@ -126,7 +177,7 @@ def check_sources(
     output: str,
     run_date: date,
     since: date = START_DATE,
-    sources: Sequence[CostFeed] = RECONCILED_FEEDS,
+    sources: Sequence[Source] = RECONCILED_FEEDS,
 ) -> None:
     """Reconcile the consolidated table with its sources, and alert on differing counts."""
     alerts.check_sources(tables, f"{output}/outbox", run_date, since, sources)
@@ -139,9 +190,11 @@ def check_targets(
     month: date | None = None,
     excluded_types: Sequence[str] = EXCLUDED_TYPES,
     merchants: Sequence[str] | None = None,
+    lowest_valid: Decimal = LOWEST_VALID_TARGET,
 ) -> None:
     """Alert on merchant-days with a missing or too low margin target."""
-    alerts.check_targets(tables, f"{output}/outbox", as_of, month, excluded_types, merchants)
+    rules = excluded_types, merchants, lowest_valid
+    alerts.check_targets(tables, f"{output}/outbox", as_of, month, *rules)
 
 
 def check_classes(
@@ -195,9 +248,9 @@ def load_settlements(tables: Tables, output: str) -> None:
     settlements.load_validated(tables, f"{output}/validated_settlements")
 
 
-def upsert_settlements(tables: Tables, output: str) -> None:
+def upsert_settlements(tables: Tables, output: str, buckets: IdBuckets = ID_BUCKETS) -> None:
     """Merge the settlements, as one delivery, into the table of current versions."""
-    table = settlements.current_table(tables.spark, f"{output}/current_settlements")
+    table = settlements.current_table(tables.spark, f"{output}/current_settlements", buckets)
     settlements.upsert_deliveries(table, [tables.read("settlements")])
 
 
@@ -209,18 +262,16 @@ def stream(
     since: date = START_DATE,
     week: int | None = None,
     rate_folder: str | None = None,
+    buckets: IdBuckets = ID_BUCKETS,
 ) -> None:
     """Start or resume a stream job."""
-    kind, arguments = STREAMS[job], []
-    if kind is fee_streams.FeeAuditStream:
-        arguments = [fees.load_rates(tables, rate_folder)]
-    elif kind in (cost_streams.CostConsolidationStream, cost_streams.ReconciliationStream):
-        arguments = [since]
-    elif kind is WorkbookCheckStream:
-        if week is None:
-            raise ValueError(f"{job} needs --week")
-        arguments = [week]
-    kind(tables, f"{output}/streams/{job}", *arguments).start(every).awaitTermination()
+    wanted = signature(STREAMS[job]).parameters
+    if "week" in wanted and week is None:
+        raise ValueError(f"{job} needs --week")
+    rates = fees.load_rates(tables, rate_folder) if "rates" in wanted else None
+    offered = {"since": since, "week": week, "rates": rates, "buckets": buckets}
+    options = {name: value for name, value in offered.items() if name in wanted}
+    STREAMS[job](tables, f"{output}/streams/{job}", **options).start(every).awaitTermination()
 
 
 def compact(tables: Tables, output: str, path: str) -> None:

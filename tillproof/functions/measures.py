@@ -1,7 +1,7 @@
 """Shorthand for the lists of named expressions that ``select`` and ``agg`` take.
 
 Fixed formulas are written as SQL expressions throughout the library. Text that comes from a
-caller or from the data enters a plan through ``lit`` or ``isin`` instead.
+caller or from the data enters a plan through ``lit``, ``isin`` or :func:`text_literal` instead.
 """
 
 from pyspark.sql import Column
@@ -13,6 +13,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def text_literal(text: str) -> str:
+    """SQL for exactly this text. Written in hexadecimal, nothing in it can be taken for syntax."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def sums(data_type: str, /, *columns: str, **expressions: str) -> list[Column]:
     """Sums of the given type that are null when there is nothing to add."""
     return _each("CAST(sum(", f") AS {data_type})", columns, expressions)

@@ -1,20 +1,22 @@
 """The three alert checks. Each returns its violations and raises an alert only if there are any.
 
 An alert is a :class:`~tillproof.sources.bulletins.Bulletin` in the outbox. Running a check again
-for the same date raises no second alert, unless it is run with other parameters.
+for the same date raises no second alert. A run that checks other things or by other rules than
+usual has a topic of its own, so it leaves the usual alert in force.
 """
 
 from collections.abc import Collection, Sequence
 from dataclasses import asdict
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.dates import month_title
 from tillproof.plans import classification, reconciliation, targets
-from tillproof.plans.cost_feeds import CostFeed, read_feeds
-from tillproof.sources.bulletins import Bulletin
+from tillproof.plans.cost_feeds import Source, read_feeds
+from tillproof.sources.bulletins import Bulletin, topic_for
 from tillproof.sources.scratch import materialize
 from tillproof.sources.tables import Tables
 
@@ -24,7 +26,7 @@ def check_sources(
     outbox: str,
     run_date: date,
     since: date,
-    sources: Sequence[CostFeed] = reconciliation.RECONCILED_FEEDS,
+    sources: Sequence[Source] = reconciliation.RECONCILED_FEEDS,
 ) -> DataFrame:
     """Alert on the months in which the consolidated table's counts differ from its sources'."""
     months = materialize(
@@ -33,8 +35,10 @@ def check_sources(
         ),
         "mismatched-months",
     )
-    alert = Bulletin(tables.spark, outbox, "source_reconciliation", run_date)
-    parameters = {"since": since.isoformat(), "sources": sorted(feed.source for feed in sources)}
+    checked, usual = _source_facts(sources), _source_facts(reconciliation.RECONCILED_FEEDS)
+    topic = topic_for("source_reconciliation", checked, usual)
+    alert = Bulletin(tables.spark, outbox, topic, run_date)
+    parameters = {"since": since.isoformat(), **checked}
     if _is_new(alert, parameters) and (found := months.count()):
         alert.publish(
             f"Descuadre entre el consolidado y sus fuentes ({run_date})",
@@ -52,26 +56,25 @@ def check_targets(
     month: date | None = None,
     excluded_types: Collection[str] = targets.EXCLUDED_TYPES,
     merchants: Collection[str] | None = None,
+    lowest_valid: Decimal = targets.LOWEST_VALID_TARGET,
 ) -> DataFrame:
     """Alert on merchant-days with missing or too low targets, by default in the running month."""
     month = month or as_of
     settlements, goals = tables.read("settlements"), tables.read("objetivos")
-    days = materialize(
-        targets.invalid_targets(settlements, goals, month, as_of, excluded_types, merchants),
-        "invalid-targets",
-    )
-    alert = Bulletin(tables.spark, outbox, f"invalid_targets_{month:%Y-%m}", as_of)
-    parameters = {
-        "excluded_types": sorted(excluded_types),
-        "merchants": None if merchants is None else sorted(merchants),
-    }
+    rules = excluded_types, merchants, lowest_valid
+    days = targets.invalid_targets(settlements, goals, month, as_of, *rules)
+    days = materialize(days, "invalid-targets")
+    parameters = _target_facts(*rules)
+    usual = _target_facts(targets.EXCLUDED_TYPES, None, targets.LOWEST_VALID_TARGET)
+    topic = topic_for(f"invalid_targets_{month:%Y-%m}", parameters, usual)
+    alert = Bulletin(tables.spark, outbox, topic, as_of)
     if _is_new(alert, parameters) and (found := dict(days.groupBy("violation").count().collect())):
         cases = {
             kind.lower(): days.where(F.col("violation") == kind).orderBy("periodo", "id_comercio")
             for kind in sorted(found)
         }
         alert.publish(
-            f"Objetivos nulos o menores a 1: {month_title(month)}",
+            f"Objetivos nulos o menores a {lowest_valid}: {month_title(month)}",
             cases,
             null_rows=found.get("NULL", 0),
             below_rows=found.get("BELOW", 0),
@@ -89,8 +92,9 @@ def check_classification(
     """Alert on watch-listed merchants with the wrong class, stating what they should have."""
     segments, watch_list = tables.read("segmentacion"), tables.read("lista_comercios")
     wrong = materialize(classification.misclassified(segments, watch_list, expected), "wrong-class")
-    alert = Bulletin(tables.spark, outbox, "merchant_classification", run_date)
-    parameters = {"expected": asdict(expected)}
+    parameters, usual = ({"expected": asdict(c)} for c in (expected, classification.EXPECTED))
+    topic = topic_for("merchant_classification", parameters, usual)
+    alert = Bulletin(tables.spark, outbox, topic, run_date)
     if _is_new(alert, parameters) and (found := wrong.count()):
         alert.publish(
             f"Comercios de la lista con otra clasificación ({run_date})",
@@ -101,6 +105,20 @@ def check_classification(
     return wrong
 
 
+def _source_facts(sources: Sequence[Source]) -> dict:
+    return {"sources": sorted(feed.source for feed in sources)}
+
+
+def _target_facts(
+    excluded_types: Collection[str], merchants: Collection[str] | None, lowest_valid: Decimal
+) -> dict:
+    return {
+        "excluded_types": sorted(excluded_types),
+        "merchants": None if merchants is None else sorted(merchants),
+        "lowest_valid": str(lowest_valid),
+    }
+
+
 def _is_new(alert: Bulletin, parameters: dict) -> bool:
     raised = alert.contents.get("facts")
     return raised is None or any(raised.get(name) != value for name, value in parameters.items())

@@ -1,19 +1,29 @@
-"""The fee audit's daily report, its detail export, its history and its refund statements."""
+"""The fee audit's daily report and detail export, its history, and the money that it puts right."""
 
+from dataclasses import dataclass
 from datetime import date
-from itertools import batched
+from decimal import Decimal
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.functions.money import TAX_FACTOR
 from tillproof.operators.layouts import stack
-from tillproof.plans import fee_charges, fee_findings, fee_summaries, rate_cards
+from tillproof.plans import (
+    fee_audit,
+    fee_charges,
+    fee_corrections,
+    fee_findings,
+    fee_summaries,
+    rate_cards,
+)
 from tillproof.plans.fee_audit import STANDARD_RULES, ErrorRules
-from tillproof.plans.fee_charges import Scope
+from tillproof.plans.fee_charges import FOREIGN_AMEX_ISSUER, Scope
+from tillproof.plans.fee_corrections import CORRECTIONS
 from tillproof.plans.fee_summaries import DAY_AND_MONTH, DAY_SCOPE, MONTH_SCOPE
-from tillproof.sources.bulletins import Bulletin
+from tillproof.sources.bulletins import Bulletin, topic_for
 from tillproof.sources.csv_files import read_newest_csv
-from tillproof.sources.schemas import SETTLEMENT_PARTITION
 from tillproof.sources.scratch import materialize
 from tillproof.sources.stored_tables import StoredTable
 from tillproof.sources.tables import Tables
@@ -22,47 +32,91 @@ REPORT_TOPIC = "fee_audit"
 EXPORT_TOPIC = "fee_discrepancies"
 
 
-def load_rates(
-    tables: Tables, rate_folder: str | None = None, multi_line: bool = False
-) -> DataFrame:
-    """The newest rate card of a folder of CSV files or, without one, of the ``rate_card`` table."""
+@dataclass(frozen=True)
+class AuditTerms:
+    """Whom an audit covers, and by which rules and constants."""
+
+    scope: Scope | None = None
+    rules: ErrorRules = STANDARD_RULES
+    tax_factor: Decimal = TAX_FACTOR
+    foreign_amex_issuer: str = FOREIGN_AMEX_ISSUER
+
+    @property
+    def facts(self) -> dict:
+        """The terms as the JSON values that are published with the report."""
+        stores = {m: None if s is None else sorted(s) for m, s in (self.scope or {}).items()}
+        return {
+            "scope": None if self.scope is None else stores,
+            "classes": list(self.rules.classes.items()),
+            "excluded_classes": sorted(self.rules.excluded),
+            "tax_factor": str(self.tax_factor),
+            "foreign_amex_issuer": self.foreign_amex_issuer,
+        }
+
+    @property
+    def topic(self) -> str:
+        """Only the full audit under the usual terms is published as :data:`REPORT_TOPIC` itself."""
+        return topic_for(REPORT_TOPIC, self.facts, AuditTerms().facts)
+
+
+def load_rates(tables: Tables, rate_folder: str | None = None) -> DataFrame:
+    """The newest rate card of a folder of CSV files or, without one, of the ``rate_card`` table.
+
+    A CSV card is parsed once, and stored in a form that all tasks can read in parallel.
+    """
     if rate_folder is None:
         return rate_cards.current_rates(tables.read("rate_card"))
-    return rate_cards.prepare_rates(read_newest_csv(tables.spark, rate_folder, multi_line))
+    card = read_newest_csv(tables.spark, rate_folder)
+    return materialize(rate_cards.prepare_rates(card), "rates")
 
 
-def load_charges(tables: Tables) -> DataFrame:
-    """The charges of the whole settlement history."""
+def load_charges(tables: Tables, how: str = "inner") -> DataFrame:
+    """The charges of the whole history; ``left`` adds those without facts, which no rate prices."""
     terms = fee_charges.fact_terms(tables.read("transaction_facts"))
-    return fee_charges.charges(tables.read("settlements"), terms)
+    return fee_charges.charges(tables.read("settlements"), terms, how)
 
 
 def load_latest_details(tables: Tables, rates: DataFrame, **options: object) -> DataFrame:
-    """:func:`~tillproof.plans.fee_summaries.latest_period_details` of the input tables."""
-    settlements = tables.read("settlements", optional=SETTLEMENT_PARTITION)
+    """:func:`~tillproof.plans.fee_summaries.latest_period_details` of the input tables.
+
+    Of settlements that are partitioned by day, only the last month's files are opened.
+    """
+    settlements, last_day = tables.settlements_by_day()
+    if last_day:
+        last_month = settlements.where(F.col("settlement_day") >= last_day.replace(day=1))
+        settlements = settlements if last_month.isEmpty() else last_month
     facts = tables.read("transaction_facts")
     return fee_summaries.latest_period_details(settlements, facts, rates, **options)
 
 
-def audit_fees(
-    tables: Tables,
-    rates: DataFrame,
-    outbox: str,
-    run_date: date,
-    scope: Scope | None = None,
-    rules: ErrorRules = STANDARD_RULES,
+def publish_audit(
+    tables: Tables, rates: DataFrame, outbox: str, run_date: date, terms: AuditTerms
 ) -> DataFrame:
-    """Audit the latest settlement day and its month to date, and return the summary.
+    """Audit the latest settlement day and its month to date, and return the details.
 
     The formatted summary and both sets of details are published even if nothing is wrong, so that
     silence always means that the audit did not run.
     """
-    details = load_latest_details(tables, rates, scope=scope, rules=rules)
-    details = materialize(details, "fee-details")
-    Bulletin(tables.spark, outbox, REPORT_TOPIC, run_date).publish(
-        f"Auditoría de tarifas ({run_date})",
+    details = materialize(load_latest_details(tables, rates, **vars(terms)), "fee-details")
+    reach = "" if terms.scope is None else ", comercios seleccionados"
+    Bulletin(tables.spark, outbox, terms.topic, run_date).publish(
+        f"Auditoría de tarifas{reach} ({run_date})",
         {"summary": fee_summaries.report_table(details), **_by_scope(details)},
+        **terms.facts,
     )
+    return details
+
+
+def audit_fees(
+    tables: Tables,
+    rates: DataFrame,
+    outbox: str,
+    run_date: date,
+    scope: Scope | None = None,
+    **terms: object,
+) -> DataFrame:
+    """:func:`publish_audit` under the given :class:`AuditTerms`, returning the summary."""
+    details = publish_audit(tables, rates, outbox, run_date, AuditTerms(scope, **terms))
     return fee_summaries.day_and_month_summary(details)
 
 
@@ -81,27 +135,42 @@ def export_details(details: DataFrame, outbox: str, run_date: date) -> DataFrame
     )
 
 
-def backfill_history(
-    tables: Tables, rates: DataFrame, path: str, months_per_pass: int = 12
-) -> StoredTable:
+def backfill_history(tables: Tables, rates: DataFrame, path: str) -> StoredTable:
     """Add the audit of every settlement day that the history table lacks.
 
-    Each pass reads the facts once and publishes the days of ``months_per_pass`` months. Fewer
-    months lose less work to a stop; more months read the facts less often.
+    The wrong charges are found once. Each month is then summarised and published by itself, so a
+    stop keeps the months before it.
     """
     history = StoredTable(tables.spark, path, {"audit_day": "date"} | DAY_AND_MONTH, "audit_day")
-    settlements = tables.read("settlements", optional=SETTLEMENT_PARTITION)
-    terms = fee_charges.fact_terms(tables.read("transaction_facts"))
-    days = settlements.select(fee_charges.settlement_day(settlements)).dropna().distinct().collect()
-    missing = sorted(day for (day,) in days if str(day) not in history.folders)
-    for months in batched(sorted({day.replace(day=1) for day in missing}), months_per_pass):
-        audit_days = [day for day in missing if day.replace(day=1) in months]
-        period = fee_charges.settled_between(settlements, months[0], audit_days[-1])
-        charged = fee_charges.charges(period, terms)
-        history.append(fee_summaries.daily_history(charged, rates, audit_days))
+    settlements, settled = tables.settlements_by_day()[0], F.col("settlement_day")
+    days = settlements.select(settled).dropna().distinct().collect()
+    if missing := sorted(day for (day,) in days if str(day) not in history.folders):
+        period = settlements.where(settled.between(missing[0].replace(day=1), missing[-1]))
+        terms = fee_charges.fact_terms(tables.read("transaction_facts"))
+        wrong = fee_audit.mismatching(fee_charges.charges(period, terms, "inner"), rates)
+        wrong = materialize(wrong.sortWithinPartitions(settled), "wrong-charges")
+        for month, own_days in groupby(missing, lambda day: day.replace(day=1)):
+            audit_days = list(own_days)
+            in_month = wrong.where(settled.between(month, audit_days[-1]))
+            history.append(fee_summaries.daily_history(in_month, rates, audit_days))
     return history
 
 
+def post_corrections(tables: Tables, rates: DataFrame, output: str) -> DataFrame:
+    """Add new corrections to ``<output>/journal``, and list the unclear ones in ``review``.
+
+    A settlement that is in the journal is never posted or held again. Returns both tables' rows.
+    """
+    journal = StoredTable(tables.spark, f"{output}/journal", CORRECTIONS)
+    review = StoredTable(tables.spark, f"{output}/review", CORRECTIONS | {"reason": "string"})
+    settlements, facts = tables.read("settlements"), tables.read("transaction_facts")
+    found = fee_corrections.corrections(settlements, facts, rates)
+    found = materialize(found.join(journal.read(), "id", "left_anti"), "corrections")
+    journal.append(found.where("reason IS NULL"))
+    review.replace(found.where("reason IS NOT NULL"))
+    return stack(journal.read(), review.read().drop("reason"))
+
+
 def issue_refund_statements(details: DataFrame, path: str) -> StoredTable:
     """Rebuild the statements of all months, since a late error changes every month after it."""
     statements = fee_findings.refund_statements(details)

@@ -1,12 +1,14 @@
-"""Loads of rate-card files: uploaded proposals, and the history of the contracted card."""
+"""Loads of rate-card files: uploaded proposals, new releases of the card, and its history."""
 
 import logging
-from datetime import datetime
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tillproof.operators.layouts import Layout
-from tillproof.plans import rate_cards, rate_uploads
+from tillproof.operators.layouts import Layout, conform
+from tillproof.plans import rate_cards, rate_release, rate_uploads
+from tillproof.sources.csv_files import publish_csv
 from tillproof.sources.schemas import FILE_IDENTITY, RATE_RECORD
 from tillproof.sources.scratch import materialize
 from tillproof.sources.stored_tables import StoredTable
@@ -46,6 +48,24 @@ def ingest_uploads(files: DataFrame, output: str) -> StoredTable:
     return rates
 
 
+def release_card(
+    current: DataFrame, files: DataFrame, rate_folder: str, output: str, run_date: date
+) -> DataFrame:
+    """Merge the newest proposals into the ``current`` rates, and return the card that results.
+
+    The card joins ``rate_folder`` as its newest snapshot, all at once; earlier ones stay as they
+    are. The proposals that were not adopted go to ``<output>/declined`` with their reasons.
+    """
+    proposals = materialize(rate_uploads.newest_proposals(files), "proposals")
+    judged = rate_release.judge_proposals(proposals)
+    declined = StoredTable(files.sparkSession, f"{output}/declined", dict(judged.dtypes))
+    declined.replace(judged.where("reason IS NOT NULL"))
+    card = materialize(rate_release.next_card(current, judged.where("reason IS NULL")), "card")
+    name = f"rates_{run_date:%Y%m%d}_{uuid.uuid4().hex[:8]}.csv"
+    publish_csv(conform(card, RATE_RECORD), rate_folder, name)
+    return card
+
+
 def merge_history(records: DataFrame, path: str) -> StoredTable:
     """Apply, one at a time, the snapshots that are newer than the last one the history has seen.
 

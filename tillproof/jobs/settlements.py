@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillproof.functions.dates import local_time
 from tillproof.operators.layouts import stack
 from tillproof.plans import estimates, settlement_controls
-from tillproof.plans.fee_charges import SETTLEMENT_DAY
 from tillproof.plans.settlement_controls import ACCEPTED
-from tillproof.sources.schemas import SETTLEMENTS
+from tillproof.sources.schemas import SETTLEMENT_DAY, SETTLEMENTS
 from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets, StoredTable
 from tillproof.sources.tables import Tables
 
@@ -36,7 +35,7 @@ def load_validated(tables: Tables, output: str) -> DataFrame:
 def upsert_deliveries(table: StoredTable, deliveries: Iterable[DataFrame]) -> None:
     """Merge each delivery into the table of current versions; order and repeats don't matter."""
     for delivery in deliveries:
-        table.merge(delivery, settlement_controls.current_versions, cache=False)
+        table.merge_by_key(delivery, "id", settlement_controls.current_versions)
 
 
 def current_table(spark: SparkSession, path: str, buckets: IdBuckets = ID_BUCKETS) -> StoredTable:

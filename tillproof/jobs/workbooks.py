@@ -1,5 +1,7 @@
 """Loading and checking report workbooks. Unreadable ones go to ``<output>/quarantine``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillproof.plans import report_periods
@@ -17,12 +19,17 @@ def ingest_cells(files: DataFrame, output: str) -> StoredTable:
 
 
 def check_periods(
-    files: DataFrame, output: str, week: int, blank_is_zero: bool = False
+    files: DataFrame,
+    output: str,
+    week: int,
+    blank_is_zero: bool = False,
+    rules: Sequence[report_periods.Period] = (),
 ) -> StoredTable:
     """Rebuild ``<output>/verdicts``, and ``<output>/outcomes`` with one row per workbook."""
     spark, sheets = files.sparkSession, _decode(files, output)
     verdicts = StoredTable(spark, f"{output}/verdicts", report_periods.VERDICTS)
-    verdicts.replace(report_periods.verdicts(workbooks.sheet_cells(sheets), week, blank_is_zero))
+    cells = workbooks.sheet_cells(sheets)
+    verdicts.replace(report_periods.verdicts(cells, week, blank_is_zero, rules))
     outcomes = StoredTable(spark, f"{output}/outcomes", report_periods.FILE_OUTCOMES)
     outcomes.replace(report_periods.file_outcomes(sheets, verdicts.read()))
     return verdicts

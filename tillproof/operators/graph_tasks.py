@@ -1,12 +1,15 @@
 """The parts of the graph searches that run inside tasks, each on a bounded number of edges."""
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
 EDGES_AT_ONCE = 2_000_000
+BATCHES_AT_ONCE = 25
 
 
 def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,23 +25,37 @@ def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(np.hstack(held))
 
 
-def search_component(members: pa.Table) -> pa.Table:
-    """Hops and nearest seed of the other nodes, from one component's ``(node, link, is_seed)``."""
-    links, nodes, seeds = defaultdict(list), defaultdict(list), set()
-    for member in members.to_pylist():
+def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``(node, hops, seed)`` routes that beat the known ones within these memberships.
+
+    Each ``(node, link)`` comes with the node's known ``route`` and the group's best ``entry``.
+    """
+    for held in batched(batches, BATCHES_AT_ONCE):
+        node_type = held[0]["node"].type
+        schema = pa.schema({"node": node_type, "hops": pa.int32(), "seed": node_type})
+        members = (member for batch in held for member in batch.to_pylist())
+        yield pa.RecordBatch.from_pylist(list(_shorter_routes(members)), schema)
+
+
+def _shorter_routes(members: Iterator[dict]) -> Iterator[dict]:
+    links, nodes, known, queue = defaultdict(list), defaultdict(list), {}, set()
+    for member in members:
         links[member["node"]].append(member["link"])
         nodes[member["link"]].append(member["node"])
-        if member["is_seed"]:
-            seeds.add(member["node"])
-    # Each level of the queue stays ordered by seed, so the first visit to a node is its best.
-    queue, visited = [(seed, 0, seed) for seed in sorted(seeds)], set(seeds)
-    for node, hops, seed in queue:
-        reached = {other for link in links[node] for other in nodes.pop(link, ())} - visited
-        visited |= reached
-        queue.extend((other, hops + 1, seed) for other in reached)
-    node_type = members["node"].type
-    schema = pa.schema({"node": node_type, "hops": pa.int32(), "seed": node_type})
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in queue if row[1]], schema)
+        if route := member["route"]:
+            known[member["node"]] = route["hops"], route["seed"]
+        if entry := member["entry"]:
+            queue.add((entry["hops"] + 1, entry["seed"], member["link"]))
+    # Groups are entered best first, so the first visit to a group or node is its last.
+    queue = sorted(queue)
+    while queue:
+        hops, seed, link = heapq.heappop(queue)
+        for node in nodes.pop(link, ()):
+            if node not in known or (hops, seed) < known[node]:
+                known[node] = hops, seed
+                yield {"node": node, "hops": hops, "seed": seed}
+                for onward in links[node]:
+                    heapq.heappush(queue, (hops + 1, seed, onward))
 
 
 def _stars(edges: np.ndarray) -> pa.RecordBatch:

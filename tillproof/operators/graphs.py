@@ -4,8 +4,6 @@ The neighbours within a group are never paired up, so a group of any size costs
 member. Each pass is written to shared storage, which keeps plans short and survives lost executors.
 """
 
-from itertools import count
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -13,7 +11,7 @@ from tillproof.functions.measures import named
 from tillproof.operators import graph_tasks
 from tillproof.operators.joins import splittable_join
 from tillproof.operators.layouts import ddl, stack
-from tillproof.sources.scratch import materialize, work_folder
+from tillproof.sources.scratch import materialize
 
 # These functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
@@ -29,7 +27,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = _contracted(edges)
     while not _only_stars(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
+        edges = _contracted(_small_star(_large_star(edges)), replacing=edges)
     return edges
 
 
@@ -46,49 +44,31 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
     ).selectExpr(f"node AS {node}", "parent AS component", "component_size")
 
 
-def nearest_seeds(
-    memberships: DataFrame, seeds: DataFrame, node: str, group: str, task_limit: int = 200_000
-) -> DataFrame:
+def nearest_seeds(memberships: DataFrame, seeds: DataFrame, node: str, group: str) -> DataFrame:
     """``node``, ``hops`` and ``seed`` for each seed and each node that can be reached from one.
 
-    ``seed`` is the smallest seed at the fewest hops. A connected component of up to ``task_limit``
-    memberships is searched in one go by a task, however long its chains. Larger components are
-    searched by joins, one hop per pass.
+    ``seed`` is the smallest seed at the fewest hops. A pass tells every group the best route to one
+    of its members, and each task then extends the routes as far as its own memberships lead. Groups
+    with similar names share a task, so a chain advances by many hops a pass, and by at least one.
     """
-    starts = seeds.selectExpr(f"{node} AS node", "0 AS hops", f"{node} AS seed").dropna().distinct()
+    routes = seeds.selectExpr(f"{node} AS node", "0 AS hops", f"{node} AS seed").dropna().distinct()
     members = memberships.selectExpr(f"{node} AS node", f"{group} AS link").distinct()
-    # A hash collision would only put two components into one search, which changes nothing.
-    members = materialize(
-        _in_shared_groups(members).selectExpr("node", "link", "xxhash64(node) AS number"), "members"
-    )
-    placed = splittable_join(members, connected_components(members, "number", "link"), "number")
-    placed = splittable_join(placed, starts, "node", "left")
-    placed = materialize(
-        placed.selectExpr("component", "node", "link", "seed IS NOT NULL AS is_seed"), "members"
-    )
-    large = placed.groupBy("component").count().where(f"count > {task_limit:d}")
-    found = [starts]
-    if not large.isEmpty():
-        found.append(_search_by_joins(splittable_join(placed, large, "component", "left_semi")))
-        placed = splittable_join(placed, large, "component", "left_anti")
-    schema = ddl(dict(starts.dtypes))
-    found.append(placed.groupBy("component").applyInArrow(graph_tasks.search_component, schema))
-    return stack(*found).withColumnRenamed("node", node)
-
-
-def _search_by_joins(members: DataFrame) -> DataFrame:
-    spark, members = members.sparkSession, materialize(members, "members")
-    frontier = members.where("is_seed").selectExpr("node", "node AS seed").distinct()
-    folder, schema, recent = work_folder(spark, "hops"), ddl(dict(frontier.dtypes)), []
-    for hops in count():
-        frontier.write.parquet(f"{folder}/hops={hops}")
-        frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            return spark.read.schema(f"{schema}, hops int").parquet(folder).where("hops > 0")
-        # A neighbour of this level can only lie in the level before, in this one or in the next.
-        recent = [*recent[-1:], frontier]
-        reached = _pass_on(_pass_on(frontier, members, "node", "link"), members, "link", "node")
-        frontier = reached.join(stack(*recent), "node", "left_anti")
+    members = materialize(_in_shared_groups(members).select("node", "link"), "members")
+    schema = ddl(dict(routes.dtypes))
+    while True:
+        known = routes.selectExpr("node", "struct(hops, seed) AS route")
+        placed = splittable_join(members, known, "node", "left")
+        entries = placed.groupBy("link").agg(*named(entry="min(route)"))
+        offered = splittable_join(placed, entries, "link").repartitionByRange("link", "node")
+        shorter = offered.sortWithinPartitions("link").mapInArrow(graph_tasks.relax, schema)
+        best = (
+            stack(routes.drop("is_new"), shorter.selectExpr("*", "true AS is_new"))
+            .groupBy("node")
+            .agg(*named(best="min(struct(hops, seed, is_new))"))
+        )
+        routes = materialize(best.select("node", "best.*"), "routes", replacing=routes)
+        if routes.where("is_new").isEmpty():
+            return routes.selectExpr(f"node AS {node}", "hops", "seed")
 
 
 def _in_shared_groups(members: DataFrame) -> DataFrame:
@@ -98,15 +78,11 @@ def _in_shared_groups(members: DataFrame) -> DataFrame:
     return splittable_join(members, shared.where("smallest < greatest"), "link")
 
 
-def _pass_on(labelled: DataFrame, members: DataFrame, source: str, target: str) -> DataFrame:
-    return splittable_join(members, labelled, source).groupBy(target).agg(*named(seed="min(seed)"))
-
-
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Edges that point from greater to smaller nodes, combined within each task and stored."""
     gathered = edges.where("node <> parent").hint("rebalance", "parent")
     stars = gathered.mapInArrow(graph_tasks.contract, "node bigint, parent bigint")
-    return materialize(stars, "components")
+    return materialize(stars, "components", replacing)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.operators.layouts import stack
-
 
 def splittable_join(
     left: DataFrame,
@@ -44,17 +42,6 @@ def splittable_join(
     return joined.drop(*partners.values())
 
 
-def multiplying_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join that also stays parallel when ``right`` repeats one key many times.
-
-    The keys that ``right`` lacks are added to it as blank rows, which makes the join an inner one.
-    """
-    keys = stack(left.select(key), right.selectExpr(key, "true AS _is_known"))
-    unknown = keys.groupBy(key).agg(F.expr("count(_is_known) AS _known")).where("_known = 0")
-    joined = splittable_join(left, stack(right, unknown.select(key)), key)
-    return stack(joined, left.where(f"{key} IS NULL"))
-
-
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``.
 

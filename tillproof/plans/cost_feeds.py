@@ -9,26 +9,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.dates import local_time
+from tillproof.functions.money import MONEY
 from tillproof.sources.schemas import INPUT_TABLES
 from tillproof.sources.tables import Tables
 
+# Costs and reconciliations usually cover transactions from this day on.
+START_DATE = date(2025, 1, 1)
 
-@dataclass(frozen=True)
-class CostFeed:
-    """How one feed names its columns, and how its figures appear in the consolidated table.
 
-    ``costs`` are the expressions behind ``costo_1``, ``costo_2`` and so on. Amounts and costs are
-    published in multiples of their units, the amounts as whole numbers.
+@dataclass(frozen=True, kw_only=True)
+class Source:
+    """A table of transactions that the consolidated table books under the name ``source``.
+
+    ``time``, ``amount`` and ``code`` are its columns. Amounts are booked in whole multiples of
+    ``amount_unit``, and a row counts as a transaction if it has a code.
     """
 
     source: str
-    kind: str
     table: str
     time: str
-    brand: str
     amount: str
-    costs: tuple[str, ...]
+    code: str = "tx_codigo"
     amount_unit: int = 1
+
+    def read(self, tables: Tables) -> DataFrame:
+        layout = {self.time: "timestamp_ntz", self.amount: MONEY, self.code: "string"}
+        return tables.read(self.table, INPUT_TABLES.get(self.table, {}) | layout)
+
+    def since(self, rows: DataFrame, first_day: date) -> DataFrame:
+        return rows.where(F.col(self.time) >= local_time(first_day))
+
+
+@dataclass(frozen=True, kw_only=True)
+class CostFeed(Source):
+    """A source that also reports costs, and how they appear in the consolidated table.
+
+    ``costs`` are the expressions behind ``costo_1``, ``costo_2`` and so on, which are published in
+    multiples of ``cost_unit``.
+    """
+
+    kind: str
+    brand: str
+    costs: tuple[str, ...]
     cost_unit: int = 1
     cost_places: int = 2
 
@@ -47,9 +69,6 @@ class CostFeed:
         """The smallest step of a published cost, in its own unit."""
         return Decimal(10) ** -self.cost_places
 
-    def since(self, rows: DataFrame, first_day: date) -> DataFrame:
-        return rows.where(F.col(self.time) >= local_time(first_day))
-
 
 SALES = CostFeed(
     source="ADQ",
@@ -87,12 +106,12 @@ CHECKINS = CostFeed(
 
 COST_FEEDS = (SALES, REJECTIONS, CHECKINS)
 
-FeedRows = Mapping[CostFeed, DataFrame]
+FeedRows = Mapping[Source, DataFrame]
 
 
-def read_feeds(tables: Tables, feeds: Sequence[CostFeed] = COST_FEEDS) -> FeedRows:
+def read_feeds(tables: Tables, feeds: Sequence[Source] = COST_FEEDS) -> FeedRows:
     """Each feed with its table."""
-    return {feed: tables.read(feed.table) for feed in feeds}
+    return {feed: feed.read(tables) for feed in feeds}
 
 
 def stream_feeds(tables: Tables, feeds: Sequence[CostFeed] = COST_FEEDS) -> FeedRows:

@@ -23,8 +23,8 @@ LEDGER: Layout = {
 }
 
 
-def ledger(feeds: FeedRows) -> DataFrame:
-    """One row per feed row that has a transaction time."""
+def ledger(feeds: FeedRows, *also: str) -> DataFrame:
+    """One row per feed row that has a transaction time, with the feeds' columns ``also``."""
     rows = (
         rows.where(f"{feed.time} IS NOT NULL").selectExpr(
             f"'{feed.source}' AS fuente",
@@ -35,6 +35,7 @@ def ledger(feeds: FeedRows) -> DataFrame:
             f"{feed.amount} AS amount",
             f"CAST({feed.total_cost} AS {TOTAL}) AS total_cost",
             "fecha_carga",
+            *also,
         )
         for feed, rows in feeds.items()
     )

@@ -6,7 +6,6 @@ these values are taken from the family.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +14,29 @@ from pyspark.sql import functions as F
 from tillproof.functions.identifiers import rate_key, tax_id_body
 from tillproof.functions.measures import named
 from tillproof.functions.money import INDEXED, PERCENT, RATE, TAX_FACTOR, TOTAL, WHOLE, net_of_tax
-from tillproof.operators.joins import count_copies, multiplying_left_join, splittable_join
-from tillproof.operators.layouts import Layout
+from tillproof.operators.hot_keys import HotKeys
+from tillproof.operators.joins import count_copies, splittable_join
+from tillproof.operators.key_ranges import near_keys
+from tillproof.operators.layouts import Layout, stack
+from tillproof.sources.schemas import SETTLEMENT_DAY
 from tillproof.sources.scratch import materialize
 
 # Conventions of the settlement and fact feeds, as SQL.
-SETTLEMENT_DAY = "CAST(settlement_date AS date)"
 IS_SALE = "startswith(transaction_type, 'VENTA')"
 IS_CANCELLATION = "startswith(transaction_type, 'ANULACION')"
 UNKNOWN_MCC = "'0'"
 UNKNOWN_ORIGIN = "'-'"
-FOREIGN_AMEX_ISSUER = "'999999-BCO_GENERICO'"
+
+# The issuer that settlements show for AMEX cards from abroad.
+FOREIGN_AMEX_ISSUER = "999999-BCO_GENERICO"
+
+# A family with about this many facts is too large to bring together in one task.
+LARGE_FAMILY = 100_000
+_FAMILY_VALUES = {
+    "mcc_code_fix": f"max(nullif(mcc_code, {UNKNOWN_MCC}))",
+    "origin_fix": f"max(nullif(transaction_origin, {UNKNOWN_ORIGIN}))",
+    "theoretical_fee_max": "max(fee_percentage)",
+}
 
 # Charges that agree in all of these form one fee group.
 FEE_TERMS: Layout = {
@@ -60,42 +71,27 @@ def in_scope(settlements: DataFrame, scope: Scope | None) -> DataFrame:
     return settlements.where(selected)
 
 
-def settlement_day(settlements: DataFrame) -> Column:
-    """The day of payout: the table's own partition column if it has one, which prunes scans."""
-    is_stored = "settlement_day" in settlements.columns
-    return F.expr("settlement_day" if is_stored else SETTLEMENT_DAY)
-
-
-def latest_settlement_day(settlements: DataFrame) -> date | None:
-    """Fetched as a value, so that the filters built from it reach the scans."""
-    return settlements.agg(F.max(settlement_day(settlements))).first()[0]
-
-
-def settled_between(settlements: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The settlements paid out in a range of days, both ends included."""
-    return settlements.where(settlement_day(settlements).between(first_day, last_day))
-
-
 def family_values(facts: DataFrame) -> DataFrame:
-    """Each family's greatest known category code, origin and fee, and its number of facts."""
+    """Each family's greatest known category code, origin and fee."""
     return (
         facts.where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
-        .agg(
-            *named(
-                mcc_code_fix=_greatest_known("mcc_code", UNKNOWN_MCC),
-                origin_fix=_greatest_known("transaction_origin", UNKNOWN_ORIGIN),
-                theoretical_fee_max="max(fee_percentage)",
-                family_facts="count(*)",
-            )
+        .agg(*named(**_FAMILY_VALUES))
+        .selectExpr(
+            "transaction_id",
+            f"coalesce(mcc_code_fix, {UNKNOWN_MCC}) AS mcc_code_fix",
+            f"coalesce(origin_fix, {UNKNOWN_ORIGIN}) AS origin_fix",
+            "theoretical_fee_max",
         )
     )
 
 
-def repair_settlements(settlements: DataFrame, facts: DataFrame) -> DataFrame:
+def repair_settlements(
+    settlements: DataFrame, facts: DataFrame, foreign_amex_issuer: str = FOREIGN_AMEX_ISSUER
+) -> DataFrame:
     """One row per settlement and fact of its code, or a single row if it has no fact."""
-    paired = multiplying_left_join(settlements, _with_family(facts, facts), "transaction_code")
-    return _repaired(paired).selectExpr(
+    paired = HotKeys(facts, "transaction_code").left_join(settlements, _with_families(facts))
+    return _repaired(paired, foreign_amex_issuer).selectExpr(
         *settlements.columns,
         "transaction_id",
         "card_present_flag",
@@ -106,36 +102,51 @@ def repair_settlements(settlements: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def fact_terms(facts: DataFrame, needed_by: DataFrame | None = None) -> DataFrame:
-    """What the facts say about each transaction code, with the number of facts that say it.
+def fact_terms(facts: DataFrame) -> DataFrame:
+    """What the facts say about each transaction code; a row stands for ``copies`` facts."""
+    return HotKeys(facts, "transaction_code").weigh(_with_families(facts).drop("transaction_id"))
 
-    Pass settlements as ``needed_by`` when they are a small part of the history. Only their facts
-    and those facts' families are then worked on. Both key sets are stored first, so that Spark
-    knows their true size and, if they are small, filters the facts without shuffling them.
+
+def fact_terms_for(settlements: DataFrame, facts: DataFrame) -> DataFrame:
+    """:func:`fact_terms` as far as these settlements, a small part of the history, need them.
+
+    Only the stretches of facts around their codes are read. Families are looked up only for
+    cancellations and unknown origins, again by ranges of their ids.
     """
-    wanted = relatives = facts
-    if needed_by is not None:
-        codes = materialize(needed_by.select("transaction_code").distinct(), "codes")
-        wanted = splittable_join(facts, codes, "transaction_code", "left_semi")
-        wanted = materialize(wanted, "facts")
-        families = wanted.select("transaction_id").distinct()
-        relatives = splittable_join(facts, families, "transaction_id", "left_semi")
-    return count_copies(_with_family(wanted, relatives).drop("transaction_id"))
+    codes = settlements.groupBy("transaction_code").agg(*named(cancels=f"any({IS_CANCELLATION})"))
+    nearby = near_keys(facts, settlements, "transaction_code")
+    wanted = materialize(splittable_join(nearby, codes, "transaction_code"), "facts")
+    asks = F.expr(f"(cancels OR transaction_origin = {UNKNOWN_ORIGIN}) IS TRUE")
+    asking = wanted.where(asks)
+    relatives = splittable_join(
+        near_keys(facts, asking, "transaction_id"),
+        asking.select("transaction_id").distinct(),
+        "transaction_id",
+        "left_semi",
+    )
+    terms = _as_terms(stack(_joined_to_families(asking, relatives), wanted.where(~asks)))
+    return count_copies(terms.drop("transaction_id"))
 
 
-def charges(settlements: DataFrame, terms: DataFrame, how: str = "left") -> DataFrame:
+def charges(
+    settlements: DataFrame,
+    terms: DataFrame,
+    how: str = "left",
+    foreign_amex_issuer: str = FOREIGN_AMEX_ISSUER,
+) -> DataFrame:
     """Settlements with their :data:`FEE_TERMS` and ``join_key``, given :func:`fact_terms`.
 
-    A row stands for ``copies`` rows of :func:`repair_settlements`, so a code that is repeated in
-    both tables costs the sum of the repeats rather than their product. An ``inner`` join drops the
+    A row stands for ``copies`` rows of :func:`repair_settlements`, so a code that is hot in both
+    tables costs the sum of the repeats rather than their product. An ``inner`` join drops the
     settlements without facts, which no rate matches anyway, and lets Spark broadcast a small batch.
     """
-    repaired = _repaired(splittable_join(settlements, terms, "transaction_code", how))
+    paired = splittable_join(settlements, terms, "transaction_code", how)
+    repaired = _repaired(paired, foreign_amex_issuer)
     return _with_join_key(
         repaired.withColumns(
             {
                 "copies": F.expr("coalesce(copies, 1)"),
-                "settlement_day": F.expr("CAST(settlement_date AS date)"),
+                "settlement_day": F.expr(SETTLEMENT_DAY),
                 "trx_date": F.expr("CAST(transaction_date AS date)"),
                 "applied_var_fee": F.expr(f"CAST(variable_fee_rate * 100 AS {PERCENT})"),
                 "applied_fixed_fee": F.expr("fixed_fee_rate"),
@@ -165,37 +176,46 @@ def fee_groups(
     )
 
 
-def _greatest_known(column: str, placeholder: str) -> str:
-    return f"coalesce(max(nullif({column}, {placeholder})), {placeholder})"
+def _with_families(facts: DataFrame) -> DataFrame:
+    """One shuffle brings each family together; only the very large ones are reduced and joined."""
 
+    def together(rows: DataFrame) -> DataFrame:
+        family = "OVER (PARTITION BY transaction_id)"
+        return rows.selectExpr("*", *(f"{v} {family} AS {n}" for n, v in _FAMILY_VALUES.items()))
 
-def _with_family(facts: DataFrame, all_facts: DataFrame) -> DataFrame:
-    """Most families are one fact that speaks for itself, so only the others are looked up."""
-    larger = family_values(all_facts).where("family_facts > 1")
-    return splittable_join(facts, larger, "transaction_id", "left").selectExpr(
+    large = HotKeys(facts, "transaction_id", LARGE_FAMILY)
+    return _as_terms(large.divide(together, lambda rows: _joined_to_families(rows, rows), facts))
+
+
+def _joined_to_families(facts: DataFrame, relatives: DataFrame) -> DataFrame:
+    return splittable_join(facts, family_values(relatives), "transaction_id", "left")
+
+
+def _as_terms(facts: DataFrame) -> DataFrame:
+    """Without a family, whatever would be taken from it is null."""
+    inherited = "IF(transaction_id IS NULL, NULL, {})".format
+    return facts.selectExpr(
         "transaction_code",
         "transaction_id",
         "card_present_flag",
         "mcc_code",
-        f"""CASE WHEN transaction_origin IS DISTINCT FROM {UNKNOWN_ORIGIN} THEN transaction_origin
-                 WHEN transaction_id IS NOT NULL THEN coalesce(origin_fix, {UNKNOWN_ORIGIN})
-            END AS fact_origin""",
-        f"""CASE WHEN transaction_id IS NOT NULL
-                 THEN coalesce(mcc_code_fix, mcc_code, {UNKNOWN_MCC}) END AS family_mcc""",
-        """CASE WHEN transaction_id IS NOT NULL
-                THEN coalesce(theoretical_fee_max, fee_percentage) END AS family_fee""",
+        f"""IF(transaction_origin = {UNKNOWN_ORIGIN},
+               {inherited(f"coalesce(origin_fix, {UNKNOWN_ORIGIN})")},
+               transaction_origin) AS fact_origin""",
+        f"{inherited(f'coalesce(mcc_code_fix, {UNKNOWN_MCC})')} AS family_mcc",
+        f"{inherited('theoretical_fee_max')} AS family_fee",
     )
 
 
-def _repaired(paired: DataFrame) -> DataFrame:
-    return paired.selectExpr(
-        "*",
+def _repaired(paired: DataFrame, foreign_amex_issuer: str) -> DataFrame:
+    flagged = paired.withColumn("foreign_issuer", F.col("issuer_name") == foreign_amex_issuer)
+    return flagged.selectExpr(
+        "* EXCEPT (foreign_issuer)",
         f"IF({IS_CANCELLATION}, family_mcc, mcc_code) AS mcc_code_corrected",
         f"IF({IS_CANCELLATION} AND variable_fee_rate <> 0, family_fee, NULL)"
         " AS theoretical_fee_lookup",
-        f"""CASE WHEN card_brand = 'AMEX'
-                 THEN IF(issuer_name = {FOREIGN_AMEX_ISSUER}, 'Internacional', 'Nacional')
-                 ELSE fact_origin END AS transaction_origin""",
+        """CASE WHEN card_brand = 'AMEX' THEN IF(foreign_issuer, 'Internacional', 'Nacional')
+                ELSE fact_origin END AS transaction_origin""",
     ).selectExpr(
         "*",
         "IF(transaction_origin = 'Internacional', 'INTERNACIONAL', product_category) AS category",

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.dates import date_list
 from tillproof.functions.measures import named, totals
-from tillproof.functions.money import TOTAL, UNROUNDED, format_thousands
+from tillproof.functions.money import TAX_FACTOR, TOTAL, UNROUNDED, format_thousands
 from tillproof.operators.layouts import Layout, conform, one_row, stack
 from tillproof.operators.sequences import daily_distinct
 from tillproof.plans import fee_audit, fee_charges
 from tillproof.plans.fee_audit import STANDARD_RULES, ErrorRules
-from tillproof.plans.fee_charges import FEE_TERMS, Scope
+from tillproof.plans.fee_charges import FEE_TERMS, FOREIGN_AMEX_ISSUER, Scope
+from tillproof.sources.scratch import materialize
 
 # Labels that readers of the report know: the total row, the latest day and the month to date.
 TOTAL_LABEL = "TOTAL GENERAL"
@@ -55,25 +57,28 @@ def latest_period_details(
     scope: Scope | None = None,
     rules: ErrorRules = STANDARD_RULES,
     folded: bool = False,
+    tax_factor: Decimal = TAX_FACTOR,
+    foreign_amex_issuer: str = FOREIGN_AMEX_ISSUER,
 ) -> DataFrame:
     """The discrepancies of the latest settlement day and of its month to date, by ``audit_scope``.
 
-    The latest day is that of the whole table, whatever the scope. Both periods share one pass over
-    the joins and part ways just before grouping, because distinct counts cannot be taken apart.
-    Set ``folded`` if the rows are only going to be added up.
+    ``settlements`` carry their ``settlement_day``. The latest day is that of the whole table,
+    whatever the scope. Both periods share one pass over the joins and part ways just before
+    grouping, because distinct counts cannot be taken apart. Set ``folded`` if the rows are only
+    going to be added up.
     """
-    latest = fee_charges.latest_settlement_day(settlements)
-    month = settlements.limit(0)
-    if latest is not None:
-        month = fee_charges.settled_between(settlements, latest.replace(day=1), latest)
-    month = fee_charges.in_scope(month, scope)
-    charged = fee_charges.charges(month, fee_charges.fact_terms(facts, needed_by=month))
+    # Fetched as a value, so that the filter built from it reaches the scan.
+    (latest,) = settlements.agg(F.max("settlement_day")).first()
+    month = settlements.where(F.col("settlement_day") >= F.trunc(F.lit(latest), "month"))
+    month = materialize(fee_charges.in_scope(month, scope).drop("id", "store_id"), "month")
+    terms = fee_charges.fact_terms_for(month, facts)
+    charged = fee_charges.charges(month, terms, "inner", foreign_amex_issuer)
     periods = F.when(
         F.col("settlement_day") == latest, F.expr(f"array('{DAY_SCOPE}', '{MONTH_SCOPE}')")
     ).otherwise(F.expr(f"array('{MONTH_SCOPE}')"))
     suspects = fee_audit.mismatching(charged, rates).withColumn("audit_scope", F.explode(periods))
     compare = fee_audit.compare_folded if folded else fee_audit.compare_fees
-    compared = compare(fee_charges.fee_groups(suspects, ["audit_scope"]), rates)
+    compared = compare(fee_charges.fee_groups(suspects, ["audit_scope"], tax_factor), rates)
     return fee_audit.as_details(fee_audit.price_errors(compared, rules), ["audit_scope"])
 
 
@@ -93,13 +98,13 @@ def report_table(details: DataFrame) -> DataFrame:
     )
 
 
-def daily_history(charged: DataFrame, rates: DataFrame, audit_days: Sequence[date]) -> DataFrame:
+def daily_history(wrong: DataFrame, rates: DataFrame, audit_days: Sequence[date]) -> DataFrame:
     """:func:`day_and_month_summary` as it stood on each of ``audit_days``, in a single pass.
 
-    ``charged`` must cover the months of those days from their first day on.
+    ``wrong`` holds the mismatching charges of those days' months, from their first day on.
     """
     daily_groups = daily_distinct(
-        fee_audit.mismatching(charged, rates),
+        wrong,
         [*FEE_TERMS, "join_key"],
         "settlement_day",
         "transaction_code",
@@ -118,7 +123,7 @@ def daily_history(charged: DataFrame, rates: DataFrame, audit_days: Sequence[dat
     days = f"array({date_list(audit_days)})"
     rest_of_month = "day -> day >= settlement_day AND day <= last_day(settlement_day)"
     spread = daily_classes.selectExpr("*", f"explode(filter({days}, {rest_of_month})) AS audit_day")
-    every_day = charged.sparkSession.sql(f"SELECT explode({days}) AS audit_day")
+    every_day = wrong.sparkSession.sql(f"SELECT explode({days}) AS audit_day")
     on_day = "settlement_day = audit_day"
     return (
         _with_total(spread, every_day)

@@ -14,8 +14,9 @@ from tillproof.operators.layouts import stack
 from tillproof.operators.sequences import SO_FAR, daily_distinct, with_lower_median
 from tillproof.plans.cost_feeds import SALES
 from tillproof.plans.fee_charges import IS_SALE
-from tillproof.plans.settlement_controls import SETTLEMENT_DAY, current_versions
+from tillproof.plans.settlement_controls import current_versions
 from tillproof.plans.targets import CAUSES
+from tillproof.sources.schemas import SETTLEMENT_DAY
 from tillproof.sources.scratch import materialize
 
 # An amount exactly on the clipping limit is kept, whichever way floating point rounds.
@@ -106,39 +107,40 @@ def amount_baselines(
 ) -> DataFrame:
     """Each merchant's range of sale amounts after repeatedly clipping outliers on a log scale.
 
-    What a merchant keeps is always an interval, so a pass needs only its two ends: it joins them to
-    the sales and aggregates. Merchants leave the loop as soon as their extremes lie within limits.
+    The settlements are read once. Each pass stores only the amounts still kept by merchants whose
+    extremes lie beyond their limits, so the passes shrink as merchants finish.
     """
     sales = settlements.where(
         f"{IS_SALE} AND gross_amount > 0 AND merchant_id IS NOT NULL"
-    ).selectExpr("merchant_id", "gross_amount", "ln(gross_amount) AS size")
+    ).select("merchant_id", "gross_amount", *typed("bigint", sale_rows="NULL"))
     reach = f"{deviations * (1 + _CLIPPING_SLACK)!r}D * stddev_pop(size)"
 
     def summarise(kept: DataFrame) -> DataFrame:
-        return kept.groupBy("merchant_id").agg(
+        sizes = kept.withColumn("size", F.ln("gross_amount"))
+        return sizes.groupBy("merchant_id").agg(
             *named(
                 sale_rows="coalesce(max(sale_rows), count(*))",
                 kept_rows="count(*)",
                 lowest_kept="min(gross_amount)",
                 highest_kept="max(gross_amount)",
                 typical_amount="exp(avg(size))",
-                low=f"greatest(max(low), avg(size) - {reach})",
-                high=f"least(min(high), avg(size) + {reach})",
+                low=f"avg(size) - {reach}",
+                high=f"avg(size) + {reach}",
                 is_final=f"""min(size) = max(size) OR (min(size) >= avg(size) - {reach}
                                                    AND max(size) <= avg(size) + {reach})""",
             )
         )
 
-    unclipped = sales.select("*", *typed("bigint", sale_rows="NULL", low="NULL", high="NULL"))
-    pending, finished = summarise(unclipped).where(f"sale_rows >= {min_sales:d}"), []
+    kept, finished = materialize(sales, "amounts"), []
     for passes in count():
-        state = materialize(pending, "clipping")
+        state = materialize(summarise(kept).where(f"sale_rows >= {min_sales:d}"), "clipping")
         finished.append(state.where("is_final").withColumn("rounds", F.lit(passes)))
         limits = state.where("NOT is_final").select("merchant_id", "sale_rows", "low", "high")
         if limits.isEmpty():
             break
-        within = "size >= low AND size <= high"
-        pending = summarise(splittable_join(sales, limits, "merchant_id", "inner", within))
+        within = "ln(gross_amount) >= low AND ln(gross_amount) <= high"
+        clipped = splittable_join(kept.drop("sale_rows"), limits, "merchant_id", "inner", within)
+        kept = materialize(clipped.drop("low", "high"), "amounts", replacing=kept)
     return stack(*finished).select(
         "merchant_id",
         "sale_rows",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillproof.functions.measures import named
 from tillproof.plans.rate_cards import prepare_rates
-from tillproof.sources.csv_files import split_fields, split_records
+from tillproof.sources.csv_files import first_record, split_fields, split_records
 from tillproof.sources.folders import has_suffix
 from tillproof.sources.schemas import FILE_IDENTITY, RATE_RECORD
 
@@ -38,27 +38,23 @@ def newest_per_folder(files: DataFrame, prefix: str = PROPOSALS_PREFIX) -> DataF
 
 
 def open_uploads(files: DataFrame) -> DataFrame:
-    """Each CSV file with its ``status``, ``missing_columns``, ``header`` and data ``records``."""
+    """Each CSV file with its ``status``, ``missing_columns``, ``header`` and decoded ``text``."""
     texts = files.where(has_suffix(".csv")).selectExpr(
         *FILE_IDENTITY, "try_validate_utf8(CAST(content AS string)) AS text"
     )
-    split = texts.select(
-        *FILE_IDENTITY,
-        F.expr("text IS NOT NULL AS decoded"),
-        _computed_once(split_records("text")).alias("records"),
-    )
     return (
-        split.withColumn("header", split_fields("get(records, 0)"))
+        texts.withColumn("first_record", _computed_once(first_record("text")))
+        .withColumn("header", split_fields("first_record"))
         .selectExpr("*", f"sort_array(array_except({_REQUIRED}, header)) AS absent")
         .selectExpr(
             *FILE_IDENTITY,
-            """CASE WHEN NOT decoded THEN 'bad_encoding'
+            """CASE WHEN text IS NULL THEN 'bad_encoding'
                     WHEN header IS NULL THEN 'empty'
                     WHEN size(absent) > 0 THEN 'missing_columns'
                     ELSE 'ok' END AS status""",
             "nullif(array_join(absent, ','), '') AS missing_columns",
             "header",
-            "slice(records, 2, size(records)) AS records",
+            "text",
         )
     )
 
@@ -69,11 +65,12 @@ def upload_records(files: DataFrame) -> DataFrame:
     ``reason`` is null on the records that can be loaded. On the other rows it says what is wrong,
     and ``detail`` holds the missing columns or the text of the record.
     """
-    records = open_uploads(files).selectExpr(
-        "* EXCEPT (header, records)",
+    split = open_uploads(files).withColumn("records", _computed_once(split_records("text")))
+    records = split.selectExpr(
+        "* EXCEPT (header, text, records)",
         "size(header) AS width",
         f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS places",
-        "IF(status = 'ok', records, array(NULL)) AS records",
+        "IF(status = 'ok', slice(records, 2, size(records)), array(NULL)) AS records",
     )
     # Rebalancing spreads the records of a very large file before their fields are parsed.
     fields = (
@@ -94,16 +91,20 @@ def upload_records(files: DataFrame) -> DataFrame:
     )
 
 
+def newest_proposals(files: DataFrame, prefix: str = PROPOSALS_PREFIX) -> DataFrame:
+    """The prepared records of each folder's newest file, with ``file_path`` and ``record_no``."""
+    newest = files.join(newest_per_folder(files, prefix), "file_path", "left_semi")
+    return prepare_rates(upload_records(newest).where("reason IS NULL"), ["file_path", "record_no"])
+
+
 def proposed_rates(files: DataFrame, prefix: str = PROPOSALS_PREFIX) -> DataFrame:
     """The fees that the folders' newest files propose, one row per ``join_key``.
 
     Where a key repeats, the smallest path wins, and within that file the last record.
     """
-    newest = files.join(newest_per_folder(files, prefix), "file_path", "left_semi")
-    records = upload_records(newest).where("reason IS NULL")
     winner = "min(struct(file_path, -record_no, fee_card_present, fee_card_not_present))"
     return (
-        prepare_rates(records, keep=["file_path", "record_no"])
+        newest_proposals(files, prefix)
         .groupBy("join_key")
         .agg(*named(winner=winner))
         .select("join_key", "winner.fee_card_present", "winner.fee_card_not_present")

@@ -88,12 +88,12 @@ def _both_sides(booked: DataFrame, originals: FeedRows, since: date, period: str
         "fuente", "fecha_tx AS moment", "monto_venta", "cant_trx"
     )
     original_rows = (
-        feed.since(rows, since).selectExpr(
-            f"'{feed.source}' AS fuente",
-            f"{feed.time} AS moment",
-            f"{feed.amount} AS amount",
-            f"{feed.amount_unit} AS unit",
-            "tx_codigo",
+        feed.since(rows, since).select(
+            F.lit(feed.source).alias("fuente"),
+            F.col(feed.time).alias("moment"),
+            F.col(feed.amount).alias("amount"),
+            F.lit(feed.amount_unit).alias("unit"),
+            F.col(feed.code).alias("tx_codigo"),
         )
         for feed, rows in originals.items()
     )

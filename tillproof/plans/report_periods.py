@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillproof.functions.measures import named, totals
+from tillproof.functions.measures import named, text_literal, totals
 from tillproof.functions.money import TOTAL
 from tillproof.operators.layouts import Layout, stack
 
@@ -70,20 +70,24 @@ def periods(week: int) -> tuple[Period, ...]:
     )
 
 
-def verdicts(cells: DataFrame, week: int, blank_is_zero: bool = False) -> DataFrame:
+def verdicts(
+    cells: DataFrame, week: int, blank_is_zero: bool = False, rules: Sequence[Period] = ()
+) -> DataFrame:
     """For each column and each period in its header: is the count right, and the last week?
 
     A period of N weeks must have N populated cells, and the N-th in sheet order must lie in the
     period's last week. Blank and text cells count as populated unless ``blank_is_zero``.
+    ``rules`` takes the place of the usual :func:`periods`.
     """
     checked = cells.where(f"contains(measure_name, '{CHECKED_MARKER}')")
-    return _judged_columns(checked, week, blank_is_zero).where("token IS NOT NULL")
+    judged = _judged_columns(checked, week, blank_is_zero, rules or periods(week))
+    return judged.where("token IS NOT NULL")
 
 
 def file_status(cells: DataFrame, week: int) -> DataFrame:
     """Per file: checks made and failed, and columns that match no period or several."""
     return (
-        _judged_columns(cells, week, blank_is_zero=False)
+        _judged_columns(cells, week, blank_is_zero=False, rules=periods(week))
         .groupBy(*_COLUMN)
         .agg(*named(checks="count(token)", failed_checks=f"count_if({_FAILED})"))
         .groupBy("file_path")
@@ -156,9 +160,11 @@ def rolling_sales(settlements: DataFrame, year: int, week: int) -> DataFrame:
     )
 
 
-def _judged_columns(cells: DataFrame, week: int, blank_is_zero: bool) -> DataFrame:
+def _judged_columns(
+    cells: DataFrame, week: int, blank_is_zero: bool, rules: Sequence[Period]
+) -> DataFrame:
     """The verdicts, and one row with a null token for each column that has none."""
-    rules, populated = periods(week), _populated(blank_is_zero)
+    populated = _populated(blank_is_zero)
     position = f"row_number() OVER (PARTITION BY {', '.join(_COLUMN)} ORDER BY row_no)"
     # No rule looks beyond its own length, and Spark applies this limit before the shuffle, so a
     # column of any height contributes a short list of weeks.
@@ -199,7 +205,8 @@ def _populated(blank_is_zero: bool) -> str:
 
 def _periods_in_header(rules: Sequence[Period]) -> str:
     structs = ", ".join(
-        f"struct('{rule.token}' AS token, {rule.weeks} AS weeks, {rule.weeks_back} AS weeks_back)"
+        f"""struct({text_literal(rule.token)} AS token,
+                   {rule.weeks:d} AS weeks, {rule.weeks_back:d} AS weeks_back)"""
         for rule in rules
     )
     is_named = f"contains(measure_name, '{CHECKED_MARKER}') AND contains(measure_name, rule.token)"

@@ -11,8 +11,8 @@ from tillproof.functions.money import INDEXED, TAX_FACTOR, TOTAL
 from tillproof.operators.joins import splittable_join
 from tillproof.operators.layouts import stack
 from tillproof.operators.sequences import SO_FAR, running_total
-from tillproof.plans.fee_charges import IS_SALE, SETTLEMENT_DAY, UNKNOWN_MCC, UNKNOWN_ORIGIN
-from tillproof.sources.schemas import SETTLEMENTS
+from tillproof.plans.fee_charges import IS_SALE, UNKNOWN_MCC, UNKNOWN_ORIGIN
+from tillproof.sources.schemas import SETTLEMENT_DAY, SETTLEMENTS
 
 ACCEPTED = "accepted"
 

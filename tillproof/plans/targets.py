@@ -11,6 +11,7 @@ from tillproof.functions.dates import local_time, month_bounds, month_label
 from tillproof.functions.measures import named, totals
 from tillproof.functions.money import TOTAL
 from tillproof.operators.joins import splittable_join
+from tillproof.operators.key_ranges import near_keys
 from tillproof.operators.layouts import Layout
 
 # Transaction types that give money back and so are not expected to earn a margin.
@@ -114,15 +115,14 @@ def invalid_targets(
     as_of: date,
     excluded_types: Collection[str] = EXCLUDED_TYPES,
     merchants: Collection[str] | None = None,
+    lowest_valid: Decimal = LOWEST_VALID_TARGET,
 ) -> DataFrame:
     """The merchant-days of a month with a missing or too low target."""
     start, end = map(local_time, month_bounds(month, as_of))
     moment = F.col("transaction_date")
     in_month = settlements.where((moment >= start) & (moment < end))
     checked = checked_transactions(in_month, excluded_types, merchants)
-    # Ids are issued roughly in order, so their range lets the scan skip most other months' targets.
-    first_id, last_id = checked.selectExpr("min(id)", "max(id)").first()
-    paired = with_targets(checked, targets.where(F.col("id").between(first_id, last_id)))
+    paired = with_targets(checked, near_keys(targets, checked, "id"), lowest_valid)
     return with_violation(daily_faults(paired)).selectExpr(*VIOLATIONS)
 
 

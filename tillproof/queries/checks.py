@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions.dates import month_title
-from tillproof.jobs import alerts, daily_checks, repairs
+from tillproof.jobs import alerts, configured, daily_checks, repairs
+from tillproof.jobs.audit_settings import AuditSettings
 from tillproof.plans import classification, reconciliation, spellings, targets
 from tillproof.plans.cost_feeds import read_feeds
 from tillproof.plans.reconciliation import RECONCILED_FEEDS
 from tillproof.queries.settings import (
     CHECK_RUN_DATE,
     CLOSED_MONTH,
+    FEE_RUN_DATE,
     MERCHANTS_UNDER_REVIEW,
+    REVISED_TERMS,
     START_DATE,
 )
 from tillproof.sources.scratch import work_folder
@@ -117,3 +120,10 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.label_variants(
         {table: tables.read(table).select(*columns) for table, columns in labels.items()}
     )
+
+
+def configured_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the audits and the cost consolidation from a settings file, and total what each finds."""
+    settings = AuditSettings.from_json(REVISED_TERMS.read_text(encoding="utf-8"))
+    tables, output = Tables(spark, data_dir), work_folder(spark, "audits")
+    return configured.run_audits(tables, settings, output, FEE_RUN_DATE, CHECK_RUN_DATE)

@@ -1,5 +1,7 @@
 """What the card brands charge: daily totals, the consolidated table, the ledger and its reports."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.jobs import costs as cost_jobs
@@ -80,5 +82,27 @@ def late_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_ledger.lateness_profile(_ledger(spark, data_dir))
 
 
+def cost_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the costs twice under one catalog name, and show what another session sees there."""
+    tables, path = Tables(spark, data_dir), work_folder(spark, "costs")
+    view, seen = f"default.costs_{uuid.uuid4().hex}", work_folder(spark, "seen")
+    reader = spark.newSession()
+    try:
+        for number, cutoff in enumerate([RUNNING_MONTH, None], start=1):
+            cost_jobs.refresh_costs(tables, path, START_DATE, loaded_before=cutoff, view=view)
+            rows = reader.sql(f"SELECT {number} AS refresh_no, * FROM {view}")
+            rows.write.mode("append").parquet(seen)
+    finally:
+        # The view would outlast the work folder that it shows.
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
+    return spark.read.parquet(seen)
+
+
+def cost_centre_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book each month's brand costs to cost centres, sharing out those that name no merchant."""
+    path = work_folder(spark, "bookings")
+    return cost_jobs.book_cost_centres(Tables(spark, data_dir), path).read()
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_ledger.ledger(read_feeds(Tables(spark, data_dir)))

@@ -22,13 +22,13 @@ def fee_repaired_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_applied_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, sales and net commission for each set of charged fee terms."""
-    return fee_charges.fee_groups(load_charges(Tables(spark, data_dir)))
+    return fee_charges.fee_groups(load_charges(Tables(spark, data_dir), "left"))
 
 
 def fee_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charged fee beside the contracted rate in force on its transaction day."""
-    rates = load_rates(Tables(spark, data_dir))
-    return fee_audit.compare_fees(fee_applied_groups(spark, data_dir), rates)
+    tables = Tables(spark, data_dir)
+    return fee_audit.compare_fees(_groups_with_facts(tables), load_rates(tables))
 
 
 def fee_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +108,14 @@ def fee_error_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_mismatch_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of attribute values under which wrong fees concentrate."""
-    groups, rates = fee_applied_groups(spark, data_dir), load_rates(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    groups, rates = _groups_with_facts(tables), load_rates(tables)
     return fee_findings.mismatch_hotspots(fee_audit.compare_folded(groups, rates))
 
 
 def applied_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the fee actually charged for each rate key changed."""
-    return fee_findings.prevailing_fee_changes(fee_applied_groups(spark, data_dir))
+    return fee_findings.prevailing_fee_changes(_groups_with_facts(Tables(spark, data_dir)))
 
 
 def missing_rate_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +130,16 @@ def rate_proposal_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return fee_findings.reprice(load_charges(tables), proposed_rates(tables.read("landing_files")))
 
 
+def settlement_fee_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post a credit or debit per wrongly charged settlement, and hold unclear ones for review."""
+    tables, output = Tables(spark, data_dir), work_folder(spark, "corrections")
+    return fee_jobs.post_corrections(tables, load_rates(tables), output)
+
+
+def _groups_with_facts(tables: Tables) -> DataFrame:
+    return fee_charges.fee_groups(load_charges(tables))
+
+
 def _errors_to_add_up(tables: Tables) -> DataFrame:
     return fee_audit.discrepancies(load_charges(tables), load_rates(tables), folded=True)
 

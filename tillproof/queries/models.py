@@ -38,7 +38,7 @@ def merchant_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants in five segments by ticket size, card product, channel and origin."""
-    charged = load_charges(Tables(spark, data_dir))
+    charged = load_charges(Tables(spark, data_dir), "left")
     return merchant_clusters.assign_clusters(merchant_clusters.payment_profiles(charged))
 
 

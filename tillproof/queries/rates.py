@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.jobs import rate_cards as rate_jobs
 from tillproof.plans import rate_cards, rate_uploads
+from tillproof.queries.settings import FEE_RUN_DATE
 from tillproof.sources.scratch import work_folder
 from tillproof.sources.tables import Tables
 
@@ -52,3 +53,10 @@ def rate_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records of all valid uploads into one table, and quarantine the rest."""
     files = Tables(spark, data_dir).read("landing_files")
     return rate_jobs.ingest_uploads(files, work_folder(spark, "uploads")).read().drop("modified_at")
+
+
+def rate_card_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the next rate card: the newest proposals, and the current rates cut back for them."""
+    files, output = Tables(spark, data_dir).read("landing_files"), work_folder(spark, "release")
+    current = rate_card_current(spark, data_dir)
+    return rate_jobs.release_card(current, files, f"{output}/rates", output, FEE_RUN_DATE)

@@ -1,9 +1,14 @@
 """The dates and merchant lists of the June 2025 audit cycle."""
 
 from datetime import date
+from pathlib import Path
 
-# Costs and reconciliations cover transactions from this day on.
-START_DATE = date(2025, 1, 1)
+from tillproof.plans import cost_feeds
+
+START_DATE = cost_feeds.START_DATE
+
+# A settings file with other thresholds, issuers, tax, sources and periods than the usual ones.
+REVISED_TERMS = Path(__file__).with_name("revised_terms.json")
 
 FEE_RUN_DATE = date(2025, 6, 24)
 CHECK_RUN_DATE = date(2025, 6, 20)

@@ -3,6 +3,9 @@
 Sending them on, by mail or otherwise, is left to whatever watches the outbox.
 """
 
+import hashlib
+import json
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -11,15 +14,31 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.sources.csv_files import read_spreadsheet_csv, write_spreadsheet_csv
+from tillproof.sources.filesystem import Folder, draft_name
 from tillproof.sources.publishing import Publication
 
 
+def settings_tag(settings: Mapping[str, object]) -> str:
+    """A short name that is the same for the same JSON values."""
+    return hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:10]
+
+
+def topic_for(topic: str, settings: Mapping[str, object], usual: Mapping[str, object]) -> str:
+    """A run with other than the usual settings has a topic of its own, and supersedes no other."""
+    return topic if settings == usual else f"{topic}-{settings_tag(settings)}"
+
+
 class Bulletin:
-    """What one job has to say for one run date. Publishing again supersedes that date alone."""
+    """What one job has to say for one run date, in ``<outbox>/<topic>/<run date>``.
+
+    That folder holds one set of files, under names that never vary. Publishing again moves it to
+    ``<outbox>/<topic>/_superseded`` and puts a complete new one in its place.
+    """
 
     def __init__(self, spark: SparkSession, outbox: str, topic: str, run_date: date):
         self._spark, self._topic, self._run_date = spark, topic, run_date
-        self._publication = Publication(spark, f"{outbox}/{topic}/{run_date.isoformat()}")
+        self._dates = Folder(spark, f"{outbox}/{topic}")
+        self._publication = Publication(spark, f"{self._dates.path}/{run_date}")
 
     @property
     def contents(self) -> dict:
@@ -28,23 +47,22 @@ class Bulletin:
 
     def publish(self, title: str, attachments: Mapping[str, DataFrame], **facts: object) -> None:
         """Write the attachments, keeping their row order, and then announce them all at once."""
-        folder, written, writes = self._publication.new_data_folder(), {}, []
+        draft, day, written, writes = draft_name(), self._run_date.isoformat(), {}, []
         with ThreadPoolExecutor() as pool:
             for name, rows in attachments.items():
-                path = f"{folder}/{self._topic}_{name}_{self._run_date:%Y%m%d}.csv"
+                path = f"{self._topic}_{name}_{self._run_date:%Y%m%d}.csv"
                 written[name] = {"path": path, "layout": dict(rows.dtypes)}
                 write = inheritable_thread_target(self._spark)(write_spreadsheet_csv)
-                writes.append(pool.submit(write, rows, f"{self._publication.path}/{path}"))
+                writes.append(pool.submit(write, rows, f"{self._dates.path}/{draft}/{path}"))
         for finished in writes:
             finished.result()
-        self._publication.publish(
-            {
-                "title": title,
-                "run_date": self._run_date.isoformat(),
-                "facts": facts,
-                "attachments": written,
-            }
+        Publication(self._spark, f"{self._dates.path}/{draft}").publish(
+            {"title": title, "run_date": day, "facts": facts, "attachments": written}
         )
+        if self._dates.holds(day):
+            self._dates.rename(day, f"_superseded/{day}-{uuid.uuid4().hex}")
+        self._dates.rename(draft, day)
+        self._publication = Publication(self._spark, self._publication.path)
 
     def attachment_path(self, name: str) -> str:
         return f"{self._publication.path}/{self.contents['attachments'][name]['path']}"

@@ -3,11 +3,12 @@
 import posixpath
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.operators.layouts import Layout, ddl
-from tillproof.sources.filesystem import Folder, escape_glob
+from tillproof.sources.filesystem import Folder, draft_name, escape_glob, is_hidden
+from tillproof.sources.scratch import work_folder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -16,22 +17,32 @@ _PART_FILE = re.compile(r"/part-[0-9]{5,}-[^/]*$")
 # One field: an optional quoted part, then anything up to a comma or a line end. The quantifiers
 # are possessive, so matching takes linear time and constant stack on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def read_newest_csv(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+def read_newest_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The latest modified ``.csv`` under a folder, with its header, every field as text.
 
-    A ``.csv`` folder of part files, as Spark writes it, counts as one file. Set ``multi_line`` if
-    quoted fields may hold line breaks; Spark then cannot split a file between tasks.
+    Quoted fields may hold line breaks, so a file cannot be split between tasks. A ``.csv`` folder
+    of part files, as :func:`publish_csv` writes it, counts as one file and is read in parallel.
     """
-    newest = _newest_csv(Folder(spark, folder))
-    path = escape_glob(newest)
+    readable = newest = _newest_csv(Folder(spark, folder))
+    # Spark's CSV reader skips some names, and takes others for patterns however they are escaped.
+    if is_hidden(posixpath.basename(newest)) or escape_glob(newest) != newest:
+        readable = Folder(spark, work_folder(spark, "csv")).copy_in(newest, "copy.csv")
+    path = escape_glob(readable)
     # The CSV reader would replace undecodable bytes, and the keys with them would match nothing.
     if not spark.read.text(path).where("NOT is_valid_utf8(value)").isEmpty():
         raise ValueError(f"{newest} is not UTF-8")
     # With a null marker that never occurs, a blank field is null and "" stays empty text.
-    reader = spark.read.options(header=True, escape='"', nullValue="\0", multiLine=multi_line)
-    return reader.csv(path)
+    return spark.read.csv(path, header=True, escape='"', nullValue="\0", multiLine=True)
+
+
+def publish_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Add a ``.csv`` folder that :func:`read_newest_csv` sees complete or not at all."""
+    target, draft = Folder(rows.sparkSession, folder), draft_name()
+    _writer(rows).csv(f"{target.path}/{draft}")
+    target.rename(draft, name)
 
 
 def write_spreadsheet_csv(rows: DataFrame, path: str) -> None:
@@ -40,15 +51,7 @@ def write_spreadsheet_csv(rows: DataFrame, path: str) -> None:
     The mark makes spreadsheet programs read accents correctly. No rows give one header-only file.
     """
     first = rows.columns[0]
-    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(
-        header=True,
-        escape='"',
-        emptyValue="",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=1_000_000,
-    ).csv(path)
+    _writer(rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)).csv(path, emptyValue="")
 
 
 def read_spreadsheet_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -64,8 +67,13 @@ def split_records(text: str) -> Column:
     uploads that each have a header of their own are taken apart with expressions instead.
     """
     body = f"substr({text}, CASE WHEN startswith({text}, '{BYTE_ORDER_MARK}') THEN 2 ELSE 1 END)"
-    record = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-    return F.expr(f"array_remove(regexp_extract_all({body}, r'{record}', 1), '')")
+    return F.expr(f"array_remove(regexp_extract_all({body}, r'{_RECORD}', 1), '')")
+
+
+def first_record(text: str) -> Column:
+    """The first of :func:`split_records`, or null, without taking the rest of the text apart."""
+    pattern = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}"
+    return F.expr(f"nullif(regexp_extract({text}, r'{pattern}', 1), '')")
 
 
 def split_fields(record: str) -> Column:
@@ -79,12 +87,21 @@ def split_fields(record: str) -> Column:
     )
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(
+        header=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=1_000_000,
+    )
+
+
 def _newest_csv(folder: Folder) -> str:
     """Spark's own listing omits empty and hidden files, and so could pick a stale one."""
-    files = ((-modified, _PART_FILE.sub("", path)) for path, modified in folder.walk())
+    files = ((-file.modified, _PART_FILE.sub("", file.path)) for file in folder.walk())
     _, newest = min((file for file in files if file[1].lower().endswith(".csv")), default=(0, None))
     if newest is None:
         raise FileNotFoundError(f"there is no CSV file under {folder.path}")
-    if posixpath.basename(newest).startswith(("_", ".")):
-        raise ValueError(f"{newest} is the newest CSV, but Spark treats its name as hidden")
     return newest

@@ -4,17 +4,27 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """A file's full ``path``, its ``name`` below the listed folder, milliseconds and bytes."""
+
+    path: str
+    name: str
+    modified: int
+    size: int
+
+
 class Folder:
     """A folder addressed by a Hadoop path or URI. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
+        self._jvm, self._root = spark._jvm, self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
@@ -27,15 +37,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
-    def walk(self) -> Iterator[tuple[str, int]]:
-        """The path and modification time of every file, at any depth. Meant for small folders."""
-        pending = [self._root] if self._fs.exists(self._root) else []
+    def walk(self) -> Iterator[ListedFile]:
+        """Every file, at any depth and whatever its name or size."""
+        pending = [(self._root, "")] if self._fs.exists(self._root) else []
         while pending:
-            for status in self._fs.listStatus(pending.pop()):
+            folder, prefix = pending.pop()
+            for status in self._fs.listStatus(folder):
+                path = status.getPath().toString()
+                name = prefix + path.rpartition("/")[2]
                 if status.isDirectory():
-                    pending.append(status.getPath())
+                    pending.append((status.getPath(), f"{name}/"))
                 else:
-                    yield status.getPath().toString(), status.getModificationTime()
+                    yield ListedFile(path, name, status.getModificationTime(), status.getLen())
+
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
@@ -45,7 +61,7 @@ class Folder:
         """Whether there is anything but the hidden entries that Spark's readers skip."""
         entries = self._fs.listStatusIterator(self._root)
         while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
+            if not is_hidden(entries.next().getPath().getName()):
                 return True
         return False
 
@@ -58,27 +74,56 @@ class Folder:
 
     def create_json(self, name: str, document: dict) -> None:
         """Write a new file that appears whole or not at all; fail if the name is taken."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = draft_name()
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(json.dumps(document, ensure_ascii=False, indent=1).encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
-
-    def new_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when this application exits."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._child(name)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder within this one; fail rather than replace anything."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
+
+    def copy_in(self, path: str, name: str) -> str:
+        """Copy a file or folder from anywhere into this one, and return the path of the copy."""
+        source, settings = self._hadoop_path(path), self._fs.getConf()
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            source.getFileSystem(settings), source, self._fs, self._child(name), False, settings
+        )
         return f"{self.path}/{name}"
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that is removed when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
+
+
+def draft_name() -> str:
+    """An unused name that readers skip, for something that is still being written."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip this name, or one of the folders in it."""
+    return any(re.match(r"\.|_[^=]*$|_(common_)?metadata", part) for part in name.split("/"))
+
+
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path in Spark's file readers."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

@@ -1,19 +1,57 @@
 """Folders of files as DataFrames."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillproof.operators.layouts import stack
+from tillproof.sources.filesystem import Folder, escape_glob, is_hidden
+from tillproof.sources.scratch import work_folder
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_UPLOAD_SUFFIXES = (".csv", ".xlsx")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``modified_at`` (UTC) and ``content`` of the files, at any depth.
+
+    No CSV file or workbook is left out. The few that Spark's own listing skips are looked for
+    separately, and read from copies under names that it accepts.
+    """
+    inbox = Folder(spark, folder)
+    skipped = [
+        file
+        for file in inbox.walk()
+        if file.path.lower().endswith(_UPLOAD_SUFFIXES) and (not file.size or is_hidden(file.name))
+    ]
+    visible = read_visible_files(spark.read, folder)
+    if not skipped:
+        return visible
+    copies = Folder(spark, work_folder(spark, "uploads"))
+    for number, file in enumerate(skipped):
+        copies.copy_in(file.path, str(number))
+    listed = spark.createDataFrame(
+        [
+            (str(number), file.path, datetime(1970, 1, 1) + timedelta(milliseconds=file.modified))
+            for number, file in enumerate(skipped)
+        ],
+        "copy string, file_path string, modified_at timestamp_ntz",
+    )
+    contents = read_visible_files(spark.read, copies.path).selectExpr(
+        "substring_index(file_path, '/', -1) AS copy", "content"
+    )
+    found = listed.join(contents, "copy", "left").drop("copy")
+    return stack(visible, found.withColumn("content", F.expr("coalesce(content, X'')")))
 
 
-def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_path``, ``modified_at`` (UTC) and ``content`` of every file, at any depth.
+def read_visible_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """As :func:`read_folder`, and for streams too, but only the files that Spark lists itself.
 
-    Contents are read only if they are selected. Like every Spark file source, this skips empty
-    files and names that start with ``_`` or ``.``.
+    It skips empty files and names that start with ``_`` or ``.``.
     """
-    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    files = reader.load(escape_glob(folder), "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return files.selectExpr(
         "path AS file_path",
         "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"

@@ -7,6 +7,7 @@ Published files are never changed or removed.
 """
 
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +20,8 @@ class Publication:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self.path = spark, str(path).rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/manifests")
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
-        self.manifest = self._manifests.read_json(published[-1]) if published else {}
+        self.version = self._newest_version()
+        self.manifest = self._manifests.read_json(_file_name(self.version)) if self.version else {}
 
     def new_data_folder(self) -> str:
         """An unused name, relative to the path, for the files of the next version."""
@@ -34,5 +34,20 @@ class Publication:
 
     def publish(self, manifest: dict) -> None:
         """Put ``manifest`` in force. Fails if another writer has published in the meantime."""
-        self._manifests.create_json(f"{self.version + 1:010d}.json", manifest)
+        self._manifests.create_json(_file_name(self.version + 1), manifest)
         self.version, self.manifest = self.version + 1, manifest
+
+    def _newest_version(self) -> int:
+        """Versions are consecutive, so a few probes find the last without listing them all."""
+
+        def is_unpublished(version: int) -> bool:
+            return not self._manifests.holds(_file_name(version))
+
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unpublished) - 1
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"

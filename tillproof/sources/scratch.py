@@ -3,33 +3,57 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.sources.filesystem import Folder
+from tillproof.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).new_temporary(f"tillproof-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a work folder and return them as read from there.
 
-    Unlike a cache this cuts the lineage, and it tells the optimizer the true size of the rows.
+    Unlike a cache this cuts the lineage, and it tells the optimizer the true size of the rows. A
+    loop passes its previous result as ``replacing``, which is then released.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark, purpose)
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    if replacing is not None:
+        release(replacing)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of a result of :func:`materialize`. Any other DataFrame is left alone."""
+    if folder := _folder_of.pop(stored, None):
+        folder.remove()
+
+
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Remove the work folders that a block makes as soon as it ends."""
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -40,3 +64,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    folder = TemporaryFolder(spark, shared, f"tillproof-{purpose}")
+    _made_in_block.get([]).append(folder)
+    return folder

@@ -1,18 +1,22 @@
 """Parquet result tables whose every change is all or nothing."""
 
-from collections.abc import Callable, Collection, Sequence
-from contextlib import nullcontext
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillproof.operators.joins import splittable_join
+from tillproof.operators.key_ranges import near_keys
 from tillproof.operators.layouts import Layout, conform, ddl, no_rows, stack
-from tillproof.sources.filesystem import Folder
+from tillproof.sources.filesystem import Folder, escape_glob
 from tillproof.sources.publishing import Publication
-from tillproof.sources.scratch import cached
+from tillproof.sources.scratch import cached, materialize, short_lived_folders
 
+FOLD_EVERY = 8
 _PART = "part"
 
 
@@ -36,7 +40,7 @@ class StoredTable:
     ):
         self._spark = spark
         self._publication = Publication(spark, path)
-        self._partition = self._publication.manifest.get("partition", partition)
+        self.partition = self._publication.manifest.get("partition", partition)
         self.layout = layout or self._publication.manifest.get("layout")
         if not self.layout:
             raise FileNotFoundError(f"no table has been published at {path}")
@@ -57,15 +61,27 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions. Later writes don't change them."""
-        paths = [
-            f"{self._publication.path}/{folder}"
-            for label, folders in self.folders.items()
-            if partitions is None or label in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return no_rows(self._spark, self.layout)
-        return self._spark.read.schema(ddl(self.layout)).parquet(*paths)
+        return self._read_folders(self._in_force(partitions))
+
+    def read_labelled(self, name: str) -> DataFrame:
+        """The rows with their label as a partition column ``name``, whose filters prune files."""
+        by_write, layout = defaultdict(list), self.layout | {_PART: "string"}
+        for path in map(self._path, self._in_force()):
+            by_write[posixpath.dirname(path)].append(path)
+        writes = (
+            self._spark.read.schema(ddl(layout)).option("basePath", write).parquet(*paths)
+            for write, paths in by_write.items()
+        )
+        return stack(no_rows(self._spark, layout), *writes).withColumnRenamed(_PART, name)
+
+    def expose(self, view: str) -> None:
+        """Show the table under a name in Spark's catalog, now and after every later change."""
+        if self.partition:
+            raise ValueError("only a table without partitions can be shown as a view")
+        self._point(view)
+        manifest = self._publication.manifest
+        if view not in (views := manifest.get("views", [])):
+            self._publication.publish(manifest | {"layout": self.layout, "views": [*views, view]})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions to which ``rows`` belong."""
@@ -86,27 +102,44 @@ class StoredTable:
         self._write(rows, partitions, marks)
 
     def append(self, rows: DataFrame, **marks: object) -> None:
-        """Add ``rows`` without touching any stored file."""
+        """Add ``rows``. Every :data:`FOLD_EVERY` appends to a partition are folded into one folder,
+        every so many of those into one, and so on, which keeps the number of folders logarithmic.
+        """
         self._write(rows, (), marks)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        cache: bool = True,
-        **marks: object,
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **marks: object
     ) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(their rows + changes)``.
-
-        The changes are read twice; turn ``cache`` off if they are a plain scan.
-        """
+        """Rewrite the partitions that ``changes`` touches as ``combine(their rows + changes)``."""
         if not self.folders:
             self.append(combine(changes), **marks)
             return
-        with cached(changes) if cache else nullcontext():
+        with cached(changes):
             touched = self.partitions_of(changes)
             self._write(combine(stack(self.read(touched), changes)), touched, marks)
 
+    def merge_by_key(
+        self, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """As :meth:`merge`, for a large table with one row per non-null ``key``.
+
+        Only the stored rows of the changed keys are combined anew. A partition is rewritten only if
+        one of its rows comes out differently; new keys and repeated deliveries rewrite nothing.
+        """
+        if not self.folders:
+            self.append(combine(changes))
+            return
+        with short_lived_folders():
+            nearby = near_keys(self.read_near(changes), changes, key)
+            stored = splittable_join(nearby, changes.select(key).distinct(), key, "left_semi")
+            stored = materialize(stored, "stored")
+            winners = conform(combine(stack(stored, changes)), self.layout)
+            news = materialize(winners.subtract(stored), "news")
+            outdated = stored.join(news, key, "left_semi")
+            rewritten = self.partitions_of(outdated)
+            kept = self.read(rewritten).join(outdated, key, "left_anti")
+            self._write(stack(kept, news), rewritten, {})
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], **marks: object) -> None:
         """Insert ``changes``, one row per key, in place of the stored rows with those keys."""
 
@@ -124,36 +157,72 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions that this one doesn't use, for a retention policy."""
-        in_force = {folder for folders in self.folders.values() for folder in folders}
-        unused = []
+        in_force, unused = set(self._in_force()), []
         for write in self._publication.past_data_folders():
             parts = set(self._partition_folders(write).values())
             if parts & in_force:
                 unused += sorted(parts - in_force)
             elif write not in in_force:
                 unused.append(write)
-        return [f"{self._publication.path}/{folder}" for folder in unused]
+        return list(map(self._path, unused))
+
+    def _in_force(self, partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            folder
+            for label, folders in self.folders.items()
+            if partitions is None or label in partitions
+            for folder in folders
+        ]
+
+    def _path(self, folder: str) -> str:
+        return f"{self._publication.path}/{folder}"
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := list(map(self._path, folders))):
+            return no_rows(self._spark, self.layout)
+        return self._spark.read.schema(ddl(self.layout)).parquet(*paths)
+
+    def _point(self, view: str) -> None:
+        """The view names the folders in force, so its readers need none of this library."""
+        if folders := self._in_force():
+            root = escape_glob(unquote(Folder(self._spark, self._publication.path).uri()))
+            pattern = f"{root}/{{{','.join(map(escape_glob, folders))}}}".replace("`", "``")
+            select = f"{', '.join(f'`{name}`' for name in self.layout)} FROM parquet.`{pattern}`"
+        else:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.layout.items())
+            select = f"{', '.join(nulls)} LIMIT 0"
+        # Replacing a view drops it first, while altering it leaves no moment without one.
+        verb = "ALTER" if self._spark.catalog.tableExists(view) else "CREATE"
+        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in view.split("."))
+        self._spark.sql(f"{verb} VIEW {quoted} AS SELECT {select}")
 
     def _label(self) -> str:
-        return f"coalesce(CAST({self._partition or 'NULL'} AS string), 'none') AS {_PART}"
+        return f"coalesce(CAST({self.partition or 'NULL'} AS string), 'none') AS {_PART}"
 
     def _write(self, rows: DataFrame, dropped: Collection[str], marks: dict) -> None:
+        manifest = self._publication.manifest
         folders = {label: kept for label, kept in self.folders.items() if label not in dropped}
-        for label, folder in self._write_files(conform(rows, self.layout)).items():
+        appends = {label: manifest.get("appends", {}).get(label, 0) for label in folders}
+        written = self._write_files(conform(rows, self.layout))
+        for label, folder in written.items():
             folders[label] = [*folders.get(label, []), folder]
+            appends[label] = appends.get(label, 0) + 1
+        due = {label: count for label in written if (count := _foldable(appends[label])) > 1}
+        if due:
+            recent = (folder for label, count in due.items() for folder in folders[label][-count:])
+            for label, folded in self._write_files(self._read_folders(recent)).items():
+                folders[label][-due[label] :] = [folded]
+        changed = {"marks": self.marks | marks, "folders": folders, "appends": appends}
         self._publication.publish(
-            {
-                "layout": self.layout,
-                "partition": self._partition,
-                "marks": self.marks | marks,
-                "folders": folders,
-            }
+            manifest | {"layout": self.layout, "partition": self.partition} | changed
         )
+        for view in manifest.get("views", []):
+            self._point(view)
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         folder = self._publication.new_data_folder()
-        path = f"{self._publication.path}/{folder}"
-        if not self._partition:
+        path = self._path(folder)
+        if not self.partition:
             rows.write.parquet(path)
             return {"none": folder}
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -164,11 +233,16 @@ class StoredTable:
     def _partition_folders(self, folder: str) -> dict[str, str]:
         return {
             unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
-            for name in Folder(self._spark, f"{self._publication.path}/{folder}").names()
+            for name in Folder(self._spark, self._path(folder)).names()
             if name.startswith(f"{_PART}=")
         }
 
 
+def _foldable(appends: int) -> int:
+    """How many of a partition's last folders become one after so many appends, like a carry."""
+    return 1 if appends % FOLD_EVERY else FOLD_EVERY - 1 + _foldable(appends // FOLD_EVERY)
+
+
 @dataclass(frozen=True)
 class IdBuckets:
     """Partitions for a table keyed by a number: blocks of ``width`` ids dealt out to ``count``.
@@ -180,6 +254,10 @@ class IdBuckets:
     width: int = 1 << 18
     count: int = 1024
 
+    def __post_init__(self):
+        if min(self.width, self.count) < 1:
+            raise ValueError("the width and count of id buckets must be positive")
+
     def of(self, column: str) -> str:
         """The partition expression for :class:`StoredTable`."""
         return f"pmod({column} div {self.width:d}, {self.count:d})"

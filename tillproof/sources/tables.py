@@ -1,18 +1,28 @@
 """Where the input tables are, and how to read them in batch or as a stream."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillproof.operators.layouts import Layout, conform, ddl, require_columns
 from tillproof.sources.filesystem import Folder, escape_glob
-from tillproof.sources.folders import read_folder
-from tillproof.sources.schemas import INPUT_TABLES
+from tillproof.sources.folders import read_folder, read_visible_files
+from tillproof.sources.schemas import (
+    INPUT_TABLES,
+    SETTLEMENT_DAY,
+    SETTLEMENT_PARTITION,
+    SETTLEMENTS,
+)
 from tillproof.sources.stored_tables import StoredTable
 from tillproof.sources.warehouse import Warehouse
 
+_DAY = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -43,20 +53,29 @@ class Tables:
             raise ValueError("no warehouse connection was given")
         return self.warehouse
 
-    def read(self, name: str, optional: Layout | None = None) -> DataFrame:
-        """The table in its declared schema, and those of the ``optional`` columns that it has."""
-        match self.location(name).split(":", 1):
-            case ["table", table]:
-                rows = self.spark.table(table)
-            case ["warehouse", table]:
-                rows = self.database().read(table, INPUT_TABLES[name])
-            case ["stored", path]:
-                rows = StoredTable(self.spark, path).read()
-            case ["files", path]:
-                rows = read_folder(self.spark.read, path)
-            case _:
-                rows = self.spark.read.parquet(self.location(name))
-        return _declared(rows, name, optional)
+    def read(self, name: str, layout: Layout | None = None) -> DataFrame:
+        """The table in its declared schema, or any table in the given ``layout``."""
+        return _declared(self._open(name, layout), name, layout)
+
+    def settlements_by_day(self) -> tuple[DataFrame, date | None]:
+        """The settlements with their ``settlement_day``, and the last day that has a partition.
+
+        Where the table is partitioned by that day, a filter on it opens no other day's files.
+        """
+        kind, _, path = self.location("settlements").partition(":")
+        rows, days = self._open("settlements"), []
+        table = StoredTable(self.spark, path) if kind == "stored" else None
+        if table and table.partition == SETTLEMENT_DAY:
+            rows, days = table.read_labelled("label"), table.folders
+            rows = rows.withColumn("settlement_day", F.expr("try_cast(label AS date)"))
+        elif "settlement_day" not in rows.columns:
+            rows = _declared(rows, "settlements")
+            rows = rows.withColumn("settlement_day", F.expr(SETTLEMENT_DAY))
+        elif kind not in ("table", "warehouse", "stored"):
+            folders = Folder(self.spark, self.location("settlements")).names()
+            days = [name.removeprefix("settlement_day=") for name in folders]
+        last_day = max(map(date.fromisoformat, filter(_DAY.fullmatch, days)), default=None)
+        return _declared(rows, "settlements", SETTLEMENTS | SETTLEMENT_PARTITION), last_day
 
     def stream(self, name: str) -> DataFrame:
         """The table's rows, present and future, as a stream in its declared schema."""
@@ -70,11 +89,24 @@ class Tables:
             case ["warehouse" | "stored", _]:
                 raise ValueError(f"{name} cannot be streamed from a table whose rows get replaced")
             case ["files", path]:
-                rows = read_folder(reader, path)
+                rows = read_visible_files(reader, path)
             case _:
                 rows = self._stream_parquet(reader, name)
         return _declared(rows, name)
 
+    def _open(self, name: str, layout: Layout | None = None) -> DataFrame:
+        match self.location(name).split(":", 1):
+            case ["table", table]:
+                return self.spark.table(table)
+            case ["warehouse", table]:
+                return self.database().read(table, layout or INPUT_TABLES[name])
+            case ["stored", path]:
+                return StoredTable(self.spark, path).read()
+            case ["files", path]:
+                return read_folder(self.spark, path)
+            case _:
+                return self.spark.read.parquet(self.location(name))
+
     def _stream_parquet(self, reader: DataStreamReader, name: str) -> DataFrame:
         path = self.location(name)
         folder = Folder(self.spark, path)
@@ -88,12 +120,12 @@ class Tables:
         return reader.parquet(path)
 
 
-def _declared(rows: DataFrame, name: str, optional: Layout | None = None) -> DataFrame:
+def _declared(rows: DataFrame, name: str, layout: Layout | None = None) -> DataFrame:
     """Check the stored columns, then give them their declared order and types.
 
     A reader that is simply handed the schema would turn a missing column into nulls, and an audit
     would then pass on nothing.
     """
-    require_columns(rows, INPUT_TABLES[name], name)
-    extra = {column: kind for column, kind in (optional or {}).items() if column in rows.columns}
-    return conform(rows, INPUT_TABLES[name] | extra)
+    layout = layout or INPUT_TABLES[name]
+    require_columns(rows, layout, name)
+    return conform(rows, layout)

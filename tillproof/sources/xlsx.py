@@ -4,7 +4,8 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, repeat
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -23,36 +24,40 @@ BLOCK_SCHEMA = pa.schema(
     }
 )
 
-Sheet = dict[int, dict[int, float | str]]
+Row = dict[int, float | str]
 
 
 def decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn ``(file_path, content)`` rows into blocks of consecutive sheet rows."""
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            try:
-                blocks = _blocks(_first_sheet(content.as_py()))
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damaged archives and XML fail in many ways; none may stop the other files.
-                blocks = [{"problem": f"{type(error).__name__}: {error}"}]
-            for block in blocks:
+            for block in _all_blocks_or_none(content.as_py()):
                 yield pa.RecordBatch.from_pylist([{"file_path": path, **block}], BLOCK_SCHEMA)
 
 
-def _blocks(sheet: Sheet) -> Iterator[dict]:
+def _all_blocks_or_none(content: bytes) -> Iterable[dict]:
+    """A sheet of several blocks is read to its end first, in case it is damaged, and then again."""
+    try:
+        blocks = _blocks(_first_sheet(content))
+        first, further = next(blocks), sum(1 for _ in blocks)
+    except Exception as error:
+        # Damaged archives and XML fail in many ways; none may stop the other files.
+        return [{"problem": f"{type(error).__name__}: {error}"}]
+    return _blocks(_first_sheet(content)) if further else [first]
+
+
+def _blocks(rows: Iterator[Row]) -> Iterator[dict]:
     """Rows of ``[year, week, *measures]``, in which anything but a number is None."""
-    measures = {column: name for column, name in _headers(sheet.get(1, {})).items() if column > 2}
-    columns, data_rows = [1, 2, *measures], range(2, max(sheet, default=1) + 1)
+    measures = {column: name for column, name in _headers(next(rows, {})).items() if column > 2}
+    columns = [1, 2, *measures]
     height = CELLS_PER_BLOCK // len(columns)
-    for start in range(0, max(len(data_rows), 1), height):
-        rows = (map(sheet.get(row, {}).get, columns) for row in data_rows[start : start + height])
-        grid = [[cell if isinstance(cell, float) else None for cell in row] for row in rows]
-        yield {"measures": list(measures.values()), "first_row_no": start + 1, "grid": grid}
+    numbers = ([c if isinstance(c, float) else None for c in map(row.get, columns)] for row in rows)
+    grids = batched(numbers, height)
+    for number, grid in enumerate(chain([next(grids, ())], grids)):
+        yield {"measures": [*measures.values()], "first_row_no": number * height + 1, "grid": grid}
 
 
-def _headers(row: dict[int, float | str]) -> dict[int, str]:
+def _headers(row: Row) -> dict[int, str]:
     """The non-blank headers by column; repeats are told apart by ``.1``, ``.2`` and so on."""
     texts = {
         column: cell if isinstance(cell, str) else repr(cell).removesuffix(".0")
@@ -70,8 +75,8 @@ def _headers(row: dict[int, float | str]) -> dict[int, str]:
     return headers
 
 
-def _first_sheet(content: bytes) -> Sheet:
-    """The non-blank cells of the sheet that the workbook lists first, by row and column."""
+def _first_sheet(content: bytes) -> Iterator[Row]:
+    """The non-blank cells of the sheet listed first, row by row up to the last that has any."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _links(archive, "")["officeDocument"]
         links = _links(archive, workbook)
@@ -79,16 +84,21 @@ def _first_sheet(content: bytes) -> Sheet:
         link_id = next(value for name, value in first.items() if name.endswith("}id"))
         shared = links.get("sharedStrings")
         strings = [_text(item) for item in _elements(archive, shared, "si")] if shared else []
-        sheet, row_no = {}, 0
+        row_no = rows_given = 0
         for row in _elements(archive, links[link_id], "row"):
-            row_no, column_no = int(row.get("r", row_no + 1)), 0
+            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
             for cell in row.iterfind("{*}c"):
                 column_no = _column_number(cell.get("r")) if cell.get("r") else column_no + 1
                 if row_no > MAX_ROWS or column_no > MAX_COLUMNS:
                     raise ValueError(f"cell {row_no}:{column_no} lies outside any sheet")
                 if (value := _value(cell, strings)) != "":
-                    sheet.setdefault(row_no, {})[column_no] = value
-        return sheet
+                    cells[column_no] = value
+            if cells:
+                if row_no <= rows_given:
+                    raise ValueError(f"row {row_no} comes after row {rows_given}")
+                yield from repeat({}, row_no - rows_given - 1)
+                yield cells
+                rows_given = row_no
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current from arriving files.
 
-Rows can be months late and must still count, so no job sets a watermark. State that is bounded by
-the calendar, such as totals per month or per window, lives in Spark's state store. State that grows
-with the rows lives in partitioned tables, of which a batch reads only the partitions it touches.
+Rows can be months late and must still count, so no job sets a watermark. Totals per month live in
+Spark's state store. All larger state lives in partitioned tables, of which a batch reads only the
+partitions it touches.
 """

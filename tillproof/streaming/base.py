@@ -1,18 +1,16 @@
 """What all stream jobs share: starting, resuming, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from threading import Lock
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillproof.operators.layouts import Layout
+from tillproof.sources.scratch import short_lived_folders
 from tillproof.sources.stored_tables import StoredTable
 from tillproof.sources.tables import Tables
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
-
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live together under ``output``.
@@ -28,7 +26,7 @@ class StreamJob(ABC):
         self.tables, self.output = tables, output
 
     @abstractmethod
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, tables: Tables) -> DataFrame:
         """The stream whose batches are passed to :meth:`apply`."""
 
     @abstractmethod
@@ -42,24 +40,14 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or else until all present files are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.arrivals()
+        return (
+            self.arrivals(self._sources())
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(short_lived_folders()(self.apply))
             .trigger(**trigger)
+            .start()
         )
-        if self.state_partitions is None:
-            return writer.start()
-        # A query copies the session's settings as it starts, and keeps this one for good.
-        settings = self.tables.spark.conf
-        with _STARTING:
-            usual = settings.get(_PARTITIONS)
-            settings.set(_PARTITIONS, self.state_partitions)
-            try:
-                return writer.start()
-            finally:
-                settings.set(_PARTITIONS, usual)
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, and return the result."""
@@ -69,6 +57,15 @@ class StreamJob(ABC):
     def table(self, name: str, layout: Layout, partition: str | None = None) -> StoredTable:
         return StoredTable(self.tables.spark, f"{self.output}/{name}", layout, partition)
 
+    def _sources(self) -> Tables:
+        """A stream takes its settings from the session that reads it, so it may need its own."""
+        if self.state_partitions is None:
+            return self.tables
+        shared = self.tables.spark
+        own = SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession())
+        own.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        return replace(self.tables, spark=own)
+
 
 def awaits(table: StoredTable, batch_id: int) -> bool:
     """Whether the table has yet to take in this batch, going by its ``batch`` mark."""

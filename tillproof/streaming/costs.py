@@ -1,18 +1,17 @@
 """Cost totals, reconciliation and burst detection on the arriving cost feeds."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.functions.measures import named, totals
+from tillproof.functions.measures import totals
 from tillproof.functions.money import TOTAL
 from tillproof.jobs.costs import RunningCostTable
+from tillproof.operators.key_ranges import near_keys
 from tillproof.operators.layouts import Layout
 from tillproof.plans import cost_consolidation, reconciliation
 from tillproof.plans.cost_feeds import REJECTIONS, stream_feeds
-from tillproof.sources.scratch import materialize
 from tillproof.sources.tables import Tables
 from tillproof.streaming.base import StreamJob, awaits
 
@@ -27,25 +26,24 @@ REJECTION_WINDOWS: Layout = {
 
 
 class CostConsolidationStream(StreamJob):
-    """Keeps the consolidated cost table current from the three feeds, against fixed settlements."""
+    """Keeps the consolidated cost table current from the three feeds, against fixed settlements.
+
+    A batch reads only the settlements around its own ids.
+    """
 
     def __init__(self, tables: Tables, output: str, since: date):
         super().__init__(tables, output)
         self.since = since
         self.costs = RunningCostTable(tables.spark, f"{output}/costs")
 
-    @cached_property
-    def terms(self) -> DataFrame:
-        """The settlements, reduced once for all batches."""
-        settlements = self.tables.read("settlements")
-        return materialize(cost_consolidation.settlement_terms(settlements), "terms")
-
-    def arrivals(self) -> DataFrame:
-        return cost_consolidation.cost_entries(stream_feeds(self.tables), self.since)
+    def arrivals(self, tables: Tables) -> DataFrame:
+        return cost_consolidation.cost_entries(stream_feeds(tables), self.since)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if awaits(self.costs, batch_id):
-            self.costs.add(cost_consolidation.exact_totals(batch, self.terms), batch=batch_id)
+            settlements = near_keys(self.tables.read("settlements"), batch, "id")
+            terms = cost_consolidation.settlement_terms(settlements)
+            self.costs.add(cost_consolidation.exact_totals(batch, terms), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.costs.costs()
@@ -66,9 +64,9 @@ class ReconciliationStream(StreamJob):
         layout = reconciliation.MONTHLY_COMPARISON | {"mismatch": "boolean"}
         self.status = self.table("status", layout)
 
-    def arrivals(self) -> DataFrame:
-        booked = self.tables.stream("consolidated")
-        originals = stream_feeds(self.tables, reconciliation.RECONCILED_FEEDS)
+    def arrivals(self, tables: Tables) -> DataFrame:
+        booked = tables.stream("consolidated")
+        originals = stream_feeds(tables, reconciliation.RECONCILED_FEEDS)
         months = reconciliation.monthly_comparison(booked, originals, self.since)
         return months.withColumn("mismatch", F.expr(reconciliation.IS_MISMATCH))
 
@@ -82,39 +80,41 @@ class ReconciliationStream(StreamJob):
 class RejectionBurstStream(StreamJob):
     """Counts each brand's rejections over an hour that slides by quarters, and flags bursts.
 
-    A burst is judged against the hour before. Each window of the state therefore spans both hours,
-    so that a late row also updates the flag of the hour after its own.
+    A burst is judged against the hour before. Each stored window therefore counts both hours, so
+    that a late row also updates the flag of the hour after its own. The counts add up, so a batch
+    rewrites only its own months and Spark keeps no state.
     """
 
-    output_mode = "update"
-    state_partitions = 8
-
     def __init__(self, tables: Tables, output: str, min_rejections: int = 10, growth: int = 5):
         super().__init__(tables, output)
         self.is_burst = f"rejections >= {min_rejections:d} AND rejections >= {growth:d} * earlier"
-        self.windows = self.table(
-            "windows", REJECTION_WINDOWS, "trunc(CAST(window_start AS date), 'month')"
-        )
+        month = "trunc(CAST(window_start AS date), 'month')"
+        self.windows = self.table("windows", REJECTION_WINDOWS | {"earlier": "bigint"}, month)
 
-    def arrivals(self) -> DataFrame:
-        rejections = self.tables.stream(REJECTIONS.table).selectExpr(
+    def arrivals(self, tables: Tables) -> DataFrame:
+        return tables.stream(REJECTIONS.table).selectExpr(
             REJECTIONS.brand, f"{REJECTIONS.time} AS moment", f"{REJECTIONS.total_cost} AS cost"
         )
-        return (
-            rejections.select("*", F.window("moment", "2 hours", "15 minutes"))
-            .selectExpr("*", "window.start + INTERVAL 1 HOUR AS window_start")
-            .groupBy(REJECTIONS.brand, "window_start", *named(window_end="window.end"))
-            .agg(
-                *named(rejections="count_if(moment >= window_start)"),
-                *named(earlier="count_if(moment < window_start)"),
-                *totals(TOTAL, total_cost="cost", where="moment >= window_start"),
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if awaits(self.windows, batch_id):
+            is_within = "moment >= window.start + INTERVAL 1 HOUR"
+            shares = batch.select("*", F.window("moment", "2 hours", "15 minutes")).selectExpr(
+                REJECTIONS.brand,
+                "window.start + INTERVAL 1 HOUR AS window_start",
+                "window.end AS window_end",
+                f"int({is_within}) AS rejections",
+                f"int(NOT {is_within}) AS earlier",
+                f"IF({is_within}, cost, 0) AS total_cost",
             )
-            .where("rejections > 0")
+            self.windows.merge(self._add_up(shares), self._add_up, batch=batch_id)
+
+    def _add_up(self, shares: DataFrame) -> DataFrame:
+        return (
+            shares.groupBy(REJECTIONS.brand, "window_start", "window_end")
+            .agg(*totals("bigint", "rejections", "earlier"), *totals(TOTAL, "total_cost"))
             .selectExpr("*", f"{self.is_burst} AS burst")
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, [REJECTIONS.brand, "window_start"])
-
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().where("rejections > 0").drop("earlier")

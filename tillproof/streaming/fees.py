@@ -1,7 +1,6 @@
 """Fee checks on arriving settlements and facts."""
 
 from datetime import date, timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tillproof.functions.money import MONEY, RATE, TOTAL
 from tillproof.operators.layouts import Layout, conform, stack
 from tillproof.operators.sequences import BEFORE
 from tillproof.plans import fee_audit, fee_charges, fee_summaries
-from tillproof.sources.scratch import cached, materialize
+from tillproof.sources.scratch import cached
 from tillproof.sources.stored_tables import ID_BUCKETS, IdBuckets
 from tillproof.sources.tables import Tables
 from tillproof.streaming.base import StreamJob, awaits
@@ -45,10 +44,11 @@ INCIDENTS: Layout = {
 
 
 class FeeAuditStream(StreamJob):
-    """Keeps each settlement day's error summary current, against fixed facts and rates.
+    """Keeps each settlement day's error summary current, against a fixed rate card.
 
-    A code counts once per fee group even if its rows arrive apart, so the wrongly charged rows, a
-    small share of all, are kept, and the days that a batch adds to are summarised from them anew.
+    A batch reads only the facts around its own codes and families. A code counts once per fee group
+    even if its rows arrive apart, so the wrongly charged rows, a small share of all, are kept, and
+    the days that a batch adds to are summarised from them anew.
     """
 
     def __init__(self, tables: Tables, output: str, rates: DataFrame):
@@ -57,16 +57,12 @@ class FeeAuditStream(StreamJob):
         self.wrong = self.table("wrong_charges", WRONG_CHARGES, "trunc(settlement_day, 'month')")
         self.summary = self.table("summary", DAILY_ERRORS)
 
-    @cached_property
-    def terms(self) -> DataFrame:
-        """The facts, repaired once for all batches."""
-        return materialize(fee_charges.fact_terms(self.tables.read("transaction_facts")), "terms")
-
-    def arrivals(self) -> DataFrame:
-        return self.tables.stream("settlements").where("settlement_date IS NOT NULL")
+    def arrivals(self, tables: Tables) -> DataFrame:
+        return tables.stream("settlements").where("settlement_date IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        charged = fee_charges.charges(batch, self.terms, "inner")
+        terms = fee_charges.fact_terms_for(batch, self.tables.read("transaction_facts"))
+        charged = fee_charges.charges(batch, terms, "inner")
         with cached(conform(fee_audit.mismatching(charged, self.rates), WRONG_CHARGES)) as wrong:
             days = [day for (day,) in wrong.select("settlement_day").distinct().collect()]
             if awaits(self.wrong, batch_id):
@@ -97,15 +93,15 @@ class FamilyValuesStream(StreamJob):
         super().__init__(tables, output)
         self.families = self.table("families", FAMILY_VALUES, buckets.of("transaction_id"))
 
-    def arrivals(self) -> DataFrame:
-        return self.tables.stream("transaction_facts").drop("transaction_code", "card_present_flag")
+    def arrivals(self, tables: Tables) -> DataFrame:
+        return tables.stream("transaction_facts").drop("transaction_code", "card_present_flag")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def best_known(rows: DataFrame) -> DataFrame:
             facts = rows.toDF("transaction_id", "mcc_code", "transaction_origin", "fee_percentage")
             return fee_charges.family_values(facts)
 
-        self.families.merge(batch.toDF(*FAMILY_VALUES), best_known, cache=False)
+        self.families.merge_by_key(batch.toDF(*FAMILY_VALUES), "transaction_id", best_known)
 
     def result(self) -> DataFrame:
         return self.families.read()
@@ -123,9 +119,9 @@ class ZeroFeeIncidentStream(StreamJob):
         super().__init__(tables, output)
         self.incidents = self.table("incidents", INCIDENTS, "left(CAST(last_sale AS string), 7)")
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, tables: Tables) -> DataFrame:
         return (
-            self.tables.stream("settlements")
+            tables.stream("settlements")
             .where(f"{fee_charges.IS_SALE} AND variable_fee_rate = 0")
             .where("merchant_id IS NOT NULL AND transaction_date IS NOT NULL")
             .select("merchant_id", "transaction_date", "gross_amount")

@@ -61,8 +61,8 @@ class DeduplicationStream(StreamJob):
         super().__init__(tables, output)
         self.landed = self.table("settlements", SETTLEMENTS, buckets.of("id"))
 
-    def arrivals(self) -> DataFrame:
-        return self.tables.stream("settlements")
+    def arrivals(self, tables: Tables) -> DataFrame:
+        return tables.stream("settlements")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if awaits(self.landed, batch_id):
@@ -83,9 +83,9 @@ class CostPairingStream(StreamJob):
         self.seen = self.table("seen", _PAYOUTS_AND_COSTS, buckets.of("id"))
         self.margins = self.table("margins", MARGINS)
 
-    def arrivals(self) -> DataFrame:
-        payouts = self.tables.stream("settlements").where("transaction_date IS NOT NULL")
-        costs = self.tables.stream(SALES.table).where("fecha_tx IS NOT NULL")
+    def arrivals(self, tables: Tables) -> DataFrame:
+        payouts = tables.stream("settlements").where("transaction_date IS NOT NULL")
+        costs = tables.stream(SALES.table).where("fecha_tx IS NOT NULL")
         both = stack(
             payouts.withColumn("net_commission", net_of_tax("commission_amount")),
             costs.withColumn("brand_cost", F.expr(SALES.total_cost)),
@@ -124,12 +124,12 @@ class InvalidTargetStream(StreamJob):
         self.seen = self.table("seen", _TRANSACTIONS_AND_TARGETS, buckets.of("id"))
         self.alerts = self.table("alerts", _TARGET_ALERTS, "trunc(trx_date, 'month')")
 
-    def arrivals(self) -> DataFrame:
-        settlements = self.tables.stream("settlements")
+    def arrivals(self, tables: Tables) -> DataFrame:
+        settlements = tables.stream("settlements")
         checked = targets.checked_transactions(settlements, self.excluded_types)
         return stack(
             checked.selectExpr("*", "false AS is_target"),
-            self.tables.stream("objetivos").selectExpr("*", "true AS is_target"),
+            tables.stream("objetivos").selectExpr("*", "true AS is_target"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -18,8 +18,8 @@ class WorkbookCheckStream(StreamJob):
         self.verdicts = self.table("verdicts", report_periods.VERDICTS)
         self.outcomes = self.table("outcomes", report_periods.FILE_OUTCOMES)
 
-    def arrivals(self) -> DataFrame:
-        return self.tables.stream("landing_files")
+    def arrivals(self, tables: Tables) -> DataFrame:
+        return tables.stream("landing_files")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(workbooks.read_sheets(batch)) as sheets:
