@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_agrees_with_sql, bag, table, with_clashing_columns
 from tillproof.llm.recipe import ALLOWED_URLS, BLOCKED_URLS
-from tillproof.llm.url_filter import build_trie, judge_urls, longest_match
+from tillproof.llm.url_filter import build_tries, judge_urls, longest_match
 
 HOSTS = st.text("ab.", min_size=1, max_size=4)
 PATHS = st.just("") | st.text("xy/", max_size=4).map("/".__add__)
@@ -22,12 +22,12 @@ def test_the_trie_agrees_with_trying_every_entry(allow, block, host, path):
         for site, start in entries
         if f".{host}".endswith(f".{site}") and path.startswith(start)
     ]
-    expected = (max(fitting)[3], max(fitting)[2]) if fitting else None
-    trie = build_trie(map("".join, allow), map("".join, block))
-    assert longest_match(trie, host, path) == expected
+    (trie,) = build_tries(map("".join, allow), map("".join, block))
+    assert longest_match(trie, host, path) == max(fitting, default=None)
 
 
-def test_urls_by_hand(spark):
+@pytest.mark.parametrize("max_trie_nodes", [8, 1000])
+def test_urls_by_hand(spark, max_trie_nodes):
     long_host, long_path = "a." * 50_000 + "com", "/de" * 50_000
     cases = [
         ("http://WWW.Example.ORG/es/1?x=/", "www.example.org", "/es/1", "example.org/es/", "block"),
@@ -46,7 +46,7 @@ def test_urls_by_hand(spark):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashing_columns(table(spark, "url string", cases))
-    judged = judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS)
+    judged = judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS, max_trie_nodes=max_trie_nodes)
     assert bag(judged.select("url", "host", "path", "rule", "verdict")) == bag(cases)
 
 
@@ -60,11 +60,14 @@ def test_no_pages_give_no_rows(spark):
     assert judge_urls(table(spark, "url string", []), [], []).collect() == []
 
 
-def test_oversized_lists_and_entries_without_a_host_are_refused():
-    with pytest.raises(ValueError, match="trie nodes"):
-        build_trie([], (f"site{n}.test" for n in range(1000)), max_nodes=100)
+def test_long_lists_are_cut_into_tries_of_bounded_size():
+    tries = build_tries([], (f"site{n}.test" for n in range(1000)), max_nodes=100)
+    assert [len(trie["test"]) for trie in tries] == [25] * 40
+
+
+def test_an_entry_without_a_host_is_refused():
     with pytest.raises(ValueError, match="no host"):
-        build_trie(["/path"], [])
+        next(build_tries(["/path"], []))
 
 
 def test_sample_pages_agree_with_sql(spark, medium_data):

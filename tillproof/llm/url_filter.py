@@ -9,21 +9,28 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillproof.llm.columns import private_name
+from tillproof.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # A node takes some 300 bytes in each Python worker.
-MAX_TRIE_NODES = 2_000_000
+MAX_TRIE_NODES = 1_000_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Trie keys that no label or segment can equal.
 _PATHS, _ENDINGS, _ENDING_LENGTHS = range(3)
 
-Match = tuple[str, str]
-"""An entry and its verdict."""
+Match = tuple[int, int, str, str]
+"""An entry's lengths of host and path, its verdict, and the entry. The greatest match decides."""
+
+_MATCH = pa.struct(
+    {"host": pa.int32(), "path": pa.int32(), "verdict": pa.string(), "rule": pa.string()}
+)
 
 
 def host_of(url: Column) -> Column:
@@ -52,29 +59,26 @@ def judge_urls(
 
     Where nothing fits, ``rule`` is null and the verdict is ``default``. That holds for URLs that
     are null or lack ``://``, whose host and path are empty. Rows are judged one by one, so repeated
-    rows stay and an empty table gives no rows. Lists that need more than ``max_trie_nodes`` are
-    refused before anything is broadcast.
+    rows stay and an empty table gives no rows.
+
+    No more than about ``max_trie_nodes`` are broadcast at once. Longer lists are cut into several
+    tries, which the rows pass one after the other.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}")
-    shared = pages.sparkSession.sparkContext.broadcast(build_trie(allow, block, max_trie_nodes))
-
-    @F.arrow_udf("rule string, verdict string")
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        trie, urls = shared.value, zip(hosts.to_pylist(), paths.to_pylist())
-        matches = [longest_match(trie, host, path) or (None, default) for host, path in urls]
-        return pa.array(matches, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-
-    match = private_name("match")
-    return (
-        pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-        .withColumn(match, judge("host", "path"))
-        .withColumns({"rule": F.col(match)["rule"], "verdict": F.col(match)["verdict"]})
-        .drop(match)
-    )
-
-
-def build_trie(allow: Iterable[str], block: Iterable[str], max_nodes: int = MAX_TRIE_NODES) -> dict:
+    best, link = private_name("match"), F.col(url)
+    rows = pages.withColumns({"host": host_of(link), "path": path_of(link), best: F.lit(None)})
+    for number, trie in enumerate(build_tries(allow, block, max_trie_nodes)):
+        rows = materialize(rows, "urls") if number else rows
+        match = _match_in(pages.sparkSession.sparkContext.broadcast(trie))
+        rows = rows.withColumn(best, F.greatest(best, match))
+    verdict = F.coalesce(F.col(best)["verdict"], F.lit(default))
+    return rows.withColumns({"rule": F.col(best)["rule"], "verdict": verdict}).drop(best)
+
+
+def build_tries(
+    allow: Iterable[str], block: Iterable[str], max_nodes: int = MAX_TRIE_NODES
+) -> Iterator[dict]:
     """Nested dictionaries: host labels from the right, then the path's complete segments.
 
     What follows an entry's last slash may be just the start of a segment, so a node holds these
@@ -86,17 +90,19 @@ def build_trie(allow: Iterable[str], block: Iterable[str], max_nodes: int = MAX_
         host, slash, rest = entry.partition("/")
         if not host:
             raise ValueError(f"the entry {entry!r} names no host")
+        if nodes >= max_nodes:
+            yield root
+            root, nodes = {}, 0
         host, path = host.translate(_LOWER_CASE), slash + rest
         *segments, ending = path.split("/")
         node = root
         for step in (*reversed(host.split(".")), _PATHS, *segments):
             nodes += step not in node
             node = node.setdefault(step, {})
-        node.setdefault(_ENDINGS, {})[ending] = (host + path, verdict)
+        node.setdefault(_ENDINGS, {})[ending] = (len(host), len(path), verdict, host + path)
         node.setdefault(_ENDING_LENGTHS, set()).add(len(ending))
-        if (nodes := nodes + 2) > max_nodes:
-            raise ValueError(f"the lists need more than {max_nodes} trie nodes")
-    return root
+        nodes += 2
+    yield root
 
 
 def longest_match(trie: dict, host: str, path: str) -> Match | None:
@@ -111,6 +117,15 @@ def longest_match(trie: dict, host: str, path: str) -> Match | None:
     return None
 
 
+def _match_in(shared: Broadcast) -> Column:
+    @F.arrow_udf(from_arrow_type(_MATCH))
+    def match_url(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        trie, urls = shared.value, zip(hosts.to_pylist(), paths.to_pylist())
+        return pa.array([longest_match(trie, host, path) for host, path in urls], _MATCH)
+
+    return match_url("host", "path")
+
+
 def _descend(node: dict, steps: Iterable[str]) -> Iterator[dict]:
     """The node, and those below it as far as the steps lead."""
     yield node
