@@ -63,7 +63,7 @@ def test_larger_groups_get_more_passes():
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2, start=100)]
-    rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1)]
+    rows += [(1, [1.0, 0.0], 1), (1, [1.0, -0.0], 1)]
     rows += [(2, [1e300, 1e299], 1), (None, [1e-300, 0.0], 1)]
     rows += [(3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0] * 5000, 1)]
     vectors = table(spark, "vec_id bigint, embedding array<double>, label int", rows)

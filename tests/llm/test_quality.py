@@ -118,7 +118,8 @@ def test_odd_labels_are_averaged_or_ignored(spark, odd_documents):
 @pytest.mark.parametrize("labelled", [[], [(n, 1) for n in range(7)], [(1, 1), (3, 0), (6, 1)]])
 def test_odd_documents_each_get_a_score(spark, odd_documents, tmp_path, labelled):
     docs, labels = with_clashing_columns(odd_documents).coalesce(1), table(spark, LABELS, labelled)
-    rows = queries.quality_scores(spark, data_folder(tmp_path, documents=docs, labels=labels)).collect()
+    data = data_folder(tmp_path, documents=docs, labels=labels)
+    rows = queries.quality_scores(spark, data).collect()
     scores = {row.doc_id: row.score for row in rows}
     assert len(rows) == 10 and all(0 < row.score < 1 for row in rows)
     assert scores[3] == scores[4]

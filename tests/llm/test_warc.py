@@ -6,10 +6,14 @@ import hashlib
 import io
 import random
 import zlib
+from contextlib import suppress
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.llm.corpus import PAGES, bag, data_folder, table, with_clashing_columns
 from tillproof.llm import queries, warc
@@ -131,6 +135,20 @@ def test_small_payloads_are_stored_again(spark, output):
         warc.write_archives(pages, output)
 
 
+def test_a_lost_or_repeated_task_leaves_one_whole_archive(spark, tmp_path, monkeypatch):
+    def pages(is_lost: bool):
+        yield pa.record_batch({"page_id": [1], "url": ["u"], "payload": [b"a"], "original": [None]})
+        if is_lost:
+            raise ConnectionError("lost by the test")
+
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 7))
+    for is_lost in (True, False, False, True):
+        with suppress(ConnectionError):
+            list(warc._write_archive(pages(is_lost), tmp_path.as_uri(), warc.UNKNOWN_DATE, 1))
+    records = warc.read_archives(warc.list_archives(spark, str(tmp_path)))
+    assert bag(records.select("page_id", "payload", "error")) == bag([(1, b"a", None)])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     data = data_folder(tmp_path, pages=table(spark, PAGES, []))
     assert queries.archived_pages(spark, data).collect() == []

@@ -100,13 +100,13 @@ def calibrate(
     dimensions = {f"value_{number}": target for number, target in enumerate(targets.values())}
     counted = docs.select(*targets, F.greatest(tokens, F.lit(0))).toDF(*dimensions, "tokens")
     totals = counted.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens"))
-    cells = materialize(totals.withColumn("probability", F.lit(float(fraction))), "cells")
+    cells = stored = materialize(totals.withColumn("probability", F.lit(float(fraction))), "cells")
     sample_tokens, tokens_per_weight = _budget(cells, dimensions, fraction)
     for _ in range(max_sweeps):
         cells = cells.withColumn("earlier", F.col("probability"))
         for name, target in dimensions.items():
             wanted = target.weight(F.col(name), F.sum("tokens")) * tokens_per_weight.get(name, 0.0)
-            cells = materialize(_rake(cells, name, wanted), "cells")
+            cells = stored = materialize(_rake(cells, name, wanted), "cells", replacing=stored)
         (moved,) = cells.selectExpr("sum(tokens * abs(probability - earlier))").first()
         if (moved or 0) <= tolerance * sample_tokens:
             break

@@ -7,9 +7,9 @@ cluster, because the sorted order is cut into blocks by position and not by hash
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from tillproof.llm.batches import as_matrix, by_vector_length
 from tillproof.operators.graph_tasks import contract
+from tillproof.operators.layouts import stack
 from tillproof.sources.scratch import materialize
 
 SIGNATURE_BITS = 64
 WINDOWS_PER_BLOCK = 8
+PASSES_AT_ONCE = 10
 # Where monotonically_increasing_id puts the number of the partition.
 _PARTITION_SHIFT = 33
 _EDGES = pa.schema({"node": pa.int64(), "parent": pa.int64()})
@@ -51,9 +53,18 @@ def neighbour_links(
     """``(node, parent)`` edges that unite the verified pairs among ``node``, ``group``, ``vector``.
 
     In every pass each vector is compared with the ``window`` before it in its group, wherever the
-    partitions happen to end.
+    partitions happen to end. A pass shuffles the vectors once. Passes run a few at a time and store
+    their edges, so the shuffle space needed at any moment does not grow with their number.
     """
     points = points.select("node", "group", "vector")
+    waves = batched(range(passes), PASSES_AT_ONCE)
+    edges = (_links_in_passes(points, min_cosine, window, wave, seed) for wave in waves)
+    return stack(*(materialize(found, "links") for found in edges))
+
+
+def _links_in_passes(
+    points: DataFrame, min_cosine: float, window: int, passes: Sequence[int], seed: int
+) -> DataFrame:
     sign = partial(_signatures, passes=passes, seed=seed)
     signed = points.mapInArrow(sign, "pass bigint, group bigint, signature bigint, node bigint")
     # Vectors with equal signatures meet different neighbours in each pass.
@@ -87,12 +98,12 @@ def _with_positions(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def _signatures(
-    batches: Iterator[pa.RecordBatch], passes: int, seed: int
+    batches: Iterator[pa.RecordBatch], passes: Sequence[int], seed: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for length, rows in by_vector_length(batch).items():
             units = unit_rows(rows["vector"])
-            for number in range(passes):
+            for number in passes:
                 planes = np.random.default_rng([seed, number]).normal(size=(length, SIGNATURE_BITS))
                 signatures = np.packbits(units @ planes > 0, axis=1).view(">i8").ravel()
                 yield pa.record_batch(

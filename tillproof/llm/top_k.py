@@ -67,7 +67,7 @@ def top_k(
                 partial(_search_shard, k, leaf_rows), "query_id bigint, score bigint, vec_id bigint"
             )
         )
-        best = materialize(_ranked(hits.unionByName(best.drop("rank")), k), "best")
+        best = materialize(_ranked(hits.unionByName(best.drop("rank")), k), "best", replacing=best)
         searched = wave.stop
     return best
 
