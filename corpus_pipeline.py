@@ -86,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, each written to shared storage and read again."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name, replacing=docs)
     return docs
 
 
