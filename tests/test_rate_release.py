@@ -24,6 +24,7 @@ def test_current_rates_keep_their_days_around_the_winner(spark, inputs, output):
     current = [(1, 9), (1, 10), (5, 25), (10, 20), (20, 21), (21, 30), (15, 12)]
     awkward = {"merchant_identifier": "", "card_brand": ' "A",\r\nB ', "start_date": None}
     inputs.add("rate_card", *(period(*days) for days in current), awkward)
+    inputs.add("rate_card", period(12, 13, mcc_code="unproposed"))
     files = inputs.add(
         "landing_files",
         proposal("a/p.csv", period(1, 2), period(10, 20), period(4, 3), {"end_date": "INF"}),
@@ -33,6 +34,7 @@ def test_current_rates_keep_their_days_around_the_winner(spark, inputs, output):
     assert values(card, "origin", "day(start_date)", "day(end_date)") == [
         ("kept", None, 31),
         ("kept", 1, 9),
+        ("kept", 12, 13),
         ("kept", 15, 12),
         ("kept", 21, 30),
         ("proposed", 10, 20),

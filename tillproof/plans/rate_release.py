@@ -33,7 +33,7 @@ def next_card(current: DataFrame, winners: DataFrame) -> DataFrame:
     A current rate that shares days with its key's winner is left its days before and after those.
     """
     periods = winners.selectExpr("join_key", "start_date AS first_day", "end_date AS last_day")
-    overlaps = "greatest(start_date, first_day) <= least(end_date, last_day)"
+    overlaps = "start_date <= last_day AND first_day <= end_date"
     remains = f"""IF(start_date <= end_date AND {overlaps},
         filter(array(struct(start_date, first_day - 1 AS end_date, 'trimmed' AS origin),
                      struct(last_day + 1 AS start_date, end_date, 'trimmed' AS origin)),
