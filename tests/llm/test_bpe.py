@@ -5,11 +5,12 @@ import json
 import os
 import random
 import struct
-from itertools import product
+from itertools import chain, pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ from tests.llm.corpus import (
 )
 from tillproof.llm import queries
 from tillproof.llm.bpe import BpeCodec
-from tillproof.llm.bpe_merges import merge_by_heap, merge_by_scanning
+from tillproof.llm.bpe_merges import MergeTable, merge_words
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 AWKWARD_PIECES = (
@@ -61,20 +62,37 @@ def digests(docs) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("merge", [merge_by_scanning, merge_by_heap])
-def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals(merge):
-    assert merge("abc", [0, 1, 2, 3], {("b", "c"): 0, ("a", "b"): 1}) == [0, 1, 3]
-    assert merge("aaa", [0, 1, 2, 3], {("a", "a"): 0}) == [0, 2, 3]
-    assert merge("abc", [0, 1, 2, 3], {("b", "c"): 1, ("a", "bc"): 0}) == [0, 3]
-    assert merge("a", [0, 1], {}) == [0, 1]
+def merged(words: list[str], pairs: list[tuple[str, str]], short: int) -> list[list[str]]:
+    tokens = sorted({*"".join(words), *chain(*pairs), *map("".join, pairs)})
+    table = MergeTable([tuple(map(tokens.index, (*pair, "".join(pair)))) for pair in pairs])
+    symbols = np.array([tokens.index(letter) for letter in "".join(words)], np.int32)
+    offsets, ids = merge_words(symbols, np.array(list(map(len, words)), int), table, short)
+    return [[tokens[number] for number in ids[start:end]] for start, end in pairwise(offsets)]
 
 
-@given(st.text("ab", min_size=1, max_size=40), st.randoms(use_true_random=True))
-def test_scanning_and_the_heap_agree_under_any_ranks(word, rng):
+def merged_one_by_one(word: str, pairs: list[tuple[str, str]]) -> list[str]:
+    parts = list(word)
+    while ranked := [(pairs.index(p), at) for at, p in enumerate(pairwise(parts)) if p in pairs]:
+        _, at = min(ranked)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+@pytest.mark.parametrize("short", [0, 128])
+def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals(short):
+    assert merged(["abc"], [("b", "c"), ("a", "b")], short) == [["a", "bc"]]
+    assert merged(["aaa"], [("a", "a")], short) == [["aa", "a"]]
+    assert merged(["abc"], [("a", "bc"), ("b", "c")], short) == [["abc"]]
+    assert merged(["a"], [], short) == [["a"]]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab", min_size=1, max_size=40)), st.randoms(use_true_random=True))
+def test_scanning_and_the_heap_are_right_under_any_ranks(words, rng):
     parts = ["".join(letters) for size in (1, 2, 3) for letters in product("ab", repeat=size)]
     pairs = rng.sample(list(product(parts, parts)), 150)
-    ranks, bounds = {pair: rank for rank, pair in enumerate(pairs)}, range(len(word) + 1)
-    assert merge_by_scanning(word, list(bounds), ranks) == merge_by_heap(word, list(bounds), ranks)
+    for short in (0, 5, 128):
+        assert merged(words, pairs, short) == [merged_one_by_one(word, pairs) for word in words]
 
 
 @pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
@@ -112,6 +130,13 @@ def test_odd_documents_each_get_their_digests(spark, odd_documents, tmp_path):
     assert bag(queries.tokenized_documents(spark, data)) == bag(digests(odd_documents))
 
 
+@pytest.mark.parametrize("text", [None, "", " ", "<|endoftext|>"])
+def test_a_batch_without_any_word(spark, tmp_path, text):
+    docs = table(spark, DOCUMENTS, [(1, text)])
+    data = data_folder(tmp_path, documents=docs)
+    assert bag(queries.tokenized_documents(spark, data)) == bag(digests(docs))
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     data = data_folder(tmp_path, documents=table(spark, DOCUMENTS, []))
     assert queries.tokenized_documents(spark, data).collect() == []

@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 ITEMS_AT_ONCE = 1 << 20
 
 
-def in_slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The texts or lists, whole and in order, about ``ITEMS_AT_ONCE`` bytes or items at a time."""
+def in_slices(arrays: Iterable[pa.Array], size: int = ITEMS_AT_ONCE) -> Iterator[pa.Array]:
+    """The texts or lists, whole and in order, about ``size`` bytes or items at a time."""
     for array in arrays:
         measure = pc.list_value_length if pa.types.is_nested(array.type) else pc.binary_length
         ends = np.cumsum(measure(array).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // ITEMS_AT_ONCE)) + 1
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, stop in pairwise([0, *cuts, len(array)]):
             yield array[start:stop]
 

@@ -4,15 +4,15 @@ The ids are those of the ``tokenizers`` library, without added special tokens, t
 padding. Merging and decoding are done here. The file's rules for normalising and splitting a word
 are applied through that library, because their outcome depends on its Unicode tables.
 
-Nothing is shuffled. Each task remembers the words it has met lately, so it merges few of them.
+Nothing is shuffled. A task works on many texts at once, and merges each distinct word once.
 """
 
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,18 +23,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillproof.llm.batches import in_slices
-from tillproof.llm.bpe_merges import merge_by_heap, merge_by_scanning
+from tillproof.llm.bpe_merges import MergeTable, merge_words
 
-SHORT_WORD_LENGTH = 128
-REMEMBERED_WORDS = 1 << 18
-# Split patterns under which no word runs on from other characters into white space.
+TEXT_BYTES_AT_ONCE = 16 << 20
+# Split patterns under which no word runs across the cuts that _chunks makes.
 SUPPORTED_SPLITS = (
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
 )
-# Unicode's White_Space characters.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_ASCII_LETTER, _ASCII_SPACE, _ASCII_OTHER = 1, 2, 4
+_BYTE_KINDS = bytes(
+    _ASCII_LETTER if byte.isalpha() else _ASCII_SPACE if byte.isspace() else _ASCII_OTHER
+    for byte in map(int.to_bytes, range(0x80))
+).ljust(0x100, b"\0")
+# The last two bytes of the white space characters beyond ASCII.
+_SPACE_ENDINGS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
+]
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _BYTE_OF_SYMBOL = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)), start=0x100))
@@ -56,7 +61,7 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_encoder(json.loads(self._definition)), in_slices(texts))
+            return map(_encoder(json.loads(self._definition)), in_slices(texts, TEXT_BYTES_AT_ONCE))
 
         return bpe_encode(text)
 
@@ -80,7 +85,7 @@ class BpeCodec:
         def bpe_round_trip(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spec = json.loads(self._definition)
             decode = _decoder(spec)
-            for ids in map(_encoder(spec), in_slices(texts)):
+            for ids in in_slices(map(_encoder(spec), in_slices(texts, TEXT_BYTES_AT_ONCE))):
                 yield pa.StructArray.from_arrays([ids, decode(ids)], ["token_ids", "decoded"])
 
         return bpe_round_trip(text)
@@ -114,58 +119,85 @@ def _steps(component: dict | None, members: str) -> list[dict]:
 
 
 def _encoder(spec: dict) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids. In between, ids are held packed as bytes."""
-    encode_chunk = _chunk_encoder(spec)
-    remembered = lru_cache(REMEMBERED_WORDS)(encode_chunk)
-    specials = {token["content"]: array("i", [token["id"]]) for token in spec["added_tokens"]}
-    longest_first = sorted(specials, key=len, reverse=True)
-    around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def encode_stretch(text: str) -> bytes:
-        return b"".join(
-            [
-                remembered(chunk) if len(chunk) <= SHORT_WORD_LENGTH else encode_chunk(chunk)
-                for chunk in _CHUNK.findall(text)
-            ]
-        )
-
-    def encode_text(text: str) -> bytes:
-        stretches = around_specials.split(text)
-        return b"".join(specials.get(stretch) or encode_stretch(stretch) for stretch in stretches)
+    """A function from texts to their ids, by way of their distinct chunks and distinct words."""
+    no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+    rules = Tokenizer.from_str(json.dumps(spec | no_model))
+    normalise = rules.normalizer.normalize_str if spec["normalizer"] else str
+    split, encode_words = rules.pre_tokenizer.pre_tokenize_str, _word_encoder(spec["model"])
+    specials = {token["content"]: number for number, token in enumerate(spec["added_tokens"])}
+    special_ids = pa.array([[token["id"]] for token in spec["added_tokens"]], pa.list_(pa.int32()))
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        packed = (encode_text(text or "") for text in texts.to_pylist())
-        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
+        chunks_of_texts, chunks = _chunks(texts, specials)
+        words = defaultdict(count(len(specials)).__next__)
+        numbers, ends = array("i"), array("i", [0])
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            if chunk in specials:
+                numbers.append(specials[chunk])
+            else:
+                numbers.extend([words[word] for word, _ in split(normalise(chunk))])
+            ends.append(len(numbers))
+        words_of_chunks = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(numbers))
+        ids_of_words = pa.concat_arrays([special_ids, encode_words(words)])
+        return _substitute(chunks_of_texts, _substitute(words_of_chunks, ids_of_words))
 
     return encode
 
 
-def _chunk_encoder(spec: dict) -> Callable[[str], bytes]:
-    """A function from a run of characters, with the white space before it, to its packed ids."""
-    model = spec["model"]
-    vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+def _chunks(texts: pa.Array, specials: Collection[str]) -> tuple[pa.ListArray, pa.Array]:
+    """Each text as a list of places among the distinct chunks, and those chunks.
+
+    Texts are cut around special tokens, where white space begins, and where an ASCII letter is
+    followed by another kind of ASCII character. Neither normalising nor splitting looks across
+    such a cut, so a chunk always gives the same words.
+    """
+    texts = texts.fill_null("").cast(pa.large_binary())
+    bounds = np.cumsum(np.r_[0, pc.binary_length(texts).to_numpy()])
+    content = b"".join(text.as_buffer() for text in texts)
+    kinds = np.frombuffer(content.translate(_BYTE_KINDS), np.uint8)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (kinds[1:] == _ASCII_SPACE) & (kinds[:-1] != _ASCII_SPACE)
+    unsure, codes = np.flatnonzero(is_cut[1:] & (kinds == 0)), np.frombuffer(content, np.uint8)
+    endings = codes[unsure - 1].astype(int) << 8 | codes[unsure]
+    is_cut[unsure + 1] = ~np.isin(endings, _SPACE_ENDINGS)
+    is_cut[1:-1] |= (kinds[1:] == _ASCII_OTHER) & (kinds[:-1] == _ASCII_LETTER)
+    if specials:
+        longest_first = sorted((token.encode() for token in specials), key=len, reverse=True)
+        special = re.compile(b"|".join(map(re.escape, longest_first)))
+        for start, end in pairwise(bounds):
+            for token in special.finditer(content, start, end):
+                is_cut[token.start() : token.end()] = False
+                is_cut[list(token.span())] = True
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
+    coded = chunks.dictionary_encode()
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), coded.indices), coded.dictionary
+
+
+def _word_encoder(model: dict) -> Callable[[Collection[str]], pa.ListArray]:
+    """A function from words, spelt in the byte-level alphabet, to their ids."""
+    ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-    ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-    no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-    rules = Tokenizer.from_str(json.dumps(spec | no_model))
-    normalise = rules.normalizer.normalize_str if spec["normalizer"] else str
-    split = rules.pre_tokenizer.pre_tokenize_str
+    table = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+    inner_ids, final_ids = np.zeros((2, max(_BYTE_OF_SYMBOL) + 1), np.int32)
+    for code in (*_VISIBLE_BYTES, *_BYTE_OF_SYMBOL):
+        inner_ids[code], final_ids[code] = ids[chr(code)], ids[chr(code) + suffix]
 
-    def encode_word(word: str, merge: Callable = merge_by_scanning) -> bytes:
-        spelled = word + suffix
-        bounds = merge(spelled, [*range(len(word)), len(spelled)], ranks)
-        ids = [vocabulary[spelled[start:end]] for start, end in pairwise(bounds)]
-        return array("i", ids).tobytes()
+    def encode_words(words: Collection[str]) -> pa.ListArray:
+        codes = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        symbols, finals = inner_ids[codes], np.cumsum(lengths) - 1
+        symbols[finals] = final_ids[codes[finals]]
+        return pa.ListArray.from_arrays(*merge_words(symbols, lengths, table))
 
-    remembered = lru_cache(REMEMBERED_WORDS)(encode_word)
+    return encode_words
 
-    def encode_chunk(chunk: str) -> bytes:
-        return b"".join(
-            remembered(word) if len(word) <= SHORT_WORD_LENGTH else encode_word(word, merge_by_heap)
-            for word, _ in split(normalise(chunk))
-        )
 
-    return encode_chunk
+def _substitute(lists: pa.ListArray, meanings: pa.ListArray) -> pa.ListArray:
+    """Each list with every number replaced by the items of that row of ``meanings``."""
+    pieces = meanings.take(lists.values)
+    return pa.ListArray.from_arrays(pieces.offsets.take(lists.offsets), pieces.values)
 
 
 def _decoder(spec: dict) -> Callable[[pa.ListArray], pa.Array]:

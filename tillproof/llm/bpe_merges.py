@@ -1,52 +1,99 @@
-"""Byte-pair merging within one word: always the pair of lowest rank, and the leftmost of those.
+"""Byte-pair merging within words: always the pair of lowest rank, and the leftmost of those.
 
-A word is cut into parts by a list of boundaries, and merging two parts deletes the boundary between
-them. Both functions take the initial boundaries and return those that are left.
+A short word is a row of parts, beside a row with the rank of the boundary after each part. A step
+scans the ranks for their minimum, deletes that boundary and refreshes the ranks on either side. All
+words with equally many parts take that step together, as the rows of one contiguous array.
 """
 
 import heapq
-import sys
-from collections.abc import Mapping
-from itertools import pairwise
-
-Ranks = Mapping[tuple[str, str], int]
-NO_MERGE = sys.maxsize
-
-
-def merge_by_scanning(word: str, bounds: list[int], ranks: Ranks) -> list[int]:
-    """Keep the ranks of adjacent parts in one array, and scan it for the minimum at each merge."""
-
-    def rank_at(at: int) -> int:
-        left, middle, right = bounds[at : at + 3]
-        return ranks.get((word[left:middle], word[middle:right]), NO_MERGE)
-
-    adjacent = [rank_at(at) for at in range(len(bounds) - 2)]
-    while adjacent and (lowest := min(adjacent)) != NO_MERGE:
-        at = adjacent.index(lowest)
-        del bounds[at + 1], adjacent[at]
-        if at > 0:
-            adjacent[at - 1] = rank_at(at - 1)
-        if at < len(adjacent):
-            adjacent[at] = rank_at(at)
-    return bounds
-
-
-def merge_by_heap(word: str, bounds: list[int], ranks: Ranks) -> list[int]:
-    """The same merges for a word too long to scan, which takes time in the square of its length."""
-    after = dict(pairwise(bounds))
-    before = {right: left for left, right in after.items()}
-
-    def rank_at(middle: int) -> int:
-        if middle not in before or middle not in after:
-            return NO_MERGE
-        return ranks.get((word[before[middle] : middle], word[middle : after[middle]]), NO_MERGE)
-
-    queue = sorted((rank_at(middle), middle) for middle in bounds)
-    while queue[0][0] != NO_MERGE:
-        rank, middle = heapq.heappop(queue)
-        if rank == rank_at(middle):
-            left, right = before.pop(middle), after.pop(middle)
-            after[left], before[right] = right, left
-            heapq.heappush(queue, (rank_at(left), left))
-            heapq.heappush(queue, (rank_at(right), right))
-    return [*after, bounds[-1]]
+from collections.abc import Sequence
+
+import numpy as np
+
+SHORT_WORD_PARTS = 128
+_GONE = -1
+
+
+class MergeTable:
+    """A vocabulary's merges, best first, each as the ids of its two parts and of its result."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]]):
+        self.no_merge = len(merges)
+        self.results = np.array([result for _, _, result in merges], np.int32)
+        self.by_pair = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
+        beyond_all = np.iinfo(np.int64).max, self.no_merge
+        self._pairs, self._ranks = np.array([*sorted(self.by_pair.items()), beyond_all]).T.copy()
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or ``no_merge``."""
+        pairs = left.astype(np.int64) << 32 | right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], self.no_merge)
+
+
+def merge_words(
+    symbols: np.ndarray, lengths: np.ndarray, table: MergeTable, short: int = SHORT_WORD_PARTS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge non-empty words whose ids lie end to end; returns each word's offset and all ids.
+
+    Scanning takes time in the square of a word's length, so a word with more than ``short`` parts
+    finds the same merges through a heap.
+    """
+    starts, merged = np.cumsum(lengths) - lengths, np.full(len(symbols), _GONE, np.int32)
+    for start, length in zip(starts[lengths > short], lengths[lengths > short]):
+        word = slice(start, start + length)
+        merged[word] = _merge_by_heap(symbols[word].tolist(), table)
+
+    widest = min(lengths.max(initial=0), short)
+    places, (parts, ranks) = starts[:0], np.empty((2, 0, widest), np.int32)
+    for width in range(widest, 0, -1):
+        joining, columns = starts[lengths == width], np.arange(width)
+        fresh = symbols[joining[:, None] + columns]
+        fresh_ranks = np.full_like(fresh, table.no_merge)
+        fresh_ranks[:, :-1] = table.ranks(fresh[:, :-1], fresh[:, 1:])
+        places = np.concatenate([places, joining])
+        parts, ranks = np.vstack([parts, fresh]), np.vstack([ranks, fresh_ranks])
+        goes_on = ranks.min(axis=1) < table.no_merge
+        merged[places[~goes_on, None] + columns] = parts[~goes_on]
+        places, (parts, ranks) = places[goes_on], _merge_once(parts[goes_on], ranks[goes_on], table)
+
+    is_left = merged != _GONE
+    return np.cumsum(np.r_[False, is_left])[np.r_[starts, len(symbols)]], merged[is_left]
+
+
+def _merge_once(
+    parts: np.ndarray, ranks: np.ndarray, table: MergeTable
+) -> tuple[np.ndarray, np.ndarray]:
+    count, width = parts.shape
+    rows, at = np.arange(count), ranks.argmin(axis=1)
+    parts[rows, at] = table.results[ranks[rows, at]]
+    ranks[rows, at] = table.no_merge
+    stays = np.arange(width) != at[:, None] + 1
+    parts, ranks = parts[stays].reshape(count, width - 1), ranks[stays].reshape(count, width - 1)
+    for boundary in (at - 1, at):
+        is_inner = (boundary >= 0) & (boundary < width - 2)
+        row, left = rows[is_inner], boundary[is_inner]
+        ranks[row, left] = table.ranks(parts[row, left], parts[row, left + 1])
+    return parts, ranks
+
+
+def _merge_by_heap(parts: list[int], table: MergeTable) -> list[int]:
+    """A merged part takes the place of its left half, and its right half is marked as gone."""
+    end, results = len(parts), table.results
+    after, before = list(range(1, end + 1)), list(range(-1, end))
+
+    def rank_after(left: int) -> int:
+        if left < 0 or parts[left] == _GONE or after[left] == end:
+            return table.no_merge
+        return table.by_pair.get(parts[left] << 32 | parts[after[left]], table.no_merge)
+
+    queue = sorted((rank_after(left), left) for left in range(end))
+    while queue[0][0] < table.no_merge:
+        rank, left = heapq.heappop(queue)
+        if rank == rank_after(left):
+            right = after[left]
+            parts[left], parts[right] = int(results[rank]), _GONE
+            after[left], before[after[right]] = after[right], left
+            heapq.heappush(queue, (rank_after(before[left]), before[left]))
+            heapq.heappush(queue, (rank_after(left), left))
+    return parts
