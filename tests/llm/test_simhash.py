@@ -72,8 +72,8 @@ def test_fingerprints_follow_their_definition(spark, size):
         assert fingerprint % 2**64 == plain_fingerprint(text, size)
 
 
-@pytest.mark.parametrize(("max_distance", "slice_rows"), [(3, 2048), (3, 16), (1, 2048)])
-def test_chains_and_crowds_are_connected_exactly(spark, scattered, max_distance, slice_rows):
+@pytest.mark.parametrize(("max_distance", "crowd"), [(3, 2048), (3, 16), (3, 1), (1, 2048)])
+def test_chains_and_crowds_are_connected_exactly(spark, scattered, max_distance, crowd):
     rng = random.Random(max_distance)
     values = [rng.getrandbits(64)]
     for _ in range(150):
@@ -81,7 +81,7 @@ def test_chains_and_crowds_are_connected_exactly(spark, scattered, max_distance,
     values += [values[0] ^ flips(rng.sample(range(40, 64), 5)) for _ in range(300)]
     nodes = np.unique(np.array(values, np.uint64).view(np.int64))
     fingerprints = table(spark, "node bigint", zip(nodes))
-    links = simhash.link_fingerprints(fingerprints, max_distance, slice_rows)
+    links = simhash.link_fingerprints(fingerprints, max_distance, crowd)
     roots, ids = dict(component_roots(links).collect()), nodes.tolist()
     assert [roots.get(node, node) for node in ids] == plain_groups(ids, nodes, max_distance)
 

@@ -6,7 +6,7 @@ unite the pairs that they verify and pass on one link per fingerprint, never the
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,14 @@ from tillproof.llm.golay import GUARANTEED_DISTANCE, fuzzy_keys
 from tillproof.operators.graph_tasks import contract
 from tillproof.operators.graphs import component_roots
 from tillproof.operators.joins import count_copies, splittable_join
+from tillproof.operators.layouts import stack
 from tillproof.sources.scratch import materialize
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
-SLICE_ROWS = 2048
+# Up to this size, comparing within a bucket costs less than shuffling finer keys.
+CROWD = 16_384
+_BLOCK_BITS = 5
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -92,32 +95,40 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, slice_rows: int = SLICE_ROWS
+    fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROWD
 ) -> DataFrame:
     """``(node, parent)`` edges that connect exactly the ``node`` fingerprints that links connect.
 
     The fingerprints are joined to each other on their fuzzy keys by sorting, and verified by
-    counting the bits that differ. A key with more than ``slice_rows`` fingerprints is cut into
-    slices, and each pair of slices becomes a bucket of its own, so no task has to hold the key.
+    counting the bits that differ. A key that more than ``crowd`` of them share, as in a large group
+    of near copies, is replaced by finer keys. These lose no link either, and keep the work in
+    proportion to the group's size.
     """
     if not 0 <= max_distance <= GUARANTEED_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {GUARANTEED_DISTANCE} bits")
     distinct = materialize(fingerprints.select("node").distinct(), "fingerprints")
-    keyed = distinct.mapInArrow(_with_keys, "key bigint, node bigint")
-    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    crowded = materialize(sizes.where("slices > 1"), "crowded")
-    buckets = (
-        splittable_join(keyed, crowded, "key", "left")
-        .fillna({"slices": 1})
-        .selectExpr("*", "pmod(xxhash64(node), slices) AS own")
-        .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
-        .selectExpr("xxhash64(key, least(own, other), greatest(own, other)) AS bucket", "node")
-    )
+    keyed = distinct.mapInArrow(_with_keys, "bucket bigint, node bigint")
+    crowded = materialize(keyed.groupBy("bucket").count().where(F.col("count") > crowd), "crowded")
+    in_crowds = splittable_join(keyed, crowded, "bucket", "left_semi").select("node").distinct()
+    roomy = splittable_join(keyed, crowded, "bucket", "left_anti")
+    buckets = stack(roomy, _finely_keyed(in_crowds))
     ordered = buckets.repartition("bucket").sortWithinPartitions("bucket")
     verify = partial(_verified_links, max_distance=max_distance)
     return ordered.mapInArrow(verify, "node bigint, parent bigint")
 
 
+def _finely_keyed(fingerprints: DataFrame) -> DataFrame:
+    """Three errors touch at most three blocks of bits, so each choice of three is blanked in turn.
+
+    That gives 286 keys, and only 15 bits can differ among the fingerprints that share one.
+    """
+    blocks = [(1 << _BLOCK_BITS) - 1 << first for first in range(0, 64, _BLOCK_BITS)]
+    masks = [~sum(blanked) % 2**64 for blanked in combinations(blocks, GUARANTEED_DISTANCE)]
+    mask = F.explode(F.lit(np.array(masks, np.uint64).view(np.int64)))
+    masked = fingerprints.withColumn("mask", mask)
+    return masked.selectExpr("xxhash64(mask, node & mask) AS bucket", "node")
+
+
 def _in_groups(rows: DataFrame, max_distance: int) -> DataFrame:
     rows = materialize(rows, "fingerprints")
     return in_components(rows, component_roots(link_fingerprints(rows, max_distance)))
@@ -148,17 +159,21 @@ def _verified_links(
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each of the rows, which are sorted by bucket, with those before it in its bucket."""
+    """Compare each of the rows, which are sorted by bucket, with those before it in its bucket.
+
+    Rows that have come to share a label are connected already, and their pair is not passed on.
+    """
     buckets = nodes = np.empty(0, np.int64)
     for batch in batches:
         rows = len(nodes) + np.arange(batch.num_rows)
         buckets = np.concatenate([buckets, batch["bucket"].to_numpy()])
         nodes = np.concatenate([nodes, batch["node"].to_numpy()])
-        bucket_starts, lag = np.searchsorted(buckets, buckets), 1
+        bucket_starts, labels, lag = np.searchsorted(buckets, buckets), np.arange(len(nodes)), 1
         while len(rows := rows[rows - lag >= bucket_starts[rows]]):
             differing = (nodes[rows] ^ nodes[rows - lag]).view(np.uint64)
             close = rows[np.bitwise_count(differing) <= max_distance]
-            if len(close):
+            if len(close := close[labels[close] != labels[close - lag]]):
+                labels[close] = labels[close - lag] = np.minimum(labels[close], labels[close - lag])
                 yield pa.record_batch({"node": nodes[close], "parent": nodes[close - lag]})
             lag += 1
         unfinished = bucket_starts.max(initial=0)
