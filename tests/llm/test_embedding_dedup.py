@@ -44,7 +44,9 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
         cosine = 0.9301 if pair % 2 else 0.9299
         second = cosine * first + math.sqrt(1 - cosine**2) * across
         rows += [(2 * pair, first.tolist()), (2 * pair + 1, second.tolist())]
-    found = near_duplicate_vectors(table(spark, EMBEDDINGS, rows), 0.93, window=32, recall=0.99)
+    vectors = table(spark, EMBEDDINGS, rows)
+    found = near_duplicate_vectors(vectors, 0.93, window=32, recall=0.99, count_links=False)
+    assert found.columns == ["vec_id", "component_id", "kept"]
     linked = [row.vec_id // 2 for row in found.where("NOT kept").collect()]
     assert all(pair % 2 for pair in linked) and len(linked) >= 980
 

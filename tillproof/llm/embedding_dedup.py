@@ -30,6 +30,7 @@ def near_duplicate_vectors(
     label: str | None = None,
     window: int = 256,
     recall: float = 0.999,
+    count_links: bool = True,
     slice_rows: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
@@ -40,6 +41,8 @@ def near_duplicate_vectors(
     made to find a pair right at the threshold with probability ``recall``, and closer pairs more
     surely. ``component_id`` is the smallest id that the links found lead to, and that row is
     ``kept``. ``n_links`` counts all links within the component, also those that no window held.
+    Without ``count_links`` it is left out, and the rest takes time in proportion to the rows and
+    passes.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing.
     Repeated rows link with each other, and rows that tie for the smallest id are all kept. A row
@@ -58,15 +61,16 @@ def near_duplicate_vectors(
     passes = passes_needed(largest_group or 0, window, min_cosine, recall)
     roots = component_roots(neighbour_links(points, min_cosine, window, passes, seed))
 
-    summary = with_smallest_id(in_components(points.select("node", "id", "copies"), roots))
-    outcomes = summary.join(_link_counts(points, roots, min_cosine, slice_rows), "node", "left")
-    outcomes = outcomes.selectExpr("node", "copies - 1 + nvl(links, 0) AS n_links", "component_id")
+    outcomes = with_smallest_id(in_components(points.select("node", "id", "copies"), roots))
+    if count_links:
+        counted = outcomes.join(_link_counts(points, roots, min_cosine, slice_rows), "node", "left")
+        outcomes = counted.selectExpr("*", "copies - 1 + nvl(links, 0) AS n_links")
     nodes = points.select("label", "vector", "node")
     placed = splittable_join(rows.where(can_link), nodes, ["label", "vector"]).select("id", "node")
     alone = rows.where(~can_link).selectExpr("id", "0L AS n_links", "id AS component_id")
-    return stack(splittable_join(placed, outcomes, "node"), alone).select(
+    return stack(splittable_join(placed, outcomes.drop("id"), "node"), alone).select(
         F.col("id").alias(vec_id),
-        "n_links",
+        *(["n_links"] if count_links else []),
         "component_id",
         F.expr("nvl(id = component_id, false) AS kept"),
     )

@@ -20,7 +20,9 @@ from tillproof.operators.layouts import no_rows
 from tillproof.sources.scratch import materialize
 
 RESULTS = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "bigint"}
-WAVE_GROWTH = 16
+WAVE_GROWTH = 15
+# Bounds the shuffle space of a wave, in which each search gets a copy of its shard and its block.
+SEARCHES_PER_WAVE = 8192
 _HITS = pa.schema({"query_id": pa.int64(), "score": pa.int64(), "vec_id": pa.int64()})
 
 
@@ -56,7 +58,8 @@ def top_k(
     candidates, shards = _dealt_out(_usable(candidates, vec_id, vector), "shard", shard_rows)
     best, searched = no_rows(queries.sparkSession, RESULTS), 0
     while blocks and searched < shards:
-        wave = range(searched, min(shards, max(1, searched * WAVE_GROWTH)))
+        width = max(1, min(searched * WAVE_GROWTH, SEARCHES_PER_WAVE // blocks))
+        wave = range(shards)[searched : searched + width]
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score", "vec_id")
         asking = queries.join(floors, "id", "left").withColumn("shard", _each_of(wave))
         asked = candidates.where(F.col("shard").between(wave[0], wave[-1]))
