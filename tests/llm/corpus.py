@@ -67,10 +67,6 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_agrees_with_sql(spark: SparkSession, name: str, data_dir: str, source: str) -> None:
     connection = duckdb.connect()
     connection.register(source, spark.read.parquet(f"{data_dir}/{source}.parquet").toArrow())

@@ -14,14 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import (
-    DOCUMENTS,
-    bag,
-    data_folder,
-    physical_plan,
-    table,
-    with_clashing_columns,
-)
+from tests.datasets import physical_plan
+from tests.llm.corpus import DOCUMENTS, bag, data_folder, table, with_clashing_columns
 from tillproof.llm import queries
 from tillproof.llm.bpe import BpeCodec
 from tillproof.llm.bpe_merges import MergeTable, merge_words

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, bag, physical_plan, table, with_clashing_columns
+from tests.datasets import physical_plan
+from tests.llm.corpus import DOCUMENTS, bag, table, with_clashing_columns
 from tillproof.llm import queries, recipe
 from tillproof.llm.mixing import Shares, Tempered, calibrate, mix, topic_by_keywords
 

@@ -7,14 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import (
-    DOCUMENTS,
-    bag,
-    data_folder,
-    physical_plan,
-    table,
-    with_clashing_columns,
-)
+from tests.datasets import physical_plan
+from tests.llm.corpus import DOCUMENTS, bag, data_folder, table, with_clashing_columns
 from tillproof.llm import pii, queries
 
 CARD = "4111 1111 1111 1111"
