@@ -7,6 +7,8 @@ linearly with a text's length, however many spans or near misses it holds.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 from operator import add
 
 from pyspark.sql import Column
@@ -26,13 +28,17 @@ DOUBTING_WORDS = ("example", "invoice", "isbn", "order", "sample", "serial", "tr
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. Its ``pattern`` must not match the empty string."""
+    """One kind of personal data. Its ``pattern`` must not match the empty string.
+
+    ``clue`` is a far cheaper pattern that occurs in every match. A text without it is not searched.
+    """
 
     kind: str
     pattern: str
     score: float
     supporting_words: Sequence[str]
     is_valid: Callable[[Column], Column] = F.isnotnull
+    clue: str = ""
 
 
 def passes_luhn(span: Column) -> Column:
@@ -71,6 +77,8 @@ def _digit_count(span: Column) -> Column:
     return F.length(F.regexp_replace(span, "[^0-9]", ""))
 
 
+_numeric = partial(Recognizer, clue="[0-9]")
+
 # Possessive quantifiers and look-behinds change no match here. They keep the regex engine from
 # rescanning a long run from each of its characters, and from overflowing its stack on one.
 BASE_RECOGNIZERS = (
@@ -79,22 +87,23 @@ BASE_RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.9,
         ("contact", "correo", "courriel", "e-mail", "email"),
+        clue="@",
     ),
-    Recognizer(
+    _numeric(
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         0.7,
         ("address", "client", "host", "ip", "server"),
         _has_octets,
     ),
-    Recognizer(
+    _numeric(
         "card",
         r"[0-9](?:[ -]?[0-9]){15,}+",
         0.8,
         CARD_WORDS,
         lambda span: (_digit_count(span) <= 19) & passes_luhn(span),
     ),
-    Recognizer(
+    _numeric(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         0.7,
@@ -106,34 +115,34 @@ BASE_RECOGNIZERS = (
 
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
-    Recognizer(
+    _numeric(
         "iban",
         r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
         0.8,
         ("account", "bank", "compte", "cuenta", "iban", "konto"),
         passes_mod97,
     ),
-    Recognizer(
+    _numeric(
         "short_card",
         r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])",
         0.3,
         CARD_WORDS,
         passes_luhn,
     ),
-    Recognizer(
+    _numeric(
         "tax_id",
         r"(?<![\w.-])[0-9]{1,2}\.?[0-9]{3}\.?[0-9]{3}-[0-9Kk](?![\w-])",
         0.4,
         ("cédula", "run", "rut", "tax"),
         passes_mod11,
     ),
-    Recognizer(
+    _numeric(
         "ssn",
         r"(?<![\w-])(?!000|666)[0-8][0-9]{2}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])",
         0.3,
         ("social security", "ssn"),
     ),
-    Recognizer(
+    _numeric(
         "local_phone",
         r"(?<![\w+])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
         0.3,
@@ -152,8 +161,12 @@ def find_spans(
     overlap. A null or empty text has no spans. Texts are searched whole and one by one, so repeated
     rows agree and an empty table gives no rows.
     """
-    found = F.concat(*(_confirmed_spans(text, recognizer) for recognizer in recognizers))
-    return F.filter(found, lambda span: span["score"] >= min_score)
+    found = (
+        F.when(text.rlike(clue), F.concat(*(_confirmed_spans(text, kind) for kind in alike)))
+        for clue, alike in groupby(recognizers, lambda recognizer: recognizer.clue)
+    )
+    spans = F.flatten(F.array_compact(F.array(*found)))
+    return F.filter(spans, lambda span: span["score"] >= min_score)
 
 
 def redact(text: Column, spans: Column) -> Column:
