@@ -102,10 +102,10 @@ def test_a_small_batch_reads_only_the_settlements_around_its_ids(inputs, output)
     spoil_rows(Path(inputs.location("settlements"), "1.parquet"))
     for table in AUTHORISATIONS:
         inputs.add(table)
-    job = costs.CostConsolidationStream(inputs, output, SINCE)
+    job = costs.CostConsolidationStream(inputs, output, SINCE, foreign_issuers=["BANK"])
     for merged in (2, 4):
         inputs.add("costos_marcas", {"id": 1000}, {"id": 9000})
-        assert values(job.catch_up(), "cant_trx") == [merged]
+        assert values(job.catch_up(), "nacionalidad_tx", "cant_trx") == [("Internacional", merged)]
 
 
 def test_only_families_that_change_get_their_bucket_rewritten(inputs, output):

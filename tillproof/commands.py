@@ -64,7 +64,7 @@ def audit_fees(
     foreign_amex_issuer: str = fee_charges.FOREIGN_AMEX_ISSUER,
 ) -> None:
     """Audit the fees of the latest settlement day and its month, and publish the report."""
-    rates, rules = fees.load_rates(tables, rate_folder), ErrorRules(excluded=excluded_classes)
+    rates, rules = rate_folder or fees.load_rates(tables), ErrorRules(excluded=excluded_classes)
     terms = fees.AuditTerms(scope, rules, tax_factor, foreign_amex_issuer)
     fees.publish_audit(tables, rates, f"{output}/outbox", run_date, terms)
 
@@ -85,7 +85,7 @@ def export_fee_details(
     tables: Tables, output: str, run_date: date, rate_folder: str | None = None
 ) -> None:
     """Export the fee discrepancies of the latest day and its month as CSV."""
-    details = fees.load_latest_details(tables, fees.load_rates(tables, rate_folder))
+    details = fees.load_latest_details(tables, rate_folder or fees.load_rates(tables))
     fees.export_details(details, f"{output}/outbox", run_date)
 
 
@@ -263,13 +263,20 @@ def stream(
     week: int | None = None,
     rate_folder: str | None = None,
     buckets: IdBuckets = ID_BUCKETS,
+    foreign_issuers: Sequence[str] = FOREIGN_ISSUERS,
 ) -> None:
     """Start or resume a stream job."""
     wanted = signature(STREAMS[job]).parameters
     if "week" in wanted and week is None:
         raise ValueError(f"{job} needs --week")
     rates = fees.load_rates(tables, rate_folder) if "rates" in wanted else None
-    offered = {"since": since, "week": week, "rates": rates, "buckets": buckets}
+    offered = {
+        "since": since,
+        "week": week,
+        "rates": rates,
+        "buckets": buckets,
+        "foreign_issuers": foreign_issuers,
+    }
     options = {name: value for name, value in offered.items() if name in wanted}
     STREAMS[job](tables, f"{output}/streams/{job}", **options).start(every).awaitTermination()
 

@@ -1,10 +1,12 @@
 """The fee audit's daily report and detail export, its history, and the money that it puts right."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from itertools import groupby
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,13 @@ class AuditTerms:
     @property
     def topic(self) -> str:
         """Only the full audit under the usual terms is published as :data:`REPORT_TOPIC` itself."""
-        return topic_for(REPORT_TOPIC, self.facts, AuditTerms().facts)
+        return topic_for(REPORT_TOPIC, self.facts, USUAL_TERMS.facts)
+
+
+USUAL_TERMS = AuditTerms()
+
+Rates = DataFrame | str
+"""A prepared rate card, or the folder whose newest CSV file is the card."""
 
 
 def load_rates(tables: Tables, rate_folder: str | None = None) -> DataFrame:
@@ -76,28 +84,40 @@ def load_charges(tables: Tables, how: str = "inner") -> DataFrame:
     return fee_charges.charges(tables.read("settlements"), terms, how)
 
 
-def load_latest_details(tables: Tables, rates: DataFrame, **options: object) -> DataFrame:
+def load_latest_details(
+    tables: Tables, rates: Rates, terms: AuditTerms = USUAL_TERMS, folded: bool = False
+) -> DataFrame:
     """:func:`~tillproof.plans.fee_summaries.latest_period_details` of the input tables.
 
     Of settlements that are partitioned by day, only the last month's files are opened.
     """
-    settlements, last_day = tables.settlements_by_day()
-    if last_day:
-        last_month = settlements.where(F.col("settlement_day") >= last_day.replace(day=1))
-        settlements = settlements if last_month.isEmpty() else last_month
-    facts = tables.read("transaction_facts")
-    return fee_summaries.latest_period_details(settlements, facts, rates, **options)
+
+    def charge() -> DataFrame:
+        settlements, last_day = tables.settlements_by_day()
+        if last_day:
+            last_month = settlements.where(F.col("settlement_day") >= last_day.replace(day=1))
+            settlements = settlements if last_month.isEmpty() else last_month
+        facts, issuer = tables.read("transaction_facts"), terms.foreign_amex_issuer
+        return fee_summaries.latest_charges(settlements, facts, terms.scope, issuer)
+
+    # Parsing a CSV card occupies a single task, so the settlements are prepared meanwhile.
+    with ThreadPoolExecutor(1) as pool:
+        charged = pool.submit(inheritable_thread_target(tables.spark)(charge))
+        card = load_rates(tables, rates) if isinstance(rates, str) else rates
+    return fee_summaries.latest_period_details(
+        charged.result(), card, terms.rules, terms.tax_factor, folded
+    )
 
 
 def publish_audit(
-    tables: Tables, rates: DataFrame, outbox: str, run_date: date, terms: AuditTerms
+    tables: Tables, rates: Rates, outbox: str, run_date: date, terms: AuditTerms
 ) -> DataFrame:
     """Audit the latest settlement day and its month to date, and return the details.
 
     The formatted summary and both sets of details are published even if nothing is wrong, so that
     silence always means that the audit did not run.
     """
-    details = materialize(load_latest_details(tables, rates, **vars(terms)), "fee-details")
+    details = materialize(load_latest_details(tables, rates, terms), "fee-details")
     reach = "" if terms.scope is None else ", comercios seleccionados"
     Bulletin(tables.spark, outbox, terms.topic, run_date).publish(
         f"Auditoría de tarifas{reach} ({run_date})",
@@ -109,7 +129,7 @@ def publish_audit(
 
 def audit_fees(
     tables: Tables,
-    rates: DataFrame,
+    rates: Rates,
     outbox: str,
     run_date: date,
     scope: Scope | None = None,

@@ -1,11 +1,12 @@
 """Reading only the part of a long history that some keys lie in."""
 
-from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.functions.measures import text_literal
+
 MAX_RANGES = 16
 _MAX_CELLS = 4096
 
@@ -17,7 +18,9 @@ def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     unlike a join, reach the scan and let it skip whole files. There are several, so that one late
     or unknown key does not bring in all that lies between it and the others.
     """
-    return rows.where(_within(F.col(key), _covering_ranges(wanted, key)))
+    ranges = _covering_ranges(wanted, key)
+    tests = (f"{key} >= {_literal(first)} AND {key} <= {_literal(last)}" for first, last in ranges)
+    return rows.where(" OR ".join(tests) or "false")
 
 
 def _covering_ranges(wanted: DataFrame, key: str) -> list[tuple]:
@@ -37,8 +40,5 @@ def _covering_ranges(wanted: DataFrame, key: str) -> list[tuple]:
     return [(min(cell[1] for cell in group), max(cell[2] for cell in group)) for group in groups]
 
 
-def _within(key: Column, ranges: Sequence[tuple]) -> Column:
-    condition = F.lit(False)
-    for first, last in ranges:
-        condition |= key.between(first, last)
-    return condition
+def _literal(value: int | str) -> str:
+    return text_literal(value) if isinstance(value, str) else f"{value:d}"

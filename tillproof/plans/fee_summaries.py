@@ -50,33 +50,42 @@ def error_summary(errors: DataFrame) -> DataFrame:
     return _in_report_order(class_totals(_with_total(errors)))
 
 
-def latest_period_details(
+def latest_charges(
     settlements: DataFrame,
     facts: DataFrame,
-    rates: DataFrame,
     scope: Scope | None = None,
-    rules: ErrorRules = STANDARD_RULES,
-    folded: bool = False,
-    tax_factor: Decimal = TAX_FACTOR,
     foreign_amex_issuer: str = FOREIGN_AMEX_ISSUER,
 ) -> DataFrame:
-    """The discrepancies of the latest settlement day and of its month to date, by ``audit_scope``.
+    """The charges of the latest ``settlement_day`` and its month, each with its ``audit_scopes``.
 
-    ``settlements`` carry their ``settlement_day``. The latest day is that of the whole table,
-    whatever the scope. Both periods share one pass over the joins and part ways just before
-    grouping, because distinct counts cannot be taken apart. Set ``folded`` if the rows are only
-    going to be added up.
+    The latest day is that of the whole table, whatever the scope.
     """
     # Fetched as a value, so that the filter built from it reaches the scan.
     (latest,) = settlements.agg(F.max("settlement_day")).first()
     month = settlements.where(F.col("settlement_day") >= F.trunc(F.lit(latest), "month"))
     month = materialize(fee_charges.in_scope(month, scope).drop("id", "store_id"), "month")
     terms = fee_charges.fact_terms_for(month, facts)
-    charged = fee_charges.charges(month, terms, "inner", foreign_amex_issuer)
     periods = F.when(
         F.col("settlement_day") == latest, F.expr(f"array('{DAY_SCOPE}', '{MONTH_SCOPE}')")
     ).otherwise(F.expr(f"array('{MONTH_SCOPE}')"))
-    suspects = fee_audit.mismatching(charged, rates).withColumn("audit_scope", F.explode(periods))
+    charged = fee_charges.charges(month, terms, "inner", foreign_amex_issuer)
+    return charged.withColumn("audit_scopes", periods)
+
+
+def latest_period_details(
+    charged: DataFrame,
+    rates: DataFrame,
+    rules: ErrorRules = STANDARD_RULES,
+    tax_factor: Decimal = TAX_FACTOR,
+    folded: bool = False,
+) -> DataFrame:
+    """The discrepancies among :func:`latest_charges`, by ``audit_scope``.
+
+    Both periods share one pass over the joins and part ways just before grouping, because distinct
+    counts cannot be taken apart. Set ``folded`` if the rows are only going to be added up.
+    """
+    wrong = fee_audit.mismatching(charged, rates)
+    suspects = wrong.withColumn("audit_scope", F.explode("audit_scopes"))
     compare = fee_audit.compare_folded if folded else fee_audit.compare_fees
     compared = compare(fee_charges.fee_groups(suspects, ["audit_scope"], tax_factor), rates)
     return fee_audit.as_details(fee_audit.price_errors(compared, rules), ["audit_scope"])

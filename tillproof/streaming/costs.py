@@ -1,5 +1,6 @@
 """Cost totals, reconciliation and burst detection on the arriving cost feeds."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,9 +32,15 @@ class CostConsolidationStream(StreamJob):
     A batch reads only the settlements around its own ids.
     """
 
-    def __init__(self, tables: Tables, output: str, since: date):
+    def __init__(
+        self,
+        tables: Tables,
+        output: str,
+        since: date,
+        foreign_issuers: Sequence[str] = cost_consolidation.FOREIGN_ISSUERS,
+    ):
         super().__init__(tables, output)
-        self.since = since
+        self.since, self.foreign_issuers = since, foreign_issuers
         self.costs = RunningCostTable(tables.spark, f"{output}/costs")
 
     def arrivals(self, tables: Tables) -> DataFrame:
@@ -42,7 +49,7 @@ class CostConsolidationStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if awaits(self.costs, batch_id):
             settlements = near_keys(self.tables.read("settlements"), batch, "id")
-            terms = cost_consolidation.settlement_terms(settlements)
+            terms = cost_consolidation.settlement_terms(settlements, self.foreign_issuers)
             self.costs.add(cost_consolidation.exact_totals(batch, terms), batch=batch_id)
 
     def result(self) -> DataFrame:
