@@ -51,6 +51,19 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     assert all(pair % 2 for pair in linked) and len(linked) >= 980
 
 
+@pytest.mark.parametrize("length", [2, 300])
+def test_pairs_that_sketches_cannot_settle_are_judged_in_double_precision(spark, length):
+    rng, rows = np.random.default_rng(length), []
+    for pair in range(400):
+        first, across = np.linalg.qr(rng.normal(size=(length, 2))).Q.T
+        cosine = 0.93 + (1 if pair % 2 else -1) * 10 ** rng.uniform(-12, -1.5)
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, first.tolist(), pair), (2 * pair + 1, second.tolist(), pair)]
+    vectors = table(spark, "vec_id bigint, embedding array<double>, label int", rows)
+    found = near_duplicate_vectors(vectors, 0.93, label="label", count_links=False)
+    assert bag(found.where("NOT kept").select("vec_id")) == bag(zip(range(3, 800, 4)))
+
+
 def test_windows_reach_across_blocks_and_partitions(spark, scattered):
     points = spark.range(300).selectExpr("id AS node", "0L AS group", "array(id + 1.0D) AS vector")
     roots = component_roots(neighbour_links(points, 0.9, window=1, passes=1, seed=0))

@@ -20,6 +20,7 @@ from tillproof.sources.scratch import materialize
 
 # Keeps rounding from placing a vector in the core of its component when it is on the very edge.
 _CORE_MARGIN = 1e-9
+_DIGEST = ("digest_high", "digest_low")
 
 
 def near_duplicate_vectors(
@@ -56,19 +57,21 @@ def near_duplicate_vectors(
         & is_finite_vector(F.col("vector"))
         & F.exists("vector", lambda x: x != 0)
     )
-    points = _distinct_points(rows.where(can_link))
+    # Rows find their point again by 128 bits of hash, and so travel without their vectors.
+    digest = {half: F.xxhash64(F.lit(half), "label", "vector") for half in _DIGEST}
+    usable = rows.where(can_link).withColumns(digest)
+    points = _distinct_points(usable)
     (largest_group,) = points.groupBy("group").count().agg(F.max("count")).first()
     passes = passes_needed(largest_group or 0, window, min_cosine, recall)
     roots = component_roots(neighbour_links(points, min_cosine, window, passes, seed))
 
-    outcomes = with_smallest_id(in_components(points.select("node", "id", "copies"), roots))
+    outcomes = with_smallest_id(in_components(points.drop("label", "vector", "group"), roots))
     if count_links:
         counted = outcomes.join(_link_counts(points, roots, min_cosine, slice_rows), "node", "left")
         outcomes = counted.selectExpr("*", "copies - 1 + nvl(links, 0) AS n_links")
-    nodes = points.select("label", "vector", "node")
-    placed = splittable_join(rows.where(can_link), nodes, ["label", "vector"]).select("id", "node")
+    placed = splittable_join(usable.select("id", *_DIGEST), outcomes.drop("id"), _DIGEST)
     alone = rows.where(~can_link).selectExpr("id", "0L AS n_links", "id AS component_id")
-    return stack(splittable_join(placed, outcomes.drop("id"), "node"), alone).select(
+    return stack(placed, alone).select(
         F.col("id").alias(vec_id),
         *(["n_links"] if count_links else []),
         "component_id",
@@ -78,7 +81,7 @@ def near_duplicate_vectors(
 
 def _distinct_points(rows: DataFrame) -> DataFrame:
     """A numbered ``node`` for each distinct label and vector. Links stay within a ``group``."""
-    distinct = rows.groupBy("label", "vector").agg(
+    distinct = rows.groupBy(*_DIGEST, "label", "vector").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")
     )
     numbered = distinct.selectExpr(

@@ -4,6 +4,10 @@ Each pass hashes a vector to the signs of 64 random projections and sorts by tha
 Similar vectors tend to agree on a long prefix, and so to land close together (Charikar, "Similarity
 Estimation Techniques from Rounding Algorithms", 2002). A pass costs the same however the vectors
 cluster, because the sorted order is cut into blocks by position and not by hash.
+
+The passes move a sketch of one byte per component, with the angle by which it misses its vector. By
+the triangle inequality, that settles every pair that is not right at the threshold. Only the rows of
+those pairs fetch their vectors, so the outcome is that of comparing in double precision throughout.
 """
 
 import math
@@ -26,6 +30,8 @@ WINDOWS_PER_BLOCK = 8
 PASSES_AT_ONCE = 10
 # Where monotonically_increasing_id puts the number of the partition.
 _PARTITION_SHIFT = 33
+# Added to the angle by which a sketch misses, so that rounding never settles a pair.
+_ROUNDING = 1e-5
 _EDGES = pa.schema({"node": pa.int64(), "parent": pa.int64()})
 
 
@@ -53,13 +59,12 @@ def neighbour_links(
     """``(node, parent)`` edges that unite the verified pairs among ``node``, ``group``, ``vector``.
 
     In every pass each vector is compared with the ``window`` before it in its group, wherever the
-    partitions happen to end. A pass shuffles the vectors once. Passes run a few at a time and store
+    partitions happen to end. A pass shuffles the sketches once. Passes run a few at a time and store
     their edges, so the shuffle space needed at any moment does not grow with their number.
     """
     points = points.select("node", "group", "vector")
     waves = batched(range(passes), PASSES_AT_ONCE)
-    edges = (_links_in_passes(points, min_cosine, window, wave, seed) for wave in waves)
-    return stack(*(materialize(found, "links") for found in edges))
+    return stack(*(_links_in_passes(points, min_cosine, window, wave, seed) for wave in waves))
 
 
 def _links_in_passes(
@@ -72,18 +77,27 @@ def _links_in_passes(
     size = window * WINDOWS_PER_BLOCK
     # The last window of a block is repeated at the start of the next.
     own_blocks = f"sequence(position div {size:d}, (position + {window:d}) div {size:d})"
+    sketches = points.mapInArrow(
+        _sketches, "node bigint, group bigint, vector array<tinyint>, miss float"
+    )
     blocks = (
         placed.groupBy("node")
         .agg(F.collect_list("position").alias("positions"))
-        .join(points, "node")
-        .selectExpr("node", "group", "vector", "explode(positions) AS position")
+        .join(sketches, "node")
+        .selectExpr(*sketches.columns, "explode(positions) AS position")
         .selectExpr("*", f"explode({own_blocks}) AS block")
     )
-
-    def compare(block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(contract(_verified_pairs(block, min_cosine, window)), _EDGES)
-
-    return blocks.groupBy("block").applyInArrow(compare, "node bigint, parent bigint")
+    screened = blocks.groupBy("block").applyInArrow(
+        lambda block: _screen(block, min_cosine, window),
+        "node bigint, parent bigint, block bigint, position bigint",
+    )
+    screened = materialize(screened, "screened")
+    in_doubt = screened.where("parent IS NULL").drop("parent").join(points, "node")
+    verified = in_doubt.groupBy("block").applyInArrow(
+        lambda block: _verify(block, min_cosine, window), "node bigint, parent bigint"
+    )
+    certain = screened.where("parent IS NOT NULL").select("node", "parent")
+    return materialize(stack(certain, verified), "links", replacing=screened)
 
 
 def _with_positions(rows: DataFrame, *order: str) -> DataFrame:
@@ -116,14 +130,69 @@ def _signatures(
                 )
 
 
-def _verified_pairs(block: pa.Table, min_cosine: float, window: int) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for length, rows in by_vector_length(batch).items():
+            units = unit_rows(rows["vector"])
+            steps = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+            vectors = pa.ListArray.from_arrays(length * np.arange(len(rows) + 1), steps.ravel())
+            chords = np.linalg.norm(units - unit_rows(vectors), axis=1)
+            misses = (2 * np.arcsin(chords / 2) + _ROUNDING).astype(np.float32)
+            yield pa.record_batch(
+                {"node": rows["node"], "group": rows["group"], "vector": vectors, "miss": misses}
+            )
+
+
+def _screen(block: pa.Table, min_cosine: float, window: int) -> pa.Table:
+    """The edges that a block's sketches prove and, without a ``parent``, its rows still in doubt.
+
+    A pair that proven edges connect anyway is not in doubt.
+    """
+    limit, found = math.acos(min_cosine), []
+    for rows in by_vector_length(block.sort_by("position")).values():
+        misses = rows["miss"].to_numpy().astype(np.float64)
+        widest = min(limit + 2 * misses.max(), math.pi)
+        pairs, cosines = _window_pairs(rows, math.cos(widest), window)
+        angles, leeway = np.arccos(cosines.clip(-1, 1)), misses[pairs].sum(axis=0)
+        roots = _roots(len(rows), pairs[:, angles + leeway <= limit])
+        is_open = (angles - leeway <= limit) & np.not_equal(*roots[pairs])
+        in_doubt = rows.select(["node", "block", "position"]).take(np.unique(pairs[:, is_open]))
+        found += [_edges(rows, roots), in_doubt]
+    return pa.concat_tables(found, promote_options="default")
+
+
+def _verify(block: pa.Table, min_cosine: float, window: int) -> pa.Table:
+    found = []
     for rows in by_vector_length(block.sort_by("position")).values():
-        units = unit_rows(rows["vector"])
-        nodes, groups = rows["node"].to_numpy(), rows["group"].to_numpy()
-        for start in range(0, len(rows), window):
-            reach = max(0, start - window)
-            cosines = units[start : start + window] @ units[reach : start + window].T
-            later, earlier = np.nonzero(cosines >= min_cosine) + np.array([[start], [reach]])
-            is_near = (earlier < later) & (later - earlier <= window)
-            links = is_near & (groups[later] == groups[earlier])
-            yield pa.record_batch([nodes[later[links]], nodes[earlier[links]]], schema=_EDGES)
+        pairs, _ = _window_pairs(rows, min_cosine, window)
+        found.append(_edges(rows, _roots(len(rows), pairs)))
+    return pa.concat_tables(found)
+
+
+def _window_pairs(rows: pa.Table, min_cosine: float, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs within a window that reach ``min_cosine``, and their cosines."""
+    units, groups = unit_rows(rows["vector"]), rows["group"].to_numpy()
+    pairs, cosines = [], []
+    for start in range(0, len(rows), window):
+        reach = max(0, start - window)
+        tile = units[start : start + window] @ units[reach : start + window].T
+        places = np.nonzero(tile >= min_cosine)
+        later, earlier = ends = places + np.array([[start], [reach]])
+        is_pair = (earlier < later) & (later - earlier <= window)
+        is_pair &= groups[later] == groups[earlier]
+        pairs.append(ends[:, is_pair])
+        cosines.append(tile[places][is_pair])
+    return np.hstack(pairs), np.concatenate(cosines)
+
+
+def _roots(size: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places, the first one that the pairs connect it to."""
+    roots = np.arange(size)
+    for stars in contract([pa.record_batch(list(pairs), schema=_EDGES)]):
+        roots[stars["node"].to_numpy()] = stars["parent"].to_numpy()
+    return roots
+
+
+def _edges(rows: pa.Table, roots: np.ndarray) -> pa.Table:
+    nodes = rows["node"].to_numpy()
+    return pa.table([nodes, nodes[roots]], schema=_EDGES).filter(nodes != nodes[roots])
