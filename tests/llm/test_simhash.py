@@ -86,6 +86,21 @@ def test_chains_and_crowds_are_connected_exactly(spark, scattered, max_distance,
     assert [roots.get(node, node) for node in ids] == plain_groups(ids, nodes, max_distance)
 
 
+def test_buckets_that_span_several_batches_lose_no_link(spark):
+    rng = np.random.default_rng(0)
+    votes = 14 * rng.normal(size=64) + 5 * rng.normal(size=(600, 64))
+    nodes = np.unique(np.packbits(votes > 0, axis=1).view(np.int64))
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_rows, "7")
+    try:
+        links = simhash.link_fingerprints(table(spark, "node bigint", zip(nodes)))
+        roots, ids = dict(component_roots(links).collect()), nodes.tolist()
+    finally:
+        spark.conf.unset(batch_rows)
+    assert 0 < len(roots) < len(ids) - 1
+    assert [roots.get(node, node) for node in ids] == plain_groups(ids, nodes)
+
+
 def test_sample_documents_agree_with_comparing_all_pairs(spark, medium_data, tmp_path):
     sample = spark.read.parquet(f"{medium_data}/documents.parquet").select("doc_id", "text")
     sample = sample.union(sample.selectExpr("-1 - doc_id", "text || ' with a short postscript'"))

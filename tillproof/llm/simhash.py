@@ -28,6 +28,7 @@ SHINGLES_AT_ONCE = 1 << 16
 # Up to this size, comparing within a bucket costs less than shuffling finer keys.
 CROWD = 16_384
 _BLOCK_BITS = 5
+_EDGES = pa.schema({"node": pa.int64(), "parent": pa.int64()})
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -159,22 +160,34 @@ def _verified_links(
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each of the rows, which are sorted by bucket, with those before it in its bucket.
+    """Compare each of the rows, which are sorted by bucket, with those after it in its bucket.
 
+    The largest buckets are put first, so those that are longer than a given lag form one stretch,
+    which is compared with itself shifted. A close pair across two buckets is a true link as well.
     Rows that have come to share a label are connected already, and their pair is not passed on.
     """
+    for buckets, nodes in _whole_buckets(batches):
+        _, sizes = np.unique(buckets, return_counts=True)
+        sizes = np.repeat(sizes, sizes)
+        nodes = nodes[np.argsort(-sizes, kind="stable")]
+        bits, labels = nodes.view(np.uint64), np.arange(len(nodes), dtype=np.int32)
+        stretches = len(nodes) - np.cumsum(np.bincount(sizes))[1:-1]
+        for lag, end in enumerate(stretches.tolist(), start=1):
+            is_close = np.bitwise_count(bits[: end - lag] ^ bits[lag:end]) <= max_distance
+            if len(close := np.flatnonzero(is_close & (labels[: end - lag] != labels[lag:end]))):
+                left, right = labels[close], labels[close + lag]
+                labels[np.maximum(left, right)] = np.minimum(left, right)
+                labels = labels.take(labels)
+                yield pa.record_batch([nodes[close], nodes[close + lag]], schema=_EDGES)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted buckets and their fingerprints, in portions that cut no bucket."""
     buckets = nodes = np.empty(0, np.int64)
-    for batch in batches:
-        rows = len(nodes) + np.arange(batch.num_rows)
+    for batch in filter(len, batches):
         buckets = np.concatenate([buckets, batch["bucket"].to_numpy()])
         nodes = np.concatenate([nodes, batch["node"].to_numpy()])
-        bucket_starts, labels, lag = np.searchsorted(buckets, buckets), np.arange(len(nodes)), 1
-        while len(rows := rows[rows - lag >= bucket_starts[rows]]):
-            differing = (nodes[rows] ^ nodes[rows - lag]).view(np.uint64)
-            close = rows[np.bitwise_count(differing) <= max_distance]
-            if len(close := close[labels[close] != labels[close - lag]]):
-                labels[close] = labels[close - lag] = np.minimum(labels[close], labels[close - lag])
-                yield pa.record_batch({"node": nodes[close], "parent": nodes[close - lag]})
-            lag += 1
-        unfinished = bucket_starts.max(initial=0)
+        unfinished = np.searchsorted(buckets, buckets[-1])
+        yield buckets[:unfinished], nodes[:unfinished]
         buckets, nodes = buckets[unfinished:], nodes[unfinished:]
+    yield buckets, nodes
