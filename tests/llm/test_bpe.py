@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.datasets import physical_plan
 from tests.llm.corpus import DOCUMENTS, bag, data_folder, table, with_clashing_columns
-from tillproof.llm import queries
+from tillproof.llm import bpe, queries
 from tillproof.llm.bpe import BpeCodec
 from tillproof.llm.bpe_merges import MergeTable, merge_words
 
@@ -99,6 +99,16 @@ def test_awkward_texts_are_coded_as_by_the_library(spark, name):
         assert name == WORD_LEVEL or decoded == text
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 5000, 10**6])
+def test_what_a_task_remembers_changes_no_id(spark, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(bpe, "TEXT_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", remembered_bytes)
+    codec, library = BpeCodec(vocabulary(WORD_LEVEL)), Tokenizer.from_file(vocabulary(WORD_LEVEL))
+    texts = table(spark, "text string", zip(awkward_texts()[:200] * 2)).coalesce(1)
+    for text, ids in texts.select("text", codec.encode("text")).collect():
+        assert ids == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_decoding_undoes_encoding(spark, odd_documents):
     codec = BpeCodec(vocabulary(BYTE_LEVEL))
     restored = odd_documents.coalesce(1).select(codec.decode(codec.encode("text")))

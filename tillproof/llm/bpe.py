@@ -4,7 +4,8 @@ The ids are those of the ``tokenizers`` library, without added special tokens, t
 padding. Merging and decoding are done here. The file's rules for normalising and splitting a word
 are applied through that library, because their outcome depends on its Unicode tables.
 
-Nothing is shuffled. A task works on many texts at once, and merges each distinct word once.
+Nothing is shuffled. A task works on many texts at once and merges each of their distinct words once.
+It also remembers a bounded number of results, so common words are merged once per task.
 """
 
 import json
@@ -25,7 +26,8 @@ from tokenizers import Tokenizer
 from tillproof.llm.batches import in_slices
 from tillproof.llm.bpe_merges import MergeTable, merge_words
 
-TEXT_BYTES_AT_ONCE = 16 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
+REMEMBERED_BYTES = 16 << 20
 # Split patterns under which no word runs across the cuts that _chunks makes.
 SUPPORTED_SPLITS = (
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
@@ -44,6 +46,8 @@ _SPACE_ENDINGS = [
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _BYTE_OF_SYMBOL = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)), start=0x100))
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 class BpeCodec:
     """The byte-level vocabulary in a ``tokenizers`` JSON file, which only this machine needs.
@@ -118,7 +122,7 @@ def _steps(component: dict | None, members: str) -> list[dict]:
     return component.get(members, [component]) if component else []
 
 
-def _encoder(spec: dict) -> Callable[[pa.Array], pa.ListArray]:
+def _encoder(spec: dict) -> Encoder:
     """A function from texts to their ids, by way of their distinct chunks and distinct words."""
     no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
     rules = Tokenizer.from_str(json.dumps(spec | no_model))
@@ -127,8 +131,8 @@ def _encoder(spec: dict) -> Callable[[pa.Array], pa.ListArray]:
     specials = {token["content"]: number for number, token in enumerate(spec["added_tokens"])}
     special_ids = pa.array([[token["id"]] for token in spec["added_tokens"]], pa.list_(pa.int32()))
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        chunks_of_texts, chunks = _chunks(texts, specials)
+    @_remembering
+    def encode_chunks(chunks: pa.Array) -> pa.ListArray:
         words = defaultdict(count(len(specials)).__next__)
         numbers, ends = array("i"), array("i", [0])
         for chunk in chunks.to_numpy(zero_copy_only=False):
@@ -138,12 +142,38 @@ def _encoder(spec: dict) -> Callable[[pa.Array], pa.ListArray]:
                 numbers.extend([words[word] for word, _ in split(normalise(chunk))])
             ends.append(len(numbers))
         words_of_chunks = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(numbers))
-        ids_of_words = pa.concat_arrays([special_ids, encode_words(words)])
-        return _substitute(chunks_of_texts, _substitute(words_of_chunks, ids_of_words))
+        return _substitute(words_of_chunks, pa.concat_arrays([special_ids, encode_words(words)]))
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        chunks_of_texts, chunks = _chunks(texts, specials)
+        return _substitute(chunks_of_texts, encode_chunks(chunks))
 
     return encode
 
 
+def _remembering(encode: Encoder) -> Encoder:
+    """``encode``, asked only about chunks other than the first ``REMEMBERED_BYTES`` it was given.
+
+    Common chunks turn up early, so nothing needs to be evicted.
+    """
+    known, known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def recall(chunks: pa.Array) -> pa.ListArray:
+        nonlocal known, known_ids
+        # Looked up this way round, the hash table is built over the smaller side.
+        places = pc.index_in(known, chunks)
+        recalled, is_new = places.drop_null().to_numpy(), np.ones(len(chunks), bool)
+        is_new[recalled] = False
+        new = chunks.filter(is_new)
+        new_ids = encode(new)
+        ids = pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids])
+        if known.nbytes + known_ids.nbytes + new.nbytes + new_ids.nbytes <= REMEMBERED_BYTES:
+            known, known_ids = map(pa.concat_arrays, ([known, new], [known_ids, new_ids]))
+        return ids.take(np.argsort(np.r_[recalled, np.flatnonzero(is_new)]))
+
+    return recall
+
+
 def _chunks(texts: pa.Array, specials: Collection[str]) -> tuple[pa.ListArray, pa.Array]:
     """Each text as a list of places among the distinct chunks, and those chunks.
 
