@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 import zlib
 from contextlib import suppress
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from tests.llm.corpus import PAGES, bag, data_folder, table, with_clashing_columns
-from tillproof.llm import queries, warc
+from tillproof.llm import queries, warc, warc_records
 from tillproof.llm.warc_records import READ_BYTES, gzip_member, read_records, sha1_label
 
 
@@ -66,7 +67,43 @@ def test_a_record_may_span_many_reads():
 )
 def test_damage_is_reported_once_and_later_records_are_read(damaged, error):
     records = read(member(b"first"), damaged, member(b"last"))
-    assert [r[2:] for r in records] == [(b"first", None), (None, error), (b"last", None)]
+    outcomes = [(r.payload_bytes, r.payload, r.error) for r in records]
+    assert outcomes == [(5, b"first", None), (None, None, error), (4, b"last", None)]
+
+
+@given(st.binary(), st.integers(1, 9), st.integers(1, 9))
+def test_pieces_may_end_anywhere(payload, piece_bytes, read_bytes):
+    headers = {"Content-Type": "application/http", "WARC-Payload-Digest": sha1_label(payload)}
+    response = member(b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + payload, **headers)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc_records, "PIECE_BYTES", piece_bytes)
+        patch.setattr(warc_records, "READ_BYTES", read_bytes)
+        records = read(response, response)
+    expected = [(0, payload, None), (len(response), payload, None)]
+    assert [(r.offset, r.payload, r.error) for r in records] == expected
+
+
+@pytest.mark.parametrize(
+    ("head", "with_payloads", "outcome"),
+    [
+        (b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % (200 << 20), False, (200 << 20, None)),
+        (b"WARC/1.1\r\nContent-Length: 5\r\n\r\n", True, (None, "wrong content length")),
+        (b"WARC/1.1\r\nEndless: ", True, (None, "not a WARC record")),
+    ],
+    ids=["huge record", "overlong member", "endless header"],
+)
+def test_a_member_that_expands_hugely_is_not_held(head, with_payloads, outcome):
+    packer = zlib.compressobj(1, wbits=31)
+    huge = b"".join(map(packer.compress, [head, *[bytes(1 << 20)] * 200, b"\r\n\r\n"]))
+    archive = io.BytesIO(huge + packer.flush() + member(b"last"))
+    tracemalloc.start()
+    try:
+        records = list(read_records(archive, with_payloads))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(r.payload_bytes, r.error) for r in records] == [outcome, (4, None)]
+    assert peak < 50 << 20
 
 
 def test_an_archive_cut_short_says_so():

@@ -104,7 +104,7 @@ def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
 
     Archives are read in parallel, and each from start to end. A record whose compression, length
     or digests are wrong has an ``error`` and no payload; the records after it are still read.
-    Payloads are verified even if they are not returned.
+    Payloads are verified even if they are not returned, and are then never held whole.
     """
     if "content" not in archives.columns:
         archives = archives.select("path").repartition(max(1, archives.count()))
@@ -195,9 +195,10 @@ def _read_archives(
     for archive in (row.as_py() for batch in batches for row in batch.to_struct_array()):
         rows, held = [], 0
         with _open(archive) as stream:
-            for record in read_records(stream):
-                rows.append(_as_row(archive["path"], record, with_payloads))
+            for record in read_records(stream, with_payloads):
+                rows.append(_as_row(archive["path"], record))
                 held += len(record.payload or b"") + len(archive["path"])
+                held += sum(map(len, record.headers.values()))
                 if held >= ITEMS_AT_ONCE:
                     yield pa.RecordBatch.from_pylist(rows, RECORDS)
                     rows, held = [], 0
@@ -211,7 +212,7 @@ def _open(archive: dict) -> io.BufferedIOBase:
     return io.BufferedReader(files.open_input_file(path), FILE_BUFFER_BYTES)
 
 
-def _as_row(path: str, record: Record, with_payloads: bool) -> dict:
+def _as_row(path: str, record: Record) -> dict:
     header = record.headers.get
     return {
         "path": path,
@@ -223,7 +224,7 @@ def _as_row(path: str, record: Record, with_payloads: bool) -> dict:
         "date": header("warc-date"),
         "original_record_id": header("warc-refers-to"),
         "payload_digest": header("warc-payload-digest"),
-        "payload_bytes": None if record.error else len(record.payload),
-        "payload": record.payload if with_payloads else None,
+        "payload_bytes": record.payload_bytes,
+        "payload": record.payload,
         "error": record.error,
     }

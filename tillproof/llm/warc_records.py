@@ -1,13 +1,22 @@
-"""The WARC record format (ISO 28500), stored as one gzip member per record."""
+"""The WARC record format (ISO 28500), stored as one gzip member per record.
+
+A record is inflated, framed and digested piece by piece. Verifying one takes little memory however
+far it expands, and a member that runs on beyond its stated length is never held.
+"""
 
 import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 READ_BYTES = 1 << 14
+PIECE_BYTES = 1 << 20
+# Content without a blank line this far in is reported as not being a record.
+MAX_HEAD_BYTES = 32 << 20
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
@@ -19,8 +28,13 @@ class Record(NamedTuple):
 
     offset: int
     headers: dict[str, str]
-    payload: bytes | None
-    error: str | None
+    payload_bytes: int | None = None
+    payload: bytes | None = None
+    error: str | None = None
+
+
+class _Fault(Exception):
+    """What is wrong with a record whose gzip member may well be sound."""
 
 
 def sha1_label(content: bytes) -> str:
@@ -36,8 +50,8 @@ def gzip_member(headers: Mapping[str, object], block: bytes, level: int) -> byte
     return zlib.compress(head + BLANK_LINE + block + BLANK_LINE, level, GZIP_FRAMING)
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable stream in order, holding one at a time.
+def read_records(stream: BinaryIO, with_payloads: bool = True) -> Iterator[Record]:
+    """The records of a seekable stream in order, holding one payload at a time, or none.
 
     Damage never ends the reading. A stretch that cannot be decompressed gives one record with an
     error, and reading resumes at the next member that can.
@@ -45,25 +59,34 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     offset, pending, is_skipping = 0, b"", False
     while pending := pending or stream.read(READ_BYTES):
         try:
-            content, pending = _inflate_member(stream, pending)
+            record, pending = _read_member(stream, offset, pending, with_payloads)
         except zlib.error:
             if not is_skipping:
-                yield Record(offset, {}, None, "damaged gzip member")
+                yield Record(offset, {}, error="damaged gzip member")
             offset, pending, is_skipping = _seek_member(stream, offset + 1), b"", True
         else:
-            yield _parse(offset, content)
+            yield record
             offset, is_skipping = stream.tell() - len(pending), False
 
 
-def _inflate_member(stream: BinaryIO, first_bytes: bytes) -> tuple[bytes, bytes]:
-    """The content of the member that starts with ``first_bytes``, and the bytes read beyond it."""
+def _read_member(
+    stream: BinaryIO, offset: int, first_bytes: bytes, with_payload: bool
+) -> tuple[Record, bytes]:
+    """The record in the member that starts with ``first_bytes``, and the bytes read beyond it."""
     inflater = zlib.decompressobj(GZIP_FRAMING)
-    pieces = [inflater.decompress(first_bytes)]
-    while not inflater.eof:
-        if not (compressed := stream.read(READ_BYTES)):
-            raise zlib.error("the archive ends inside a member")
-        pieces.append(inflater.decompress(compressed))
-    return b"".join(pieces), inflater.unused_data
+
+    def inflate() -> Iterator[bytes]:
+        yield inflater.decompress(first_bytes, PIECE_BYTES)
+        while not inflater.eof:
+            if not (compressed := inflater.unconsumed_tail or stream.read(READ_BYTES)):
+                raise zlib.error("the archive ends inside a member")
+            yield inflater.decompress(compressed, PIECE_BYTES)
+
+    content = inflate()
+    record = _parse(offset, content, with_payload)
+    # A faulty record is given up early, but the next one starts only where its member ends.
+    deque(content, maxlen=0)
+    return record, inflater.unused_data
 
 
 def _seek_member(stream: BinaryIO, start: int) -> int:
@@ -78,34 +101,78 @@ def _seek_member(stream: BinaryIO, start: int) -> int:
     return stream.tell()
 
 
-def _parse(offset: int, content: bytes) -> Record:
-    head, separator, rest = content.partition(BLANK_LINE)
-    if not separator or not head.startswith(b"WARC/"):
-        return Record(offset, {}, None, "not a WARC record")
-    unfolded = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace"))
+def _parse(offset: int, content: Iterator[bytes], with_payload: bool) -> Record:
+    headers, size, kept = {}, 0, []
+    try:
+        headers, content = _take_headers(content)
+        payload = _verified(_framed(content, headers.get("content-length", "")), "block", headers)
+        if headers.get("content-type", "").startswith("application/http"):
+            payload = _after_blank_line(payload)
+        # A revisit states the digest of a payload that another record holds.
+        if headers.get("warc-type") != "revisit":
+            payload = _verified(payload, "payload", headers)
+        for piece in payload:
+            size += len(piece)
+            if with_payload:
+                kept.append(piece)
+    except _Fault as fault:
+        return Record(offset, headers, error=str(fault))
+    return Record(offset, headers, size, b"".join(kept) if with_payload else None)
+
+
+def _take_headers(content: Iterator[bytes]) -> tuple[dict[str, str], Iterator[bytes]]:
+    """The record's headers, and the content after the blank line that ends them."""
+    seen = bytearray()
+    for piece in content:
+        searched = max(0, len(seen) - len(BLANK_LINE))
+        seen += piece
+        if (end := seen.find(BLANK_LINE, searched)) >= 0 or len(seen) > MAX_HEAD_BYTES:
+            break
+    if end < 0 or not seen.startswith(b"WARC/"):
+        raise _Fault("not a WARC record")
+    unfolded = re.sub(r"\r\n[ \t]+", " ", seen[:end].decode(errors="replace"))
     fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+    return headers, chain([bytes(seen[end + len(BLANK_LINE) :])], content)
+
+
+def _framed(content: Iterator[bytes], length: str) -> Iterator[bytes]:
+    """The first ``length`` bytes, which a blank line and nothing else must follow."""
+    if not re.fullmatch("[0-9]{1,18}", length):
+        raise _Fault("wrong content length")
+    missing, ending = int(length), b""
+    for piece in content:
+        yield piece[:missing]
+        ending += piece[missing:]
+        missing = max(0, missing - len(piece))
+        if len(ending) > len(BLANK_LINE):
+            break
+    if ending != BLANK_LINE:
+        raise _Fault("wrong content length")
 
-    length = headers.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or rest[int(length) :] != BLANK_LINE:
-        return Record(offset, headers, None, "wrong content length")
-    payload = block = rest[: int(length)]
-    if headers.get("content-type", "").startswith("application/http"):
-        payload = block.partition(BLANK_LINE)[2]
 
-    error = _digest_error("block", block, headers)
-    # A revisit states the digest of a payload that another record holds.
-    if not error and headers.get("warc-type") != "revisit":
-        error = _digest_error("payload", payload, headers)
-    return Record(offset, headers, None if error else payload, error)
+def _after_blank_line(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    seen = b""
+    for piece in pieces:
+        seen, found, rest = (seen[1 - len(BLANK_LINE) :] + piece).partition(BLANK_LINE)
+        if found:
+            yield rest
+            yield from pieces
 
 
-def _digest_error(part: str, content: bytes, headers: Mapping[str, str]) -> str | None:
-    if not (label := headers.get(f"warc-{part}-digest")):
-        return None
+def _verified(pieces: Iterator[bytes], part: str, headers: Mapping[str, str]) -> Iterator[bytes]:
+    """The pieces as they are. Once all have passed, they are held against their stated digest."""
+    label = headers.get(f"warc-{part}-digest", "")
     algorithm, _, stated = label.lower().replace("-", "").partition(":")
     if algorithm not in DIGEST_ALGORITHMS:
-        return f"unknown {part} digest algorithm"
-    digest = hashlib.new(algorithm, content).digest()
-    spellings = (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
-    return None if stated.rstrip("=") in spellings else f"wrong {part} digest"
+        yield from pieces
+        if label:
+            raise _Fault(f"unknown {part} digest algorithm")
+        return
+    digest = hashlib.new(algorithm)
+    for piece in pieces:
+        digest.update(piece)
+        yield piece
+    in_base32 = base64.b32encode(digest.digest()).decode().lower().rstrip("=")
+    if stated.rstrip("=") not in (digest.hexdigest(), in_base32):
+        raise _Fault(f"wrong {part} digest")
