@@ -5,7 +5,8 @@ the last return the columns of the ``documents`` table, and leave out any others
 accepts nulls in any column, texts of any length and repeated rows, and turns an empty table into an
 empty one. ``sf_dir`` is the folder of the input tables.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. After a stop, the same command
+carries on behind the last finished stage.
 """
 
 import argparse
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.llm import boilerplate, recipe, simhash
-from tillproof.sources.scratch import materialize
+from tillproof.sources.filesystem import Folder, draft_name, escape_glob
+from tillproof.sources.scratch import materialize, short_lived_folders
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+ORIGIN_FILE = "origin.json"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,13 +93,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As :func:`run`, but each stage's result is kept in ``<output>/<number>_<stage>``.
+
+    Such a folder appears only once it is complete, and a later call carries on behind the last
+    one, whether or not those before it still exist. An ``output`` that was begun from another
+    input folder is refused.
+    """
+    folder, origin = Folder(spark, output), {"input": Folder(spark, sf_dir).uri()}
+    if not folder.holds(ORIGIN_FILE):
+        folder.create_json(ORIGIN_FILE, origin)
+    if (begun := folder.read_json(ORIGIN_FILE)) != origin:
+        raise ValueError(f"{output} holds a run over {begun['input']}")
+
+    def result_of(number: int) -> DataFrame:
+        if number == 0:
+            return recipe.read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[number - 1]
+        if not folder.holds(finished := f"{number}_{name}"):
+            docs, draft = result_of(number - 1), draft_name()
+            with short_lived_folders():
+                stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}")
+            folder.rename(draft, finished)
+        return spark.read.parquet(escape_glob(f"{folder.path}/{finished}"))
+
+    return result_of(len(STAGES))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("output", help="a folder for each stage's result: new, or of a stopped run")
     arguments = parser.parse_args()
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, arguments.data).write.parquet(arguments.output)
+    encoded = run_into(spark, arguments.data, arguments.output)
+    documents, tokens = encoded.selectExpr("count(*)", "nvl(sum(n_tokens), 0)").first()
+    print(f"{documents} documents with {tokens} tokens")
 
 
 if __name__ == "__main__":
