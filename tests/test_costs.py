@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.datasets import assert_agrees, spoil_rows, values
+from tillproof import cli
 from tillproof.jobs import costs
 from tillproof.plans.cost_feeds import read_feeds
 from tillproof.queries import costs as queries
@@ -121,6 +122,27 @@ def test_a_cost_waits_for_its_settlement(feeds, merge):
     assert merge().version == settled.version
 
 
+def test_a_settlement_delivered_again_has_its_day_recounted(spark, feeds, output):
+    command = ["merge-costs", "--data", feeds.folder, "--output", output, "--since", str(SINCE)]
+    feeds.add("costos_marcas", {"id": 2, "fecha_tx": "2025-02-03", "fecha_carga": "2025-02-04"})
+    feeds.add("costos_marcas", {"id": 1, "fecha_tx": "2025-03-03", "fecha_carga": "2025-03-04"})
+    assert cli.main(command) == 0
+    first = costs.RunningCostTable(spark, f"{output}/running_costs")
+
+    # Id 1 comes twice more, once under another type; 3 was waited for; a cost of 1 is unmerged.
+    feeds.add("settlements", {"id": 1}, {"id": 1, "transaction_type": "ANULACION_VENTA"}, {"id": 3})
+    feeds.add("costos_marcas", {"id": 1, "monto_total": 7, "fecha_carga": "2025-08-01"})
+    delivery = f"{feeds.location('settlements')}/1.parquet"
+    for _ in range(2):
+        assert cli.main([*command, "--delivered", delivery]) == 0
+        table = costs.RunningCostTable(spark, f"{output}/running_costs")
+        assert_agrees(table.costs(), "cost_consolidation_job", feeds.folder)
+    assert table.folders["ADQ-2025-02"] == first.folders["ADQ-2025-02"]
+    sales = table.changes_since(first.version).where("fuente = 'ADQ'")
+    months = sales.groupBy("fecha_visa", "day_action").sum("cant_trx").toDF("month", "action", "n")
+    assert values(months) == [(2, "kept", 1), (3, "updated", 3), (6, "updated", 8)]
+
+
 def test_a_merge_reads_only_the_settlements_around_its_ids(feeds, merge):
     merge()
     spoil_rows(Path(feeds.location("settlements"), "0.parquet"))

@@ -78,6 +78,7 @@ OPTIONS = {
     "month": {"type": month, "help": "yyyy-MM (default: the running month)"},
     "week": {"type": int, "help": "ISO week for which the reports were exported"},
     "loaded_before": {"type": datetime.fromisoformat, "help": "leave later loads for the next run"},
+    "delivered": {"nargs": "+", "help": "new settlement files, whose ids may have come before"},
     "rate_folder": {"help": "folder whose newest CSV is the rate card (default: table rate_card)"},
     "settings": {"type": settings, "help": "JSON file with the settings that differ from usual"},
     "tax_factor": {"type": number, "help": "commission over net fee (default: %(default)s)"},

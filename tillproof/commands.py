@@ -24,7 +24,7 @@ from tillproof.jobs.daily_checks import run_checks, standard_checks
 from tillproof.plans import fee_charges
 from tillproof.plans.classification import EXPECTED, Configuration
 from tillproof.plans.cost_consolidation import FOREIGN_ISSUERS
-from tillproof.plans.cost_feeds import REJECTIONS, START_DATE, CostFeed, Source, read_feeds
+from tillproof.plans.cost_feeds import REJECTIONS, SALES, START_DATE, CostFeed, Source, read_feeds
 from tillproof.plans.fee_audit import ErrorRules, discrepancies
 from tillproof.plans.reconciliation import RECONCILED_FEEDS
 from tillproof.plans.targets import EXCLUDED_TYPES, LOWEST_VALID_TARGET
@@ -142,12 +142,15 @@ def merge_costs(
     since: date = START_DATE,
     loaded_before: datetime | None = None,
     foreign_issuers: Sequence[str] = FOREIGN_ISSUERS,
+    delivered: Sequence[str] = (),
 ) -> None:
     """Merge newly loaded cost rows into the running cost table."""
     table = costs.RunningCostTable(tables.spark, f"{output}/running_costs")
-    costs.merge_new_costs(
-        table, read_feeds(tables), tables.read("settlements"), since, loaded_before, foreign_issuers
-    )
+    feeds, settled = read_feeds(tables), tables.read("settlements")
+    if delivered:
+        ids = tables.spark.read.parquet(*delivered).selectExpr("CAST(id AS bigint) AS id")
+        costs.recount_sales(table, feeds[SALES], settled, ids, since, foreign_issuers)
+    costs.merge_new_costs(table, feeds, settled, since, loaded_before, foreign_issuers)
 
 
 def book_cost_centres(tables: Tables, output: str) -> None:
