@@ -108,7 +108,9 @@ def link_fingerprints(
     if not 0 <= max_distance <= GUARANTEED_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {GUARANTEED_DISTANCE} bits")
     distinct = materialize(fingerprints.select("node").distinct(), "fingerprints")
-    keyed = distinct.mapInArrow(_with_keys, "bucket bigint, node bigint")
+    # Tasks sized by the stored fingerprints would be far too few for the keys that these become.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = distinct.repartition(tasks, "node").mapInArrow(_with_keys, "bucket bigint, node bigint")
     crowded = materialize(keyed.groupBy("bucket").count().where(F.col("count") > crowd), "crowded")
     in_crowds = splittable_join(keyed, crowded, "bucket", "left_semi").select("node").distinct()
     roomy = splittable_join(keyed, crowded, "bucket", "left_anti")
