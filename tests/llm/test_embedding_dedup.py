@@ -37,6 +37,35 @@ def test_links_beyond_the_windows_are_counted(spark, scattered):
     assert bag(found) == bag(all_pairs(rows))
 
 
+def test_recall_holds_with_a_third_of_a_label_in_one_cluster(spark, scattered):
+    rng = np.random.default_rng(2)
+    cluster = rng.choice([-1, 1], 64) + 0.4 * rng.normal(size=(1500, 64))
+    vectors = np.vstack([cluster, rng.normal(size=(3000, 64)), cluster[:300]])
+    labelled = [(n, vector, n // 4500) for n, vector in enumerate(vectors.tolist())]
+    rows = table(spark, EMBEDDINGS, labelled)
+    found = near_duplicate_vectors(rows, 0.93, label="label", window=8, slice_rows=64)
+    _, links, components, _ = np.array(sorted(found.collect())).T
+    _, true_links, true_components, _ = np.array(sorted(all_pairs(rows))).T
+    assert (links <= true_links).all()
+    assert (true_components[components] == true_components).all()
+    assert links.sum() >= 0.999 * true_links.sum() > 200
+
+
+def test_a_stray_finds_its_only_partner_in_a_linked_cluster(spark):
+    rng = np.random.default_rng(3)
+    centre, sideways = np.eye(64)[0], np.pad(rng.normal(size=(900, 63)), [(0, 0), (1, 0)])
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    # Each stray lies straight outward from one member, by turns just within and just beyond reach.
+    angles = 0.15 + math.acos(0.93) + np.tile([[-1e-5], [1e-5]], (20, 1))
+    cluster = math.cos(0.15) * centre + math.sin(0.15) * sideways
+    strays = np.cos(angles) * centre + np.sin(angles) * sideways[:40]
+    vectors = np.vstack([cluster, strays]).tolist()
+    rows = table(spark, EMBEDDINGS, [(n, vector, 0) for n, vector in enumerate(vectors)])
+    expected = all_pairs(rows)
+    assert [links for _, links, _, _ in sorted(expected)[900:]] == [1, 0] * 20
+    assert bag(near_duplicate_vectors(rows, 0.93, window=4, slice_rows=128)) == bag(expected)
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     rng, rows = np.random.default_rng(1), []
     for pair in range(2000):

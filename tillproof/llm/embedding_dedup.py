@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tillproof.llm.columns import is_finite_vector, let
 from tillproof.llm.components import in_components, with_smallest_id
-from tillproof.llm.projection_passes import neighbour_links, passes_needed, unit_rows
+from tillproof.llm.projection_passes import (
+    crowd_links,
+    neighbour_links,
+    passes_needed,
+    prefix_bits,
+    unit_rows,
+)
 from tillproof.operators.graphs import component_roots
 from tillproof.operators.joins import splittable_join
 from tillproof.operators.layouts import stack
@@ -40,10 +46,11 @@ def near_duplicate_vectors(
     Two rows link if their cosine is at least ``min_cosine``, their vectors are equally long and
     their ``label``, if one is named, is equal and not null. No link is false. Enough passes are
     made to find a pair right at the threshold with probability ``recall``, and closer pairs more
-    surely. ``component_id`` is the smallest id that the links found lead to, and that row is
-    ``kept``. ``n_links`` counts all links within the component, also those that no window held.
-    Without ``count_links`` it is left out, and the rest takes time in proportion to the rows and
-    passes.
+    surely, however the vectors cluster. ``component_id`` is the smallest id that the links found
+    lead to, and that row is ``kept``. ``n_links`` counts all links within the component, also those
+    that no window held. Without ``count_links`` it is left out. The rest takes time in proportion
+    to the rows and passes, except in a dense cluster that does not link up into one component:
+    there it grows with the cluster's size times its vectors outside the largest component.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing.
     Repeated rows link with each other, and rows that tie for the smallest id are all kept. A row
@@ -64,6 +71,10 @@ def near_duplicate_vectors(
     (largest_group,) = points.groupBy("group").count().agg(F.max("count")).first()
     passes = passes_needed(largest_group or 0, window, min_cosine, recall)
     roots = component_roots(neighbour_links(points, min_cosine, window, passes, seed))
+    if bits := prefix_bits(largest_group or 0, window):
+        missed = crowd_links(points, roots, min_cosine, window, bits, passes, slice_rows, seed)
+        if not missed.isEmpty():
+            roots = component_roots(stack(roots, missed))
 
     outcomes = with_smallest_id(in_components(points.drop("label", "vector", "group"), roots))
     if count_links:

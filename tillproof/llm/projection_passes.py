@@ -5,13 +5,17 @@ Similar vectors tend to agree on a long prefix, and so to land close together (C
 Estimation Techniques from Rounding Algorithms", 2002). A pass costs the same however the vectors
 cluster, because the sorted order is cut into blocks by position and not by hash.
 
+The vectors of a group that share a prefix form a stretch of that order. In a dense cluster, a
+stretch outgrows the window of neighbours, and is then compared throughout in tiles of bounded size.
+So every pair that shares a prefix is dealt with, and recall does not depend on the other vectors.
+
 The passes move a sketch of one byte per component, with the angle by which it misses its vector. By
 the triangle inequality, that settles every pair that is not right at the threshold. Only the rows of
 those pairs fetch their vectors, so the outcome is that of comparing in double precision throughout.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, batched
 
@@ -21,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.llm.batches import as_matrix, by_vector_length
+from tillproof.llm.components import in_components
 from tillproof.operators.graph_tasks import contract
-from tillproof.operators.layouts import stack
-from tillproof.sources.scratch import materialize
+from tillproof.operators.joins import splittable_join
+from tillproof.operators.layouts import ddl, no_rows, stack
+from tillproof.sources.scratch import materialize, release
 
 SIGNATURE_BITS = 64
 WINDOWS_PER_BLOCK = 8
@@ -33,16 +39,25 @@ _PARTITION_SHIFT = 33
 # Added to the angle by which a sketch misses, so that rounding never settles a pair.
 _ROUNDING = 1e-5
 _EDGES = pa.schema({"node": pa.int64(), "parent": pa.int64()})
+_EDGE_LAYOUT = {"node": "bigint", "parent": "bigint"}
+_SKETCH = ["group", "vector", "miss"]
+
+# From a block's rows and a least cosine: the places of the pairs that reach it, and their cosines.
+_PairSearch = Callable[[pa.Table, float], tuple[np.ndarray, np.ndarray]]
+
+
+def prefix_bits(group_size: int, window: int) -> int:
+    """How many leading bits cut an evenly spread group into stretches that fit in a window."""
+    return math.ceil(math.log2(max(1, (group_size - 1) / window)))
 
 
 def passes_needed(group_size: int, window: int, min_cosine: float, recall: float) -> int:
     """How many passes find a pair right at ``min_cosine`` with probability ``recall``.
 
-    Among evenly spread vectors, a pair falls within one window if it agrees on the
-    ``log2(group_size / window)`` leading bits. A group that fits in a window needs a single pass.
+    A pass finds a pair that agrees on the :func:`prefix_bits`: by :func:`neighbour_links` if its
+    stretch is short, else by :func:`crowd_links`. A group that fits in a window needs one pass.
     """
-    bits = math.log2(max(1, (group_size - 1) / window))
-    chance = (1 - math.acos(min_cosine) / math.pi) ** bits
+    chance = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits(group_size, window)
     return 1 if chance >= recall else math.ceil(math.log(1 - recall) / math.log(1 - chance))
 
 
@@ -67,34 +82,115 @@ def neighbour_links(
     return stack(*(_links_in_passes(points, min_cosine, window, wave, seed) for wave in waves))
 
 
+def crowd_links(
+    points: DataFrame,
+    roots: DataFrame,
+    min_cosine: float,
+    window: int,
+    bits: int,
+    passes: int,
+    slice_rows: int,
+    seed: int,
+) -> DataFrame:
+    """The edges that :func:`neighbour_links` misses in stretches longer than its ``window``.
+
+    A stretch is the vectors of a group that share the leading ``bits`` in one pass. ``roots`` are
+    the components found so far; a stretch that lies within one of them is not compared at all.
+    """
+    points = points.select("node", "group", "vector")
+    links = [no_rows(points.sparkSession, _EDGE_LAYOUT)]
+    prefix = f"shiftrightunsigned(signature, {SIGNATURE_BITS - bits:d})" if bits else "0"
+    for wave in batched(range(passes), PASSES_AT_ONCE):
+        signed = _signed(points, wave, seed)
+        placed = signed.selectExpr("node", f"xxhash64(pass, group, {prefix}) AS stretch")
+        crowded = placed.groupBy("stretch").count().where(F.col("count") > window + 1)
+        crowded = materialize(crowded.select("stretch"), "crowded")
+        if not crowded.isEmpty():
+            members = in_components(splittable_join(placed, crowded, "stretch", "left_semi"), roots)
+            members = materialize(members, "crowds")
+            links.append(_links_in_stretches(members, points, min_cosine, slice_rows))
+            release(members)
+        release(crowded)
+    return stack(*links)
+
+
 def _links_in_passes(
     points: DataFrame, min_cosine: float, window: int, passes: Sequence[int], seed: int
 ) -> DataFrame:
-    sign = partial(_signatures, passes=passes, seed=seed)
-    signed = points.mapInArrow(sign, "pass bigint, group bigint, signature bigint, node bigint")
+    signed = _signed(points, passes, seed)
     # Vectors with equal signatures meet different neighbours in each pass.
     placed = _with_positions(signed, "pass", "group", "signature", "xxhash64(pass, node)", "node")
     size = window * WINDOWS_PER_BLOCK
     # The last window of a block is repeated at the start of the next.
     own_blocks = f"sequence(position div {size:d}, (position + {window:d}) div {size:d})"
+    blocks = _with_sketches(placed, points).selectExpr("*", f"explode({own_blocks}) AS block")
+    return _links_in_blocks(blocks, points, min_cosine, partial(_window_pairs, window=window))
+
+
+def _links_in_stretches(
+    members: DataFrame, points: DataFrame, min_cosine: float, slice_rows: int
+) -> DataFrame:
+    """Edges that unite all linked pairs of ``node`` that share a ``stretch`` but no ``component``.
+
+    Each such pair holds a stray: a vector outside the largest component of its stretch. So the
+    slices of strays meet all slices, and the slices of that component need not meet each other.
+    """
+    sizes = (
+        members.groupBy("stretch", "component")
+        .count()
+        .groupBy("stretch")
+        .agg(
+            F.expr("max(struct(count, component)).component AS largest"),
+            F.ceil(F.max("count") / slice_rows).alias("largest_slices"),
+            F.ceil((F.sum("count") - F.max("count")) / slice_rows).alias("stray_slices"),
+        )
+    )
+    is_stray = "component <> largest"
+    sliced = splittable_join(members, sizes.where("stray_slices > 0"), "stretch").selectExpr(
+        *members.columns,
+        f"IF({is_stray}, pmod(xxhash64(node), stray_slices),"
+        " stray_slices + pmod(xxhash64(node), largest_slices)) AS position",
+        f"stray_slices + IF({is_stray}, largest_slices, 0) AS partners",
+    )
+    tiles = (
+        _with_sketches(sliced, points)
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
+        .selectExpr("*", "xxhash64(stretch, sort_array(array(position, partner))) AS block")
+        .drop("stretch", "partners", "partner")
+    )
+    return _links_in_blocks(tiles, points, min_cosine, _tile_pairs)
+
+
+def _signed(points: DataFrame, passes: Sequence[int], seed: int) -> DataFrame:
+    sign = partial(_signatures, passes=passes, seed=seed)
+    return points.mapInArrow(sign, "pass bigint, group bigint, signature bigint, node bigint")
+
+
+def _with_sketches(placed: DataFrame, points: DataFrame) -> DataFrame:
+    """Each row with the sketch of its ``node``, which is fetched once for all of its rows."""
     sketches = points.mapInArrow(
         _sketches, "node bigint, group bigint, vector array<tinyint>, miss float"
     )
-    blocks = (
+    return (
         placed.groupBy("node")
-        .agg(F.collect_list("position").alias("positions"))
+        .agg(F.collect_list(F.struct(*placed.drop("node").columns)).alias("places"))
         .join(sketches, "node")
-        .selectExpr(*sketches.columns, "explode(positions) AS position")
-        .selectExpr("*", f"explode({own_blocks}) AS block")
+        .selectExpr(*sketches.columns, "inline(places)")
     )
+
+
+def _links_in_blocks(
+    blocks: DataFrame, points: DataFrame, min_cosine: float, search: _PairSearch
+) -> DataFrame:
+    """Edges for the pairs that ``search`` finds in each ``block``, ordered by ``position``."""
     screened = blocks.groupBy("block").applyInArrow(
-        lambda block: _screen(block, min_cosine, window),
-        "node bigint, parent bigint, block bigint, position bigint",
+        lambda block: _screen(block, min_cosine, search),
+        ddl(_EDGE_LAYOUT | dict(blocks.drop(*_SKETCH).dtypes)),
     )
     screened = materialize(screened, "screened")
     in_doubt = screened.where("parent IS NULL").drop("parent").join(points, "node")
     verified = in_doubt.groupBy("block").applyInArrow(
-        lambda block: _verify(block, min_cosine, window), "node bigint, parent bigint"
+        lambda block: _verify(block, min_cosine, search), ddl(_EDGE_LAYOUT)
     )
     certain = screened.where("parent IS NOT NULL").select("node", "parent")
     return materialize(stack(certain, verified), "links", replacing=screened)
@@ -143,7 +239,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _screen(block: pa.Table, min_cosine: float, window: int) -> pa.Table:
+def _screen(block: pa.Table, min_cosine: float, search: _PairSearch) -> pa.Table:
     """The edges that a block's sketches prove and, without a ``parent``, its rows still in doubt.
 
     A pair that proven edges connect anyway is not in doubt.
@@ -152,19 +248,19 @@ def _screen(block: pa.Table, min_cosine: float, window: int) -> pa.Table:
     for rows in by_vector_length(block.sort_by("position")).values():
         misses = rows["miss"].to_numpy().astype(np.float64)
         widest = min(limit + 2 * misses.max(), math.pi)
-        pairs, cosines = _window_pairs(rows, math.cos(widest), window)
+        pairs, cosines = search(rows, math.cos(widest))
         angles, leeway = np.arccos(cosines.clip(-1, 1)), misses[pairs].sum(axis=0)
         roots = _roots(len(rows), pairs[:, angles + leeway <= limit])
         is_open = (angles - leeway <= limit) & np.not_equal(*roots[pairs])
-        in_doubt = rows.select(["node", "block", "position"]).take(np.unique(pairs[:, is_open]))
+        in_doubt = rows.drop_columns(_SKETCH).take(np.unique(pairs[:, is_open]))
         found += [_edges(rows, roots), in_doubt]
     return pa.concat_tables(found, promote_options="default")
 
 
-def _verify(block: pa.Table, min_cosine: float, window: int) -> pa.Table:
+def _verify(block: pa.Table, min_cosine: float, search: _PairSearch) -> pa.Table:
     found = []
     for rows in by_vector_length(block.sort_by("position")).values():
-        pairs, _ = _window_pairs(rows, min_cosine, window)
+        pairs, _ = search(rows, min_cosine)
         found.append(_edges(rows, _roots(len(rows), pairs)))
     return pa.concat_tables(found)
 
@@ -185,6 +281,21 @@ def _window_pairs(rows: pa.Table, min_cosine: float, window: int) -> tuple[np.nd
     return np.hstack(pairs), np.concatenate(cosines)
 
 
+def _tile_pairs(rows: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs across components that reach ``min_cosine``, and their cosines.
+
+    A tile pairs two slices, told apart by their ``position``, or one slice with itself.
+    """
+    units, slices = unit_rows(rows["vector"]), rows["position"].to_numpy()
+    components = rows["component"].to_numpy()
+    second = np.searchsorted(slices, slices[-1])
+    first = slice(second or None)
+    tile = units[second:] @ units[first].T
+    is_pair = (tile >= min_cosine) & (components[second:, None] != components[first])
+    places = np.nonzero(is_pair if second else np.tril(is_pair))
+    return places + np.array([[second], [0]]), tile[places]
+
+
 def _roots(size: int, pairs: np.ndarray) -> np.ndarray:
     """For each of ``size`` places, the first one that the pairs connect it to."""
     roots = np.arange(size)
