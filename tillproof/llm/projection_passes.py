@@ -34,6 +34,8 @@ from tillproof.sources.scratch import materialize, release
 SIGNATURE_BITS = 64
 WINDOWS_PER_BLOCK = 8
 PASSES_AT_ONCE = 10
+# Long stretches whose prefixes differ only in so many last bits are compared as one crowd.
+POOLED_BITS = 3
 # Where monotonically_increasing_id puts the number of the partition.
 _PARTITION_SHIFT = 33
 # Added to the angle by which a sketch misses, so that rounding never settles a pair.
@@ -94,21 +96,25 @@ def crowd_links(
 ) -> DataFrame:
     """The edges that :func:`neighbour_links` misses in stretches longer than its ``window``.
 
-    A stretch is the vectors of a group that share the leading ``bits`` in one pass. ``roots`` are
-    the components found so far; a stretch that lies within one of them is not compared at all.
+    A stretch is the vectors of a group that share the leading ``bits`` in one pass. A plane through
+    a cluster parts many pairs at once, so adjacent long stretches are pooled into a crowd, which is
+    compared throughout. ``roots`` are the components found so far; a crowd within one is skipped.
     """
     points = points.select("node", "group", "vector")
     links = [no_rows(points.sparkSession, _EDGE_LAYOUT)]
     prefix = f"shiftrightunsigned(signature, {SIGNATURE_BITS - bits:d})" if bits else "0"
     for wave in batched(range(passes), PASSES_AT_ONCE):
-        signed = _signed(points, wave, seed)
-        placed = signed.selectExpr("node", f"xxhash64(pass, group, {prefix}) AS stretch")
+        placed = _signed(points, wave, seed).selectExpr(
+            "node",
+            f"xxhash64(pass, group, {prefix}) AS stretch",
+            f"xxhash64(pass, group, shiftright({prefix}, {POOLED_BITS:d})) AS crowd",
+        )
         crowded = placed.groupBy("stretch").count().where(F.col("count") > window + 1)
         crowded = materialize(crowded.select("stretch"), "crowded")
         if not crowded.isEmpty():
             members = in_components(splittable_join(placed, crowded, "stretch", "left_semi"), roots)
-            members = materialize(members, "crowds")
-            links.append(_links_in_stretches(members, points, min_cosine, slice_rows))
+            members = materialize(members.drop("stretch"), "crowds")
+            links.append(_links_in_crowds(members, points, min_cosine, slice_rows))
             release(members)
         release(crowded)
     return stack(*links)
@@ -127,18 +133,18 @@ def _links_in_passes(
     return _links_in_blocks(blocks, points, min_cosine, partial(_window_pairs, window=window))
 
 
-def _links_in_stretches(
+def _links_in_crowds(
     members: DataFrame, points: DataFrame, min_cosine: float, slice_rows: int
 ) -> DataFrame:
-    """Edges that unite all linked pairs of ``node`` that share a ``stretch`` but no ``component``.
+    """Edges that unite all linked pairs of ``node`` that share a ``crowd`` but no ``component``.
 
-    Each such pair holds a stray: a vector outside the largest component of its stretch. So the
+    Each such pair holds a stray: a vector outside the largest component of its crowd. So the
     slices of strays meet all slices, and the slices of that component need not meet each other.
     """
     sizes = (
-        members.groupBy("stretch", "component")
+        members.groupBy("crowd", "component")
         .count()
-        .groupBy("stretch")
+        .groupBy("crowd")
         .agg(
             F.expr("max(struct(count, component)).component AS largest"),
             F.ceil(F.max("count") / slice_rows).alias("largest_slices"),
@@ -146,7 +152,7 @@ def _links_in_stretches(
         )
     )
     is_stray = "component <> largest"
-    sliced = splittable_join(members, sizes.where("stray_slices > 0"), "stretch").selectExpr(
+    sliced = splittable_join(members, sizes.where("stray_slices > 0"), "crowd").selectExpr(
         *members.columns,
         f"IF({is_stray}, pmod(xxhash64(node), stray_slices),"
         " stray_slices + pmod(xxhash64(node), largest_slices)) AS position",
@@ -155,8 +161,8 @@ def _links_in_stretches(
     tiles = (
         _with_sketches(sliced, points)
         .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
-        .selectExpr("*", "xxhash64(stretch, sort_array(array(position, partner))) AS block")
-        .drop("stretch", "partners", "partner")
+        .selectExpr("*", "xxhash64(crowd, sort_array(array(position, partner))) AS block")
+        .drop("crowd", "partners", "partner")
     )
     return _links_in_blocks(tiles, points, min_cosine, _tile_pairs)
 
