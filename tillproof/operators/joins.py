@@ -42,6 +42,23 @@ def splittable_join(
     return joined.drop(*partners.values())
 
 
+def shuffled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    condition: str = "true",
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A :func:`splittable_join` of two sides that both grow, so that neither is ever broadcast.
+
+    Spark judges a side by the size of its compressed files. Ten megabytes of repetitive Parquet
+    hold millions of rows, which as a broadcast fill hundreds of megabytes on the driver and on
+    every executor. A sort-merge join holds one partition at a time, and can spill it.
+    """
+    return splittable_join(left, right.hint("merge"), keys, how, condition, match_nulls)
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.money import PERCENT, percent_of
-from tillproof.operators.joins import count_copies, splittable_join
+from tillproof.operators.joins import count_copies, shuffled_join
 from tillproof.plans.fee_charges import fee_groups
 
 # The known kinds of fee error. The first condition that holds names a discrepancy.
@@ -82,7 +82,7 @@ def mismatching(charged: DataFrame, rates: DataFrame, rate_by: Sequence[str] = (
     """
     keys = [*rate_by, "join_key"]
     terms = rates.select(*keys, *RATE_TERMS).distinct()
-    return splittable_join(charged, terms, keys, "left_semi", f"{_IN_FORCE} AND NOT {_MATCHES}")
+    return shuffled_join(charged, terms, keys, "left_semi", f"{_IN_FORCE} AND NOT {_MATCHES}")
 
 
 def price_errors(compared: DataFrame, rules: ErrorRules = STANDARD_RULES) -> DataFrame:
@@ -145,7 +145,7 @@ def as_details(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _judge(groups: DataFrame, rates: DataFrame, keys: Sequence[str]) -> DataFrame:
     expected = f"coalesce(IF({_AT_CONTRACT}, NULL, theoretical_fee_lookup), {CONTRACTED_FEE})"
-    return splittable_join(groups, rates, keys, "inner", _IN_FORCE).selectExpr(
+    return shuffled_join(groups, rates, keys, "inner", _IN_FORCE).selectExpr(
         "*",
         f"{_MATCHES} AS fee_comparison",
         f"CAST(applied_var_fee - {expected} AS {PERCENT}) AS fee_difference",

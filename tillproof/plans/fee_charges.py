@@ -15,7 +15,7 @@ from tillproof.functions.identifiers import rate_key, tax_id_body
 from tillproof.functions.measures import named
 from tillproof.functions.money import INDEXED, PERCENT, RATE, TAX_FACTOR, TOTAL, WHOLE, net_of_tax
 from tillproof.operators.hot_keys import HotKeys
-from tillproof.operators.joins import count_copies, splittable_join
+from tillproof.operators.joins import count_copies, shuffled_join, splittable_join
 from tillproof.operators.key_ranges import near_keys
 from tillproof.operators.layouts import Layout, stack
 from tillproof.sources.schemas import SETTLEMENT_DAY
@@ -138,9 +138,9 @@ def charges(
 
     A row stands for ``copies`` rows of :func:`repair_settlements`, so a code that is hot in both
     tables costs the sum of the repeats rather than their product. An ``inner`` join drops the
-    settlements without facts, which no rate matches anyway, and lets Spark broadcast a small batch.
+    settlements without facts, which no rate matches anyway.
     """
-    paired = splittable_join(settlements, terms, "transaction_code", how)
+    paired = shuffled_join(settlements, terms, "transaction_code", how)
     repaired = _repaired(paired, foreign_amex_issuer)
     return _with_join_key(
         repaired.withColumns(
