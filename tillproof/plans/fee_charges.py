@@ -115,16 +115,17 @@ def fact_terms_for(settlements: DataFrame, facts: DataFrame) -> DataFrame:
     """
     codes = settlements.groupBy("transaction_code").agg(*named(cancels=f"any({IS_CANCELLATION})"))
     nearby = near_keys(facts, settlements, "transaction_code")
-    wanted = materialize(splittable_join(nearby, codes, "transaction_code"), "facts")
+    wanted = materialize(shuffled_join(nearby, codes, "transaction_code"), "facts")
     asks = F.expr(f"(cancels OR transaction_origin = {UNKNOWN_ORIGIN}) IS TRUE")
     asking = wanted.where(asks)
-    relatives = splittable_join(
+    relatives = shuffled_join(
         near_keys(facts, asking, "transaction_id"),
         asking.select("transaction_id").distinct(),
         "transaction_id",
         "left_semi",
     )
-    terms = _as_terms(stack(_joined_to_families(asking, relatives), wanted.where(~asks)))
+    answered = shuffled_join(asking, family_values(relatives), "transaction_id", "left")
+    terms = _as_terms(stack(answered, wanted.where(~asks)))
     return count_copies(terms.drop("transaction_id"))
 
 
@@ -183,12 +184,11 @@ def _with_families(facts: DataFrame) -> DataFrame:
         family = "OVER (PARTITION BY transaction_id)"
         return rows.selectExpr("*", *(f"{v} {family} AS {n}" for n, v in _FAMILY_VALUES.items()))
 
-    large = HotKeys(facts, "transaction_id", LARGE_FAMILY)
-    return _as_terms(large.divide(together, lambda rows: _joined_to_families(rows, rows), facts))
-
+    def joined(rows: DataFrame) -> DataFrame:
+        return splittable_join(rows, family_values(rows), "transaction_id", "left")
 
-def _joined_to_families(facts: DataFrame, relatives: DataFrame) -> DataFrame:
-    return splittable_join(facts, family_values(relatives), "transaction_id", "left")
+    large = HotKeys(facts, "transaction_id", LARGE_FAMILY)
+    return _as_terms(large.divide(together, joined, facts))
 
 
 def _as_terms(facts: DataFrame) -> DataFrame:
