@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.measures import named, totals
-from tillproof.operators.joins import splittable_join
+from tillproof.operators.joins import shuffled_join, splittable_join
 from tillproof.plans.fee_findings import mismatch_counts
 from tillproof.sources.scratch import materialize
 
@@ -28,8 +28,9 @@ def score_later_charges(compared: DataFrame, learn_before: date, prior_rows: int
 
     The model is naive Bayes: every attribute value shifts the overall log-odds by its own. A
     value's mismatch rate is diluted with ``prior_rows`` rows at the overall rate, so a rare value
-    counts for little and an unseen one for nothing. Learning is one aggregation, and the weights
-    stay in a table because there is one for every merchant.
+    counts for little and an unseen one for nothing. The weights stay in tables because there is
+    one for every merchant. Each attribute is looked up by itself, so that the many profiles that
+    share a brand or a channel are not brought together in one task.
     """
     dated = compared.withColumn("is_past", F.col("trx_date") < learn_before)
     profiles = materialize(mismatch_counts(dated, "is_past", *ATTRIBUTES), "risk-profiles")
@@ -38,19 +39,15 @@ def score_later_charges(compared: DataFrame, learn_before: date, prior_rows: int
     base_rate = (overall.mismatched + 1) / (overall.compared + 2)
     base_odds = math.log(base_rate / (1 - base_rate))
 
-    values = (f"concat_ws('=', '{name}', CAST({name} AS string))" for name in ATTRIBUTES)
-    features = f"explode(array({', '.join(values)})) AS feature"
     wrong = f"mismatched + {prior_rows * base_rate!r}D"
     right = f"compared - mismatched + {prior_rows * (1 - base_rate)!r}D"
-    weights = (
-        past.selectExpr("*", features)
-        .groupBy("feature")
-        .agg(*counts)
-        .selectExpr("feature", f"ln(({wrong}) / ({right})) - ({base_odds!r}D) AS weight")
-    )
-    later = profiles.where("NOT is_past").selectExpr("*", features)
-    return (
-        splittable_join(later, weights, "feature", "left")
-        .groupBy(*ATTRIBUTES, "compared", "mismatched")
-        .agg(*named(risk=f"1 / (1 + exp(-({base_odds!r}D + coalesce(sum(weight), 0))))"))
-    )
+    weight = f"ln(({wrong}) / ({right})) - ({base_odds!r}D) AS weight"
+    later = profiles.where("NOT is_past").selectExpr("*", "0D AS shift")
+    for name in ATTRIBUTES:
+        weights = materialize(past.groupBy(name).agg(*counts).selectExpr(name, weight), "weights")
+        join = shuffled_join if name == "merchant_id" else splittable_join
+        later = join(later, weights, name, "left", match_nulls=True).selectExpr(
+            "* EXCEPT (shift, weight)", "shift + coalesce(weight, 0) AS shift"
+        )
+    risk = named(risk=f"1 / (1 + exp(-({base_odds!r}D + shift)))")
+    return later.select(*ATTRIBUTES, "compared", "mismatched", *risk)
