@@ -123,8 +123,10 @@ def mismatch_hotspots(
     pairs = [f"'{a}', {a}, '{b}', {b}" for a, b in combinations(HOTSPOT_ATTRIBUTES, 2)]
     keys = ("attribute_1", "value_1", "attribute_2", "value_2")
     observed, expected = f"mismatched * {overall.compared}BD", f"compared * {overall.mismatched}BD"
+    # Nearly all distinct pairs name a merchant, so a task keeps counts for its own merchants only.
     return (
-        profiles.selectExpr("*", f"stack({len(pairs)}, {', '.join(pairs)}) AS ({', '.join(keys)})")
+        profiles.repartition("merchant_id")
+        .selectExpr("*", f"stack({len(pairs)}, {', '.join(pairs)}) AS ({', '.join(keys)})")
         .where("value_1 IS NOT NULL AND value_2 IS NOT NULL")
         .groupBy(*keys)
         .agg(*totals("bigint", "compared", "mismatched"))
