@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.money import TAX_FACTOR
+from tillproof.operators.joins import shuffled_join
 from tillproof.operators.layouts import stack
 from tillproof.plans import (
     fee_audit,
@@ -185,7 +186,7 @@ def post_corrections(tables: Tables, rates: DataFrame, output: str) -> DataFrame
     review = StoredTable(tables.spark, f"{output}/review", CORRECTIONS | {"reason": "string"})
     settlements, facts = tables.read("settlements"), tables.read("transaction_facts")
     found = fee_corrections.corrections(settlements, facts, rates)
-    found = materialize(found.join(journal.read(), "id", "left_anti"), "corrections")
+    found = materialize(shuffled_join(found, journal.read(), "id", "left_anti"), "corrections")
     journal.append(found.where("reason IS NULL"))
     review.replace(found.where("reason IS NOT NULL"))
     return stack(journal.read(), review.read().drop("reason"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillproof.functions.measures import named, typed
 from tillproof.functions.money import MONEY, PERCENT, TAX_FACTOR, TOTAL, percent_of
+from tillproof.operators.hot_keys import HotKeys
 from tillproof.operators.layouts import Layout
 from tillproof.plans import fee_audit, fee_charges
 from tillproof.plans.settlement_controls import current_versions
@@ -41,14 +42,16 @@ def corrections(
     held for ``review``, with a ``reason`` instead of amounts.
     """
     terms = fee_charges.fact_terms(facts)
-    charged = fee_charges.charges(current_versions(settlements), terms, "inner")
+    charged = fee_charges.charges(_current(settlements), terms, "inner")
     # Narrowing the exact amount keeps its product with the tax factor exact until it is rounded.
     taxed = f"CAST(exact AS decimal(31,10)) * {Decimal(tax_factor):f}BD"
     return (
         fee_audit.compare_folded(charged, rates, measures=())
-        .groupBy(*_SETTLEMENT)
-        .agg(*named(is_right="every(fee_comparison)", reason=_REASON, agreed="min(fee_difference)"))
+        # Most settlements are right, and dropping them first keeps them out of the hash table.
+        .selectExpr("*", "every(fee_comparison) OVER (PARTITION BY id) AS is_right")
         .where("NOT is_right")
+        .groupBy(*_SETTLEMENT)
+        .agg(*named(reason=_REASON, agreed="min(fee_difference)"))
         .selectExpr("*", "IF(reason IS NULL, agreed, NULL) AS fee_difference")
         .withColumn("exact", percent_of("fee_difference", "gross_amount"))
         .select(
@@ -59,3 +62,13 @@ def corrections(
             "reason",
         )
     )
+
+
+def _current(settlements: DataFrame) -> DataFrame:
+    """:func:`current_versions`, sorting shuffle partitions rather than whole splits of the files.
+
+    Picking versions ahead of the shuffle pays only for the ids that repeat heavily.
+    """
+    return HotKeys(settlements, "id").divide(
+        lambda rows: current_versions(rows.repartition("id")), current_versions, settlements
+    )
