@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillproof.functions.dates import month_label
 from tillproof.functions.measures import named, sums, totals, typed
 from tillproof.functions.money import TOTAL, UNROUNDED, percent_of
-from tillproof.operators.joins import splittable_join
+from tillproof.operators.joins import shuffled_join, splittable_join
 from tillproof.operators.sequences import SO_FAR
 from tillproof.plans.fee_audit import CONTRACTED_FEE
 from tillproof.plans.fee_charges import IS_SALE, charged_sales
@@ -27,7 +27,7 @@ HOTSPOT_ATTRIBUTES = (
 def audit_coverage(groups: DataFrame, rates: DataFrame) -> DataFrame:
     """Per merchant, the volume that meets one rate, and why the rest meets none or several."""
     within_span = "(from_date <= trx_date) IS NOT FALSE AND (trx_date <= to_date) IS NOT FALSE"
-    matched = splittable_join(
+    matched = shuffled_join(
         groups, rates_in_force(rates), "join_key", "left", f"trx_date IS NOT NULL AND {within_span}"
     )
     status = """CASE WHEN join_key IS NULL THEN 'no_key'
@@ -163,7 +163,7 @@ def draft_missing_rates(charged: DataFrame, rates: DataFrame) -> DataFrame:
     Each channel's draft is the fee most often charged on it; ties go to the lowest.
     """
     sales = charged.where(f"{IS_SALE} AND join_key IS NOT NULL")
-    unpriced = splittable_join(sales, rates.select("join_key").distinct(), "join_key", "left_anti")
+    unpriced = shuffled_join(sales, rates.select("join_key").distinct(), "join_key", "left_anti")
     commonest = """(min(struct(-sale_rows, applied_var_fee))
         FILTER (WHERE card_present_flag = '{}' AND applied_var_fee IS NOT NULL)).applied_var_fee"""
     return (
