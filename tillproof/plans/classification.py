@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillproof.functions.dates import month_label
 from tillproof.functions.measures import named, totals
 from tillproof.functions.money import TOTAL
-from tillproof.operators.joins import splittable_join
+from tillproof.operators.joins import shuffled_join, splittable_join
 from tillproof.operators.layouts import stack
 from tillproof.sources.schemas import SEGMENTATION
 
@@ -39,7 +39,7 @@ def misclassified(
     """The distinct rows of listed merchants with another class. A null class is not flagged."""
     wrong = segments.where(F.col("clasificacion_final") != expected.clasificacion_final)
     distinct = wrong.selectExpr(*SEGMENTATION).distinct()
-    return splittable_join(distinct, listed_merchants(watch_list), "rut_comercio", "left_semi")
+    return shuffled_join(distinct, listed_merchants(watch_list), "rut_comercio", "left_semi")
 
 
 def listed_merchants(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillproof.functions.dates import local_time, month_bounds, month_label
 from tillproof.functions.measures import named, totals
 from tillproof.functions.money import TOTAL
-from tillproof.operators.joins import splittable_join
+from tillproof.operators.joins import shuffled_join
 from tillproof.operators.key_ranges import near_keys
 from tillproof.operators.layouts import Layout
 
@@ -75,7 +75,7 @@ def with_targets(
             faulty_sum=f"sum(objetivo) FILTER (WHERE {too_low})",
         )
     )
-    return splittable_join(transactions, per_id, "id", "left").selectExpr(
+    return shuffled_join(transactions, per_id, "id", "left").selectExpr(
         *transactions.columns,
         "coalesce(pairs, 1) AS pairs",
         "IF(pairs IS NULL, 1, 0) AS no_target",
