@@ -308,6 +308,28 @@ def test_backfill_resumes_with_the_missing_days(spark, inputs, output, stopping)
     assert fees.backfill_history(inputs, rates, output).version == history.version
 
 
+def test_backfill_fills_gaps_on_both_sides_of_a_finished_month(inputs, output):
+    def settle(*payouts: dict) -> None:
+        inputs.add("settlements", *({"variable_fee_rate": 0} | payout for payout in payouts))
+
+    inputs.add("transaction_facts", {}, {}, {"transaction_code": None})
+    inputs.add("rate_card", {}, {})
+    rates = fees.load_rates(inputs)
+    settle({"settlement_date": None})
+    assert fees.backfill_history(inputs, rates, output).read().isEmpty()
+    settle({"settlement_date": "2025-04-01"}, {"settlement_date": "2025-05-31"})
+    finished = fees.backfill_history(inputs, rates, output).folders
+    settle(
+        *[{"settlement_date": "2025-04-30"}] * 2,
+        {"settlement_date": "2025-06-01", "gross_amount": None},
+        {"settlement_date": "2025-06-02", "transaction_code": None},
+        {"settlement_date": "2025-07-01", "merchant_id": None},
+    )
+    history = fees.backfill_history(inputs, rates, output)
+    assert finished.items() <= history.folders.items()
+    assert assert_agrees(history.read(), "fee_audit_backfill", inputs.folder) == 11
+
+
 def test_corrections_are_posted_once_and_unclear_ones_held(spark, inputs, output, stopping):
     overcharged = {"variable_fee_rate": "0.0195", "gross_amount": 1}
     inputs.add(

fee_audit_backfill: summarise all missing days in one pass

Symptom: A backfill shuffled more than ten times the 0.06 GB that it reads (1.7 million settlements), and more with every month of history.
Evidence: Storing the wrong charges whole kept all their columns in both large joins (129 and 281 MB), and each of the seven months read and shuffled the rate card again (20 MB each).
Fix: The daily summaries are computed in one plan and stored instead of the charges, so Spark prunes the unused columns. Months are still published one by one, and a restart keeps them.
Effect: at 1 GB of input CPU 1241 -> 741 s, shuffle 7.25 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 323 -> 377 MB; at 6 GB of input CPU 4652 -> 2765 s, shuffle 44.15 -> 25.76 GB, spill 0.21 -> 0.04 GB, read 7.26 -> 4.35 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1128 -> 960 MB; with hot keys, at 1 GB of input CPU 1207 -> 850 s, shuffle 7.23 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 346 MB.

@@ -159,8 +159,8 @@ def export_details(details: DataFrame, outbox: str, run_date: date) -> DataFrame
 def backfill_history(tables: Tables, rates: DataFrame, path: str) -> StoredTable:
     """Add the audit of every settlement day that the history table lacks.
 
-    The wrong charges are found once. Each month is then summarised and published by itself, so a
-    stop keeps the months before it.
+    All missing days are summarised in one pass, which leaves a few rows for each. Each month is
+    then published by itself, so a stop keeps the months before it.
     """
     history = StoredTable(tables.spark, path, {"audit_day": "date"} | DAY_AND_MONTH, "audit_day")
     settlements, settled = tables.settlements_by_day()[0], F.col("settlement_day")
@@ -169,11 +169,9 @@ def backfill_history(tables: Tables, rates: DataFrame, path: str) -> StoredTable
         period = settlements.where(settled.between(missing[0].replace(day=1), missing[-1]))
         terms = fee_charges.fact_terms(tables.read("transaction_facts"))
         wrong = fee_audit.mismatching(fee_charges.charges(period, terms, "inner"), rates)
-        wrong = materialize(wrong.sortWithinPartitions(settled), "wrong-charges")
-        for month, own_days in groupby(missing, lambda day: day.replace(day=1)):
-            audit_days = list(own_days)
-            in_month = wrong.where(settled.between(month, audit_days[-1]))
-            history.append(fee_summaries.daily_history(in_month, rates, audit_days))
+        audits = materialize(fee_summaries.daily_history(wrong, rates, missing), "audits")
+        for _, audit_days in groupby(missing, lambda day: day.replace(day=1)):
+            history.append(audits.where(F.col("audit_day").isin(*audit_days)))
     return history
 
 
