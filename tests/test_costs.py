@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -151,6 +152,37 @@ def test_a_merge_reads_only_the_settlements_around_its_ids(feeds, merge):
     assert merge().costs().where("tx_codigo_mandante = 'new'").count() == 1
 
 
+def test_a_later_merge_scans_each_feed_once(feeds, merge, watching_writes):
+    merge()
+    feeds.add("costos_marcas", {"id": 2, "fecha_carga": "2025-06-11"})
+    plans = []
+    with watching_writes(plans.append):
+        table = merge()
+    own_columns = ["fecha_venta", "monto_total", "tx_fecha_hora"]
+    scans = re.findall(rf"FileScan parquet [^ ]*({'|'.join(own_columns)})#", "\n".join(plans))
+    assert sorted(scans) == own_columns
+    assert_agrees(table.costs(), "cost_consolidation_job", feeds.folder)
+
+
+def test_later_merges_take_repeats_nulls_and_a_feed_that_was_empty(spark, inputs, output):
+    def merge_and_compare() -> None:
+        table = costs.RunningCostTable(spark, output)
+        costs.merge_new_costs(table, read_feeds(inputs), inputs.read("settlements"), SINCE)
+        assert_agrees(table.costs(), "cost_consolidation_job", inputs.folder)
+
+    odd = [{"id": None}, {"id": -20, "col_1": 3}, {"id": 7, "tx_codigo": None, "monto_total": 5}]
+    inputs.add("settlements", *({"id": number} for number in (None, -20, 7, 7)))
+    inputs.add("costos_marcas", {"id": -99}, {"id": 99}, *odd)
+    inputs.add("costos_rechazadas")
+    inputs.add("tabla_checkin", {})
+    merge_and_compare()
+    inputs.add("costos_marcas", *odd, *odd, *(row | {"fecha_carga": "2025-07-01"} for row in odd))
+    inputs.add("costos_rechazadas", *[{"fecha_carga": "2025-01-02", "tx_monto": 900}] * 2)
+    inputs.add("tabla_checkin", {}, {"fecha_venta": None, "fecha_carga": "2025-07-01"})
+    merge_and_compare()
+    merge_and_compare()
+
+
 def test_late_rows_are_merged_once_and_rounded_with_their_day(feeds, merge, stopping):
     first = merge()
     late = {"fecha_carga": "2025-08-01", "tx_monto": 400}
